@@ -1,0 +1,50 @@
+"""Cutting the number line into bins."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillgauge.functions.columns import quoted
+
+DOUBLE_BITS = 53
+
+# Significant bits of three ever finer grids over all doubles. The first has 4,096 cells for each
+# power of two; a cell of one grid covers about a million cells of the next; the last is exact.
+GRID_BITS = (13, 33, DOUBLE_BITS)
+
+Bound = Column | float | None
+
+
+def _double(bound: Bound) -> Column:
+    return F.expr("double(NULL)") if bound is None else F.lit(bound)
+
+
+def equal_width_bin(value: Column, lo: Bound, hi: Bound, bins: int) -> Column:
+    """The value's bin from 0 among ``bins`` equal parts of [lo, hi].
+
+    The maximum belongs to the last bin. A range of a single value fills the middle bin.
+    """
+    lo, hi = _double(lo), _double(hi)
+    position = F.floor(F.try_divide((value - lo) * bins, hi - lo))
+    return F.greatest(F.least(F.coalesce(position, F.lit(bins // 2)), F.lit(bins - 1)), F.lit(0)).cast("int")
+
+
+def bin_edge(bin_no: Column, lo: Bound, hi: Bound, bins: Column | int) -> Column:
+    """The lower edge of a bin. A range of a single value is widened by a half each way."""
+    lo, hi = _double(lo), _double(hi)
+    return (
+        F.when(lo == hi, lo - 0.5 + bin_no / bins).when(bin_no < bins, lo + bin_no * (hi - lo) / bins).otherwise(hi)
+    )
+
+
+def grid_cell(name: str, bits: int) -> Column:
+    """A key that sorts like a finite double column but keeps only its leading significant bits.
+
+    Grouping by it bins values of any magnitude without knowing their range in advance. The
+    rounding is Veltkamp's splitting (Dekker, 1971), after scaling down so that it cannot overflow.
+    """
+    if bits >= DOUBLE_BITS:
+        return F.expr(quoted(name))
+    dropped = DOUBLE_BITS - bits
+    scaled = f"({quoted(name)} * {2.0 ** -(dropped + 1)!r}D)"
+    spread = f"({scaled} * {2.0**dropped + 1!r}D)"
+    return F.expr(f"{spread} - ({spread} - {scaled})")

@@ -1,0 +1,104 @@
+"""Reports: the tables and figures that one run of a job stores.
+
+Each run fills a new numbered folder below the output folder and seals it at the end::
+
+    output/run-000002-5f3a09c1/clean_purchases/    Parquet table
+                               cleaning.json       figures
+                               _COMPLETE
+
+Readers take the sealed run with the highest number. A rerun therefore replaces all earlier outputs
+at once, a run that stops half way replaces nothing, and no job has to delete anything.
+"""
+
+import json
+import logging
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillgauge.functions.columns import quoted
+from tillgauge.sources.storage import find_paths, read_text, scratch_folder, write_text
+
+log = logging.getLogger(__name__)
+
+SEAL = "_COMPLETE"
+MAX_NOTED_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class Report:
+    """One numbered folder of Parquet tables and JSON figures."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, output: str, number: int) -> "Report":
+        """An empty report. The random suffix keeps it apart from an unfinished earlier attempt."""
+        return cls(spark, f"{output}/run-{number:06d}-{uuid.uuid4().hex[:8]}")
+
+    def path(self, name: str) -> str:
+        """Where the named part of the report lies."""
+        return f"{self.folder}/{name}"
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store a table and return it as stored, so that later steps need not compute it again."""
+        df.write.partitionBy(*partition_by).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(quoted, df.columns))
+
+    def read(self, name: str) -> DataFrame:
+        """A table stored with ``write``."""
+        return self.spark.read.parquet(self.path(name))
+
+    def note(self, name: str, figures: Any) -> Any:
+        """Log figures, store them as JSON and return them. A DataFrame becomes a list of dicts."""
+        if isinstance(figures, DataFrame):
+            figures = [row.asDict() for row in figures.take(MAX_NOTED_ROWS + 1)]
+            if len(figures) > MAX_NOTED_ROWS:
+                raise ValueError(f"{name} is too large for a note; write it as a table.")
+        # JSON has no NaN or Infinity, so they are stored as text.
+        portable = json.loads(json.dumps(figures, default=str), parse_constant=str)
+        log.info("%s: %s", name, json.dumps(portable, ensure_ascii=False))
+        write_text(self.spark, self.path(f"{name}.json"), json.dumps(portable, ensure_ascii=False, indent=2))
+        return figures
+
+    def figures(self, name: str) -> Any:
+        """Figures stored with ``note``."""
+        return json.loads(read_text(self.spark, self.path(f"{name}.json")))
+
+    def seal(self) -> None:
+        """Make the report visible to readers."""
+        write_text(self.spark, self.path(SEAL), "")
+
+
+def sealed_reports(spark: SparkSession, output: str) -> dict[int, Report]:
+    """The finished reports below an output folder, one per number, in rising order."""
+    folders = [path.removesuffix(f"/{SEAL}") for path in find_paths(spark, f"{output}/run-*/{SEAL}")]
+    numbered = [(int(found[1]), folder) for folder in folders if (found := re.search(r"/run-(\d+)-\w+$", folder))]
+    return {number: Report(spark, folder) for number, folder in sorted(numbered)}
+
+
+def latest_report(spark: SparkSession, output: str) -> Report:
+    """The current outputs of the job that writes to this folder."""
+    reports = sealed_reports(spark, output)
+    if not reports:
+        raise FileNotFoundError(f"No finished run in {output}")
+    return reports[max(reports)]
+
+
+@contextmanager
+def new_report(spark: SparkSession, output: str | None) -> Iterator[Report]:
+    """The next report of an output folder, sealed if the block succeeds.
+
+    Without an output folder the report goes to a new place in the cluster's shared folder.
+    """
+    output = output or scratch_folder(spark, "report")
+    report = Report.create(spark, output, max(sealed_reports(spark, output), default=0) + 1)
+    yield report
+    report.seal()
+    log.info("Report stored in %s", report.folder)

@@ -1,0 +1,91 @@
+"""The cluster's shared folder, intermediate results, and small files on any Hadoop file system."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_CHOOSING_FOLDER = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may go without one; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="tillgauge-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/tillgauge/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a block reads repeatedly. Lineage stays, so lost blocks are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def small_table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A DataFrame of a few finished figures. Going through Arrow spares it any Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = list(rows)
+    columns = [pa.array([row[position] for row in rows]) for position in range(len(schema))]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, sorted."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def subfolders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folders directly inside a folder, by name, leaving out those hidden from Spark's readers."""
+    file_system, location = _resolve(spark, folder)
+    paths = [status.getPath() for status in file_system.listStatus(location) if status.isDirectory()]
+    named = sorted((path.getName(), path.toString()) for path in paths)
+    return {name: path for name, path in named if not name.startswith(("_", "."))}
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. An existing file is an error."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
