@@ -1,4 +1,4 @@
-"""Naming columns safely, and the rules for missing and unusable values."""
+"""The rules for missing and unusable values, as columns."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-SECONDS_PER_DAY = 86_400
-
+from tillgauge.functions import sql
+from tillgauge.functions.sql import quoted
 
-def quoted(name: str) -> str:
-    """The name as a SQL identifier, so that dots and spaces from a CSV header do no harm."""
-    return "`" + name.replace("`", "``") + "`"
+SECONDS_PER_DAY = 86_400
 
 
 def column(name: str) -> Column:
@@ -24,14 +22,9 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
-def _is_finite(name: str) -> str:
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return f"abs(double({quoted(name)})) < double('inf')"
-
-
 def finite(name: str) -> Column:
     """The column as a double, with NaN and the infinities turned into null."""
-    return F.expr(f"if({_is_finite(name)}, double({quoted(name)}), NULL)")
+    return F.expr(sql.finite(name))
 
 
 def _all_of(conditions: Iterable[str]) -> Column:
@@ -40,7 +33,7 @@ def _all_of(conditions: Iterable[str]) -> Column:
 
 def all_finite(*names: str) -> Column:
     """True where every one of the numeric columns holds an ordinary number; never null."""
-    return _all_of(f"{quoted(name)} IS NOT NULL AND {_is_finite(name)}" for name in names)
+    return _all_of(f"{quoted(name)} IS NOT NULL AND {sql.is_finite(name)}" for name in names)
 
 
 def all_set(*names: str) -> Column:
@@ -50,20 +43,14 @@ def all_set(*names: str) -> Column:
 
 def all_present(*names: str, sentinel: float = 0) -> Column:
     """True where none of the columns is null or the number that stands for "missing"; never null."""
-    return _all_of(f"{quoted(name)} IS NOT NULL AND {quoted(name)} <> {sentinel}" for name in names)
+    return _all_of(f"{quoted(name)} IS NOT NULL AND {quoted(name)} <> {sql.literal(sentinel)}" for name in names)
 
 
 def is_missing(name: str, sentinel: float = 0) -> Column:
     """True where the column is null or the number that stands for "missing"; never null."""
-    return F.expr(f"{quoted(name)} IS NULL OR {quoted(name)} = {sentinel}")
+    return F.expr(f"{quoted(name)} IS NULL OR {quoted(name)} = {sql.literal(sentinel)}")
 
 
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
-
-
-def records(schema: str, rows: Iterable[Sequence[object]]) -> Column:
-    """An array of structs with the given DDL fields, from rows of columns or plain values."""
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    return F.array(*structs).cast(f"array<struct<{schema}>>")

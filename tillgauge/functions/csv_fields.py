@@ -1,59 +1,69 @@
-"""What counts as a number in a CSV field, and as a well-quoted CSV line."""
+"""What counts as a number in a CSV field, and as a well-formed CSV line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+
+from tillgauge.functions.sql import literal, quoted
 
 # Quantifiers are possessive throughout, so that a long line can neither backtrack nor recurse.
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 REAL_NUMBER = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)"
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+# Fields that are readable as the type beyond doubt: unquoted numbers too short to overflow, any text.
+PLAIN_FIELDS = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": REAL_NUMBER, "string": FIELD}
+
 # The types a column can be given, each able to hold every value of those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
+def _matches(name: str, pattern: str) -> str:
+    whole = literal(rf"\A{pattern}\z")
+    return f"{quoted(name)} RLIKE {whole}"
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The field as a value of the type, or null if it is unreadable.
+def parse_field(name: str, data_type: DataType) -> Column:
+    """A text column as values of the type, with null where it is unreadable.
 
     Spaces around a number are ignored. The patterns are stricter than a cast, which would also
     take ``12d``, ``0x1p3`` or ``inf``.
     """
-    value = text.try_cast(data_type.simpleString())
-    if isinstance(data_type, IntegralType):
-        return F.when(_matches(text, f" *+{WHOLE_NUMBER} *+"), value)
-    if isinstance(data_type, FractionalType):
-        return F.when(_matches(text, f" *+{REAL_NUMBER} *+"), value)
-    return value
+    value = f"try_cast({quoted(name)} AS {data_type.simpleString()})"
+    if not isinstance(data_type, IntegralType | FractionalType):
+        return F.expr(value)
+    number = WHOLE_NUMBER if isinstance(data_type, IntegralType) else REAL_NUMBER
+    return F.expr(f"if({_matches(name, f' *+{number} *+')}, {value}, NULL)")
 
 
-def narrowest_type(text: Column) -> Column:
+def narrowest_type(name: str) -> Column:
     """The position in ``INFERRED_TYPES`` of the first type that fits a non-null field."""
-    number = text.try_cast("bigint")
-    width = F.when(number.between(-(2**31), 2**31 - 1), 0).when(F.isnotnull(number), 1).otherwise(2)
-    return (
-        F.when(_matches(text, WHOLE_NUMBER), width)
-        .when(_matches(text, f" *+{REAL_NUMBER} *+"), 2)
-        .otherwise(3)
-    )
+    size = f"""CASE WHEN try_cast({quoted(name)} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
+                    WHEN try_cast({quoted(name)} AS bigint) IS NOT NULL THEN 1
+                    ELSE 2 END"""
+    return F.expr(f"if({_matches(name, WHOLE_NUMBER)}, {size}, if({_matches(name, f' *+{REAL_NUMBER} *+')}, 2, 3))")
 
 
-def is_well_quoted(line: Column) -> Column:
+def is_well_quoted(line: str) -> Column:
     """True if double quotes only enclose whole fields, or stand doubled inside such a field."""
-    return _matches(line, f"{FIELD}(?:,{FIELD})*+")
+    return F.expr(_matches(line, f"{FIELD}(?:,{FIELD})*+"))
+
+
+def is_plain_record(line: str, schema: StructType) -> Column:
+    """A quick test that most good lines pass: well quoted, with every field of the schema plain or empty."""
+    fields = ",".join(f"(?>{PLAIN_FIELDS.get(field.dataType.simpleString(), '')}|)" for field in schema)
+    return F.expr(_matches(line, f"{fields}(?:,{FIELD})*+"))
 
 
-def field_count(line: Column) -> Column:
+def field_count(line: str) -> Column:
     """The number of fields in a well-quoted line, empty ones included."""
-    bare = F.regexp_replace(line, '"[^"]*+"', "")
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+    line = quoted(line)
+    bare = f"""if(contains({line}, '"'), regexp_replace({line}, '"[^"]*+"', ''), {line})"""
+    return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ',')) + 1")
 
 
-def field_number(line: Column, text: str) -> Column:
+def field_number(line: str, text: str) -> Column:
     """The place from 1 of the field that holds exactly this text, quoted or not; 0 if there is none."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.greatest(F.array_position(fields, text), F.array_position(fields, f'"{text}"')).cast("int")
+    fields = f"regexp_extract_all({quoted(line)} || ',', {literal(f'({FIELD}),')}, 1)"
+    places = ", ".join(f"array_position({fields}, {literal(form)})" for form in (text, f'"{text}"'))
+    return F.expr(f"if(contains({quoted(line)}, {literal(text)}), int(greatest({places})), 0)")

@@ -8,21 +8,16 @@ that are finite or null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import quoted
+from tillgauge.functions import sql
+from tillgauge.functions.sql import quoted
 
 # Rows with both values, the two means, and the centred sums of squares and of products.
 MOMENT_FIELDS = "n bigint, x_mean double, y_mean double, xx double, yy double, xy double"
 
 
-def sample_variance(value: Column | str) -> Column:
-    """Sample variance: null for fewer than two values, exactly 0 when all are equal."""
-    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(constant, 0.0).otherwise(F.var_samp(value))
-
-
-def sample_stddev(value: Column | str) -> Column:
+def sample_stddev(name: str) -> Column:
     """Sample standard deviation: null for fewer than two values, exactly 0 when all are equal."""
-    return F.sqrt(sample_variance(value))
+    return F.expr(sql.sample_stddev(quoted(name)))
 
 
 def _mean_and_squares(value: str, partner: str) -> tuple[str, str]:

@@ -1,41 +1,27 @@
 """Choosing a tree's depth on held-out rows, from one fit and one scan.
 
 A tree grows greedily, so the tree of any smaller depth is the deepest tree cut short. One scan counts
-the training and test rows of each class in each leaf of the deepest tree, and every shallower tree
-is judged by adding up those counts.
+the test rows of each class in each leaf of the deepest tree, and every shallower tree is judged by
+adding up those counts.
 """
 
-from collections.abc import Sequence
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tillgauge.functions.columns import all_set, column
 from tillgauge.models.tree import TreeClassifier, fit_tree
+from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.sources.storage import small_table
 
 # A tree this deep has at most 4,096 leaves, which bounds the counts that are collected.
 DEPTH_LIMIT = 12
 
-
-class _Leaf(NamedTuple):
-    """The turns from the root to a leaf, and its training and test rows of class 0 and class 1."""
-
-    path: str
-    train: np.ndarray
-    test: np.ndarray
-
-    @property
-    def call(self) -> int:
-        return int(self.train[1] > self.train[0])
-
-    @property
-    def probability(self) -> float:
-        return self.train[1] / self.train.sum()
+# Test rows by the path of their leaf and by their class.
+LeafCounts = Mapping[tuple[str, int], int]
 
 
 class _Trial(NamedTuple):
@@ -48,73 +34,53 @@ class _Trial(NamedTuple):
     test_auc: float | None
 
 
-def _leaf_paths(model: DecisionTreeClassificationModel) -> list[str]:
-    """The path to each leaf, in the left-to-right order in which MLlib numbers them."""
-    paths, path = [], ""
-    for rule in map(str.strip, model.toDebugString.splitlines()[1:]):
-        if rule.startswith("If"):
-            path += "L"
-        elif rule.startswith("Else"):
-            path = path.rstrip("R")[:-1] + "R"
-        else:
-            paths.append(path)
-    return paths
-
-
-def _count_leaves(tree: TreeClassifier, rows: DataFrame, label: str, trains: Column) -> list[_Leaf]:
-    leaves = [_Leaf(path, np.zeros(2, dtype=np.int64), np.zeros(2, dtype=np.int64)) for path in _leaf_paths(tree.model)]
-    placed = tree.model.transform(tree.encoder.transform(rows, "skip"), {tree.model.leafCol: "_leaf"})
-    for number, is_training, actual, n in placed.groupBy("_leaf", trains, column(label)).count().collect():
-        leaf = leaves[int(number)]
-        (leaf.train if is_training else leaf.test)[int(actual)] += n
-    return leaves
-
-
-def _cut(leaves: Sequence[_Leaf], depth: int, level: int = 0) -> list[_Leaf]:
-    """The leaves of a subtree cut at a depth. As in MLlib, a split that changes no call is undone."""
-    if len(leaves) > 1 and level < depth:
-        sides = ([leaf for leaf in leaves if leaf.path[level] == turn] for turn in "LR")
-        below = [leaf for side in sides for leaf in _cut(side, depth, level + 1)]
-        if len({leaf.call for leaf in below}) > 1:
-            return below
-    return [_Leaf(leaves[0].path[:level], sum(leaf.train for leaf in leaves), sum(leaf.test for leaf in leaves))]
+def _count_leaves(tree: TreeClassifier, test: DataFrame, label: str) -> LeafCounts:
+    paths = list(tree.root.leaves())
+    counts = tree.with_leaf(test).groupBy("leaf", column(label)).count().collect()
+    return {(paths[leaf], int(actual)): n for leaf, actual, n in counts if leaf is not None}
 
 
-def _test_area(leaves: Sequence[_Leaf]) -> float | None:
-    wins, negatives, positives = 0.0, 0, 0
-    for _, tied in groupby(sorted(leaves, key=lambda leaf: leaf.probability), key=lambda leaf: leaf.probability):
-        tied_negatives, tied_positives = sum(leaf.test for leaf in tied).tolist()
-        wins += tied_positives * (negatives + tied_negatives / 2)
-        negatives, positives = negatives + tied_negatives, positives + tied_positives
-    return wins / (positives * negatives) if positives and negatives else None
+def _area(by_probability: Mapping[float, Counter]) -> float | None:
+    wins, lower = 0.0, Counter()
+    for probability in sorted(by_probability):
+        tied = by_probability[probability]
+        wins += tied[1] * (lower[0] + tied[0] / 2)
+        lower += tied
+    return wins / (lower[0] * lower[1]) if lower[0] and lower[1] else None
 
 
-def _judge(leaves: Sequence[_Leaf], depth: int) -> _Trial:
-    n_train, n_test = sum(int(leaf.train.sum()) for leaf in leaves), sum(int(leaf.test.sum()) for leaf in leaves)
-    train_accuracy = sum(int(leaf.train[leaf.call]) for leaf in leaves) / n_train
-    test_accuracy = sum(int(leaf.test[leaf.call]) for leaf in leaves) / n_test if n_test else None
-    return _Trial(depth, n_train, n_test, len(leaves), train_accuracy, test_accuracy, _test_area(leaves))
+def _judge(deepest: Node, depth: int, tested: LeafCounts) -> _Trial:
+    leaves = deepest.cut(depth).leaves()
+    by_probability, test_hits = defaultdict(Counter), 0
+    for (path, actual), n in tested.items():
+        leaf = next(leaves[path[:length]] for length in range(depth + 1) if path[:length] in leaves)
+        by_probability[leaf.probability][actual] += n
+        test_hits += n * (actual == leaf.prediction)
+    n_train, n_test = deepest.negatives + deepest.positives, sum(tested.values())
+    train_hits = sum(max(leaf.negatives, leaf.positives) for leaf in leaves.values())
+    test_accuracy = test_hits / n_test if n_test else None
+    return _Trial(depth, n_train, n_test, len(leaves), train_hits / n_train, test_accuracy, _area(by_probability))
 
 
-def search_depth(df: DataFrame, label: str, encoder: FeatureEncoder, trains: Column, max_depth: int = 8) -> DataFrame:
-    """Judge the trees of depth 1 to ``max_depth``, fitted where ``trains`` holds and tested elsewhere.
+def search_depth(train: DataFrame, test: DataFrame, label: str, encoder: FeatureEncoder, max_depth: int) -> DataFrame:
+    """Judge the trees of depth 1 to ``max_depth``.
 
     Gives ``max_depth, n_train, n_test, n_leaves, train_accuracy, test_accuracy, test_auc`` and
     ``is_best``, which marks the highest test ROC area, ties going to the shallowest tree.
     """
     if not 1 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"The depth must lie between 1 and {DEPTH_LIMIT}, not {max_depth}")
-    rows, depths = df.where(encoder.is_usable() & all_set(label)), range(1, max_depth + 1)
-    tree = fit_tree(rows.where(trains), label, encoder, max_depth)
-    if tree.model:
-        leaves = _count_leaves(tree, rows, label, trains)
-        trials = [_judge(_cut(leaves, depth), depth) for depth in depths]
+    tree, depths = fit_tree(train, label, encoder, max_depth), range(1, max_depth + 1)
+    test = test.where(encoder.is_usable() & all_set(label))
+    if tree.root:
+        tested = _count_leaves(tree, test, label)
+        trials = [_judge(tree.root, depth, tested) for depth in depths]
     else:
-        n_test = rows.count()
+        n_test = test.count()
         trials = [_Trial(depth, 0, n_test, 0, None, None, None) for depth in depths]
     best = max((trial for trial in trials if trial.test_auc is not None), key=lambda t: t.test_auc, default=None)
     return small_table(
-        df.sparkSession,
+        train.sparkSession,
         "max_depth int, n_train bigint, n_test bigint, n_leaves int, "
         "train_accuracy double, test_accuracy double, test_auc double, is_best boolean",
         [(*trial, trial is best) for trial in trials],

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import column
+from tillgauge.functions.sql import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -18,5 +18,5 @@ class LinearModel:
 
     def value(self) -> Column:
         """The model as a plain expression, so that scoring needs no vectors and works on streams."""
-        terms = (column(name) * F.lit(weight) for name, weight in self.coefficients.items())
-        return sum(terms, F.lit(self.intercept).cast("double"))
+        terms = [f"{quoted(name)} * {literal(weight)}" for name, weight in self.coefficients.items()]
+        return F.expr(" + ".join([f"double({literal(self.intercept)})", *terms]))

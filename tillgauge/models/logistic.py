@@ -8,7 +8,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import column
+from tillgauge.functions.columns import all_finite
+from tillgauge.functions.sql import quoted
 from tillgauge.models.linear import LinearModel
 from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.operators.features import FeatureEncoder
@@ -40,8 +41,12 @@ class LogisticClassifier:
         return dict(zip(self.encoder.names, self.log_odds.coefficients.values()))
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the log-odds ``raw_score``, the ``probability`` of class 1 and the ``prediction``."""
-        scored = self.encoder.codes.apply(df).select(*map(column, df.columns), self.log_odds.value().alias("raw_score"))
+        """Add the log-odds ``raw_score``, the ``probability`` of class 1 and the ``prediction``.
+
+        All three are null for an unusable row or an unseen category.
+        """
+        log_odds = F.when(all_finite(*self.encoder.inputs), self.log_odds.value())
+        scored = self.encoder.encode(df).select(*map(quoted, df.columns), log_odds.alias("raw_score"))
         return with_prediction(scored.withColumn("probability", F.expr("1 / (1 + exp(-raw_score))")))
 
 

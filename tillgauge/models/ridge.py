@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite, quoted
+from tillgauge.functions.columns import all_finite
 from tillgauge.functions.moments import MOMENT_FIELDS, pair_moments
+from tillgauge.functions.sql import quoted
 from tillgauge.models.linear import LinearModel
 from tillgauge.operators.correlation import NO_MOMENTS, moment_matrix, pool_moments
 from tillgauge.operators.splits import key_bucket
@@ -67,7 +68,9 @@ def ridge_lines(
     )
 
 
-def cross_validate_line(df: DataFrame, x: str, y: str, key: str, penalties: Sequence[float], folds: int = 5) -> DataFrame:
+def cross_validate_line(
+    df: DataFrame, x: str, y: str, key: str, penalties: Sequence[float], folds: int = 5
+) -> DataFrame:
     """Test each penalty on each fold of the keys, after fitting on the other folds, in one scan.
 
     Gives ``penalty_no`` from 1, ``fold`` from 0, ``penalty, n_test, slope, intercept, rmse`` and the
@@ -133,4 +136,5 @@ def ridge_predict(
 
 def ridge_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
     """``term, coefficient`` for the intercept and each feature."""
-    return small_table(spark, "term string, coefficient double", [("intercept", model.intercept), *model.coefficients.items()])
+    terms = [("intercept", model.intercept), *model.coefficients.items()]
+    return small_table(spark, "term string, coefficient double", terms)

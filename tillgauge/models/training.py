@@ -3,25 +3,26 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_set, column
+from tillgauge.functions.columns import all_finite
+from tillgauge.functions.sql import quoted
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.sources.storage import cached
 
 
 @contextmanager
 def training_examples(train: DataFrame, label: str, encoder: FeatureEncoder) -> Iterator[tuple[DataFrame, int]]:
-    """The usable rows as ``label, features`` and their count, cached for the passes of one fit.
-
-    A table of fewer partitions than there are cores is spread out first; a larger one is not moved.
-    """
-    rows = train.where(encoder.is_usable() & all_set(label)).select(*map(column, dict.fromkeys([label, *encoder.names])))
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    with cached(encoder.transform(rows, "skip").select(column(label).cast("double").alias("label"), "features")) as examples:
+    """The usable rows as ``label, features`` and their count, cached for the passes of one fit."""
+    entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in encoder.inputs)})")
+    examples = (
+        encoder.encode(train)
+        .where(all_finite(label, *encoder.inputs))
+        .select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
+    )
+    with cached(examples):
         yield examples, examples.count()
 
 

@@ -1,14 +1,21 @@
-"""A Gini decision tree for a yes-or-no label, fitted by MLlib. Categories are unordered."""
+"""A Gini decision tree for a yes-or-no label, with unordered categories.
 
-from dataclasses import dataclass, replace
+MLlib grows the tree. It is applied as a nested SQL expression, which needs no feature vectors and
+stays in generated code.
+"""
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import quoted
+from tillgauge.functions import sql
+from tillgauge.functions.columns import all_finite
+from tillgauge.functions.sql import literal, quoted
 from tillgauge.models.training import training_examples, with_prediction
+from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.operators.splits import SEED
 from tillgauge.sources.reports import Report
@@ -26,40 +33,40 @@ MAX_LEVELS = 4096
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A tree and the encoder of its features. Without training rows there is no tree."""
+    """A tree, the encoder of its features and their importances. Without training rows it has no root."""
 
     encoder: FeatureEncoder
-    model: DecisionTreeClassificationModel | None
+    root: Node | None
+    importances: Mapping[str, float]
+
+    def with_leaf(self, df: DataFrame) -> DataFrame:
+        """Add the number of each row's ``leaf``; it is null for an unusable row or an unseen category."""
+        number = F.expr(self.root.leaf_number_sql() if self.root else "int(NULL)")
+        leaf = F.when(all_finite(*self.encoder.inputs), number).alias("leaf")
+        return self.encoder.encode(df).select(*map(quoted, df.columns), leaf)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``raw_score, probability, prediction``, all null for an unusable row or unseen category.
+        """Add ``raw_score, probability, prediction``, all null for a row without a leaf.
 
         The probability is the share of class 1 among the training rows in the row's leaf, and the
         raw score is their number.
         """
-        columns, scored = [quoted(name) for name in df.columns], self.encoder.transform(df, "keep")
-        counts = F.expr("CAST(NULL AS array<double>)")
-        if self.model:
-            scored = self.model.transform(scored, {self.model.rawPredictionCol: "_leaf_counts"})
-            counts = F.when(self.encoder.is_encoded(), vector_to_array(F.col("_leaf_counts")))
-        return with_prediction(
-            scored.select(*columns, counts.alias("_counts")).selectExpr(
-                *columns, "_counts[1] AS raw_score", "_counts[1] / (_counts[0] + _counts[1]) AS probability"
-            )
-        )
+        leaves = self.root.leaves().values() if self.root else ()
+        rows = [(literal(leaf.positives), literal(leaf.probability)) for leaf in leaves]
+        scores = sql.records("raw_score double, probability double", rows)
+        found = self.with_leaf(df).selectExpr("*", f"get({scores}, leaf) AS _scores")
+        return with_prediction(found.selectExpr(*map(quoted, df.columns), "_scores.*"))
 
     def save(self, report: Report) -> None:
         """Store the tree with its feature layout and category codes."""
         self.encoder.save(report)
-        report.note("tree_rules", self.model.toDebugString.splitlines()[1:] if self.model else None)
-        if self.model:
-            self.model.write().session(report.spark).save(report.path("tree"))
+        report.note("tree", {"importances": self.importances, "root": self.root and asdict(self.root)})
 
     @classmethod
     def load(cls, report: Report) -> "TreeClassifier":
         """A tree stored with ``save``."""
-        reader = DecisionTreeClassificationModel.read().session(report.spark)
-        return cls(FeatureEncoder.load(report), reader.load(report.path("tree")) if report.figures("tree_rules") else None)
+        saved = report.figures("tree")
+        return cls(FeatureEncoder.load(report), saved["root"] and Node.from_dict(saved["root"]), saved["importances"])
 
 
 def _declare_levels(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
@@ -83,11 +90,12 @@ def fit_tree(
     encoder = replace(encoder, max_levels=max_levels)
     with training_examples(train, label, encoder) as (examples, n):
         if not n:
-            return TreeClassifier(encoder, None)
+            return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
         if n >= max(encoder.levels, default=0):
             learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max([MIN_BINS, *encoder.levels]), seed=seed)
             model = learner.fit(_declare_levels(examples, encoder))
-            return TreeClassifier(encoder, model.setPredictionCol("").setProbabilityCol(""))
+            importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))
+            return TreeClassifier(encoder, Node.from_mllib(model, encoder.inputs), importances)
     # MLlib refuses a category with more levels than there are training rows.
     return fit_tree(train, label, encoder, max_depth, seed, max_levels=n)
 
@@ -106,8 +114,6 @@ def tree_importances(spark: SparkSession, tree: TreeClassifier) -> DataFrame:
     A feature's importance is its share of the tree's row-weighted fall in Gini impurity. All are 0
     if the tree has no splits.
     """
-    names = tree.encoder.names
-    shares = tree.model.featureImportances.toArray().tolist() if tree.model else [0.0] * len(names)
-    ranked = sorted(zip(names, shares), key=lambda row: (-row[1], row[0]))
+    ranked = sorted(tree.importances.items(), key=lambda row: (-row[1], row[0]))
     rows = [(*row, rank) for rank, row in enumerate(ranked, 1)]
     return small_table(spark, "feature string, importance double, importance_rank int", rows)

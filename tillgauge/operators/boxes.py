@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillgauge.functions.columns import finite, quoted
+from tillgauge.functions.sql import finite, literal, quoted
 from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import summarise
@@ -16,14 +15,14 @@ from tillgauge.sources.storage import pin
 WHISKER_LENGTH = 1.5
 
 
-def _fences(q1: Column, q3: Column, length: float) -> tuple[Column, Column]:
-    reach = (q3 - q1) * length
-    return q1 - reach, q3 + reach
+def _fences(q1: str, q3: str, length: float) -> tuple[str, str]:
+    reach = f"{literal(float(length))} * ({q3} - {q1})"
+    return f"({q1} - {reach})", f"({q3} + {reach})"
 
 
-def _beyond(df: DataFrame, column: str, lo: Column, hi: Column) -> DataFrame:
+def _beyond(df: DataFrame, column: str, lo: str, hi: str) -> DataFrame:
     value = finite(column)
-    return df.where((value < lo) | (value > hi)).withColumn("side", F.when(value < lo, "low").otherwise("high"))
+    return df.where(f"{value} < {lo} OR {value} > {hi}").selectExpr("*", f"if({value} < {lo}, 'low', 'high') AS side")
 
 
 class Box:
@@ -32,8 +31,8 @@ class Box:
     def __init__(self, df: DataFrame, column: str, length: float = WHISKER_LENGTH):
         found = find_quantiles(df, {column: (0.25, 0.5, 0.75)}, interpolate=True)
         self._df, self._column = df, column
-        self._quartiles = [F.lit(value).cast("double") for value in found[column].values]
-        self._fences = _fences(self._quartiles[0], self._quartiles[2], length)
+        self._quartiles = [literal(value) for value in found[column].values]
+        self._lo, self._hi = _fences(self._quartiles[0], self._quartiles[2], length)
 
     def summary(self) -> DataFrame:
         """One row of ``n, q1, q2, q3, whisker_lo, whisker_hi, n_outliers``.
@@ -41,25 +40,25 @@ class Box:
         The whiskers end at the most extreme values on or within the fences.
         """
         value = finite(self._column)
-        inside = F.when(value.between(*self._fences), value)
+        inside = f"if({value} >= {self._lo} AND {value} <= {self._hi}, {value}, NULL)"
+        n = f"count({value})"
         return summarise(
             self._df,
             "n bigint, q1 double, q2 double, q3 double, whisker_lo double, whisker_hi double, n_outliers bigint",
-            [(F.count(value), *self._quartiles, F.min(inside), F.max(inside), F.count(value) - F.count(inside))],
+            [(n, *self._quartiles, f"min({inside})", f"max({inside})", f"{n} - count({inside})")],
         )
 
     def outliers(self) -> DataFrame:
         """The rows strictly outside the fences, with ``side`` as low or high."""
-        return _beyond(self._df, self._column, *self._fences)
+        return _beyond(self._df, self._column, self._lo, self._hi)
 
 
 def group_outliers(
     df: DataFrame, by: Sequence[str], column: str, length: float = WHISKER_LENGTH, tolerance: float = 0.0
 ) -> DataFrame:
     """The rows more than ``tolerance`` outside their own group's fences, with ``fence_lo, fence_hi, side``."""
-    lo, hi = _fences(F.expr("quantiles[0]"), F.expr("quantiles[1]"), length)
-    fences = group_quantiles(df, by, column, (0.25, 0.75), interpolate=True).select(
-        *map(quoted, by), lo.alias("fence_lo"), hi.alias("fence_hi")
-    )
+    lo, hi = _fences("quantiles[0]", "quantiles[1]", length)
+    quartiles = group_quantiles(df, by, column, (0.25, 0.75), interpolate=True)
+    fences = quartiles.selectExpr(*map(quoted, by), f"{lo} AS fence_lo", f"{hi} AS fence_hi")
     fenced = Lookup.measure(pin(fences), by).attach(df)
-    return _beyond(fenced, column, F.col("fence_lo") - tolerance, F.col("fence_hi") + tolerance)
+    return _beyond(fenced, column, f"fence_lo - {literal(tolerance)}", f"fence_hi + {literal(tolerance)}")

@@ -7,14 +7,15 @@ draw. A chart leaves out the rows with a null or non-finite value in a column it
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillgauge.functions.bins import bin_edge, equal_width_bin
-from tillgauge.functions.columns import all_finite, all_set, quoted, records
-from tillgauge.operators.density import GRID_POINTS, NEGLIGIBLE_DENSITY, SPREAD_FIELDS, spread, sum_kernels
+from tillgauge.functions import sql
+from tillgauge.functions.columns import all_finite
+from tillgauge.functions.sql import literal, quoted
+from tillgauge.operators.density import GRID_POINTS, NEGLIGIBLE_DENSITY, SPREAD_FIELDS, spread_sql, sum_kernels
 from tillgauge.operators.lookups import Lookup
-from tillgauge.sources.storage import pin
+from tillgauge.sources.storage import pin, small_table
 
 # What a cell shows for a group or an axis that its chart does not have.
 NO_GROUP = "all"
@@ -34,18 +35,26 @@ class Chart:
     group: str | None = None
     bins: int = 30
 
+    @property
+    def axes(self) -> list[str]:
+        """The binned columns."""
+        return [name for name in (self.x, self.y) if name]
+
     @property
     def is_histogram(self) -> bool:
         """Whether the chart shows one numeric column, and so can carry a density curve."""
         return bool(self.x) and not self.y and not self.group
 
-    def uses_row(self) -> Column:
-        """True for the rows that the chart shows."""
-        return all_finite(*filter(None, [self.x, self.y])) & all_set(*filter(None, [self.group]))
+    @property
+    def shows_row(self) -> str:
+        """SQL that is true for the rows that the chart counts."""
+        tests = [sql.is_finite(name) for name in self.axes]
+        return " AND ".join([*tests, f"{quoted(self.group)} IS NOT NULL"] if self.group else tests)
 
 
-def _axis(name: str | None) -> Column:
-    return F.expr(f"double({quoted(name) if name else 'NULL'})")
+def _measure(chart: Chart, name: str) -> str:
+    value = f"if({chart.shows_row}, double({quoted(name)}), NULL)"
+    return spread_sql(value) if chart.is_histogram else f"struct(min({value}) AS lo, max({value}) AS hi)"
 
 
 class ChartSet:
@@ -53,54 +62,46 @@ class ChartSet:
 
     def __init__(self, df: DataFrame, charts: Sequence[Chart]):
         """Measure the axes of every chart."""
+        axes = [(chart, name) for chart in charts for name in chart.axes]
+        measured = df.selectExpr(*[_measure(*axis) for axis in axes]).first() if axes else ()
         self._df, self._charts = df, charts
-        axes = [
-            (number, name) for number, chart in enumerate(charts) for name in filter(None, [chart.x, chart.y])
-        ]
-        measures = [spread(F.when(charts[number].uses_row(), _axis(name))) for number, name in axes]
-        self._spreads: dict[tuple[int, str], Row] = dict(zip(axes, df.agg(*measures).first())) if axes else {}
+        self._axes: dict[tuple[Chart, str], Row] = dict(zip(axes, measured))
 
-    def _range(self, number: int, name: str | None) -> tuple[float | None, float | None]:
-        return (self._spreads[number, name].lo, self._spreads[number, name].hi) if name else (None, None)
+    def _range(self, chart: Chart, name: str | None) -> list[str]:
+        axis = self._axes[chart, name] if name else Row(lo=None, hi=None)
+        return [f"double({literal(end)})" for end in (axis.lo, axis.hi)]
 
-    def _bin(self, number: int, name: str | None) -> Column | int:
-        if not name:
-            return NO_BIN
-        return equal_width_bin(_axis(name), *self._range(number, name), self._charts[number].bins)
+    def _mark(self, number: int, chart: Chart) -> str:
+        """SQL for the cell of a chart that a row falls in."""
+        x_bin, y_bin = (
+            sql.equal_width_bin(f"double({quoted(name)})", *self._range(chart, name), chart.bins) if name else NO_BIN
+            for name in (chart.x, chart.y)
+        )
+        group = f"string({quoted(chart.group)})" if chart.group else literal(NO_GROUP)
+        return f"""struct({number} AS number, {chart.shows_row} AS shown,
+                          {group} AS group_name, {x_bin} AS x_bin, {y_bin} AS y_bin)"""
 
     def cells(self) -> DataFrame:
         """``chart, group_name, x_bin, y_bin, n, x_lo, x_hi, y_lo, y_hi`` for each non-empty cell."""
-        marks = records(
-            "number int, used boolean, group_name string, x_bin int, y_bin int",
-            [
-                (
-                    number,
-                    chart.uses_row(),
-                    F.expr(quoted(chart.group)) if chart.group else NO_GROUP,
-                    self._bin(number, chart.x),
-                    self._bin(number, chart.y),
-                )
-                for number, chart in enumerate(self._charts)
-            ],
-        )
-        axes = records(
+        marks = ", ".join(self._mark(number, chart) for number, chart in enumerate(self._charts))
+        layouts = sql.records(
             "chart string, bins int, x_min double, x_max double, y_min double, y_max double",
-            [
-                (chart.name, chart.bins, *self._range(number, chart.x), *self._range(number, chart.y))
-                for number, chart in enumerate(self._charts)
-            ],
+            [(literal(c.name), literal(c.bins), *self._range(c, c.x), *self._range(c, c.y)) for c in self._charts],
         )
-        cell = ["group_name", "x_bin", "y_bin"]
-        counts = self._df.select(F.inline(marks)).where("used").groupBy("number", *cell).agg(F.expr("count(*) AS n"))
         edges = [
-            bin_edge(F.expr(f"{axis}_bin + {step}"), F.col(f"{axis}_min"), F.col(f"{axis}_max"), F.col("bins")).alias(
-                f"{axis}_{side}"
-            )
-            for axis in "xy"
+            sql.bin_edge(f"{axis}_bin + {step}", f"{axis}_min", f"{axis}_max", "bins") + f" AS {axis}_{side}"
+            for axis in ("x", "y")
             for step, side in enumerate(["lo", "hi"])
         ]
-        described = counts.withColumn("axes", axes[F.col("number")]).select("*", "axes.*")
-        return described.select("chart", *cell, "n", *edges)
+        return (
+            self._df.selectExpr(f"inline(array({marks}))")
+            .where("shown")
+            .groupBy("number", "group_name", "x_bin", "y_bin")
+            .agg(F.expr("count(*) AS n"))
+            .selectExpr("*", f"{layouts}[number] AS layout")
+            .selectExpr("*", "layout.*")
+            .selectExpr("chart", "group_name", "x_bin", "y_bin", "n", *edges)
+        )
 
     def densities(self, points: int = GRID_POINTS) -> DataFrame:
         """``chart, point_no, x, density, scaled_count``: the exact curve over each histogram.
@@ -108,26 +109,31 @@ class ChartSet:
         ``scaled_count`` is the density on the scale of the bars. A histogram with fewer than two
         distinct values has no curve.
         """
-        numbers = [number for number, chart in enumerate(self._charts) if chart.is_histogram]
-        charts = [self._charts[number] for number in numbers]
-        curves = records(
+        charts = [chart for chart in self._charts if chart.is_histogram]
+        curves = sql.records(
             f"chart string, bins int, {SPREAD_FIELDS}",
-            [(chart.name, chart.bins, *self._spreads[number, chart.x]) for number, chart in zip(numbers, charts)],
+            [list(map(literal, (chart.name, chart.bins, *self._axes[chart, chart.x]))) for chart in charts],
         )
-        values = F.array(*[_axis(chart.x) for chart in charts]).cast("array<double>")
+        values = ", ".join(sql.finite(chart.x) for chart in charts)
         masses = (
-            self._df.select(F.posexplode(values).alias("number", "value"))
-            .where(all_finite("value"))
+            self._df.selectExpr(f"posexplode(CAST(array({values}) AS array<double>)) AS (number, value)")
+            .where("value IS NOT NULL")
             .groupBy("number", "value")
             .agg(F.expr("count(*) AS weight"))
-            .withColumn("curve", curves[F.col("number")])
+            .selectExpr("*", f"{curves}[number] AS curve")
             .selectExpr("number", "value", "weight", "curve.*", "value = curve.lo AS is_lowest")
         )
+        shown = f"if(density < {NEGLIGIBLE_DENSITY}, 0D, density)"
         return (
             sum_kernels(masses, ["number"], points)
-            .withColumn("curve", curves[F.col("number")])
-            .withColumn("density", F.expr(f"if(density < {NEGLIGIBLE_DENSITY}, 0D, density)"))
-            .selectExpr("curve.chart", "point_no", "x", "density", "density * n * (hi - lo) / curve.bins AS scaled_count")
+            .selectExpr("*", f"{curves}[number] AS curve")
+            .selectExpr(
+                "curve.chart",
+                "point_no",
+                "x",
+                f"{shown} AS density",
+                f"{shown} * n * (hi - lo) / curve.bins AS scaled_count",
+            )
         )
 
 
@@ -136,18 +142,21 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
     A column without finite values has no bins.
     """
-    values = df.where(all_finite(column)).select(_axis(column).alias("value"))
-    lo, hi = values.agg(F.min("value"), F.max("value")).first()
-    filled = values.select(equal_width_bin(F.col("value"), lo, hi, bins).alias("bin_no"), F.expr("1L AS n"))
-    empty = df.sparkSession.range(0 if lo is None else bins, numPartitions=1).selectExpr("int(id)", "0L")
+    values = df.where(all_finite(column)).selectExpr(f"double({quoted(column)}) AS value")
+    extremes = values.selectExpr("min(value)", "max(value)").first()
+    if None in tuple(extremes):
+        return small_table(df.sparkSession, "bin_no int, lo double, hi double, n bigint")
+    lo, hi = map(literal, extremes)
+    every_bin = df.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0L")
     return (
-        filled.union(empty)
+        values.selectExpr(f"{sql.equal_width_bin('value', lo, hi, bins)} AS bin_no", "1L AS n")
+        .union(every_bin)
         .groupBy("bin_no")
         .agg(F.expr("sum(n) AS n"))
-        .select(
+        .selectExpr(
             "bin_no",
-            bin_edge(F.col("bin_no"), lo, hi, bins).alias("lo"),
-            bin_edge(F.expr("bin_no + 1"), lo, hi, bins).alias("hi"),
+            f"{sql.bin_edge('bin_no', lo, hi, bins)} AS lo",
+            f"{sql.bin_edge('bin_no + 1', lo, hi, bins)} AS hi",
             "n",
         )
     )
@@ -161,17 +170,14 @@ def density_curve(df: DataFrame, column: str, points: int = GRID_POINTS, bins: i
 def scatter_grid(df: DataFrame, x: str, y: str, hue: str | None = None, bins: int = 30) -> DataFrame:
     """``x_bin, y_bin, n`` for each non-empty cell, led by the ``hue`` if given. All hues share the axes."""
     cells = ChartSet(df, [Chart("scatter", x, y, hue, bins)]).cells()
-    return cells.select(*([F.col("group_name").alias(hue)] if hue else []), "x_bin", "y_bin", "n")
+    return cells.selectExpr(*([f"group_name AS {quoted(hue)}"] if hue else []), "x_bin", "y_bin", "n")
 
 
 def scatter_panels(df: DataFrame, by: Sequence[str], x: str, y: str, bins: int = 30) -> DataFrame:
     """``by, x_bin, y_bin, n``: a scatter grid per group, each on axes of its own."""
     keys = [quoted(key) for key in by]
-    points = df.where(all_finite(x, y)).select(*keys, _axis(x).alias("_x"), _axis(y).alias("_y"))
-    extremes = [F.expr(f"{end}(_{axis}) AS _{axis}_{end}") for axis in "xy" for end in ("min", "max")]
+    points = df.where(all_finite(x, y)).selectExpr(*keys, f"double({quoted(x)}) AS _x", f"double({quoted(y)}) AS _y")
+    extremes = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in ("_x", "_y") for end in ("min", "max")]
     placed = Lookup.measure(pin(points.groupBy(*keys).agg(*extremes)), by).attach(points)
-    cell = [
-        equal_width_bin(F.col(f"_{axis}"), F.col(f"_{axis}_min"), F.col(f"_{axis}_max"), bins).alias(f"{axis}_bin")
-        for axis in "xy"
-    ]
-    return placed.groupBy(*keys, *cell).agg(F.expr("count(*) AS n"))
+    x_bin, y_bin = (sql.equal_width_bin(axis, f"{axis}_min", f"{axis}_max", bins) for axis in ("_x", "_y"))
+    return placed.groupBy(*keys, F.expr(f"{x_bin} AS x_bin"), F.expr(f"{y_bin} AS y_bin")).agg(F.expr("count(*) AS n"))

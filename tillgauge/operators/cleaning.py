@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_present, column, finite, is_missing
-from tillgauge.functions.moments import sample_stddev
-from tillgauge.operators.profiling import summarise
+from tillgauge.functions import sql
+from tillgauge.functions.columns import all_present, column, is_missing
+from tillgauge.functions.sql import literal, quoted
+from tillgauge.operators.profiling import finite_columns, summarise
 from tillgauge.operators.quantiles import cut_offs
 
 Fills = Mapping[str, float | None]
@@ -26,7 +27,7 @@ def fill_missing(df: DataFrame, fills: Fills, sentinel: float = 0) -> DataFrame:
     """Replace missing values with the column's fill and make the column a double. Works on streams."""
     return df.withColumns(
         {
-            name: F.when(is_missing(name, sentinel), fill).otherwise(column(name)).cast("double")
+            name: F.expr(f"coalesce(double(nullif({quoted(name)}, {literal(sentinel)})), {literal(fill)})")
             for name, fill in fills.items()
         }
     )
@@ -63,19 +64,26 @@ def cleaning_impact(df: DataFrame, columns: Sequence[str], filled: Sequence[str]
 
     The stages are laid side by side as columns, so they share their scans.
     """
-    fills = median_fills(df, filled)
-    raw = {name: f"_raw_{name}" if name in filled else name for name in columns}
-    stages = {"raw": raw, "imputed": {name: name for name in columns}, "clean": {n: f"_clean_{n}" for n in columns}}
-    imputed = fill_missing(df.withColumns({copy: column(name) for name, copy in raw.items()}), fills)
-    kept = all_present(*critical)
-    side_by_side = imputed.withColumns({copy: F.when(kept, column(name)) for name, copy in stages["clean"].items()})
-
+    stages = {
+        "raw": {name: f"_raw_{name}" if name in filled else name for name in columns},
+        "imputed": {name: name for name in columns},
+        "clean": {name: f"_clean_{name}" for name in columns},
+    }
     versions = list(dict.fromkeys(version for stage in stages.values() for version in stage.values()))
+    kept = all_present(*critical)
+    side_by_side = (
+        df.withColumns({copy: column(name) for name, copy in stages["raw"].items()})
+        .transform(fill_missing, median_fills(df, filled))
+        .withColumns({copy: F.when(kept, column(name)) for name, copy in stages["clean"].items()})
+    )
     medians = cut_offs(side_by_side, versions, 0.5)
-    values = {version: finite(version) for version in versions}
-    figures = {v: (F.count(value), F.avg(value), sample_stddev(value), medians[v]) for v, value in values.items()}
+
+    def figures(version: str) -> list[str]:
+        value = quoted(version)
+        return [f"count({value})", f"avg({value})", sql.sample_stddev(value), literal(medians[version])]
+
     return summarise(
-        side_by_side,
+        finite_columns(side_by_side, versions),
         "stage string, column_name string, n bigint, mean_value double, stddev_value double, median_value double",
-        [(stage, name, *figures[version]) for stage, own in stages.items() for name, version in own.items()],
+        [(literal(stage), literal(name), *figures(stages[stage][name])) for stage in stages for name in columns],
     )

@@ -7,10 +7,11 @@ shrinks as a table grows, so the work per value falls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import finite, quoted
+from tillgauge.functions.columns import finite
+from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
 from tillgauge.sources.storage import pin
 
@@ -29,11 +30,10 @@ NEGLIGIBLE_DENSITY = 1e-12
 SPREAD_FIELDS = "n bigint, lo double, hi double, bandwidth double"
 
 
-def spread(value: Column) -> Column:
-    """Aggregate values into the struct of ``SPREAD_FIELDS`` that fixes a curve's grid and kernel."""
-    n = F.count(value)
-    figures = F.struct(n, F.min(value), F.max(value), F.stddev_samp(value) * F.pow(n, -0.2))
-    return figures.cast(f"struct<{SPREAD_FIELDS}>")
+def spread_sql(value: str) -> str:
+    """An aggregate for the struct of ``SPREAD_FIELDS`` that fixes a curve's grid and kernel."""
+    bandwidth = f"stddev_samp({value}) * pow(count({value}), -0.2D)"
+    return f"struct(count({value}) AS n, min({value}) AS lo, max({value}) AS hi, {bandwidth} AS bandwidth)"
 
 
 def sum_kernels(masses: DataFrame, by: Sequence[str], points: int) -> DataFrame:
@@ -66,7 +66,7 @@ def group_density(df: DataFrame, by: Sequence[str], column: str, points: int = G
     """
     keys = [f"key_{number}" for number in range(len(by))]
     values = df.select(*map(quoted, by), finite(column)).toDF(*keys, "value").where("value IS NOT NULL")
-    spreads = values.groupBy(*keys).agg(spread(F.col("value")).alias("spread")).select(*keys, "spread.*")
+    spreads = values.groupBy(*keys).agg(F.expr(f"{spread_sql('value')} AS spread")).select(*keys, "spread.*")
     lookup = Lookup.measure(pin(spreads.where("lo < hi AND bandwidth > 0")), keys)
     bins = (
         lookup.attach(values)

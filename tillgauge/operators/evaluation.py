@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite, all_set, column, quoted
+from tillgauge.functions.columns import all_finite, all_set, column
+from tillgauge.functions.sql import quoted
 
 
 def accuracy(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite, all_set, column, numeric_columns, quoted
+from tillgauge.functions.columns import all_finite, all_set, column, numeric_columns
+from tillgauge.functions.sql import literal, quoted
 from tillgauge.operators.encoding import CategoryCodes, code_column
 from tillgauge.operators.profiling import summarise
 from tillgauge.sources.reports import Report
@@ -69,18 +70,18 @@ class FeatureEncoder:
         """True for the rows whose numbers are all finite and whose categories are all set."""
         return all_finite(*self.numeric) & all_set(*self.categorical)
 
-    def is_encoded(self) -> Column:
-        """True for the rows of ``transform`` whose vector is complete and finite."""
-        return all_finite(*self.inputs)
-
-    def transform(self, df: DataFrame, on_invalid: str = "error") -> DataFrame:
-        """Add the codes and the vector. An unseen category is as invalid as a null or NaN."""
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add the codes, so that the rows have all the ``inputs``."""
         coded = self.codes.apply(df)
         for (name, size), levels in zip(self.codes.sizes.items(), self.levels):
             if levels < size:
                 code = column(code_column(name))
                 coded = coded.withColumn(code_column(name), F.when(code >= levels, levels - 1.0).otherwise(code))
-        return assemble_features(coded, self.inputs, on_invalid)
+        return coded
+
+    def transform(self, df: DataFrame, on_invalid: str = "error") -> DataFrame:
+        """Add the codes and the vector. An unseen category is as invalid as a null or NaN."""
+        return assemble_features(self.encode(df), self.inputs, on_invalid)
 
     def save(self, report: Report) -> None:
         """Store the layout and the codes."""
@@ -105,20 +106,18 @@ def feature_faults(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     leaving the column out would win back. ``n_usable`` counts those of all ``n_kept`` rows with none.
     """
     floating = {name for name, data_type in df.dtypes if data_type in ("float", "double")}
-    tests = [f"isnull({quoted(name)})" + (f" OR isnan({quoted(name)})" if name in floating else "") for name in columns]
-    flags = [f"fault_{place}" for place in range(len(columns))]
-    flagged = df.selectExpr(*[f"int({test}) AS {flag}" for test, flag in zip(tests, flags)])
+
+    def flag(name: str) -> str:
+        value = quoted(name)
+        return f"int(isnull({value}) OR isnan({value}))" if name in floating else f"int(isnull({value}))"
+
+    def row(name: str) -> list[str]:
+        own = f"{quoted(name)} = 1"
+        return [literal(name), f"count_if({own})", f"count_if({own} AND _all = 1)", "count(*)", "count_if(_all = 0)"]
+
+    flags = df.selectExpr(*[f"{flag(name)} AS {quoted(name)}" for name in columns])
     return summarise(
-        flagged.selectExpr("*", f"{' + '.join(flags)} AS faults"),
+        flags.selectExpr("*", f"{' + '.join(map(quoted, columns))} AS _all"),
         "column_name string, n_faulty bigint, n_only bigint, n_kept bigint, n_usable bigint",
-        [
-            (
-                name,
-                F.expr(f"count_if({flag} = 1)"),
-                F.expr(f"count_if({flag} = 1 AND faults = 1)"),
-                F.expr("count(*)"),
-                F.expr("count_if(faults = 0)"),
-            )
-            for name, flag in zip(columns, flags)
-        ],
+        map(row, columns),
     )

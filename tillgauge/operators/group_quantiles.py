@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge import settings
-from tillgauge.functions.bins import GRID_BITS
-from tillgauge.functions.columns import finite, quoted
+from tillgauge.functions.columns import finite
+from tillgauge.functions.grids import GRID_BITS
+from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.quantiles import cells_at_ranks, ranks_sql, share_sql
 from tillgauge.sources.storage import pin

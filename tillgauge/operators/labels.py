@@ -1,25 +1,23 @@
 """Yes-or-no labels from a table's own quantiles. A null or non-finite input is labelled 0."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import finite
+from tillgauge.functions.sql import finite, literal
 from tillgauge.operators.quantiles import cut_offs
 
 
 def exceeds(column: str, threshold: float | None) -> Column:
     """1.0 where the column is strictly above the threshold, else 0.0."""
-    return F.when(finite(column) > F.lit(threshold), 1.0).otherwise(0.0)
+    return F.expr(f"if({finite(column)} > {literal(threshold)}, 1D, 0D)")
 
 
 def reaches_all(thresholds: Mapping[str, float | None]) -> Column:
     """1 where every column is at or above its own threshold, else 0."""
-    reached = [finite(column) >= F.lit(threshold) for column, threshold in thresholds.items()]
-    return F.when(reduce(operator.and_, reached), 1).otherwise(0)
+    reached = " AND ".join(f"{finite(column)} >= {literal(threshold)}" for column, threshold in thresholds.items())
+    return F.expr(f"if({reached}, 1, 0)")
 
 
 def label_above_median(df: DataFrame, column: str, label: str = "outcome", rank_error: float = 0.0) -> DataFrame:

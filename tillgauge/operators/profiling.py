@@ -1,28 +1,37 @@
-"""Counts and summaries of a table's columns. Each takes one scan, however many columns it covers."""
+"""Counts and summaries of a table's columns. Each reads a column once, however many figures it gives."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from tillgauge.functions.columns import column, finite, is_missing, quoted, records
-from tillgauge.functions.moments import sample_stddev, sample_variance
+from tillgauge.functions import sql
+from tillgauge.functions.columns import numeric_columns
+from tillgauge.functions.sql import NULL, literal, quoted
 from tillgauge.operators.quantiles import cut_offs
 from tillgauge.sources.storage import small_table
 
 
-def summarise(df: DataFrame, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
-    """A table whose rows are made of aggregates and plain values, all computed in the same scan."""
-    return df.agg(records(schema, rows).alias("table")).select(F.inline("table"))
+def summarise(df: DataFrame, schema: str, rows: Iterable[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
+    """A table whose rows are made of SQL aggregates and constants, all computed in the same scan.
+
+    With ``by`` there is such a set of rows for each group. Works on streams.
+    """
+    keys = [quoted(key) for key in by]
+    return df.groupBy(*keys).agg(F.expr(f"{sql.records(schema, rows)} AS _rows")).selectExpr(*keys, "inline(_rows)")
+
+
+def finite_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only the named numeric columns, as doubles that are finite or null."""
+    return df.selectExpr(*[f"{sql.finite(name)} AS {quoted(name)}" for name in columns])
 
 
-def _nulls(name: str) -> Column:
-    return F.expr(f"count(*) - count({quoted(name)})")
+def _nulls(name: str) -> str:
+    return f"count(*) - count({quoted(name)})"
 
 
-def _zeros(name: str) -> Column:
-    return F.expr(f"count_if({quoted(name)} = 0)")
+def _equal_to(name: str, number: float) -> str:
+    return f"count_if({quoted(name)} = {literal(number)})"
 
 
 def row_count(df: DataFrame, predicate: Column | str | None = None) -> DataFrame:
@@ -32,59 +41,58 @@ def row_count(df: DataFrame, predicate: Column | str | None = None) -> DataFrame
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``column_name, n_null`` for every column. NaN and empty text are not null."""
-    return summarise(df, "column_name string, n_null bigint", [(name, _nulls(name)) for name in df.columns])
+    return summarise(df, "column_name string, n_null bigint", [(literal(name), _nulls(name)) for name in df.columns])
 
 
 def zero_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, n_zero`` for each of the numeric columns."""
-    return summarise(df, "column_name string, n_zero bigint", [(name, _zeros(name)) for name in columns])
+    return summarise(df, "column_name string, n_zero bigint", [(literal(name), _equal_to(name, 0)) for name in columns])
 
 
-def missing_value_counts(df: DataFrame, zero_columns: Sequence[str]) -> DataFrame:
-    """``column_name, n_rows, n_null, n_zero`` for every column; ``n_zero`` is null unless asked for."""
-    return summarise(
-        df,
-        "column_name string, n_rows bigint, n_null bigint, n_zero bigint",
-        [(name, F.count("*"), _nulls(name), _zeros(name) if name in zero_columns else None) for name in df.columns],
-    )
+def missing_value_counts(df: DataFrame, zero_columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``by, column_name, n_rows, n_null, n_zero`` for every other column; ``n_zero`` only where asked for."""
+    rows = [
+        (literal(name), "count(*)", _nulls(name), _equal_to(name, 0) if name in zero_columns else NULL)
+        for name in df.columns
+        if name not in by
+    ]
+    return summarise(df, "column_name string, n_rows bigint, n_null bigint, n_zero bigint", rows, by)
 
 
 def invalid_counts(df: DataFrame, columns: Sequence[str], sentinel: float = 0) -> DataFrame:
     """``column_name, n_invalid, has_invalid``: each column's values that are null or the sentinel."""
-    rows = [(name, F.count_if(is_missing(name, sentinel))) for name in columns]
+    rows = [(literal(name), f"{_nulls(name)} + {_equal_to(name, sentinel)}") for name in columns]
     return summarise(df, "column_name string, n_invalid bigint", rows).selectExpr("*", "n_invalid > 0 AS has_invalid")
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, min_value, max_value`` over each column's finite values."""
-    rows = [(name, F.min(finite(name)), F.max(finite(name))) for name in columns]
-    return summarise(df, "column_name string, min_value double, max_value double", rows)
+    rows = [(literal(name), f"min({quoted(name)})", f"max({quoted(name)})") for name in columns]
+    return summarise(finite_columns(df, columns), "column_name string, min_value double, max_value double", rows)
 
 
 def describe_table(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of every numeric or text column.
 
     Unlike ``DataFrame.describe`` the figures keep their types, and one NaN does not spoil a mean:
-    only finite numbers count. Text has extremes in code point order and no numeric figures.
+    only finite numbers count. Text has extremes in code point order and no numeric figures. It is
+    aggregated apart, because a text buffer would take the numbers out of generated code as well.
     """
-    rows = []
-    for field in df.schema:
-        if isinstance(field.dataType, NumericType):
-            value = finite(field.name)
-            figures = (F.avg(value), sample_stddev(value), F.min(value), F.max(value), None, None)
-        elif isinstance(field.dataType, StringType):
-            value = column(field.name)
-            figures = (None, None, None, None, F.min(value), F.max(value))
-        else:
-            continue
-        rows.append((field.name, F.count(value), *figures))
-    return summarise(
-        df,
+    schema = (
         "column_name string, n bigint, mean_value double, stddev_value double, "
-        "min_num double, max_num double, min_str string, max_str string",
-        rows,
+        "min_num double, max_num double, min_str string, max_str string"
     )
 
+    def row(name: str, is_number: bool) -> list[str]:
+        value = quoted(name)
+        extremes = [f"min({value})", f"max({value})"]
+        of_numbers = [f"avg({value})", sql.sample_stddev(value), *extremes, NULL, NULL]
+        return [literal(name), f"count({value})", *(of_numbers if is_number else [NULL] * 4 + extremes)]
+
+    numbers, texts = numeric_columns(df), [name for name, data_type in df.dtypes if data_type == "string"]
+    described = summarise(finite_columns(df, numbers), schema, [row(name, True) for name in numbers])
+    return described.union(summarise(df, schema, [row(name, False) for name in texts])) if texts else described
+
 
 def column_stats(df: DataFrame, name: str, rank_error: float = 0.0001) -> DataFrame:
     """One row of statistics for an optional column, or no row if the table lacks it.
@@ -97,10 +105,10 @@ def column_stats(df: DataFrame, name: str, rank_error: float = 0.0001) -> DataFr
     )
     if name not in df.columns:
         return small_table(df.sparkSession, schema)
-    value, median = finite(name), cut_offs(df, [name], 0.5, rank_error)[name]
-    variance = sample_variance(value)
-    figures = (F.count(value), F.min(value), F.max(value), F.avg(value), median, variance, F.sqrt(variance))
-    return summarise(df, schema, [figures])
+    value, median = quoted(name), cut_offs(df, [name], 0.5, rank_error)[name]
+    simple = [f"{aggregate}({value})" for aggregate in ("count", "min", "max", "avg")]
+    row = [*simple, literal(median), sql.sample_variance(value), sql.sample_stddev(value)]
+    return summarise(finite_columns(df, [name]), schema, [row])
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], drop_null: bool = True) -> DataFrame:

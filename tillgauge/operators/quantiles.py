@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.bins import GRID_BITS, grid_cell
-from tillgauge.functions.columns import finite, quoted
+from tillgauge.functions.grids import GRID_BITS, grid_cell
+from tillgauge.functions.sql import finite, literal, quoted
 from tillgauge.sources.storage import small_table
 
 
@@ -92,9 +92,9 @@ class _Cell:
         return self.hi if self.size - self.within <= slack else None
 
 
-def _scan(df: DataFrame, series: Sequence[Column], ranks: Sequence[Sequence[str]], bits: int) -> list[tuple]:
+def _scan(df: DataFrame, series: Sequence[str], ranks: Sequence[Sequence[str]], bits: int) -> list[tuple]:
     """Narrow several series in one scan; gives ``(series, slot, n, cell)`` for each rank of each."""
-    values = df.select(F.posexplode(F.array(*series)).alias("_series", "_value")).where("_value IS NOT NULL")
+    values = df.selectExpr(f"posexplode(array({', '.join(series)})) AS (_series, _value)").where("_value IS NOT NULL")
     choices = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(ranks))
     found = cells_at_ranks(values, ["_series"], bits, f"CASE _series {choices} END").collect()
     return [(number, slot, n, _Cell(*cell)) for number, slot, n, *cell in found]
@@ -119,10 +119,10 @@ def _values_at_ranks(
             break
         values = [f"double({quoted(name)})" for name, _ in unsettled]
         inside = [
-            f"{value} >= {cells[target].lo!r}D AND {value} <= {cells[target].hi!r}D"
+            f"{value} >= {literal(cells[target].lo)} AND {value} <= {literal(cells[target].hi)}"
             for value, target in zip(values, unsettled)
         ]
-        series = [F.expr(f"if({test}, {value}, NULL)") for value, test in zip(values, inside)]
+        series = [f"if({test}, {value}, NULL)" for value, test in zip(values, inside)]
         remaining = [[f"{cells[target].within}L"] for target in unsettled]
         for number, _, _, cell in _scan(df.where(" OR ".join(inside)), series, remaining, bits):
             cells[unsettled[number]] = cell

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import numeric_columns, quoted
+from tillgauge.functions.columns import numeric_columns
+from tillgauge.functions.sql import quoted
 
 
 def select_columns(df: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +50,9 @@ def top_k(df: DataFrame, by: str, k: int = 5, tie_break: Sequence[str] = ()) ->
     return best.selectExpr("int(monotonically_increasing_id() + 1) AS place", "*")
 
 
-def top_k_per_group(df: DataFrame, groups: Sequence[str], by: str, k: int = 5, tie_break: Sequence[str] = ()) -> DataFrame:
+def top_k_per_group(
+    df: DataFrame, groups: Sequence[str], by: str, k: int = 5, tie_break: Sequence[str] = ()
+) -> DataFrame:
     """``top_k`` within each group.
 
     Spark applies the limit in every task before the shuffle, so a large group sends only ``k`` rows

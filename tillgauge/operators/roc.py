@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.bins import GRID_BITS, grid_cell
-from tillgauge.functions.columns import all_finite, finite, quoted
+from tillgauge.functions.columns import all_finite, finite
+from tillgauge.functions.grids import GRID_BITS, grid_cell
+from tillgauge.functions.sql import quoted
 
 
 def _cases(df: DataFrame, label: str, score: str, keys: Sequence[str]) -> DataFrame:
@@ -91,11 +92,8 @@ def roc_auc_approx(
     """
     keys = [quoted(key) for key in by]
     midpoints = ", ".join(f"{(place + 0.5) / points!r}D" for place in range(points))
-    sketches = (
-        _cases(df, label, score, keys)
-        .groupBy(*keys, "_pos", "_neg")
-        .agg(F.expr("count(*) AS _n"), F.expr(f"percentile_approx(_score, array({midpoints}), {5 * points}) AS _scores"))
-    )
+    sketch = F.expr(f"percentile_approx(_score, array({midpoints}), {5 * points}) AS _scores")
+    sketches = _cases(df, label, score, keys).groupBy(*keys, "_pos", "_neg").agg(F.expr("count(*) AS _n"), sketch)
     stand_ins = sketches.selectExpr(*keys, "explode(_scores) AS _score", "_pos * _n AS _pos", "_neg * _n AS _neg")
     return _area(_tied_runs(stand_ins, keys), keys).selectExpr(
         *keys, f"n_positive DIV {points} AS n_positive", f"n_negative DIV {points} AS n_negative", "auc"
@@ -115,7 +113,8 @@ def threshold_sweep(df: DataFrame, label: str, score: str = "probability", by: S
         .selectExpr("*", "int(rint(least(greatest(_score, 0D), 1D) * 100)) AS _nearest")
         .selectExpr("*", "_nearest + int(_score > _nearest / 100D) AS _passed")
     )
-    steps = _tally(passes, [*keys, "_passed"]).groupBy(*keys).agg(F.expr("collect_list(struct(_passed, _pos, _neg)) AS _steps"))
+    tallies = _tally(passes, [*keys, "_passed"])
+    steps = tallies.groupBy(*keys).agg(F.expr("collect_list(struct(_passed, _pos, _neg)) AS _steps"))
 
     def total(count: str, comparison: str) -> str:
         return f"aggregate(_steps, 0L, (n, step) -> n + if(step._passed {comparison} cutoff_percent, step.{count}, 0L))"

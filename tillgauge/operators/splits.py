@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import quoted
+from tillgauge.functions.sql import quoted
 
 SEED = 42
 TRAIN_PERCENT = 70
@@ -57,6 +57,9 @@ def train_test_split(
     df: DataFrame, key: str | None = None, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows, by key if one is given and otherwise at random."""
-    sided = keyed_split(df, key, train_percent, seed) if key else random_split(df, train_percent, seed)
+    if key:
+        trains = trains_by_key(key, train_percent, seed)
+        return df.where(trains), df.where(~trains)
+    sided = random_split(df, train_percent, seed)
     train, test = (sided.where(f"split_name = '{side}'").drop("split_name") for side in ("train", "test"))
     return train, test

@@ -1,14 +1,31 @@
 """Checking the lines of CSV files against their headers and a schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tillgauge.functions.csv_fields import field_count, is_well_quoted, parse_field
+from tillgauge.functions.csv_fields import field_count, is_plain_record, is_well_quoted, parse_field
 from tillgauge.operators.lookups import Lookup
 from tillgauge.sources.csv_files import DIALECT, text_schema
 from tillgauge.sources.storage import pin
 
+LINE = "line_text"
+
+_FIRST_FAULT = """
+    CASE WHEN NOT _well_quoted THEN 'bad_quotes'
+         WHEN _surplus < 0 THEN 'too_few_fields'
+         WHEN _surplus > 0 THEN 'too_many_fields'
+         WHEN _unreadable IS NOT NULL THEN 'bad_number' END"""
+
+
+def _first_unreadable(schema: StructType) -> Column:
+    unreadable = [
+        F.when(F.isnotnull(f"field_{number}") & F.isnull(parse_field(f"field_{number}", field.dataType)), number)
+        for number, field in enumerate(schema, 1)
+        if isinstance(field.dataType, NumericType)
+    ]
+    return F.coalesce(*unreadable, F.expr("int(NULL)"))
+
 
 def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The faulty rows of a table of ``file_id, line_no, line_text``, with ``fault`` and ``field_no``.
@@ -19,27 +36,25 @@ def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     * ``too_few_fields``, ``too_many_fields``: compared with the header, or with the schema if the
       file has no readable header
     * ``bad_number``: a numeric field of the schema is unreadable; ``field_no`` is the first such
+
+    One pattern clears the plainly good lines, and only the others are split into fields.
     """
-    line = F.col("line_text")
-    filled = lines.where("trim(line_text) <> ''")
-    headers = filled.where("line_no = 1").where(is_well_quoted(line)).select("file_id", field_count(line).alias("_width"))
-    records = Lookup.measure(pin(headers), ["file_id"]).attach(filled.where("line_no <> 1"), "left")
-    split = records.select(
+    filled = lines.where(f"trim({LINE}) <> ''")
+    headers = filled.where("line_no = 1").where(is_well_quoted(LINE))
+    widths = Lookup.measure(pin(headers.select("file_id", field_count(LINE).alias("_width"))), ["file_id"])
+    surplus = field_count(LINE) - F.expr(f"coalesce(_width, {len(schema)})")
+    records = widths.attach(filled.where("line_no <> 1"), "left")
+    suspects = records.where(~is_plain_record(LINE, schema) | (surplus != 0))
+    split = suspects.select(
         *lines.columns,
-        is_well_quoted(line).alias("_well_quoted"),
-        (field_count(line) - F.coalesce("_width", F.lit(len(schema)))).alias("_surplus"),
-        # A generator parses each line once; as a projection it would be repeated in the filter below.
-        F.inline(F.array(F.from_csv(line, text_schema(len(schema)), DIALECT))),
+        is_well_quoted(LINE).alias("_well_quoted"),
+        surplus.alias("_surplus"),
+        # A generator parses each line once; a projection would be repeated inside the filter below.
+        F.inline(F.array(F.from_csv(LINE, text_schema(len(schema)), DIALECT))),
+    )
+    return (
+        split.withColumn("_unreadable", _first_unreadable(schema))
+        .selectExpr(*lines.columns, f"{_FIRST_FAULT} AS fault", "_unreadable")
+        .where("fault IS NOT NULL")
+        .selectExpr(*lines.columns, "fault", "if(fault = 'bad_number', _unreadable, NULL) AS field_no")
     )
-    unreadable = [
-        F.when(F.isnotnull(f"field_{number}") & F.isnull(parse_field(F.col(f"field_{number}"), field.dataType)), number)
-        for number, field in enumerate(schema, 1)
-        if isinstance(field.dataType, NumericType)
-    ]
-    first_unreadable = F.when(F.expr("_well_quoted AND _surplus = 0"), F.coalesce(*unreadable, F.expr("int(NULL)")))
-    fault = """CASE WHEN NOT _well_quoted THEN 'bad_quotes'
-                    WHEN _surplus < 0 THEN 'too_few_fields'
-                    WHEN _surplus > 0 THEN 'too_many_fields'
-                    WHEN field_no IS NOT NULL THEN 'bad_number' END AS fault"""
-    checked = split.withColumn("field_no", first_unreadable).selectExpr(*lines.columns, fault, "field_no")
-    return checked.where("fault IS NOT NULL")

@@ -18,7 +18,8 @@ WITH boxed AS (
     FROM purchases WHERE {VALID} AND {_CATEGORISED})
 SELECT customer_id, purchase_category, purchase_amount,
        q[1] - 1.5 * (q[2] - q[1]) AS fence_lo, q[2] + 1.5 * (q[2] - q[1]) AS fence_hi,
-       CASE WHEN purchase_amount < fence_lo - 1e-6 THEN 'low' WHEN purchase_amount > fence_hi + 1e-6 THEN 'high' END AS side
+       CASE WHEN purchase_amount < fence_lo - 1e-6 THEN 'low'
+            WHEN purchase_amount > fence_hi + 1e-6 THEN 'high' END AS side
 FROM boxed WHERE side IS NOT NULL"""
 
 TOP_CUSTOMERS_BY_CATEGORY = f"""
@@ -26,6 +27,6 @@ WITH totals AS (
     SELECT purchase_category, customer_id, count(*) AS n, round(sum(purchase_amount), 2) AS total_amount
     FROM purchases WHERE {VALID} AND {_CATEGORISED} AND customer_id IS NOT NULL GROUP BY ALL)
 SELECT purchase_category,
-       CAST(row_number() OVER (PARTITION BY purchase_category ORDER BY total_amount DESC, customer_id) AS INTEGER) AS place,
+       row_number() OVER (PARTITION BY purchase_category ORDER BY total_amount DESC, customer_id)::INTEGER AS place,
        customer_id, n, total_amount
 FROM totals QUALIFY place <= 5"""

@@ -31,7 +31,6 @@ from tillgauge.plans.rules import (
     Labelled,
     clean,
     numeric_features,
-    trains,
     valid,
     with_labels,
 )
@@ -84,10 +83,13 @@ class Examples:
         """The encoder of a model that may see all but the hidden columns."""
         return FeatureEncoder(numeric_features(self.labelled.rows, hidden), self.codes)
 
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the training customers, and those of the test customers."""
+        return train_test_split(self.labelled.rows, key=CUSTOMER)
+
     def predict(self, classifier: Classifier) -> tuple[Any, DataFrame]:
         """The fitted model, and the usable test rows with their scores."""
-        train, test = train_test_split(self.labelled.rows, key=CUSTOMER)
-        return classifier.predict(train, test, classifier.label, self.encoder(classifier.hidden))
+        return classifier.predict(*self.split(), classifier.label, self.encoder(classifier.hidden))
 
 
 class Assessment(NamedTuple):
@@ -198,28 +200,26 @@ def classifier_report(spark: SparkSession, tables: str, output: str | None = Non
 
 def tree_importances(spark: SparkSession, tables: str) -> DataFrame:
     """Rank the features by how much the tree for high scores relies on them."""
-    examples = _examples(spark, tables, OUTCOME)
-    fitted = tree.fit_tree(examples.labelled.rows.where(trains()), OUTCOME, examples.encoder(OUTCOME_TREE.hidden))
-    return tree.tree_importances(spark, fitted)
+    model, _ = _examples(spark, tables, OUTCOME).predict(OUTCOME_TREE)
+    return tree.tree_importances(spark, model)
 
 
 def tree_depth_search(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the score tree at depths 1 to 8, and mark the depth that does best on held-out rows."""
     examples = _examples(spark, tables, OUTCOME)
-    return search_depth(examples.labelled.rows, OUTCOME, examples.encoder(OUTCOME_TREE.hidden), trains(), max_depth=8)
+    return search_depth(*examples.split(), OUTCOME, examples.encoder(OUTCOME_TREE.hidden), max_depth=8)
 
 
 def logit_odds_ratios(spark: SparkSession, tables: str) -> DataFrame:
     """Explain the high-spender model by each feature's coefficient and odds ratio."""
-    examples = _examples(spark, tables, HIGH_SPENDER)
-    encoder = examples.encoder(HIGH_SPENDER_LOGISTIC.hidden)
-    return logistic.logit_odds_ratios(spark, logistic.fit_logistic(examples.labelled.rows.where(trains()), HIGH_SPENDER, encoder))
+    model, _ = _examples(spark, tables, HIGH_SPENDER).predict(HIGH_SPENDER_LOGISTIC)
+    return logistic.logit_odds_ratios(spark, model)
 
 
 def logit_without_leak(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit the high-spender model to convergence with a light penalty, without score and amount."""
     examples = _examples(spark, tables, HIGH_SPENDER)
-    train = examples.labelled.rows.where(trains())
+    train, _ = examples.split()
     model = logistic.fit_logistic(train, HIGH_SPENDER, examples.encoder(HIGH_SPENDER_COLUMNS), LIGHT_PENALTY)
     terms = {"intercept": model.log_odds.intercept, **model.coefficients}
     with new_report(spark, output) as report:

@@ -29,19 +29,19 @@ from tillgauge.sources.reports import Report, new_report
 from tillgauge.sources.storage import small_table
 from tillgauge.sources.tables import discover_table, read_table
 
+AGE_CHART = Chart(AGE, x=AGE)
+SCORE_CHART = Chart(SCORE, x=SCORE)
+AMOUNT_CHART = Chart(AMOUNT, x=AMOUNT)
+BLOOD_PRESSURE_CHART = Chart(BLOOD_PRESSURE, x=BLOOD_PRESSURE, bins=20)
+AMOUNT_SCORE_CHART = Chart("amount_score", x=AMOUNT, y=SCORE)
+
 RAW_CHARTS = (
-    Chart(AGE, x=AGE),
+    AGE_CHART,
     Chart(GENDER, group=GENDER),
     Chart(CATEGORY, group=CATEGORY),
     Chart("income_score", x=INCOME, y=SCORE, group=GENDER),
 )
-CLEAN_CHARTS = (
-    Chart(SCORE, x=SCORE),
-    Chart(AMOUNT, x=AMOUNT),
-    Chart("age_amount", x=AGE, y=AMOUNT, group=GENDER),
-)
-BLOOD_PRESSURE_CHART = Chart(BLOOD_PRESSURE, x=BLOOD_PRESSURE, bins=20)
-AMOUNT_SCORE_CHART = Chart("amount_score", x=AMOUNT, y=SCORE)
+CLEAN_CHARTS = (SCORE_CHART, AMOUNT_CHART, Chart("age_amount", x=AGE, y=AMOUNT, group=GENDER))
 
 
 def store_charts(rows: DataFrame, wanted: Sequence[Chart], report: Report, name: str) -> DataFrame:
@@ -125,7 +125,10 @@ def blood_pressure_stats(spark: SparkSession, tables: str, output: str | None =
     """Summarise and chart the blood pressure readings of each purchase table that has them."""
     sources = purchase_tables(spark, tables)
     with new_report(spark, output) as report:
-        steps = [partial(report_blood_pressure, valid(raw), report, f"{name}_{BLOOD_PRESSURE}") for name, raw in sources.items()]
+        steps = [
+            partial(report_blood_pressure, valid(raw), report, f"{name}_{BLOOD_PRESSURE}")
+            for name, raw in sources.items()
+        ]
         return stacked(dict(zip(sources, concurrently(spark, *steps))))
 
 
@@ -139,8 +142,8 @@ def density_curves(spark: SparkSession, tables: str) -> DataFrame:
     """Compute the smooth curves over the histograms of raw age and of clean score, amount and pressure."""
     curves = concurrently(
         spark,
-        lambda: ChartSet(read_table(spark, tables, "purchases"), [Chart(AGE, x=AGE)]).densities(),
-        lambda: ChartSet(cleaned_purchases(spark, tables, [SCORE]), [Chart(SCORE, x=SCORE), Chart(AMOUNT, x=AMOUNT)]).densities(),
+        lambda: ChartSet(read_table(spark, tables, "purchases"), [AGE_CHART]).densities(),
+        lambda: ChartSet(cleaned_purchases(spark, tables, [SCORE]), [SCORE_CHART, AMOUNT_CHART]).densities(),
         lambda: ChartSet(valid(discover_table(spark, tables, "purchases_wide")), [BLOOD_PRESSURE_CHART]).densities(),
     )
     return reduce(DataFrame.union, curves).withColumnRenamed("chart", "column_name")

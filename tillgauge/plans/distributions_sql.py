@@ -18,7 +18,8 @@ def histogram(table: str, column: str, bins: int) -> str:
     return f"""
         WITH binned AS (SELECT {column} AS v, {bin_no(column, bins)} AS bin_no FROM {table} WHERE isfinite({column})),
         axis AS (
-            SELECT min(v)::DOUBLE - if(min(v) = max(v), 0.5, 0) AS low, max(v)::DOUBLE + if(min(v) = max(v), 0.5, 0) AS high
+            SELECT min(v)::DOUBLE - if(min(v) = max(v), 0.5, 0) AS low,
+                   max(v)::DOUBLE + if(min(v) = max(v), 0.5, 0) AS high
             FROM binned HAVING count(*) > 0),
         bins AS (SELECT *, CAST(unnest(range({bins})) AS INTEGER) AS bin_no FROM axis)
         SELECT bin_no, low + bin_no * (high - low) / {bins} AS lo, low + (bin_no + 1) * (high - low) / {bins} AS hi,

@@ -23,10 +23,9 @@ def unpacked_exports(spark: SparkSession, tables: str) -> str:
 
 
 def _inspect_channel(spark: SparkSession, folder: str) -> tuple[list[csv_files.CsvColumn], dict]:
-    columns = csv_files.infer_columns(spark, folder)
-    if not columns:
+    columns, records = csv_files.infer_csv(spark, folder)
+    if records is None:
         return [], {}
-    records = csv_files.csv_scan(spark, folder, csv_files.schema_of(columns))
     preview, summary = concurrently(spark, head_rows(records).collect, describe_table(records).collect)
     return columns, {"preview": [row.asDict() for row in preview], "summary": [row.asDict() for row in summary]}
 

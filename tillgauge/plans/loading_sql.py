@@ -54,9 +54,10 @@ COLUMNS_PER_CHANNEL = _inferred_columns("channel")
 
 COLUMNS_OF_ALL_CHANNELS = f"SELECT * EXCLUDE (channel) FROM ({_inferred_columns('true')})"
 
+_NUMERIC_FIELDS = {1: "BIGINT", 2: "INTEGER", 4: "INTEGER", 5: "INTEGER", 7: "INTEGER", 8: "DOUBLE"}
 _UNREADABLE_FIELD = " ".join(
     f"WHEN fields[{field_no}] IS NOT NULL AND {_number(field_no, data_type)} IS NULL THEN {field_no}"
-    for field_no, data_type in {1: "BIGINT", 2: "INTEGER", 4: "INTEGER", 5: "INTEGER", 7: "INTEGER", 8: "DOUBLE"}.items()
+    for field_no, data_type in _NUMERIC_FIELDS.items()
 )
 
 FAULTY_LINES = f"""{_WITH_FIELDS},

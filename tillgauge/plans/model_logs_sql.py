@@ -11,7 +11,8 @@ WITH ranked AS (
                + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2 AS mean_rank
     FROM class_scores WHERE {_USABLE})
 SELECT model_name, count(*) FILTER (actual = 1) AS n_positive, count(*) FILTER (actual = 0) AS n_negative,
-       (sum(mean_rank) FILTER (actual = 1) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+       (sum(mean_rank) FILTER (actual = 1) - n_positive * (n_positive + 1) / 2)
+           / nullif(n_positive * n_negative, 0) AS auc
 FROM (SELECT DISTINCT model_name FROM class_scores) LEFT JOIN ranked USING (model_name)
 GROUP BY model_name"""
 
@@ -25,7 +26,8 @@ SELECT model_name, cutoff_percent,
        tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr, (tp + tn) / count(*) AS accuracy
 FROM called GROUP BY model_name, cutoff_percent"""
 
-_ACCURACY = "count(actual) AS n, count(*) FILTER (actual = predicted) AS n_correct, n_correct / nullif(n, 0) AS accuracy"
+_ACCURACY = """
+    count(actual) AS n, count(*) FILTER (actual = predicted) AS n_correct, n_correct / nullif(n, 0) AS accuracy"""
 
 ACCURACY_PER_MODEL = f"SELECT model_name, {_ACCURACY} FROM class_scores GROUP BY model_name"
 
@@ -60,6 +62,7 @@ GROUP BY model_name"""
 
 RESIDUAL_GRID_PER_MODEL = f"""
 SELECT model_name, x_bin, y_bin, count(*) AS n
-FROM (SELECT model_name, {bin_no("predicted_amount", window="model")} AS x_bin, {bin_no("residual", window="model")} AS y_bin
+FROM (SELECT model_name, {bin_no("predicted_amount", window="model")} AS x_bin,
+             {bin_no("residual", window="model")} AS y_bin
       FROM ({FORECAST_RESIDUALS}) WHERE {_KNOWN} WINDOW model AS (PARTITION BY model_name))
 GROUP BY ALL"""

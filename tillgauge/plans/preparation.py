@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillgauge.functions.columns import all_set
 from tillgauge.operators import encoding, features, labels, quantiles, splits
@@ -57,7 +56,8 @@ class Preparation:
         """How many distinct valid records ``transform`` refuses for a null or for an unseen category."""
         coded = self.encoder.codes.apply(valid(raw)).where(~all_set(*map(encoding.code_column, CATEGORICAL)))
         refused = coded.select(record, all_set(*CATEGORICAL).alias("is_set")).distinct()
-        return refused.selectExpr("count_if(NOT is_set) AS null_category", "count_if(is_set) AS unseen_category").first().asDict()
+        counts = refused.selectExpr("count_if(NOT is_set) AS null_category", "count_if(is_set) AS unseen_category")
+        return counts.first().asDict()
 
     def save(self, report: Report) -> None:
         """Store the fills and the codes for use on other tables."""
@@ -142,7 +142,8 @@ def prepare_features(spark: SparkSession, tables: str, output: str | None = None
             lambda: preparation.save(report),
             lambda: report.note("records_refused", preparation.refusals(feed, "record_id")),
         )
-    return features.unpack_features(preparation.transform(feed), ["record_id"], len(preparation.encoder.names)).distinct()
+    deliveries = features.unpack_features(preparation.transform(feed), ["record_id"], len(preparation.encoder.names))
+    return deliveries.distinct()
 
 
 def random_split(spark: SparkSession, tables: str) -> DataFrame:

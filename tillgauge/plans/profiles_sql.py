@@ -33,7 +33,9 @@ CLEAN_RANGES = WITH_CLEAN + union_all(
 
 
 def _correlations(table: str, columns: tuple[str, ...]) -> str:
-    pairs = ", ".join(f"{{col_a: '{a}', col_b: '{b}', a: {a}::DOUBLE, b: {b}::DOUBLE}}" for a in columns for b in columns)
+    pairs = ", ".join(
+        f"{{col_a: '{a}', col_b: '{b}', a: {a}::DOUBLE, b: {b}::DOUBLE}}" for a in columns for b in columns
+    )
     return f"""
         SELECT '{table}' AS table_name, col_a, col_b, count(x + y) AS n, {correlation("x", "y")} AS r
         FROM (SELECT *, if(isfinite(a), a, NULL) AS x, if(isfinite(b), b, NULL) AS y

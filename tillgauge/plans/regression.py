@@ -12,7 +12,7 @@ from tillgauge.operators.splits import train_test_split
 from tillgauge.plans.distributions import store_charts
 from tillgauge.plans.rules import AMOUNT, CATEGORY, CUSTOMER, INCOME, clean, numeric_features, trains, valid_purchases
 from tillgauge.sources.reports import Report, new_report
-from tillgauge.sources.storage import small_table
+from tillgauge.sources.storage import cached, small_table
 from tillgauge.sources.tables import discover_table
 
 CANDIDATE_PENALTIES = (0, 0.03, 0.3, 3, 30)
@@ -22,11 +22,14 @@ RESIDUAL_CHART = Chart("residuals", x="prediction", y="residual")
 
 def report_ridge(rows: DataFrame, report: Report) -> DataFrame:
     """Fit and test the line of amount on income, note it as ``ridge`` and chart its test residuals."""
-    lines = ridge.ridge_lines(rows, INCOME, AMOUNT, trains())
-    line = lines.first()
+    # Three passes need the side of each row, and hashing the account is the dearest part of a pass.
+    with cached(rows.select(INCOME, AMOUNT, trains().alias("trains"))) as points:
+        lines = ridge.ridge_lines(points, INCOME, AMOUNT, F.col("trains"))
+        line = lines.first()
+        model = LinearModel(line.intercept, {INCOME: line.slope})
+        predicted = points.where("NOT trains").withColumn("prediction", model.value())
+        store_charts(residuals(predicted, AMOUNT), [RESIDUAL_CHART], report, "ridge")
     report.note("ridge", line.asDict())
-    prediction = LinearModel(line.intercept, {INCOME: line.slope}).value()
-    store_charts(residuals(rows.where(~trains()).withColumn("prediction", prediction), AMOUNT), [RESIDUAL_CHART], report, "ridge")
     return small_table(report.spark, lines.schema, [line])
 
 
@@ -57,6 +60,7 @@ def ridge_by_category(spark: SparkSession, tables: str) -> DataFrame:
 def ridge_all_features(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the amount on every numeric feature of the wide table; each term carries the test error."""
     rows = clean(discover_table(spark, tables, "purchases_wide"))
-    model, predicted = ridge.ridge_predict(*train_test_split(rows, key=CUSTOMER), AMOUNT, numeric_features(rows, [AMOUNT]))
+    train, test = train_test_split(rows, key=CUSTOMER)
+    model, predicted = ridge.ridge_predict(train, test, AMOUNT, numeric_features(rows, hidden=[AMOUNT]))
     rmse = regression_metrics(predicted, AMOUNT).first().rmse
     return ridge.ridge_coefficients(spark, model).withColumn("test_rmse", F.lit(rmse).cast("double"))

@@ -27,7 +27,8 @@ _TEST_MSE = "avg(pow(y - prediction, 2)) FILTER (NOT trains)"
 _LINE_FIGURES = f"""
     count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
     min(slope) AS slope, min(intercept) AS intercept, sqrt({_TEST_MSE}) AS rmse,
-    CASE WHEN count(DISTINCT y) FILTER (NOT trains) > 1 THEN 1 - {_TEST_MSE} / var_pop(y) FILTER (NOT trains) END AS r2"""
+    CASE WHEN count(DISTINCT y) FILTER (NOT trains) > 1
+         THEN 1 - {_TEST_MSE} / var_pop(y) FILTER (NOT trains) END AS r2"""
 
 AMOUNT_LINE = f"{with_predictions(split('purchases'))} SELECT {_LINE_FIGURES} FROM predicted"
 

@@ -84,9 +84,9 @@ class Labelled:
 def with_labels(rows: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)) -> Labelled:
     """Label clean rows. The thresholds of both labels share their scans."""
     columns = HIGH_SPENDER_COLUMNS if HIGH_SPENDER in labels else (SCORE,)
-    wanted = {name: [HIGH_SPENDER_QUANTILE, 0.5] if name == SCORE else [HIGH_SPENDER_QUANTILE] for name in columns}
-    found = find_quantiles(rows, wanted)
-    tops, median = {name: found[name].values[0] for name in columns}, found[SCORE].values[1]
+    found = find_quantiles(rows, dict.fromkeys(columns, (0.5, HIGH_SPENDER_QUANTILE)))
+    median, tops = found[SCORE].values[0], {name: found[name].values[1] for name in columns}
     thresholds = {OUTCOME: {SCORE: median}, HIGH_SPENDER: tops}
     rules = {OUTCOME: exceeds(SCORE, median), HIGH_SPENDER: reaches_all(tops)}
-    return Labelled(rows.withColumns({name: rules[name] for name in labels}), {name: thresholds[name] for name in labels})
+    labelled = rows.withColumns({label: rules[label] for label in labels})
+    return Labelled(labelled, {label: thresholds[label] for label in labels})

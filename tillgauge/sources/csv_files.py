@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
-from tillgauge.functions.columns import column
 from tillgauge.functions.csv_fields import INFERRED_TYPES, field_number, narrowest_type, parse_field
 from tillgauge.sources.storage import small_table
 
@@ -52,7 +51,7 @@ def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: in
 def typed_fields(schema: StructType) -> list[Column]:
     """The columns of ``read_fields`` under the schema's names and types, matched by position."""
     return [
-        parse_field(column(f"field_{number}"), field.dataType).alias(field.name)
+        parse_field(f"field_{number}", field.dataType).alias(field.name)
         for number, field in enumerate(schema, 1)
     ]
 
@@ -75,33 +74,17 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def files_with_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     """``source_file, field_no`` for each file whose own header has the named column."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    line = F.col("value")
     numbered = lines.where("trim(value) <> ''").select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.when(line.contains(name), field_number(line, name)).otherwise(0).alias("field_no"),
-        F.monotonically_increasing_id().alias("reading_order"),
+        F.expr("_metadata.file_path AS source_file"),
+        field_number("value", name).alias("field_no"),
+        F.expr("monotonically_increasing_id() AS reading_order"),
     )
     headers = numbered.groupBy("source_file").agg(F.min_by("field_no", "reading_order").alias("field_no"))
     return headers.where("field_no > 0")
 
 
-def infer_columns(spark: SparkSession, path: str) -> list[CsvColumn]:
-    """Find, in one scan, the narrowest type that fits every value of each column.
-
-    The candidates are int, bigint, double and string. A column without values is a string.
-    """
-    names = read_header(spark, path)
-    if not names:
-        return []
-    fields = read_fields(spark.read, path, len(names)).drop("source_file")
-    values = fields.selectExpr("posexplode(array(*)) AS (place, text)").where("text IS NOT NULL")
-    widest = values.groupBy("place").agg(F.max(narrowest_type(F.col("text"))), F.count("*"))
-    found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()}
-    return [CsvColumn(place + 1, name, *found.get(place, ("string", True, 0))) for place, name in enumerate(names)]
-
-
-def schema_of(columns: Sequence[CsvColumn]) -> StructType:
-    """A schema for inferred columns. Blank and repeated names get their column number appended."""
+def _schema_of(columns: Sequence[CsvColumn]) -> StructType:
+    """Blank and repeated names get their column number appended."""
     schema = StructType()
     for found in columns:
         name = found.column_name
@@ -111,17 +94,35 @@ def schema_of(columns: Sequence[CsvColumn]) -> StructType:
     return schema
 
 
+def infer_csv(spark: SparkSession, path: str) -> tuple[list[CsvColumn], DataFrame | None]:
+    """The columns of CSV files, found in one scan, and their typed records; None without a header.
+
+    A column gets the first of int, bigint, double and string that fits every one of its values.
+    A column without values is a string.
+    """
+    names = read_header(spark, path)
+    if not names:
+        return [], None
+    fields = read_fields(spark.read, path, len(names)).drop("source_file")
+    values = fields.selectExpr("posexplode(array(*)) AS (place, text)").where("text IS NOT NULL")
+    widest = values.groupBy("place").agg(F.max(narrowest_type("text")), F.count("*"))
+    found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()}
+    columns = [CsvColumn(place + 1, name, *found.get(place, ("string", True, 0))) for place, name in enumerate(names)]
+    return columns, fields.select(*typed_fields(_schema_of(columns)))
+
+
 def csv_schema(spark: SparkSession, path: str) -> DataFrame:
-    """The result of ``infer_columns`` as a table."""
-    return small_table(spark, CSV_COLUMN_FIELDS, infer_columns(spark, path))
+    """The columns that ``infer_csv`` finds, as a table."""
+    columns, _ = infer_csv(spark, path)
+    return small_table(spark, CSV_COLUMN_FIELDS, columns)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The records of CSV files as a typed table. Declaring the schema saves the inference scan."""
-    if schema is None:
-        schema = schema_of(infer_columns(spark, path))
-    elif isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not schema.fields:
+    if schema is not None:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_fields(spark.read, path, len(schema)).select(*typed_fields(schema))
+    _, records = infer_csv(spark, path)
+    if records is None:
         raise ValueError(f"No CSV header found in {path}")
-    return read_fields(spark.read, path, len(schema)).select(*typed_fields(schema))
+    return records

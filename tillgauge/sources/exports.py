@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tillgauge import settings
 from tillgauge.functions.csv_fields import parse_field
@@ -17,11 +17,11 @@ from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
 # The header of the optional column that pharmacy counters add.
 BLOOD_PRESSURE_HEADER = "BloodPressure"
 
-# An export in a folder named file_id=<number> has that id. Any other is known by a hash of its path.
+# An export in a folder named file=<id>_<part> has that id. Any other is known by a hash of its path.
 _FILE_ID = """
     coalesce(
-        CASE WHEN contains(source_file, '/file_id=')
-             THEN try_cast(substring_index(substring_index(source_file, '/file_id=', -1), '/', 1) AS bigint) END,
+        CASE WHEN contains(source_file, '/file=')
+             THEN try_cast(substring_index(substring_index(source_file, '/file=', -1), '_', 1) AS bigint) END,
         xxhash64(source_file)
     ) AS file_id"""
 
@@ -54,8 +54,8 @@ def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
         return csv_scan(spark, path, schema)
     fields = read_fields(spark.read, path, max(last_place, len(schema)))
     reading = F.element_at(F.array(*fields.drop("source_file").columns), F.col("field_no"))
-    placed = Lookup.measure(places, ["source_file"]).attach(fields, "left")
-    return placed.select(*typed_fields(schema), parse_field(reading, DoubleType()).alias("blood_pressure"))
+    placed = Lookup.measure(places, ["source_file"]).attach(fields, "left").withColumn("reading", reading)
+    return placed.select(*typed_fields(schema), parse_field("reading", DoubleType()).alias("blood_pressure"))
 
 
 def snake_case(name: str) -> str:
@@ -73,12 +73,11 @@ def read_exports_by_header(spark: SparkSession, path: str) -> DataFrame:
     absent = [name for name in PURCHASE_COLUMNS if name not in records.columns]
     if absent:
         raise ValueError(f"The exports in {path} lack the columns {', '.join(absent)}")
-    # One stray word makes a whole column text, so the purchase columns keep their declared types.
-    inferred = dict(records.dtypes)
-    return records.withColumns(
-        {
-            field.name: parse_field(F.col(field.name).cast("string"), field.dataType)
-            for field in StructType.fromDDL(PURCHASE_FIELDS)
-            if field.name != "customer_id" and "string" in (inferred[field.name], field.dataType.simpleString())
-        }
-    )
+    # One stray word makes a whole measure text, and a category may happen to look like numbers.
+    inferred, corrected = dict(records.dtypes), {}
+    for field in StructType.fromDDL(PURCHASE_FIELDS):
+        if isinstance(field.dataType, StringType):
+            corrected[field.name] = F.col(field.name).cast("string")
+        elif inferred[field.name] == "string" and field.name != "customer_id":
+            corrected[field.name] = parse_field(field.name, DoubleType())
+    return records.withColumns(corrected)

@@ -13,31 +13,35 @@ NAMELESS_HEADER = ","
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> str:
-    """Restore the archived files below a new folder, as ``channel=<name>/file_id=<id>/part=<n>``.
+def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = 50_000) -> str:
+    """Restore the archived files below a new folder, in ``channel=<name>/file=<id>_<part>``.
 
-    A long file is cut into parts that each repeat its header, so that no task has to write, or
-    later sort, a whole file. Returns the folder.
+    A long file is cut into parts that each repeat its header, so that no task has to sort, write or
+    later parse a whole file. Returns the folder.
     """
-    place = ["channel", "file_id", "part"]
     # The writer sorts again, and may lose the line order, if a text partition column is nullable.
     placed = lines.selectExpr(
-        "coalesce(channel, '') AS channel", "file_id", f"line_no DIV {lines_per_part} AS part", "line_no", "line_text"
+        "coalesce(channel, '') AS channel",
+        f"concat_ws('_', file_id, line_no DIV {lines_per_part}) AS file",
+        "file_id",
+        "line_no",
+        "line_text",
     )
     headers = lines.where("line_no = 1 AND trim(line_text) <> ''").select("file_id", "line_text")
     part_headers = (
-        placed.select(*place)
+        placed.select("channel", "file", "file_id")
         .distinct()
         .join(headers, "file_id", "left")
-        .selectExpr(*place, "NULL AS line_no", f"coalesce(line_text, '{NAMELESS_HEADER}') AS line_text")
+        .selectExpr("channel", "file", "NULL AS line_no", f"coalesce(line_text, '{NAMELESS_HEADER}') AS line_text")
     )
+    # Opening files is the main cost, so the writers are not left to be merged by the size of their input.
     writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        part_headers.unionByName(placed.where("line_no <> 1"))
-        .repartition(writers, *place)
-        .sortWithinPartitions(*place, "line_no")
+        part_headers.unionByName(placed.where("line_no <> 1").drop("file_id"))
+        .repartition(writers, "channel", "file")
+        .sortWithinPartitions("channel", "file", "line_no")
         .drop("line_no")
-        .write.partitionBy(*place)
+        .write.partitionBy("channel", "file")
         .text(folder)
     )
     return folder

@@ -58,7 +58,7 @@ def watch_exports(
 def stream_csv_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Stream the archived exports into a table of valid records, and count per file what was removed.
 
-    The archive is restored into the job's inbox once; a later run resumes from the same files.
+    The archive is restored as files once; a later run on the same output resumes from those files.
     """
     run = StreamRun.at(spark, output)
     return watch_exports(spark, run.remember("inbox", lambda: unpacked_exports(spark, tables)), run.folder)

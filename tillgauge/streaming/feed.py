@@ -5,12 +5,13 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite, all_present, all_set, records, utc_date
+from tillgauge.functions.columns import all_finite, all_present, all_set, utc_date
 from tillgauge.functions.moments import pair_moments, pearson, sample_stddev
 from tillgauge.models.linear import LinearModel
 from tillgauge.models.ridge import fit_ridge
 from tillgauge.operators.cleaning import fill_missing, median_fills
 from tillgauge.operators.evaluation import residuals
+from tillgauge.operators.profiling import missing_value_counts
 from tillgauge.plans.categories import categorised
 from tillgauge.plans.rules import (
     AGE,
@@ -73,14 +74,9 @@ def stream_missing_counts(
     spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Watch the feed's quality by daily counts of nulls and zeros in each measure, over all deliveries."""
-    counts = records(
-        "column_name string, n_rows bigint, n_null bigint, n_zero bigint",
-        [(name, F.count("*"), F.count_if(F.isnull(name)), F.expr(f"count_if({name} = 0)")) for name in MEASURES],
-    )
-    days = _feed(spark, tables).groupBy(utc_date(_event_time()).alias("event_date")).agg(counts.alias("counts"))
-    return StreamRun.at(spark, output, interval).upsert(
-        days.select("event_date", F.inline("counts")), "missing_counts", keys=["event_date", "column_name"]
-    )
+    deliveries = _feed(spark, tables).select(utc_date(_event_time()).alias("event_date"), *MEASURES)
+    counts = missing_value_counts(deliveries, MEASURES, by=["event_date"])
+    return StreamRun.at(spark, output, interval).upsert(counts, "missing_counts", keys=["event_date", "column_name"])
 
 
 def stream_category_stats(

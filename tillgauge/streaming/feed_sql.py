@@ -5,7 +5,8 @@ from tillgauge.plans.rules_sql import MEASURES, VALID, correlation, filled, unio
 
 _EVENT_TIME = "coalesce(purchased_at, sent_at)"
 
-CLEAN_RECORDS = f"SELECT DISTINCT * EXCLUDE (purchased_at, sent_at) FROM {filled('purchase_feed', 'purchases')} WHERE {VALID}"
+CLEAN_RECORDS = f"""
+SELECT DISTINCT * EXCLUDE (purchased_at, sent_at) FROM {filled("purchase_feed", "purchases")} WHERE {VALID}"""
 
 RECORD_RESIDUALS = f"""{with_predictions(split("purchases"))}
 SELECT record_id, prediction, purchase_amount - prediction AS residual

@@ -1,7 +1,9 @@
 """Running a stream into a table, so that a stop at any moment loses and repeats nothing."""
 
+import math
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillgauge.functions.columns import quoted
+from tillgauge.functions.sql import quoted
 from tillgauge.sources.reports import Report, new_report, sealed_reports
 from tillgauge.sources.storage import scratch_folder, small_table
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB, without the row counter that costs a second lookup for every key written.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # The number of the micro-batch that wrote a row of a keyed table.
 BATCH = "_batch"
@@ -23,6 +30,20 @@ BATCH = "_batch"
 _STARTING = threading.Lock()
 
 
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give these values to the settings that the session leaves unset."""
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its checkpoint and tables, and whether it stays up.
@@ -48,15 +69,8 @@ class StreamRun:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _STARTING:
-            choose_store = state_on_disk and self.spark.conf.get(STATE_STORE_SETTING, None) is None
-            if choose_store:
-                self.spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-            try:
-                query = writer.start()
-            finally:
-                if choose_store:
-                    self.spark.conf.unset(STATE_STORE_SETTING)
+        with _session_defaults(self.spark, STATE_ON_DISK if state_on_disk else {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -116,8 +130,8 @@ class KeyedTable:
         newest = F.max_by(F.struct("*"), F.struct(*map(quoted, self.newest_by)))
         return rows.groupBy(*map(quoted, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
-    def _since_snapshot(self, before: int | None = None) -> list[Report]:
-        batches = {n: batch for n, batch in sealed_reports(self.spark, self.folder).items() if before is None or n < before}
+    def _since_snapshot(self, before: float = math.inf) -> list[Report]:
+        batches = {n: batch for n, batch in sealed_reports(self.spark, self.folder).items() if n < before}
         snapshot = max(batches, default=0) // self.snapshot_every * self.snapshot_every
         return [batch for number, batch in batches.items() if number >= snapshot]
 
