@@ -43,7 +43,7 @@ class LogisticClassifier:
     def score(self, df: DataFrame) -> DataFrame:
         """Add the log-odds ``raw_score``, the ``probability`` of class 1 and the ``prediction``.
 
-        All three are null for an unusable row or an unseen category.
+        The first two are null for an unusable row or an unseen category.
         """
         log_odds = F.when(all_finite(*self.encoder.inputs), self.log_odds.value())
         scored = self.encoder.encode(df).select(*map(quoted, df.columns), log_odds.alias("raw_score"))

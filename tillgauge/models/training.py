@@ -27,5 +27,5 @@ def training_examples(train: DataFrame, label: str, encoder: FeatureEncoder) ->
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
-    """Add ``prediction``: 1.0 where ``probability`` exceeds a half, 0.0 where it doesn't."""
-    return scored.withColumn("prediction", F.expr("double(probability > 0.5)"))
+    """Add ``prediction``: 1.0 where ``probability`` exceeds a half, otherwise 0.0."""
+    return scored.withColumn("prediction", F.expr("if(probability > 0.5, 1D, 0D)"))

@@ -46,10 +46,10 @@ class TreeClassifier:
         return self.encoder.encode(df).select(*map(quoted, df.columns), leaf)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``raw_score, probability, prediction``, all null for a row without a leaf.
+        """Add ``raw_score, probability, prediction``.
 
         The probability is the share of class 1 among the training rows in the row's leaf, and the
-        raw score is their number.
+        raw score is their number. Both are null for a row without a leaf.
         """
         leaves = self.root.leaves().values() if self.root else ()
         rows = [(literal(leaf.positives), literal(leaf.probability)) for leaf in leaves]

@@ -72,14 +72,14 @@ class ChartSet:
         return [f"double({literal(end)})" for end in (axis.lo, axis.hi)]
 
     def _mark(self, number: int, chart: Chart) -> str:
-        """SQL for the cell of a chart that a row falls in."""
+        """SQL for the cell of a chart that a row falls in; null if the chart leaves the row out."""
         x_bin, y_bin = (
             sql.equal_width_bin(f"double({quoted(name)})", *self._range(chart, name), chart.bins) if name else NO_BIN
             for name in (chart.x, chart.y)
         )
         group = f"string({quoted(chart.group)})" if chart.group else literal(NO_GROUP)
-        return f"""struct({number} AS number, {chart.shows_row} AS shown,
-                          {group} AS group_name, {x_bin} AS x_bin, {y_bin} AS y_bin)"""
+        cell = f"struct({number} AS number, {group} AS group_name, {x_bin} AS x_bin, {y_bin} AS y_bin)"
+        return f"if({chart.shows_row}, {cell}, NULL)"
 
     def cells(self) -> DataFrame:
         """``chart, group_name, x_bin, y_bin, n, x_lo, x_hi, y_lo, y_hi`` for each non-empty cell."""
@@ -95,7 +95,7 @@ class ChartSet:
         ]
         return (
             self._df.selectExpr(f"inline(array({marks}))")
-            .where("shown")
+            .where("number IS NOT NULL")
             .groupBy("number", "group_name", "x_bin", "y_bin")
             .agg(F.expr("count(*) AS n"))
             .selectExpr("*", f"{layouts}[number] AS layout")

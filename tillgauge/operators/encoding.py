@@ -44,7 +44,7 @@ def _ranked(counts: Lookup) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """The codes learned for some columns, ready to apply to any table or stream."""
+    """The codes learned for some columns, ready to apply to any table."""
 
     lookups: Mapping[str, Lookup]
 

@@ -14,6 +14,9 @@ from tillgauge.functions.columns import all_finite, finite
 from tillgauge.functions.grids import GRID_BITS, grid_cell
 from tillgauge.functions.sql import quoted
 
+# A class is sketched in this many shares, so that no task merges the sketches of all input partitions.
+SKETCH_SHARDS = 256
+
 
 def _cases(df: DataFrame, label: str, score: str, keys: Sequence[str]) -> DataFrame:
     """``_score`` and 0-or-1 columns ``_pos`` and ``_neg``. Unusable rows stay, weightless, to keep their group."""
@@ -93,7 +96,8 @@ def roc_auc_approx(
     keys = [quoted(key) for key in by]
     midpoints = ", ".join(f"{(place + 0.5) / points!r}D" for place in range(points))
     sketch = F.expr(f"percentile_approx(_score, array({midpoints}), {5 * points}) AS _scores")
-    sketches = _cases(df, label, score, keys).groupBy(*keys, "_pos", "_neg").agg(F.expr("count(*) AS _n"), sketch)
+    cases = _cases(df, label, score, keys).selectExpr("*", f"spark_partition_id() % {SKETCH_SHARDS} AS _shard")
+    sketches = cases.groupBy(*keys, "_pos", "_neg", "_shard").agg(F.expr("count(*) AS _n"), sketch)
     stand_ins = sketches.selectExpr(*keys, "explode(_scores) AS _score", "_pos * _n AS _pos", "_neg * _n AS _neg")
     return _area(_tied_runs(stand_ins, keys), keys).selectExpr(
         *keys, f"n_positive DIV {points} AS n_positive", f"n_negative DIV {points} AS n_negative", "auc"

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgauge.functions.columns import all_finite
 from tillgauge.models import logistic, tree
 from tillgauge.models.depth_search import search_depth
 from tillgauge.operators.encoding import CategoryCodes
@@ -22,6 +23,7 @@ from tillgauge.operators.roc import roc_auc
 from tillgauge.operators.splits import train_test_split
 from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import (
+    AMOUNT,
     CATEGORICAL,
     CUSTOMER,
     HIGH_SPENDER,
@@ -135,18 +137,19 @@ def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Re
     )
     cells = {(cell["actual"], cell["predicted"]): cell["n"] for cell in matrix}
     tp, fp, tn, fn = (cells.get(cell, 0) for cell in [(1, 1), (0, 1), (0, 0), (1, 0)])
-    # Without training rows nothing is scored, and every usable row is a test row.
-    n_test = sum(cells.values()) or scored.count()
-    accuracy = (tp + tn) / n_test if cells else None
+    n_test = sum(cells.values())
     return Assessment(
         classifier.name,
-        n_usable - n_test,
-        n_test,
-        tp + fn,
-        *(tp, fp, tn, fn),
-        accuracy,
-        areas.get("probability"),
-        areas.get("raw_score"),
+        n_train=n_usable - n_test,
+        n_test=n_test,
+        n_positive=tp + fn,
+        tp=tp,
+        fp=fp,
+        tn=tn,
+        fn=fn,
+        accuracy=(tp + tn) / n_test if n_test else None,
+        auc=areas.get("probability"),
+        auc_raw=areas.get("raw_score"),
     )
 
 
@@ -220,6 +223,8 @@ def logit_without_leak(spark: SparkSession, tables: str, output: str | None = No
     """Fit the high-spender model to convergence with a light penalty, without score and amount."""
     examples = _examples(spark, tables, HIGH_SPENDER)
     train, _ = examples.split()
+    # The amount is no feature here, but a row without a finite one has no meaningful label.
+    train = train.where(all_finite(AMOUNT))
     model = logistic.fit_logistic(train, HIGH_SPENDER, examples.encoder(HIGH_SPENDER_COLUMNS), LIGHT_PENALTY)
     terms = {"intercept": model.log_odds.intercept, **model.coefficients}
     with new_report(spark, output) as report:

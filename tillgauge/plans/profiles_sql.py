@@ -39,7 +39,7 @@ def _correlations(table: str, columns: tuple[str, ...]) -> str:
     return f"""
         SELECT '{table}' AS table_name, col_a, col_b, count(x + y) AS n, {correlation("x", "y")} AS r
         FROM (SELECT *, if(isfinite(a), a, NULL) AS x, if(isfinite(b), b, NULL) AS y
-              FROM (SELECT unnest([{pairs}], recursive := true) FROM {table}))
+              FROM (SELECT unnest([{pairs}], recursive := true) FROM (SELECT 1) LEFT JOIN {table} ON true))
         GROUP BY col_a, col_b"""
 
 

@@ -40,12 +40,12 @@ AMOUNT_LINE_PER_CATEGORY = f"""{with_predictions(split("purchases"), "purchase_c
 SELECT purchase_category, {_LINE_FIGURES}
 FROM predicted WHERE purchase_category IS NOT NULL GROUP BY purchase_category HAVING n_train > 0"""
 
+_PENALTY = "[0, 0.03, 0.3, 3, 30][trial // 5 + 1]::DOUBLE"
 _TRIALS = f"""(
-    SELECT *, [0, 0.03, 0.3, 3, 30][trial // 5 + 1]::DOUBLE AS penalty, {CUSTOMER_HASH} % 5 <> trial % 5 AS trains
-    FROM (SELECT *, unnest(range(25)) AS trial FROM purchases))"""
-
-PENALTY_CROSS_VALIDATION = f"""{with_predictions(_TRIALS, "trial", "penalty")},
-trials AS (SELECT trial, penalty, {_LINE_FIGURES} FROM predicted GROUP BY trial, penalty)
-SELECT CAST(trial // 5 + 1 AS INTEGER) AS penalty_no, CAST(trial % 5 AS INTEGER) AS fold, penalty, n_test,
-       slope, intercept, rmse, avg(rmse) OVER (PARTITION BY penalty) AS mean_rmse
-FROM trials"""
+    SELECT *, {CUSTOMER_HASH} % 5 <> trial % 5 AS trains FROM (SELECT *, unnest(range(25)) AS trial FROM purchases))"""
+
+PENALTY_CROSS_VALIDATION = f"""{with_predictions(_TRIALS, "trial", _PENALTY)},
+results AS (SELECT trial, {_LINE_FIGURES} FROM predicted GROUP BY trial)
+SELECT CAST(trial // 5 + 1 AS INTEGER) AS penalty_no, CAST(trial % 5 AS INTEGER) AS fold, {_PENALTY} AS penalty,
+       coalesce(n_test, 0) AS n_test, slope, intercept, rmse, avg(rmse) OVER (PARTITION BY trial // 5) AS mean_rmse
+FROM range(25) trials(trial) LEFT JOIN results USING (trial)"""
