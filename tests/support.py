@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB, and slow but plain versions of what the operators compute."""
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from fractions import Fraction
 from pathlib import Path
 
@@ -52,11 +54,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables: str) -> None:
     """The rows are those that DuckDB finds for the statement over the same tables."""
     assert_same_rows(actual, connect(tables).sql(sql).to_arrow_table())
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """The plan pairs no table with every row of another, and calls Python for no single row."""
+    plan = plan_of(df)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
