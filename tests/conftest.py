@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up_tables
 from tillgauge.session import create_session
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 
 @pytest.fixture(scope="session")

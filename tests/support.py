@@ -33,8 +33,9 @@ def connect(tables: str) -> duckdb.DuckDBPyConnection:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that noise in a double's last digits cannot pair wrong rows."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
-    inexact = [column.cast(pa.float32(), safe=False) for column in table.columns if pa.types.is_floating(column.type)]
-    keys = pa.table({str(place): column for place, column in enumerate(exact + inexact)})
+    doubles = [column for column in table.columns if pa.types.is_floating(column.type)]
+    coarse = [column.cast(pa.float32(), safe=False) for column in doubles]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + coarse + doubles)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 

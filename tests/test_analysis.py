@@ -7,7 +7,7 @@ from tests.support import assert_near_rank, connect, rows, value_at_rank
 from tillgauge import cli
 from tillgauge.plans import analysis, distributions_sql, loading_sql, regression_sql, segments_sql
 from tillgauge.plans.rules_sql import WITH_CLEAN
-from tillgauge.sources.reports import latest_report
+from tillgauge.reports import latest_report
 
 
 def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables, tmp_path):

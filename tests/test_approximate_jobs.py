@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_near_rank, connect, finite_values, kernel_density, rows
 from tillgauge.plans import categories, cleaning, distributions, model_logs, model_logs_sql, preparation, profiles
 from tillgauge.plans.rules_sql import VALID, WITH_CLEAN
-from tillgauge.sources.reports import latest_report
+from tillgauge.reports import latest_report
 
 
 @pytest.fixture(params=["sample_tables", "odd_tables"])

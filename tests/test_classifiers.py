@@ -9,14 +9,14 @@ from tests import made_up_tables
 from tests.support import assert_matches_sql, connect, pairwise_area, rows
 from tillgauge.models.depth_search import search_depth
 from tillgauge.models.logistic import LogisticSettings, fit_logistic
-from tillgauge.models.tree import fit_tree
+from tillgauge.models.tree import MAX_LEVELS, fit_tree
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder, assemble_features
 from tillgauge.plans import classifiers, pharmacy, scoring
 from tillgauge.plans.rules_sql import CATEGORICAL, TRAINS, VALID, WITH_LABELLED, with_codes
-from tillgauge.sources.reports import latest_report
-from tillgauge.sources.storage import small_table
+from tillgauge.reports import latest_report
 from tillgauge.sources.tables import read_table
+from tillgauge.storage import small_table
 
 USABLE = "gender IS NOT NULL AND purchase_category IS NOT NULL AND isfinite(purchase_amount)"
 
@@ -42,7 +42,7 @@ def test_tree_expression_finds_the_same_leaves_as_mllib(planted):
         assert (row.own, leaves[row.own].probability) == (row.leaf, row.probability[1])
 
 
-@pytest.mark.parametrize("max_levels", [4096, 8])
+@pytest.mark.parametrize("max_levels", [MAX_LEVELS, 8])
 def test_probability_is_the_share_of_positive_training_rows_in_the_leaf(planted, max_levels):
     df, encoder = planted
     tree = fit_tree(df, "label", encoder, max_levels=max_levels)

@@ -11,10 +11,10 @@ from tests.made_up_tables import HEADER
 from tests.support import rows
 from tillgauge.operators.validation import faulty_lines
 from tillgauge.plans.loading import ingest_exports, inspect_exports
+from tillgauge.reports import latest_report
 from tillgauge.sources.csv_files import csv_scan, csv_schema
 from tillgauge.sources.exports import read_exports, read_exports_by_header, read_exports_with_readings
 from tillgauge.sources.line_archive import channel_folders, unpack_files
-from tillgauge.sources.reports import latest_report
 from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, SCHEMAS
 
 RECORD = "1,30,Male,20000,40,Food,3,10.5"

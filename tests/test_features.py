@@ -11,7 +11,7 @@ from tillgauge.operators.features import FeatureEncoder, assemble_features, unpa
 from tillgauge.operators.splits import keyed_split, train_test_split
 from tillgauge.plans import cleaning_sql, preparation
 from tillgauge.plans.rules_sql import CATEGORICAL, VALID
-from tillgauge.sources.reports import latest_report
+from tillgauge.reports import latest_report
 from tillgauge.sources.tables import read_table
 
 

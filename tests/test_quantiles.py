@@ -13,7 +13,7 @@ from tests.support import INF, NAN, assert_near_rank, finite_values, value_at_ra
 from tillgauge.functions.grids import GRID_BITS, grid_cell
 from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.operators.quantiles import cut_offs, find_quantiles
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 PROBS = (0, 0.01, 0.25, 0.5, 0.7, 0.99, 1)
 

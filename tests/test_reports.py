@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import NAN, assert_matches_sql, rows
 from tillgauge.plans import cleaning, distributions, distributions_sql, model_logs, profiles_sql, segments
-from tillgauge.sources.reports import latest_report, new_report
-from tillgauge.sources.storage import scratch_folder, shared_folder
+from tillgauge.reports import latest_report, new_report
+from tillgauge.storage import scratch_folder, shared_folder
 
 
 def test_only_a_finished_run_replaces_the_outputs(spark, tmp_path):

@@ -1,17 +1,22 @@
 """Streams end in the same table whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tests import made_up_tables
 from tests.support import assert_matches_sql, rows
-from tillgauge.sources.reports import Report
+from tillgauge.reports import Report
 from tillgauge.streaming import exports, feed, feed_sql, score_log, score_log_sql
+from tillgauge.streaming.deliveries import thin_copies
 from tillgauge.streaming.sinks import STATE_ON_DISK, KeyedTable
 
 STATEMENTS = {
@@ -31,7 +36,8 @@ def deliver(tables: Path, part: int) -> None:
         random.Random(12).shuffle(deliveries)
         folder = tables / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(made_up_tables.arrow_table(name, deliveries[part::3]), folder / f"{part}.parquet")
+        pq.write_table(made_up_tables.arrow_table(name, deliveries[part::3]), folder / "_landing")
+        (folder / "_landing").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -50,6 +56,12 @@ def test_restart_with_late_and_repeated_deliveries(spark, odd_tables, tmp_path,
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_no_record_is_lost(spark):
+    deliveries = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS record_id")
+    copies = Counter(record for (record,) in thin_copies(deliveries, "record_id").collect())
+    assert (copies[-1], len(copies)) == (3, 20_001)
+
+
 def stop_while_sealing(monkeypatch, after_the_seal: bool) -> None:
     seal = Report.seal
 
@@ -86,6 +98,30 @@ def test_exports_are_stored_once_despite_a_stop(spark, tmp_path, monkeypatch, af
     assert rows(exports.kept_records(spark, output).select("customer_id")) == [(1,), (1,)]
 
 
+def test_with_an_interval_a_job_stays_up_and_takes_new_files(spark, odd_tables, tmp_path):
+    def catch_up() -> StreamingQuery:
+        while not spark.streams.active:
+            assert not running.done(), running.exception()
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        return query
+
+    deliver(tmp_path, 0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(score_log.stream_confusion_counts, spark, str(tmp_path), interval="100 milliseconds")
+        query = catch_up()
+        try:
+            deliver(tmp_path, 1)
+            deliver(tmp_path, 2)
+            # The first call may be answered by a trigger that listed the folder before the files landed.
+            catch_up()
+            catch_up()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), score_log_sql.DAILY_CONFUSION_COUNTS, odd_tables)
+
+
 def test_keyed_table_keeps_the_newest_row_through_snapshots_and_replays(spark, table, tmp_path):
     schema = StructType.fromDDL("key string, time int")
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], newest_by=["time"], snapshot_every=2)
@@ -95,7 +131,7 @@ def test_keyed_table_keeps_the_newest_row_through_snapshots_and_replays(spark, t
     for number, batch in enumerate(batches):
         for _ in range(2 if number == 2 else 1):
             keyed.upsert(table(schema, batch), number)
-        for key, time in batch:
-            expected[key] = max(time, expected.get(key, 0))
+        for key, stamp in batch:
+            expected[key] = max(stamp, expected.get(key, 0))
         found = rows(keyed.read())
         assert (dict(found), len(found)) == (expected, len(expected))

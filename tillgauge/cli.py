@@ -22,8 +22,8 @@ from tillgauge.plans import (
     scoring,
     segments,
 )
+from tillgauge.reports import new_report
 from tillgauge.session import create_session
-from tillgauge.sources.reports import new_report
 from tillgauge.streaming import exports, feed, score_log
 
 Job = Callable[..., DataFrame]

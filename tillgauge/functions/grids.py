@@ -11,6 +11,9 @@ DOUBLE_BITS = 53
 # power of two; a cell of one grid covers about a million cells of the next; the last is exact.
 GRID_BITS = (13, 33, DOUBLE_BITS)
 
+# Spark's fastest hash table looks at a double's low bits, which rounding leaves all zero. This refills them.
+_MIXER = 0.6180339887498949
+
 
 def grid_cell(name: str, bits: int) -> Column:
     """A key that sorts like a finite double column but keeps only its leading significant bits.
@@ -23,4 +26,4 @@ def grid_cell(name: str, bits: int) -> Column:
     dropped = DOUBLE_BITS - bits
     scaled = f"({quoted(name)} * {literal(2.0 ** -(dropped + 1))})"
     spread = f"({scaled} * {literal(2.0**dropped + 1)})"
-    return F.expr(f"{spread} - ({spread} - {scaled})")
+    return F.expr(f"({spread} - ({spread} - {scaled})) * {literal(_MIXER)}")

@@ -15,7 +15,7 @@ from tillgauge.functions.columns import all_set, column
 from tillgauge.models.tree import TreeClassifier, fit_tree
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 # A tree this deep has at most 4,096 leaves, which bounds the counts that are collected.
 DEPTH_LIMIT = 12

@@ -13,7 +13,7 @@ from tillgauge.functions.sql import quoted
 from tillgauge.models.linear import LinearModel
 from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from tillgauge.functions.sql import quoted
 from tillgauge.models.linear import LinearModel
 from tillgauge.operators.correlation import NO_MOMENTS, moment_matrix, pool_moments
 from tillgauge.operators.splits import key_bucket
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 PENALTY = 0.3
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillgauge.functions.columns import all_finite
 from tillgauge.functions.sql import quoted
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.sources.storage import cached
+from tillgauge.storage import cached
 
 
 @contextmanager

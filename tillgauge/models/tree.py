@@ -18,17 +18,17 @@ from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.operators.splits import SEED
-from tillgauge.sources.reports import Report
-from tillgauge.sources.storage import small_table
+from tillgauge.reports import Report
+from tillgauge.storage import small_table
 
 MAX_DEPTH = 5
 
 # Candidate thresholds per numeric feature, unless a category needs more bins than this.
 MIN_BINS = 32
 
-# Every tree node keeps counts per level. The values of a category beyond this many, its rarest,
-# share the last level, as neighbouring numbers share a bin. Their rows all train and are all scored.
-MAX_LEVELS = 4096
+# MLlib gathers the square of this many values in one task to choose thresholds. A category with more
+# values has its rarest share the last level, as neighbouring numbers share a bin. No row is left out.
+MAX_LEVELS = 1024
 
 
 @dataclass(frozen=True)

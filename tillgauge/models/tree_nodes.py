@@ -1,10 +1,12 @@
 """A fitted decision tree as plain data, which can be stored as JSON and applied as one SQL expression."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.sql import SparkSession
 
 from tillgauge.functions.sql import literal, quoted
 
@@ -26,15 +28,21 @@ class Node:
 
     @classmethod
     def from_mllib(cls, model: DecisionTreeClassificationModel, features: Sequence[str]) -> "Node":
-        """Copy a tree out of MLlib, whose Python classes don't expose the nodes."""
+        """Copy a tree out of MLlib, whose Python classes don't expose the nodes.
+
+        Arrays come over as text, which takes one call into the JVM instead of one per element.
+        """
+        as_text = SparkSession.active()._jvm.java.util.Arrays.toString
 
         def copy(node) -> Node:
-            negatives, positives = map(int, node.impurityStats().stats())
+            negatives, positives = map(int, json.loads(as_text(node.impurityStats().stats())))
             if not node.numDescendants():
                 return cls(negatives, positives)
             split = node.split()
-            is_numeric = split.getClass().getSimpleName() == "ContinuousSplit"
-            rule = {"threshold": split.threshold()} if is_numeric else {"levels": list(split.leftCategories())}
+            if split.getClass().getSimpleName() == "ContinuousSplit":
+                rule = {"threshold": split.threshold()}
+            else:
+                rule = {"levels": json.loads(as_text(split.leftCategories()))}
             children = {"left": copy(node.leftChild()), "right": copy(node.rightChild())}
             return cls(negatives, positives, features[split.featureIndex()], **rule, **children)
 

@@ -9,7 +9,7 @@ from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import summarise
 from tillgauge.operators.quantiles import find_quantiles
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 # Tukey's rule: the fences lie this many interquartile ranges outside the box.
 WHISKER_LENGTH = 1.5

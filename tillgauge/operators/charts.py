@@ -15,7 +15,7 @@ from tillgauge.functions.columns import all_finite
 from tillgauge.functions.sql import literal, quoted
 from tillgauge.operators.density import GRID_POINTS, NEGLIGIBLE_DENSITY, SPREAD_FIELDS, spread_sql, sum_kernels
 from tillgauge.operators.lookups import Lookup
-from tillgauge.sources.storage import pin, small_table
+from tillgauge.storage import pin, small_table
 
 # What a cell shows for a group or an axis that its chart does not have.
 NO_GROUP = "all"

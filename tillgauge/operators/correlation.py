@@ -9,7 +9,7 @@ from tillgauge.functions.columns import finite, numeric_columns
 from tillgauge.functions.matrix_moments import partition_moments
 from tillgauge.functions.moments import MOMENT_FIELDS, pair_moments, pearson
 from tillgauge.functions.sql import quoted
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 NO_MOMENTS = (0, None, None, None, None, None)
 

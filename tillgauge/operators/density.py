@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillgauge.functions.columns import finite
 from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 GRID_POINTS = 200
 

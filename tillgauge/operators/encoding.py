@@ -15,7 +15,7 @@ from tillgauge.functions.columns import all_set, column
 from tillgauge.operators.lookups import Lookup, size_aggregates
 from tillgauge.operators.profiling import value_counts
 from tillgauge.operators.sorting import with_positions
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 
 def code_column(name: str) -> str:

@@ -12,7 +12,7 @@ from tillgauge.functions.columns import all_finite, all_set, column, numeric_col
 from tillgauge.functions.sql import literal, quoted
 from tillgauge.operators.encoding import CategoryCodes, code_column
 from tillgauge.operators.profiling import summarise
-from tillgauge.sources.reports import Report
+from tillgauge.reports import Report
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str], on_invalid: str = "error") -> DataFrame:

@@ -16,7 +16,7 @@ from tillgauge.functions.grids import GRID_BITS
 from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.quantiles import cells_at_ranks, ranks_sql, share_sql
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 _ANSWER = "CASE WHEN _lo = _hi OR _within = 1 THEN _lo WHEN _within = _size THEN _hi END"
 

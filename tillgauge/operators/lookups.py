@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillgauge import settings
 from tillgauge.functions.sql import quoted
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 # Any key outside the busiest 10,000 holds less than a 10,000th of the rows.
 BUSY_KEYS = 10_000

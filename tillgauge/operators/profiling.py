@@ -1,15 +1,16 @@
 """Counts and summaries of a table's columns. Each reads a column once, however many figures it gives."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge.functions import sql
-from tillgauge.functions.columns import numeric_columns
+from tillgauge.functions.columns import finite, numeric_columns
 from tillgauge.functions.sql import NULL, literal, quoted
 from tillgauge.operators.quantiles import cut_offs
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 
 def summarise(df: DataFrame, schema: str, rows: Iterable[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
@@ -71,27 +72,31 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarise(finite_columns(df, columns), "column_name string, min_value double, max_value double", rows)
 
 
-def describe_table(df: DataFrame) -> DataFrame:
+def _description(name: str, is_number: bool) -> list[str]:
+    value = quoted(name)
+    extremes = [f"min({value})", f"max({value})"]
+    of_numbers = [f"avg({value})", sql.sample_stddev(value), *extremes, NULL, NULL]
+    return [literal(name), f"count({value})", *(of_numbers if is_number else [NULL] * 4 + extremes)]
+
+
+def describe_table(df: DataFrame, columnar: bool = True) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of every numeric or text column.
 
     Unlike ``DataFrame.describe`` the figures keep their types, and one NaN does not spoil a mean:
-    only finite numbers count. Text has extremes in code point order and no numeric figures. It is
-    aggregated apart, because a text buffer would take the numbers out of generated code as well.
+    only finite numbers count. Text has extremes in code point order and no numeric figures.
+
+    Aggregating text takes a whole scan out of generated code, so the text of a ``columnar`` source
+    is read apart from its numbers. For a source such as CSV, parsing only once matters more.
     """
     schema = (
         "column_name string, n bigint, mean_value double, stddev_value double, "
         "min_num double, max_num double, min_str string, max_str string"
     )
-
-    def row(name: str, is_number: bool) -> list[str]:
-        value = quoted(name)
-        extremes = [f"min({value})", f"max({value})"]
-        of_numbers = [f"avg({value})", sql.sample_stddev(value), *extremes, NULL, NULL]
-        return [literal(name), f"count({value})", *(of_numbers if is_number else [NULL] * 4 + extremes)]
-
     numbers, texts = numeric_columns(df), [name for name, data_type in df.dtypes if data_type == "string"]
-    described = summarise(finite_columns(df, numbers), schema, [row(name, True) for name in numbers])
-    return described.union(summarise(df, schema, [row(name, False) for name in texts])) if texts else described
+    values = df.withColumns({name: finite(name) for name in numbers})
+    scans = [numbers, texts] if columnar and numbers and texts else [numbers + texts]
+    parts = [summarise(values, schema, [_description(name, name in numbers) for name in scan]) for scan in scans]
+    return reduce(DataFrame.union, parts)
 
 
 def column_stats(df: DataFrame, name: str, rank_error: float = 0.0001) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillgauge.functions.grids import GRID_BITS, grid_cell
 from tillgauge.functions.sql import finite, literal, quoted
-from tillgauge.sources.storage import small_table
+from tillgauge.storage import small_table
 
 
 class Quantiles(NamedTuple):

@@ -57,13 +57,14 @@ def _merge_runs(runs: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
 
 
 def _area(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pairs = "double(sum(_pos)) * sum(_neg)"
     return (
         _add_wins(runs, keys)
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(sum(_pos), 0) AS n_positive"),
             F.expr("coalesce(sum(_neg), 0) AS n_negative"),
-            F.expr("try_divide(sum(_wins), double(sum(_pos)) * sum(_neg)) AS auc"),
+            F.expr(f"try_divide(least(sum(_wins), {pairs}), {pairs}) AS auc"),
         )
     )
 

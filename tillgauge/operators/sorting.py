@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 
 def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

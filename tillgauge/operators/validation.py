@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tillgauge.functions.csv_fields import field_count, is_plain_record, is_well_quoted, parse_field
+from tillgauge.functions.csv_fields import (
+    DIALECT,
+    field_count,
+    is_plain_record,
+    is_well_quoted,
+    parse_field,
+    text_schema,
+)
 from tillgauge.operators.lookups import Lookup
-from tillgauge.sources.csv_files import DIALECT, text_schema
-from tillgauge.sources.storage import pin
+from tillgauge.storage import pin
 
 LINE = "line_text"
 

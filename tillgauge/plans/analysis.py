@@ -12,10 +12,10 @@ from tillgauge.plans.loading import unpacked_exports
 from tillgauge.plans.regression import report_ridge
 from tillgauge.plans.rules import ZERO_COUNTED
 from tillgauge.plans.segments import report_segments
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.exports import read_exports_by_header, read_exports_with_readings
-from tillgauge.sources.reports import Report, new_report
-from tillgauge.sources.storage import small_table
 from tillgauge.sources.tables import PURCHASE_COLUMNS
+from tillgauge.storage import small_table
 
 SUMMARY_FIELDS = (
     "rows_read bigint, score_fill double, purchases_fill double, rows_clean bigint, "

@@ -36,9 +36,9 @@ from tillgauge.plans.rules import (
     valid,
     with_labels,
 )
-from tillgauge.sources.reports import Report, new_report
-from tillgauge.sources.storage import small_table
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import read_table
+from tillgauge.storage import small_table
 
 LIGHT_PENALTY = logistic.LogisticSettings(strength=0.01, max_iterations=200, tolerance=1e-9)
 
@@ -132,10 +132,11 @@ def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Re
     rankings = scored.unpivot(label, ["probability", "raw_score"], "ranking", "score")
     matrix, areas = concurrently(
         report.spark,
-        lambda: report.note(f"{classifier.name}_confusion", confusion_dense(scored, label)),
+        lambda: sorted(confusion_dense(scored, label).collect()),
         lambda: dict(roc_auc(rankings, label, "score", by=["ranking"]).select("ranking", "auc").collect()),
     )
-    cells = {(cell["actual"], cell["predicted"]): cell["n"] for cell in matrix}
+    report.note(f"{classifier.name}_confusion", [cell.asDict() for cell in matrix])
+    cells = {(actual, predicted): n for actual, predicted, n in matrix}
     tp, fp, tn, fn = (cells.get(cell, 0) for cell in [(1, 1), (0, 1), (0, 0), (1, 0)])
     n_test = sum(cells.values())
     return Assessment(

@@ -6,7 +6,7 @@ from tillgauge.operators import cleaning
 from tillgauge.operators.profiling import missing_value_counts
 from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import CRITICAL, FILLED, MEASURES, ZERO_COUNTED, valid
-from tillgauge.sources.reports import Report, new_report
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import read_table
 
 

@@ -25,9 +25,9 @@ from tillgauge.plans.rules import (
     cleaned_purchases,
     valid,
 )
-from tillgauge.sources.reports import Report, new_report
-from tillgauge.sources.storage import small_table
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import discover_table, read_table
+from tillgauge.storage import small_table
 
 AGE_CHART = Chart(AGE, x=AGE)
 SCORE_CHART = Chart(SCORE, x=SCORE)

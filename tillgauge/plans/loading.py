@@ -9,12 +9,12 @@ from tillgauge.operators.profiling import describe_table
 from tillgauge.operators.relational import head_rows
 from tillgauge.operators.validation import faulty_lines
 from tillgauge.parallel import concurrently
+from tillgauge.reports import new_report
 from tillgauge.sources import csv_files
 from tillgauge.sources.exports import read_exports
 from tillgauge.sources.line_archive import channel_folders, unpack_files
-from tillgauge.sources.reports import new_report
-from tillgauge.sources.storage import scratch_folder, small_table
 from tillgauge.sources.tables import PURCHASE_FIELDS, read_table
+from tillgauge.storage import scratch_folder, small_table
 
 
 def unpacked_exports(spark: SparkSession, tables: str) -> str:
@@ -26,7 +26,7 @@ def _inspect_channel(spark: SparkSession, folder: str) -> tuple[list[csv_files.C
     columns, records = csv_files.infer_csv(spark, folder)
     if records is None:
         return [], {}
-    preview, summary = concurrently(spark, head_rows(records).collect, describe_table(records).collect)
+    preview, summary = concurrently(spark, head_rows(records).collect, describe_table(records, columnar=False).collect)
     return columns, {"preview": [row.asDict() for row in preview], "summary": [row.asDict() for row in summary]}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillgauge.operators import evaluation, roc
 from tillgauge.operators.charts import scatter_panels
 from tillgauge.operators.sorting import with_positions
-from tillgauge.sources.reports import new_report
+from tillgauge.reports import new_report
 from tillgauge.sources.tables import read_table
 
 PER_MODEL = ("model_name",)

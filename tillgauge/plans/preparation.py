@@ -26,7 +26,7 @@ from tillgauge.plans.rules import (
     valid_purchases,
     with_labels,
 )
-from tillgauge.sources.reports import Report, new_report
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import PURCHASE_COLUMNS, discover_table, read_table
 
 

@@ -11,9 +11,9 @@ from tillgauge.operators.evaluation import regression_metrics, residuals
 from tillgauge.operators.splits import train_test_split
 from tillgauge.plans.distributions import store_charts
 from tillgauge.plans.rules import AMOUNT, CATEGORY, CUSTOMER, INCOME, clean, numeric_features, trains, valid_purchases
-from tillgauge.sources.reports import Report, new_report
-from tillgauge.sources.storage import cached, small_table
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import discover_table
+from tillgauge.storage import cached, small_table
 
 CANDIDATE_PENALTIES = (0, 0.03, 0.3, 3, 30)
 

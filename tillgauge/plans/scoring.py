@@ -10,7 +10,7 @@ from tillgauge.operators.features import FeatureEncoder
 from tillgauge.operators.labels import label_above_median
 from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import CATEGORICAL, CRITICAL, CUSTOMER, FILLED, OUTCOME, SCORE
-from tillgauge.sources.reports import Report, new_report
+from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import read_table
 
 

@@ -23,7 +23,7 @@ from tillgauge.plans.rules import (
     cleaned_purchases,
     valid_purchases,
 )
-from tillgauge.sources.reports import Report, new_report
+from tillgauge.reports import Report, new_report
 
 SEGMENT_OUTLOOK = f"""
     SELECT min(age) AS min_age, max(age) AS max_age,

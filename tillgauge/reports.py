@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgauge.functions.sql import quoted
-from tillgauge.sources.storage import find_paths, read_text, scratch_folder, write_text
+from tillgauge.storage import find_paths, read_text, scratch_folder, write_text
 
 log = logging.getLogger(__name__)
 

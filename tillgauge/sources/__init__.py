@@ -1 +1 @@
-"""Reading tables and CSV exports, and storing results."""
+"""Reading Parquet tables and CSV exports."""

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
-from tillgauge.functions.csv_fields import INFERRED_TYPES, field_number, narrowest_type, parse_field
-from tillgauge.sources.storage import small_table
-
-# RFC 4180: a quote inside a quoted field is doubled. Spark's default escape is a backslash.
-DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+from tillgauge.functions.csv_fields import (
+    DIALECT,
+    INFERRED_TYPES,
+    field_number,
+    narrowest_type,
+    parse_field,
+    text_schema,
+)
+from tillgauge.storage import small_table
 
 CSV_COLUMN_FIELDS = "column_no int, column_name string, data_type string, is_nullable boolean, n_values bigint"
 
@@ -34,11 +38,6 @@ class CsvColumn(NamedTuple):
     n_values: int
 
 
-def text_schema(width: int) -> str:
-    """DDL for the first ``width`` fields of a line as text, named ``field_1`` onwards."""
-    return ", ".join(f"field_{number} string" for number in range(1, width + 1))
-
-
 def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
     """The first ``width`` fields of every record as text, and the record's ``source_file``.
 

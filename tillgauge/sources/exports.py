@@ -11,8 +11,8 @@ from tillgauge import settings
 from tillgauge.functions.csv_fields import parse_field
 from tillgauge.operators.lookups import Lookup
 from tillgauge.sources.csv_files import csv_scan, files_with_column, read_fields, typed_fields
-from tillgauge.sources.storage import pin
 from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
+from tillgauge.storage import pin
 
 # The header of the optional column that pharmacy counters add.
 BLOOD_PRESSURE_HEADER = "BloodPressure"

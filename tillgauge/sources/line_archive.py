@@ -4,7 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgauge.sources.storage import subfolders
+from tillgauge.storage import subfolders
 
 # Stands in for a missing or blank header, so that no reader takes the first record for one.
 NAMELESS_HEADER = ","

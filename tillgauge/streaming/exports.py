@@ -7,10 +7,10 @@ from tillgauge.functions.columns import all_present
 from tillgauge.parallel import concurrently
 from tillgauge.plans.loading import unpacked_exports
 from tillgauge.plans.rules import CRITICAL, valid
+from tillgauge.reports import Report, sealed_reports
 from tillgauge.sources.exports import stream_exports
-from tillgauge.sources.reports import Report, sealed_reports
-from tillgauge.sources.storage import cached
 from tillgauge.sources.tables import PURCHASE_FIELDS
+from tillgauge.storage import cached
 from tillgauge.streaming.sinks import StreamRun, read_batches
 
 

@@ -28,6 +28,7 @@ from tillgauge.plans.rules import (
     valid_purchases,
 )
 from tillgauge.sources.tables import PURCHASE_COLUMNS, read_table, stream_table
+from tillgauge.streaming.deliveries import first_deliveries
 from tillgauge.streaming.sinks import StreamRun
 
 RECORD = "record_id"
@@ -42,11 +43,6 @@ def _event_time() -> Column:
     return F.coalesce("purchased_at", "sent_at")
 
 
-def _once(deliveries: DataFrame) -> DataFrame:
-    """Each record's first delivery. A copy may come weeks later, so every id stays in the state."""
-    return deliveries.dropDuplicates([RECORD])
-
-
 def stream_clean_purchases(
     spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -54,7 +50,7 @@ def stream_clean_purchases(
     run = StreamRun.at(spark, output, interval)
     fills = run.remember("fills", lambda: median_fills(read_table(spark, tables, "purchases"), FILLED))
     cleaned = fill_missing(valid(_feed(spark, tables)), fills).select(RECORD, *PURCHASE_COLUMNS)
-    return run.append(_once(cleaned), "clean_purchases", state_on_disk=True)
+    return run.append(first_deliveries(cleaned, RECORD), "clean_purchases", state_on_disk=True)
 
 
 def stream_ridge_scoring(
@@ -66,8 +62,9 @@ def stream_ridge_scoring(
         "line", lambda: asdict(fit_ridge(valid_purchases(spark, tables).where(trains()), AMOUNT, [INCOME]))
     )
     priced = valid(_feed(spark, tables)).where(all_finite(AMOUNT))
-    errors = residuals(priced.withColumn("prediction", LinearModel(**line).value()), AMOUNT)
-    return run.append(_once(errors.select(RECORD, "prediction", "residual")), "residuals", state_on_disk=True)
+    predicted = priced.withColumn("prediction", LinearModel(**line).value())
+    errors = residuals(predicted, AMOUNT).select(RECORD, "prediction", "residual")
+    return run.append(first_deliveries(errors, RECORD), "residuals", state_on_disk=True)
 
 
 def stream_missing_counts(
@@ -87,7 +84,7 @@ def stream_category_stats(
         RECORD, CATEGORY, AMOUNT, f"double(nullif({SCORE}, 0)) AS {SCORE}"
     )
     totals = (
-        _once(amounts)
+        first_deliveries(amounts, RECORD)
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("n"),

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillgauge.functions.sql import quoted
-from tillgauge.sources.reports import Report, new_report, sealed_reports
-from tillgauge.sources.storage import scratch_folder, small_table
+from tillgauge.reports import Report, new_report, sealed_reports
+from tillgauge.storage import scratch_folder, small_table
 
 # RocksDB, without the row counter that costs a second lookup for every key written.
 STATE_ON_DISK = {
