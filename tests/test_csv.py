@@ -108,6 +108,7 @@ def test_each_line_gets_the_first_fault_that_applies(table):
         "x,30": ("too_few_fields", None),
         "\t": ("too_few_fields", None),
         f"{RECORD},": ("too_many_fields", None),
+        "," * 30_000: ("too_many_fields", None),
         "1, ,Male,x,40,Food,3,10.5": ("bad_number", 2),
         "1,30,Male,2147483648,40,Food,3,10.5": ("bad_number", 4),
         "1,30,Male,20000,40,Food,3,Infinity": ("bad_number", 8),

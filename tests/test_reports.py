@@ -86,7 +86,7 @@ def test_absent_readings_are_reported_and_present_ones_charted(spark, odd_tables
     report = latest_report(spark, str(tmp_path))
     assert report.figures("purchases_blood_pressure") == {"has_column": False}
     bars = report.read("purchases_wide_blood_pressure_charts")
-    assert rows(bars.selectExpr("sum(n)", "max(x_bin)")) == [(stats.n, 19)]
+    assert rows(bars.selectExpr("sum(n)", "count(*)", "max(x_bin)")) == [(stats.n, 20, 19)]
     assert report.read("purchases_wide_blood_pressure_densities").count() == 200
 
 

@@ -81,8 +81,19 @@ class ChartSet:
         cell = f"struct({number} AS number, {group} AS group_name, {x_bin} AS x_bin, {y_bin} AS y_bin)"
         return f"if({chart.shows_row}, {cell}, NULL)"
 
+    def _empty_bins(self) -> list[tuple]:
+        return [
+            (number, NO_GROUP, x_bin, NO_BIN, 0)
+            for number, chart in enumerate(self._charts)
+            if chart.is_histogram and self._axes[chart, chart.x].n
+            for x_bin in range(chart.bins)
+        ]
+
     def cells(self) -> DataFrame:
-        """``chart, group_name, x_bin, y_bin, n, x_lo, x_hi, y_lo, y_hi`` for each non-empty cell."""
+        """``chart, group_name, x_bin, y_bin, n, x_lo, x_hi, y_lo, y_hi``.
+
+        There is a row for every bin of a histogram, and for every non-empty cell of the other charts.
+        """
         marks = ", ".join(self._mark(number, chart) for number, chart in enumerate(self._charts))
         layouts = sql.records(
             "chart string, bins int, x_min double, x_max double, y_min double, y_max double",
@@ -93,11 +104,11 @@ class ChartSet:
             for axis in ("x", "y")
             for step, side in enumerate(["lo", "hi"])
         ]
+        counted = self._df.selectExpr(f"inline(array({marks}))", "1L AS n").where("number IS NOT NULL")
         return (
-            self._df.selectExpr(f"inline(array({marks}))")
-            .where("number IS NOT NULL")
+            counted.union(small_table(self._df.sparkSession, counted.schema, self._empty_bins()))
             .groupBy("number", "group_name", "x_bin", "y_bin")
-            .agg(F.expr("count(*) AS n"))
+            .agg(F.expr("sum(n) AS n"))
             .selectExpr("*", f"{layouts}[number] AS layout")
             .selectExpr("*", "layout.*")
             .selectExpr("chart", "group_name", "x_bin", "y_bin", "n", *edges)
@@ -142,24 +153,8 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
     A column without finite values has no bins.
     """
-    values = df.where(all_finite(column)).selectExpr(f"double({quoted(column)}) AS value")
-    extremes = values.selectExpr("min(value)", "max(value)").first()
-    if None in tuple(extremes):
-        return small_table(df.sparkSession, "bin_no int, lo double, hi double, n bigint")
-    lo, hi = map(literal, extremes)
-    every_bin = df.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0L")
-    return (
-        values.selectExpr(f"{sql.equal_width_bin('value', lo, hi, bins)} AS bin_no", "1L AS n")
-        .union(every_bin)
-        .groupBy("bin_no")
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr(
-            "bin_no",
-            f"{sql.bin_edge('bin_no', lo, hi, bins)} AS lo",
-            f"{sql.bin_edge('bin_no + 1', lo, hi, bins)} AS hi",
-            "n",
-        )
-    )
+    cells = ChartSet(df, [Chart(column, x=column, bins=bins)]).cells()
+    return cells.selectExpr("x_bin AS bin_no", "x_lo AS lo", "x_hi AS hi", "n")
 
 
 def density_curve(df: DataFrame, column: str, points: int = GRID_POINTS, bins: int = 30) -> DataFrame:

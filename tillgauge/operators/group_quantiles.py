@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 
 from tillgauge import settings
 from tillgauge.functions.columns import finite
-from tillgauge.functions.grids import GRID_BITS
+from tillgauge.functions.grids import DOUBLE_BITS
 from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.quantiles import cells_at_ranks, ranks_sql, share_sql
 from tillgauge.storage import pin
 
+# Every task counts cells for every large group, so the grids start coarser than those of a whole column.
+# The second still tells apart all sums of money below 100,000.
+GROUP_GRID_BITS = (9, 25, 41, DOUBLE_BITS)
+
 _ANSWER = "CASE WHEN _lo = _hi OR _within = 1 THEN _lo WHEN _within = _size THEN _hi END"
 
 
 def _pick_by_narrowing(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
     """Per group, the array ``_picks`` of the values at the ranks."""
     keys = [quoted(key) for key in by]
-    first = cells_at_ranks(values, by, GRID_BITS[0], f"array({', '.join(ranks)})")
+    first = cells_at_ranks(values, by, GROUP_GRID_BITS[0], f"array({', '.join(ranks)})")
     steps = [pin(first.withColumnRenamed("_slot", "_pick"))]
-    for bits in GRID_BITS[1:]:
+    for bits in GROUP_GRID_BITS[1:]:
         open_cells = steps[-1].where(f"{_ANSWER} IS NULL").selectExpr(*keys, "_pick", "_lo", "_hi", "_within AS _rank")
         unsettled = Lookup.measure(open_cells, by)
         if not unsettled.n_rows:
@@ -61,7 +65,7 @@ def group_quantiles(
     Quantiles are defined as in ``find_quantiles``. The further aggregates share the same shuffle.
     """
     keys = [quoted(key) for key in by]
-    ranks = [rank for prob in probs for rank in ranks_sql(prob, interpolate, "_n")]
+    ranks = [rank for prob in probs for rank in ranks_sql(prob, interpolate)]
     rows = df.withColumn("_value", finite(column))
     values = rows.select(*keys, "_value").where("_value IS NOT NULL")
 

@@ -38,15 +38,15 @@ def share_sql(prob: float) -> str:
     return f"{Decimal(repr(float(prob))):f}BD"
 
 
-def ranks_sql(prob: float, interpolate: bool, n: str) -> tuple[str, ...]:
-    """SQL for the ranks, from 1 among ``n`` values, that a quantile is made from.
+def ranks_sql(prob: float, interpolate: bool) -> tuple[str, ...]:
+    """SQL for the ranks, from 1 among ``_n`` values, that a quantile is made from.
 
     That is ceil(p * n), or the two neighbours of position p * (n - 1) when interpolating.
     """
     share = share_sql(prob)
     if interpolate:
-        return tuple(f"bigint({side}({share} * ({n} - 1))) + 1" for side in ("floor", "ceil"))
-    return (f"greatest(bigint(ceil({share} * {n})), 1)",)
+        return tuple(f"bigint({side}({share} * (_n - 1))) + 1" for side in ("floor", "ceil"))
+    return (f"greatest(bigint(ceil({share} * _n)), 1)",)
 
 
 def cells_at_ranks(values: DataFrame, keys: Sequence[str], bits: int, ranks: str) -> DataFrame:
@@ -139,7 +139,7 @@ def find_quantiles(
     up to that share of the rows away from the rank, which usually saves the second scan.
     """
     ranks = {
-        name: list(dict.fromkeys(rank for prob in probs for rank in ranks_sql(prob, interpolate, "_n")))
+        name: list(dict.fromkeys(rank for prob in probs for rank in ranks_sql(prob, interpolate)))
         for name, probs in wanted.items()
         if probs
     }
@@ -148,7 +148,7 @@ def find_quantiles(
     def quantile(name: str, prob: float) -> float | None:
         if name not in counts:
             return None
-        neighbours = [found[name, rank] for rank in ranks_sql(prob, interpolate, "_n")]
+        neighbours = [found[name, rank] for rank in ranks_sql(prob, interpolate)]
         lower, upper = neighbours[0], neighbours[-1]
         return lower + float(Decimal(repr(float(prob))) * (counts[name] - 1) % 1) * (upper - lower)
 

@@ -21,7 +21,7 @@ _FIRST_FAULT = """
     CASE WHEN NOT _well_quoted THEN 'bad_quotes'
          WHEN _surplus < 0 THEN 'too_few_fields'
          WHEN _surplus > 0 THEN 'too_many_fields'
-         WHEN _unreadable IS NOT NULL THEN 'bad_number' END"""
+         WHEN field_no IS NOT NULL THEN 'bad_number' END"""
 
 
 def _first_unreadable(schema: StructType) -> Column:
@@ -50,17 +50,14 @@ def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     widths = Lookup.measure(pin(headers.select("file_id", field_count(LINE).alias("_width"))), ["file_id"])
     surplus = field_count(LINE) - F.expr(f"coalesce(_width, {len(schema)})")
     records = widths.attach(filled.where("line_no <> 1"), "left")
-    suspects = records.where(~is_plain_record(LINE, schema) | (surplus != 0))
-    split = suspects.select(
-        *lines.columns,
-        is_well_quoted(LINE).alias("_well_quoted"),
-        surplus.alias("_surplus"),
-        # A generator parses each line once; a projection would be repeated inside the filter below.
-        F.inline(F.array(F.from_csv(LINE, text_schema(len(schema)), DIALECT))),
+    suspects = records.where(~is_plain_record(LINE, schema) | (surplus != 0)).select(
+        *lines.columns, is_well_quoted(LINE).alias("_well_quoted"), surplus.alias("_surplus")
     )
+    fields = F.from_csv(F.expr(f"if(_well_quoted AND _surplus = 0, {LINE}, NULL)"), text_schema(len(schema)), DIALECT)
     return (
-        split.withColumn("_unreadable", _first_unreadable(schema))
-        .selectExpr(*lines.columns, f"{_FIRST_FAULT} AS fault", "_unreadable")
+        # A generator parses each line once; a projection would be repeated inside the filter below.
+        suspects.select("*", F.inline(F.array(fields)))
+        .withColumn("field_no", _first_unreadable(schema))
+        .selectExpr(*lines.columns, f"{_FIRST_FAULT} AS fault", "field_no")
         .where("fault IS NOT NULL")
-        .selectExpr(*lines.columns, "fault", "if(fault = 'bad_number', _unreadable, NULL) AS field_no")
     )

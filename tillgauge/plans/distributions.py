@@ -45,7 +45,7 @@ CLEAN_CHARTS = (SCORE_CHART, AMOUNT_CHART, Chart("age_amount", x=AGE, y=AMOUNT,
 
 
 def store_charts(rows: DataFrame, wanted: Sequence[Chart], report: Report, name: str) -> DataFrame:
-    """Store ``<name>_charts`` with a folder per chart, fullest cells first, and return the cells.
+    """Store ``<name>_charts`` with a folder per chart, fullest cells first, and return the non-empty cells.
 
     The density curves of any histograms go to ``<name>_densities``.
     """
@@ -54,7 +54,8 @@ def store_charts(rows: DataFrame, wanted: Sequence[Chart], report: Report, name:
     steps = [partial(report.write, f"{name}_charts", cells, ["chart"])]
     if any(chart.is_histogram for chart in wanted):
         steps.append(lambda: report.write(f"{name}_densities", measured.densities()))
-    return concurrently(report.spark, *steps)[0].select("chart", "group_name", "x_bin", "y_bin", "n")
+    stored, *_ = concurrently(report.spark, *steps)
+    return stored.where("n > 0").select("chart", "group_name", "x_bin", "y_bin", "n")
 
 
 def report_raw_charts(raw: DataFrame, report: Report) -> DataFrame:

@@ -29,7 +29,7 @@ from tillgauge.plans.rules import (
 from tillgauge.sources.tables import discover_table
 
 PRESSURE_BY_DECADE = """
-    SELECT int(floor(age / 10) * 10) AS age_from, count(*) AS n,
+    SELECT floor(age / 10) * 10 AS age_from, count(*) AS n,
            avg(spending_score) AS mean_score, avg(nullif(blood_pressure, 0)) AS mean_pressure
     FROM pharmacy_customers
     GROUP BY age_from"""

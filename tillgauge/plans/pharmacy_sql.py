@@ -48,7 +48,7 @@ VALID_RECORDS = f"SELECT * FROM {VALID_WIDE}"
 PRICED_RECORDS = f"{VALID_RECORDS} WHERE isfinite(purchase_amount)"
 
 PRESSURE_BY_DECADE = f"""{WITH_CLEAN_WIDE}
-SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_from, count(*) AS n,
+SELECT CAST(floor(age / 10) * 10 AS BIGINT) AS age_from, count(*) AS n,
        avg(spending_score) AS mean_score, avg(nullif(blood_pressure, 0)) AS mean_pressure
 FROM clean GROUP BY ALL"""
 

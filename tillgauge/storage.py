@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 _CHOOSING_FOLDER = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -22,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tillgauge-")
         if not context.getCheckpointDir():
