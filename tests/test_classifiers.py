@@ -32,10 +32,11 @@ def planted(spark):
     return df, FeatureEncoder.fit(df, ["category"], exclude=["id", "label"])
 
 
-def test_tree_expression_finds_the_same_leaves_as_mllib(planted):
+@pytest.mark.parametrize("depth", [5, 10])
+def test_tree_expression_finds_the_same_leaves_as_mllib(planted, depth):
     df, _ = planted
     coded = assemble_features(StringIndexer(inputCol="category", outputCol="code").fit(df).transform(df), ["x", "code"])
-    model = DecisionTreeClassifier(maxBins=64, leafCol="leaf").fit(coded)
+    model = DecisionTreeClassifier(maxDepth=depth, maxBins=64, leafCol="leaf").fit(coded)
     root = Node.from_mllib(model, ["x", "code"])
     leaves = list(root.leaves().values())
     for row in model.transform(coded).selectExpr("*", f"{root.leaf_number_sql()} AS own").collect():

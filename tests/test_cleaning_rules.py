@@ -69,7 +69,7 @@ def test_outcome_excludes_its_threshold_and_high_spender_includes_it(raw):
 
 def test_box_plot_interpolates_where_plain_quartiles_do_not(raw):
     cleaned = clean(raw)
-    assert find_quantiles(cleaned, {"total_purchases": (0.25, 0.5, 0.75)})["total_purchases"].values == (2, 4, 4)
+    assert find_quantiles(cleaned, ["total_purchases"], [0.25, 0.5, 0.75])["total_purchases"].values == (2, 4, 4)
     box = Box(cleaned, "total_purchases")
     assert rows(box.summary()) == [(7, 2.5, 4, 4, 1, 4, 1)]
     assert ids(box.outliers()) == [7]

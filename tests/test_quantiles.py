@@ -40,7 +40,7 @@ def awkward(table):
 
 def test_exact_quantiles_are_the_values_at_their_ranks(awkward):
     columns, df = awkward
-    found = find_quantiles(df, dict.fromkeys(columns, PROBS))
+    found = find_quantiles(df, list(columns), PROBS)
     for name, values in columns.items():
         assert found[name] == (len(finite_values(values)), tuple(value_at_rank(values, prob) for prob in PROBS)), name
 
@@ -48,7 +48,7 @@ def test_exact_quantiles_are_the_values_at_their_ranks(awkward):
 def test_interpolated_quantiles_match_numpy(awkward):
     columns, df = awkward
     del columns["nothing"]
-    found = find_quantiles(df, dict.fromkeys(columns, PROBS), interpolate=True)
+    found = find_quantiles(df, list(columns), PROBS, interpolate=True)
     for name, values in columns.items():
         np.testing.assert_allclose(found[name].values, np.quantile(finite_values(values), PROBS), rtol=1e-11)
 
@@ -56,7 +56,7 @@ def test_interpolated_quantiles_match_numpy(awkward):
 def test_approximate_quantiles_stay_within_their_rank_error_and_in_order(awkward):
     columns, df = awkward
     del columns["nothing"]
-    found = find_quantiles(df, dict.fromkeys(columns, PROBS), rank_error=0.05)
+    found = find_quantiles(df, list(columns), PROBS, rank_error=0.05)
     for name, values in columns.items():
         assert list(found[name].values) == sorted(found[name].values)
         for prob, value in zip(PROBS, found[name].values):

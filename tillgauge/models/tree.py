@@ -1,7 +1,6 @@
 """A Gini decision tree for a yes-or-no label, with unordered categories.
 
-MLlib grows the tree. It is applied as a nested SQL expression, which needs no feature vectors and
-stays in generated code.
+MLlib grows the tree. It is applied as a nested SQL expression, which needs no feature vectors.
 """
 
 from collections.abc import Mapping

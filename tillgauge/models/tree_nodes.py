@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from tillgauge.functions.sql import literal, quoted
 
+# The code generated for a larger tree is too long for the JVM to compile, and slows its whole stage.
+MAX_COMPILED_LEAVES = 32
+
 
 @dataclass(frozen=True)
 class Node:
@@ -85,4 +88,7 @@ class Node:
             test = f"IN ({', '.join(map(literal, node.levels))})" if node.levels else f"<= {literal(node.threshold)}"
             return f"if({quoted(node.feature)} {test}, {descend(node.left)}, {descend(node.right)})"
 
-        return descend(self)
+        if len(self.leaves()) <= MAX_COMPILED_LEAVES:
+            return descend(self)
+        # Inside a lambda, Spark evaluates the expression as it stands and generates no code for it.
+        return f"transform(array(0), unused -> {descend(self)})[0]"

@@ -8,7 +8,7 @@ from tillgauge.functions.sql import finite, literal, quoted
 from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import summarise
-from tillgauge.operators.quantiles import find_quantiles
+from tillgauge.operators.quantiles import QUARTILES, find_quantiles
 from tillgauge.storage import pin
 
 # Tukey's rule: the fences lie this many interquartile ranges outside the box.
@@ -29,7 +29,7 @@ class Box:
     """The box plot of one column. Its quartiles are found once, for both summary and outliers."""
 
     def __init__(self, df: DataFrame, column: str, length: float = WHISKER_LENGTH):
-        found = find_quantiles(df, {column: (0.25, 0.5, 0.75)}, interpolate=True)
+        found = find_quantiles(df, [column], QUARTILES, interpolate=True)
         self._df, self._column = df, column
         self._quartiles = [literal(value) for value in found[column].values]
         self._lo, self._hi = _fences(self._quartiles[0], self._quartiles[2], length)

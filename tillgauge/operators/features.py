@@ -83,6 +83,11 @@ class FeatureEncoder:
         """Add the codes and the vector. An unseen category is as invalid as a null or NaN."""
         return assemble_features(self.encode(df), self.inputs, on_invalid)
 
+    def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The kept columns and the vector's entries ``f0, f1, ...``, skipping invalid rows; builds no vector."""
+        entries = {f"f{place}": column(name).cast("double") for place, name in enumerate(self.inputs)}
+        return self.encode(df).withColumns(entries).select(*map(quoted, keep), *entries).dropna(subset=list(entries))
+
     def save(self, report: Report) -> None:
         """Store the layout and the codes."""
         layout = {"numeric": list(self.numeric), "categorical": self.categorical, "max_levels": self.max_levels}

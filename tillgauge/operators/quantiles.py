@@ -23,6 +23,11 @@ from tillgauge.functions.grids import GRID_BITS, grid_cell
 from tillgauge.functions.sql import finite, literal, quoted
 from tillgauge.storage import small_table
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+# A column's name, and the SQL for one of the ranks wanted from it.
+_Target = tuple[str, str]
+
 
 class Quantiles(NamedTuple):
     """A column's count of usable values and its quantiles, which are None if it has no values."""
@@ -31,11 +36,16 @@ class Quantiles(NamedTuple):
     values: tuple[float | None, ...]
 
 
-def share_sql(prob: float) -> str:
-    """A probability as a SQL decimal, so that 0.7 of 10 rows is exactly 7."""
+def _exact(prob: float) -> Decimal:
+    """A probability as the decimal it was written as, so that 0.07 of 100 rows is exactly 7."""
     if not 0 <= prob <= 1:
         raise ValueError(f"A probability must lie between 0 and 1, not {prob}")
-    return f"{Decimal(repr(float(prob))):f}BD"
+    return Decimal(repr(float(prob)))
+
+
+def share_sql(prob: float) -> str:
+    """A probability as an exact SQL decimal."""
+    return f"{_exact(prob):f}BD"
 
 
 def ranks_sql(prob: float, interpolate: bool) -> tuple[str, ...]:
@@ -92,83 +102,76 @@ class _Cell:
         return self.hi if self.size - self.within <= slack else None
 
 
-def _scan(df: DataFrame, series: Sequence[str], ranks: Sequence[Sequence[str]], bits: int) -> list[tuple]:
-    """Narrow several series in one scan; gives ``(series, slot, n, cell)`` for each rank of each."""
+def _scan(df: DataFrame, series: Sequence[str], bits: int, ranks: str) -> list[tuple[int, int, int, _Cell]]:
+    """Narrow several series of values in one scan; gives ``(series, slot, n, cell)`` for each rank of each."""
     values = df.selectExpr(f"posexplode(array({', '.join(series)})) AS (_series, _value)").where("_value IS NOT NULL")
-    choices = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(ranks))
-    found = cells_at_ranks(values, ["_series"], bits, f"CASE _series {choices} END").collect()
+    found = cells_at_ranks(values, ["_series"], bits, ranks).collect()
     return [(number, slot, n, _Cell(*cell)) for number, slot, n, *cell in found]
 
 
+def _refine(df: DataFrame, cells: Mapping[_Target, _Cell], bits: int) -> dict[_Target, _Cell]:
+    """Look inside all of the cells in one scan, on a finer grid."""
+    values = [f"double({quoted(name)})" for name, _ in cells]
+    inside = [
+        f"{value} >= {literal(cell.lo)} AND {value} <= {literal(cell.hi)}"
+        for value, cell in zip(values, cells.values())
+    ]
+    series = [f"if({test}, {value}, NULL)" for value, test in zip(values, inside)]
+    ranks = ", ".join(f"{cell.within}L" for cell in cells.values())
+    found = _scan(df.where(" OR ".join(inside)), series, bits, f"array(array({ranks})[_series])")
+    targets = list(cells)
+    return {targets[number]: cell for number, _, _, cell in found}
+
+
 def _values_at_ranks(
-    df: DataFrame, ranks: Mapping[str, Sequence[str]], rank_error: float
-) -> tuple[dict[str, int], dict[tuple[str, str], float]]:
-    """Each column's count of values, and the value for each (column, rank)."""
-    names = list(ranks)
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], rank_error: float
+) -> tuple[dict[str, int], dict[_Target, float]]:
+    """Each column's count of values, and its value at each of the ranks."""
     counts, cells = {}, {}
-    for number, slot, n, cell in _scan(df, [finite(name) for name in names], list(ranks.values()), GRID_BITS[0]):
-        name = names[number]
-        counts[name], cells[name, ranks[name][slot]] = n, cell
+    for number, slot, n, cell in _scan(df, list(map(finite, columns)), GRID_BITS[0], f"array({', '.join(ranks)})"):
+        counts[columns[number]], cells[columns[number], ranks[slot]] = n, cell
 
-    def answer(target: tuple[str, str]) -> float | None:
-        return cells[target].answer(math.floor(rank_error * counts[target[0]]))
+    def answer(target: _Target) -> float | None:
+        return cells[target].answer(slack=math.floor(rank_error * counts[target[0]]))
 
     for bits in GRID_BITS[1:]:
-        unsettled = [target for target in cells if answer(target) is None]
-        if not unsettled:
-            break
-        values = [f"double({quoted(name)})" for name, _ in unsettled]
-        inside = [
-            f"{value} >= {literal(cells[target].lo)} AND {value} <= {literal(cells[target].hi)}"
-            for value, target in zip(values, unsettled)
-        ]
-        series = [f"if({test}, {value}, NULL)" for value, test in zip(values, inside)]
-        remaining = [[f"{cells[target].within}L"] for target in unsettled]
-        for number, _, _, cell in _scan(df.where(" OR ".join(inside)), series, remaining, bits):
-            cells[unsettled[number]] = cell
+        if unsettled := {target: cell for target, cell in cells.items() if answer(target) is None}:
+            cells.update(_refine(df, unsettled, bits))
     return counts, {target: answer(target) for target in cells}
 
 
 def find_quantiles(
-    df: DataFrame, wanted: Mapping[str, Sequence[float]], rank_error: float = 0.0, interpolate: bool = False
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], rank_error: float = 0.0, interpolate: bool = False
 ) -> dict[str, Quantiles]:
-    """The quantiles at the probabilities given for each column. All columns share the same scans.
+    """Each column's quantiles at the probabilities. All columns share the same scans.
 
     A quantile is the observed value at rank ceil(p * n). With ``interpolate`` it lies on the line
     between the neighbours of position p * (n - 1), as in a box plot. A ``rank_error`` allows a value
     up to that share of the rows away from the rank, which usually saves the second scan.
     """
-    ranks = {
-        name: list(dict.fromkeys(rank for prob in probs for rank in ranks_sql(prob, interpolate)))
-        for name, probs in wanted.items()
-        if probs
-    }
-    counts, found = _values_at_ranks(df, ranks, rank_error) if ranks else ({}, {})
+    ranks = list(dict.fromkeys(rank for prob in probs for rank in ranks_sql(prob, interpolate)))
+    counts, found = _values_at_ranks(df, columns, ranks, rank_error) if columns and ranks else ({}, {})
 
     def quantile(name: str, prob: float) -> float | None:
         if name not in counts:
             return None
         neighbours = [found[name, rank] for rank in ranks_sql(prob, interpolate)]
         lower, upper = neighbours[0], neighbours[-1]
-        return lower + float(Decimal(repr(float(prob))) * (counts[name] - 1) % 1) * (upper - lower)
+        return lower + float(_exact(prob) * (counts[name] - 1) % 1) * (upper - lower)
 
-    return {
-        name: Quantiles(counts.get(name, 0), tuple(quantile(name, prob) for prob in probs))
-        for name, probs in wanted.items()
-    }
+    return {name: Quantiles(counts.get(name, 0), tuple(quantile(name, prob) for prob in probs)) for name in columns}
 
 
 def cut_offs(df: DataFrame, columns: Sequence[str], prob: float, rank_error: float = 0.0) -> dict[str, float | None]:
     """One quantile of each column, by name. At 0.5 that is the lower median."""
-    found = find_quantiles(df, dict.fromkeys(columns, (prob,)), rank_error)
-    return {name: found[name].values[0] for name in columns}
+    return {name: found.values[0] for name, found in find_quantiles(df, columns, [prob], rank_error).items()}
 
 
 def quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75), rank_error: float = 0.0
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES, rank_error: float = 0.0
 ) -> DataFrame:
     """``column_name, prob, n, value`` for every column and probability."""
-    found = find_quantiles(df, dict.fromkeys(columns, probs), rank_error)
+    found = find_quantiles(df, columns, probs, rank_error)
     rows = [(name, prob, n, value) for name, (n, values) in found.items() for prob, value in zip(probs, values)]
     return small_table(df.sparkSession, "column_name string, prob double, n bigint, value double", rows)
 

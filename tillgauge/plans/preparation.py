@@ -27,7 +27,7 @@ from tillgauge.plans.rules import (
     with_labels,
 )
 from tillgauge.reports import Report, new_report
-from tillgauge.sources.tables import PURCHASE_COLUMNS, discover_table, read_table
+from tillgauge.sources.tables import discover_table, read_table
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,10 @@ class Preparation:
         """The valid rows, filled and with ``features``, less those with a gap or an unseen category."""
         return self.encoder.transform(valid(fill_missing(raw, self.fills)), "skip")
 
+    def entries(self, raw: DataFrame, key: str) -> DataFrame:
+        """The rows of ``transform`` as their key and the plain columns ``f0, f1, ...``."""
+        return self.encoder.entries(valid(fill_missing(raw, self.fills)), [key])
+
     def refusals(self, raw: DataFrame, record: str) -> dict[str, int]:
         """How many distinct valid records ``transform`` refuses for a null or for an unseen category."""
         coded = self.encoder.codes.apply(valid(raw)).where(~all_set(*map(encoding.code_column, CATEGORICAL)))
@@ -135,15 +139,14 @@ def prepare_features(spark: SparkSession, tables: str, output: str | None = None
     The report keeps what was learned, for ``Preparation.load``, and counts the refused records.
     """
     preparation = Preparation.fit(read_table(spark, tables, "purchases"))
-    feed = read_table(spark, tables, "purchase_feed").select("record_id", *PURCHASE_COLUMNS)
+    feed = read_table(spark, tables, "purchase_feed")
     with new_report(spark, output) as report:
         concurrently(
             spark,
             lambda: preparation.save(report),
             lambda: report.note("records_refused", preparation.refusals(feed, "record_id")),
         )
-    deliveries = features.unpack_features(preparation.transform(feed), ["record_id"], len(preparation.encoder.names))
-    return deliveries.distinct()
+    return preparation.entries(feed, "record_id").distinct()
 
 
 def random_split(spark: SparkSession, tables: str) -> DataFrame:

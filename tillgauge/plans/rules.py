@@ -84,7 +84,7 @@ class Labelled:
 def with_labels(rows: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)) -> Labelled:
     """Label clean rows. The thresholds of both labels share their scans."""
     columns = HIGH_SPENDER_COLUMNS if HIGH_SPENDER in labels else (SCORE,)
-    found = find_quantiles(rows, dict.fromkeys(columns, (0.5, HIGH_SPENDER_QUANTILE)))
+    found = find_quantiles(rows, columns, [0.5, HIGH_SPENDER_QUANTILE])
     median, tops = found[SCORE].values[0], {name: found[name].values[1] for name in columns}
     thresholds = {OUTCOME: {SCORE: median}, HIGH_SPENDER: tops}
     rules = {OUTCOME: exceeds(SCORE, median), HIGH_SPENDER: reaches_all(tops)}

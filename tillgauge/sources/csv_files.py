@@ -13,16 +13,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
-
-from tillgauge.functions.csv_fields import (
-    DIALECT,
-    INFERRED_TYPES,
-    field_number,
-    narrowest_type,
-    parse_field,
-    text_schema,
-)
+from pyspark.sql.types import StructType
+
+from tillgauge.functions.csv_fields import DIALECT, INFERRED_TYPES, field_number, narrowest_type, parse_field
+from tillgauge.functions.sql import quoted
 from tillgauge.storage import small_table
 
 CSV_COLUMN_FIELDS = "column_no int, column_name string, data_type string, is_nullable boolean, n_values bigint"
@@ -38,13 +32,27 @@ class CsvColumn(NamedTuple):
     n_values: int
 
 
-def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
-    """The first ``width`` fields of every record as text, and the record's ``source_file``.
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """Blank and repeated names get their column number appended."""
+    names = []
+    for number, name in enumerate(header, 1):
+        while not name or name.lower() in map(str.lower, names):
+            name = f"{name}_{number}"
+        names.append(name)
+    return names
+
 
+def read_fields(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
+    """Every record's fields as text, named ``field_1`` onwards, and its ``source_file``.
+
+    There is a field for each name of the expected header; Spark logs the files whose own differs.
     Headers and blank lines are skipped. Empty and missing fields are null; surplus ones are ignored.
     """
-    files = reader.schema(text_schema(width)).csv(path, header=True, recursiveFileLookup=True, **DIALECT)
-    return files.selectExpr("*", "_metadata.file_path AS source_file")
+    names = [quoted(name) for name in _distinct_names(header)]
+    reader = reader.schema(", ".join(f"{name} string" for name in names))
+    files = reader.csv(path, header=True, recursiveFileLookup=True, **DIALECT)
+    fields = [f"{name} AS field_{number}" for number, name in enumerate(names, 1)]
+    return files.selectExpr(*fields, "_metadata.file_path AS source_file")
 
 
 def typed_fields(schema: StructType) -> list[Column]:
@@ -83,14 +91,8 @@ def files_with_column(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _schema_of(columns: Sequence[CsvColumn]) -> StructType:
-    """Blank and repeated names get their column number appended."""
-    schema = StructType()
-    for found in columns:
-        name = found.column_name
-        while not name or name.lower() in map(str.lower, schema.names):
-            name = f"{name}_{found.column_no}"
-        schema.add(name, DataType.fromDDL(found.data_type))
-    return schema
+    names = _distinct_names([found.column_name for found in columns])
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {found.data_type}" for name, found in zip(names, columns)))
 
 
 def infer_csv(spark: SparkSession, path: str) -> tuple[list[CsvColumn], DataFrame | None]:
@@ -102,7 +104,7 @@ def infer_csv(spark: SparkSession, path: str) -> tuple[list[CsvColumn], DataFram
     names = read_header(spark, path)
     if not names:
         return [], None
-    fields = read_fields(spark.read, path, len(names)).drop("source_file")
+    fields = read_fields(spark.read, path, names).drop("source_file")
     values = fields.selectExpr("posexplode(array(*)) AS (place, text)").where("text IS NOT NULL")
     widest = values.groupBy("place").agg(F.max(narrowest_type("text")), F.count("*"))
     found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()}
@@ -120,7 +122,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     """The records of CSV files as a typed table. Declaring the schema saves the inference scan."""
     if schema is not None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_fields(spark.read, path, len(schema)).select(*typed_fields(schema))
+        return read_fields(spark.read, path, schema.names).select(*typed_fields(schema))
     _, records = infer_csv(spark, path)
     if records is None:
         raise ValueError(f"No CSV header found in {path}")

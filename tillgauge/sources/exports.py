@@ -14,7 +14,17 @@ from tillgauge.sources.csv_files import csv_scan, files_with_column, read_fields
 from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
 from tillgauge.storage import pin
 
-# The header of the optional column that pharmacy counters add.
+# How every export's header begins, and the optional column that pharmacy counters add.
+EXPORT_HEADER = (
+    "CustomerID",
+    "Age",
+    "Gender",
+    "AnnualIncome",
+    "SpendingScore",
+    "PurchaseCategory",
+    "TotalPurchases",
+    "PurchaseAmount",
+)
 BLOOD_PRESSURE_HEADER = "BloodPressure"
 
 # An export in a folder named file=<id>_<part> has that id. Any other is known by a hash of its path.
@@ -28,7 +38,7 @@ _FILE_ID = """
 
 def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     schema = StructType.fromDDL(PURCHASE_FIELDS)
-    return read_fields(reader, path, len(schema)).select(F.expr(_FILE_ID), *typed_fields(schema))
+    return read_fields(reader, path, EXPORT_HEADER).select(F.expr(_FILE_ID), *typed_fields(schema))
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -51,8 +61,8 @@ def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
     places = pin(files_with_column(spark, path, BLOOD_PRESSURE_HEADER))
     last_place = places.agg(F.max("field_no")).first()[0]
     if last_place is None:
-        return csv_scan(spark, path, schema)
-    fields = read_fields(spark.read, path, max(last_place, len(schema)))
+        return read_exports(spark, path).drop("file_id")
+    fields = read_fields(spark.read, path, EXPORT_HEADER + (BLOOD_PRESSURE_HEADER,) * (last_place - len(schema)))
     reading = F.element_at(F.array(*fields.drop("source_file").columns), F.col("field_no"))
     placed = Lookup.measure(places, ["source_file"]).attach(fields, "left").withColumn("reading", reading)
     return placed.select(*typed_fields(schema), parse_field("reading", DoubleType()).alias("blood_pressure"))

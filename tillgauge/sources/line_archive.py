@@ -9,16 +9,27 @@ from tillgauge.storage import subfolders
 # Stands in for a missing or blank header, so that no reader takes the first record for one.
 NAMELESS_HEADER = ","
 
+# Parts grow with the archive, from a size that keeps every core busy to about one input split.
+PARTS_PER_CORE = 64
+MIN_PART_LINES = 5_000
+MAX_PART_LINES = 2_000_000
+
 # Spark's folder name for an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = 50_000) -> str:
+def _lines_per_part(lines: DataFrame) -> int:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
+
+
+def unpack_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> str:
     """Restore the archived files below a new folder, in ``channel=<name>/file=<id>_<part>``.
 
     A long file is cut into parts that each repeat its header, so that no task has to sort, write or
     later parse a whole file. Returns the folder.
     """
+    lines_per_part = lines_per_part or _lines_per_part(lines)
     # The writer sorts again, and may lose the line order, if a text partition column is nullable.
     placed = lines.selectExpr(
         "coalesce(channel, '') AS channel",
