@@ -175,7 +175,7 @@ def test_saved_tree_scores_each_record_once_and_ignores_its_score(spark, odd_tab
     )
 
     feed = read_table(spark, odd_tables, "purchase_feed")
-    blind = feed.withColumn("spending_score", feed.spending_score * 0)
+    blind = feed.drop("spending_score")
     assert rows(scoring.score_records(blind, latest_report(spark, str(tmp_path)))) == rows(result)
     scored = result.join(feed, "record_id").where("status = 'scored' AND spending_score > 0").toPandas()
     assert pairwise_area(scored.spending_score > scored.spending_score.median(), scored.probability) > 0.8

@@ -1,5 +1,6 @@
 """Streams end in the same table whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tests import made_up_tables
 from tests.support import assert_matches_sql, rows
+from tillgauge.functions.columns import SECONDS_PER_DAY
 from tillgauge.reports import Report
 from tillgauge.streaming import exports, feed, feed_sql, score_log, score_log_sql
 from tillgauge.streaming.deliveries import thin_copies
@@ -30,13 +32,14 @@ STATEMENTS = {
 
 
 def deliver(tables: Path, part: int) -> None:
-    """Land one third of the odd feed and score log, in a shuffled order."""
+    """Land one third of the odd feed and score log, shuffled. Later parts carry older file times."""
     for name in ("purchase_feed", "class_scores"):
         deliveries = made_up_tables.odd_rows()[name]
         random.Random(12).shuffle(deliveries)
         folder = tables / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(made_up_tables.arrow_table(name, deliveries[part::3]), folder / "_landing")
+        os.utime(folder / "_landing", (0, time.time() - part * 30 * SECONDS_PER_DAY))
         (folder / "_landing").rename(folder / f"{part}.parquet")
 
 

@@ -1,7 +1,7 @@
 """Choosing a tree's depth on held-out rows, from one fit and one scan.
 
 A tree grows greedily, so the tree of any smaller depth is the deepest tree cut short. One scan counts
-the test rows of each class in each leaf of the deepest tree, and every shallower tree is judged by
+the test rows of each class in each leaf of the deepest tree, and every shallower tree is assessed by
 adding up those counts.
 """
 
@@ -49,7 +49,7 @@ def _area(by_probability: Mapping[float, Counter]) -> float | None:
     return wins / (lower[0] * lower[1]) if lower[0] and lower[1] else None
 
 
-def _judge(deepest: Node, depth: int, tested: LeafCounts) -> _Trial:
+def _assess(deepest: Node, depth: int, tested: LeafCounts) -> _Trial:
     leaves = deepest.cut(depth).leaves()
     by_probability, test_hits = defaultdict(Counter), 0
     for (path, actual), n in tested.items():
@@ -63,7 +63,7 @@ def _judge(deepest: Node, depth: int, tested: LeafCounts) -> _Trial:
 
 
 def search_depth(train: DataFrame, test: DataFrame, label: str, encoder: FeatureEncoder, max_depth: int) -> DataFrame:
-    """Judge the trees of depth 1 to ``max_depth``.
+    """Assess the trees of depth 1 to ``max_depth``.
 
     Gives ``max_depth, n_train, n_test, n_leaves, train_accuracy, test_accuracy, test_auc`` and
     ``is_best``, which marks the highest test ROC area, ties going to the shallowest tree.
@@ -74,7 +74,7 @@ def search_depth(train: DataFrame, test: DataFrame, label: str, encoder: Feature
     test = test.where(encoder.is_usable() & all_set(label))
     if tree.root:
         tested = _count_leaves(tree, test, label)
-        trials = [_judge(tree.root, depth, tested) for depth in depths]
+        trials = [_assess(tree.root, depth, tested) for depth in depths]
     else:
         n_test = test.count()
         trials = [_Trial(depth, 0, n_test, 0, None, None, None) for depth in depths]

@@ -1,6 +1,6 @@
-"""Judging predictions by accuracy, confusion counts and regression error.
+"""Assessing predictions by accuracy, confusion counts and regression error.
 
-Each operator takes any scored table, and ``by`` columns to judge several models at once. All of
+Each operator takes any scored table, and ``by`` columns to assess several models at once. All of
 them count before they shuffle, so one model may hold most of the rows.
 """
 

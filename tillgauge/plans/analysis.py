@@ -85,7 +85,8 @@ def analyse_exports(spark: SparkSession, exports: str, output: str | None = None
     The first eight fields of each record are the purchase columns, and only they feed the models.
     With ``by_header`` columns are found by name instead, and every further numeric column becomes a
     feature of the classifiers. The text is parsed once; all later steps read the stored raw and
-    clean tables, side by side wherever they don't depend on each other.
+    clean tables, side by side wherever they don't depend on each other. A rerun on the same output
+    folder replaces the whole report, also after a run that stopped half way.
     """
     with new_report(spark, output) as report:
         read = read_exports_by_header if by_header else read_exports_with_readings

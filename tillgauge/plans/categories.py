@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite, all_set
+from tillgauge.functions.columns import all_set
 from tillgauge.functions.moments import pair_moments, pearson
 from tillgauge.operators.boxes import group_outliers
 from tillgauge.operators.density import group_density
@@ -16,6 +16,7 @@ from tillgauge.plans.rules import (
     HIGH_SPENDER,
     SCORE,
     SEGMENT,
+    categorised,
     cleaned_purchases,
     valid_purchases,
     with_labels,
@@ -25,11 +26,6 @@ from tillgauge.plans.rules import (
 FENCE_TOLERANCE = 0.000001
 
 
-def categorised(rows: DataFrame) -> DataFrame:
-    """The rows with a category and a finite amount."""
-    return rows.where(all_set(CATEGORY) & all_finite(AMOUNT))
-
-
 def category_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Give each category's typical amount, its link with the score, its segment rows and high spenders."""
     rows = categorised(with_labels(cleaned_purchases(spark, tables, [SCORE]), [HIGH_SPENDER]).rows)

@@ -209,7 +209,7 @@ def tree_importances(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tree_depth_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge the score tree at depths 1 to 8, and mark the depth that does best on held-out rows."""
+    """Assess the score tree at depths 1 to 8, and mark the depth that does best on held-out rows."""
     examples = _examples(spark, tables, OUTCOME)
     return search_depth(*examples.split(), OUTCOME, examples.encoder(OUTCOME_TREE.hidden), max_depth=8)
 

@@ -39,7 +39,10 @@ def impute_median(spark: SparkSession, tables: str, output: str | None = None) -
 
 
 def clean_purchases(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the clean table: fill scores and counts, then drop rows that lack age, income or amount."""
+    """Store the clean table: fill scores and counts, then drop rows that lack age, income or amount.
+
+    A rerun on the same output folder replaces the table, once it has finished.
+    """
     with new_report(spark, output) as report:
         return store_clean(read_table(spark, tables, "purchases"), report)
 

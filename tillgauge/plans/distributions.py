@@ -11,8 +11,9 @@ from tillgauge.operators.charts import Chart, ChartSet
 from tillgauge.operators.correlation import corr_matrix, pearson_corr
 from tillgauge.operators.profiling import column_stats
 from tillgauge.operators.quantiles import quantiles
+from tillgauge.operators.relational import stacked
 from tillgauge.parallel import concurrently
-from tillgauge.plans.profiles import purchase_tables, stacked
+from tillgauge.plans.profiles import purchase_tables
 from tillgauge.plans.rules import (
     AGE,
     AMOUNT,

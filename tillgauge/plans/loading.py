@@ -46,7 +46,10 @@ def inspect_exports(spark: SparkSession, exports: str, output: str | None = None
 
 
 def ingest_exports(spark: SparkSession, exports: str, output: str | None = None) -> DataFrame:
-    """Load a folder of exports into the typed table ``purchases``, each record with its file's id."""
+    """Load a folder of exports into the typed table ``purchases``, each record with its file's id.
+
+    A rerun on the same output folder replaces the table, so no record is added twice.
+    """
     with new_report(spark, output) as report:
         return report.write("purchases", read_exports(spark, exports))
 

@@ -1,4 +1,4 @@
-"""Judging models that run elsewhere, from their logs. An entry that was logged twice counts twice."""
+"""Assessing models that run elsewhere, from their logs. An entry that was logged twice counts twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,10 +1,8 @@
 """First looks at the purchase tables: previews, summaries, gaps, quantiles and correlations."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillgauge.functions.columns import numeric_columns
 from tillgauge.operators import correlation, profiling, quantiles, relational
@@ -24,11 +22,6 @@ def purchase_tables(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     return dict(zip(names, concurrently(spark, *[partial(discover_table, spark, tables, name) for name in names])))
 
 
-def stacked(results: Mapping[str, DataFrame], heading: str = "table_name") -> DataFrame:
-    """Results of the same shape as one table, each row led by the name of its result."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(heading), "*") for name, rows in results.items()))
-
-
 def head_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Preview 1,000 raw purchases."""
     return relational.head_rows(read_table(spark, tables, "purchases"), PREVIEW_ROWS)
@@ -51,7 +44,8 @@ def column_ranges(spark: SparkSession, tables: str) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Correlate every pair of numeric columns in each raw purchase table."""
-    return stacked({name: correlation.corr_matrix(raw) for name, raw in purchase_tables(spark, tables).items()})
+    sources = purchase_tables(spark, tables)
+    return relational.stacked({name: correlation.corr_matrix(raw) for name, raw in sources.items()})
 
 
 def quantile_profile(spark: SparkSession, tables: str) -> DataFrame:

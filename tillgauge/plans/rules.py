@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillgauge.functions.columns import numeric_columns
+from tillgauge.functions.columns import all_finite, all_set, numeric_columns
 from tillgauge.operators.cleaning import drop_invalid, impute_median
 from tillgauge.operators.labels import exceeds, reaches_all
 from tillgauge.operators.quantiles import find_quantiles
@@ -48,6 +48,11 @@ def valid(rows: DataFrame) -> DataFrame:
     return drop_invalid(rows, CRITICAL)
 
 
+def categorised(rows: DataFrame) -> DataFrame:
+    """The rows with a category and a finite amount."""
+    return rows.where(all_set(CATEGORY) & all_finite(AMOUNT))
+
+
 def clean(raw: DataFrame, filled: Sequence[str] = FILLED) -> DataFrame:
     """The valid rows, filled with medians of the whole raw table. Fill only the columns a job reads."""
     return valid(impute_median(raw, filled))

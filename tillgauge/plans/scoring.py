@@ -39,7 +39,8 @@ def score_records(records: DataFrame, saved: Report) -> DataFrame:
     occurred in training, and otherwise ``scored``. Only scored records have a probability.
     """
     tree = TreeClassifier.load(saved)
-    filled = fill_missing(records, saved.figures("fills")).select("record_id", *tree.encoder.names).distinct()
+    fills = {name: fill for name, fill in saved.figures("fills").items() if name in tree.encoder.names}
+    filled = fill_missing(records.select("record_id", *tree.encoder.names).distinct(), fills)
     status = F.when(~_is_complete(), "invalid").when(F.isnull("probability"), "unseen").otherwise("scored")
     return (
         tree.score(filled)

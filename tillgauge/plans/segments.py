@@ -11,7 +11,7 @@ from tillgauge.functions.moments import sample_stddev
 from tillgauge.operators import relational
 from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.parallel import concurrently
-from tillgauge.plans.profiles import purchase_tables, stacked
+from tillgauge.plans.profiles import purchase_tables
 from tillgauge.plans.rules import (
     AGE,
     AMOUNT,
@@ -54,7 +54,7 @@ def segment_or_top(spark: SparkSession, tables: str, output: str | None = None)
     sources = purchase_tables(spark, tables)
     cleaned = concurrently(spark, *[partial(clean, raw, [SCORE]) for raw in sources.values()])
     with new_report(spark, output) as report:
-        return stacked(report_segments(dict(zip(sources, cleaned)), report))
+        return relational.stacked(report_segments(dict(zip(sources, cleaned)), report))
 
 
 def segment_filter(spark: SparkSession, tables: str) -> DataFrame:

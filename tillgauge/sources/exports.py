@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tillgauge import settings
 from tillgauge.functions.csv_fields import parse_field
 from tillgauge.operators.lookups import Lookup
 from tillgauge.sources.csv_files import csv_scan, files_with_column, read_fields, typed_fields
-from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
+from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, file_stream
 from tillgauge.storage import pin
 
 # How every export's header begins, and the optional column that pharmacy counters add.
@@ -48,7 +47,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
     """The records of ``read_exports`` as a stream of the files that land in a folder."""
-    return _records(spark.readStream.option("maxBytesPerTrigger", settings.stream_batch_bytes(spark)), path)
+    return _records(file_stream(spark), path)
 
 
 def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The retailer's Parquet tables. Each is a file or folder ``<name>.parquet`` in one tables folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillgauge import settings
 
@@ -35,8 +36,16 @@ def discover_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files, in micro-batches of bounded size.
+
+    By default Spark passes over a file that is a week older than the newest, as a late upload that
+    kept its modification time would be. Here no file is too old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=settings.stream_batch_bytes(spark), maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table as a stream of the files that land in it, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", settings.stream_batch_bytes(spark))
     # The braces make the path a glob, the only way a file stream accepts a table of a single file.
-    return reader.parquet(f"{tables}/{{{name}}}.parquet")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{tables}/{{{name}}}.parquet")

@@ -12,7 +12,6 @@ from tillgauge.models.ridge import fit_ridge
 from tillgauge.operators.cleaning import fill_missing, median_fills
 from tillgauge.operators.evaluation import residuals
 from tillgauge.operators.profiling import missing_value_counts
-from tillgauge.plans.categories import categorised
 from tillgauge.plans.rules import (
     AGE,
     AMOUNT,
@@ -23,6 +22,7 @@ from tillgauge.plans.rules import (
     MEASURES,
     SCORE,
     SEGMENT,
+    categorised,
     trains,
     valid,
     valid_purchases,
