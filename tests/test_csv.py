@@ -12,7 +12,7 @@ from tests.support import rows
 from tillgauge.operators.validation import faulty_lines
 from tillgauge.plans.loading import ingest_exports, inspect_exports
 from tillgauge.reports import latest_report
-from tillgauge.sources.csv_files import csv_scan, csv_schema
+from tillgauge.sources.csv_files import csv_scan, csv_schema, files_with_column
 from tillgauge.sources.exports import read_exports, read_exports_by_header, read_exports_with_readings
 from tillgauge.sources.line_archive import channel_folders, unpack_files
 from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, SCHEMAS
@@ -58,6 +58,24 @@ def test_blank_and_repeated_names_are_told_apart(spark, tmp_path):
     assert csv_scan(spark, path).first().asDict() == {"a.b": 1, "_2": 2, "A.B_3": 3}
 
 
+def test_names_come_from_a_later_file_if_the_first_has_none(spark, tmp_path):
+    write_lines(tmp_path / "1.csv", ",", "1,2")
+    with pytest.raises(ValueError, match="No CSV header"):
+        csv_scan(spark, str(tmp_path))
+    write_lines(tmp_path / "10.csv", "c,d")
+    write_lines(tmp_path / "9.csv", "a,b")
+    assert csv_scan(spark, str(tmp_path)).first().asDict() == {"a": 1, "b": 2}
+
+
+def test_a_file_read_by_many_tasks_keeps_its_records_and_its_header(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    write_lines(tmp_path / "pharmacy.csv", f"{HEADER},BloodPressure", *[f"{RECORD},120"] * 200)
+    write_lines(tmp_path / "phone.csv", f"{HEADER},Code,Note", *[f"{RECORD},7,BloodPressure"] * 100)
+    assert [row.field_no for row in files_with_column(spark, str(tmp_path), "BloodPressure").collect()] == [9]
+    readings = read_exports_with_readings(spark, str(tmp_path)).groupBy("blood_pressure").count()
+    assert rows(readings) == [(None, 100), (120, 200)]
+
+
 def test_broken_quoting_costs_no_other_record(spark, tmp_path):
     path = write_lines(tmp_path / "broken.csv", HEADER, '2,30,"Male,20000', '3,30,Ma"le,"2"0', RECORD)
     assert [row.customer_id for row in read_exports(spark, path).collect()] == [2, 3, 1]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -67,27 +67,44 @@ def _natural_order(path: str) -> list[str | int]:
     return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", path))]
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as written in the first file that has any; ``9.csv`` precedes ``10.csv``."""
-    for uri in sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles(), key=_natural_order):
-        without_globs = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
-        first_line = spark.read.text(without_globs).where("trim(value) <> ''").first()
-        names = next(csv.reader([first_line.value])) if first_line else []
-        if any(names):
-            return names
-    return []
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).where("trim(value) <> ''")
 
 
-def files_with_column(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """``source_file, field_no`` for each file whose own header has the named column."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.where("trim(value) <> ''").select(
+def _from_headers(lines: DataFrame, figure: Column) -> DataFrame:
+    """Per ``source_file``, a ``figure`` computed from the ``value`` of its first line."""
+    numbered = lines.where("_metadata.file_block_start = 0").select(
         F.expr("_metadata.file_path AS source_file"),
-        field_number("value", name).alias("field_no"),
+        figure.alias("figure"),
         F.expr("monotonically_increasing_id() AS reading_order"),
     )
-    headers = numbered.groupBy("source_file").agg(F.min_by("field_no", "reading_order").alias("field_no"))
-    return headers.where("field_no > 0")
+    return numbered.groupBy("source_file").agg(F.expr("min_by(figure, reading_order) AS figure"))
+
+
+def _names(header: Row | None) -> list[str]:
+    return next(csv.reader(header)) if header else []
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names as written in the first file; ``9.csv`` precedes ``10.csv``.
+
+    Only if that file names no column are all the others searched, shorter paths first.
+    """
+    lines = _filled_lines(spark, path)
+    first_file = min(lines.inputFiles(), key=_natural_order, default=None)
+    if first_file is None:
+        return []
+    without_globs = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(first_file))
+    if any(names := _names(_filled_lines(spark, without_globs).first())):
+        return names
+    named = _from_headers(lines, F.col("value")).where(F.col("figure").rlike('[^,"]'))
+    return _names(named.orderBy(F.length("source_file"), "source_file").select("figure").first())
+
+
+def files_with_column(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``source_file, field_no`` for each file whose own header has the named column."""
+    places = _from_headers(_filled_lines(spark, path), field_number("value", name))
+    return places.where("figure > 0").withColumnRenamed("figure", "field_no")
 
 
 def _schema_of(columns: Sequence[CsvColumn]) -> StructType:

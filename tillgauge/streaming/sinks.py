@@ -78,9 +78,10 @@ class StreamRun:
 
     def remember(self, name: str, learn: Callable[[], Any]) -> Any:
         """Figures learned on the first run and kept, so that a restart applies the very same ones."""
-        for earlier in sealed_reports(self.spark, f"{self.folder}/{name}").values():
-            return earlier.figures(name)
-        with new_report(self.spark, f"{self.folder}/{name}") as report:
+        folder = f"{self.folder}/{name}"
+        if earlier := sealed_reports(self.spark, folder):
+            return earlier[min(earlier)].figures(name)
+        with new_report(self.spark, folder) as report:
             return report.note(name, learn())
 
     def append(self, stream: DataFrame, name: str, state_on_disk: bool = False) -> DataFrame:
