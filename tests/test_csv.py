@@ -14,7 +14,7 @@ from tillgauge.plans.loading import ingest_exports, inspect_exports
 from tillgauge.reports import latest_report
 from tillgauge.sources.csv_files import csv_scan, csv_schema, files_with_column
 from tillgauge.sources.exports import read_exports, read_exports_by_header, read_exports_with_readings
-from tillgauge.sources.line_archive import channel_folders, unpack_files
+from tillgauge.sources.line_archive import channel_folders, unpack_files, unpack_merged
 from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, SCHEMAS
 
 RECORD = "1,30,Male,20000,40,Food,3,10.5"
@@ -115,6 +115,27 @@ def test_long_files_are_unpacked_in_ordered_parts_that_repeat_the_header(spark,
     assert rows(read_exports(spark, folder).groupBy("file_id").count()) == [(-5, 24), (6, 1)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_merging_keeps_every_line_under_its_own_header(spark, table, tmp_path, configure, broadcast_bytes):
+    configure("spark.tillgauge.broadcastBytes", broadcast_bytes)
+    files = {number: ("web", "a,b", 3) for number in range(40)}
+    files |= {40: ("web", "a,b", 30_000), -3: ("web", "c,d", 2), -20: ("web", "e,f", 0), -99: ("web", " ", 1)}
+    files |= {50: ("store", "a,b", 2)}
+    lines, expected = [], []
+    for file_id, (channel, header, size) in files.items():
+        records = [f"{file_id},{number // 2}" for number in range(size)]
+        lines += [(file_id, channel, *line) for line in enumerate([header, *records], 1)]
+        expected += [(f"channel={channel}", header.strip() or ",", record) for record in records]
+
+    folder = unpack_merged(table(SCHEMAS["export_lines"], lines), str(tmp_path / "files"), parts=3)
+    parts = {path: path.read_text().splitlines() for path in Path(folder).rglob("part-*")}
+    found = [(path.parts[-3], header, record) for path, (header, *records) in parts.items() for record in records]
+    assert sorted(found) == sorted(expected)
+    assert len(parts) <= 10
+    assert max(map(len, parts.values())) < 20_000
+    assert csv_scan(spark, channel_folders(spark, folder)["web"]).columns == ["e", "f"]
+
+
 def test_each_line_gets_the_first_fault_that_applies(table):
     faults = {
         RECORD: None,

@@ -12,7 +12,7 @@ from tillgauge.parallel import concurrently
 from tillgauge.reports import new_report
 from tillgauge.sources import csv_files
 from tillgauge.sources.exports import read_exports
-from tillgauge.sources.line_archive import channel_folders, unpack_files
+from tillgauge.sources.line_archive import channel_folders, unpack_files, unpack_merged
 from tillgauge.sources.tables import PURCHASE_FIELDS, read_table
 from tillgauge.storage import scratch_folder, small_table
 
@@ -22,6 +22,11 @@ def unpacked_exports(spark: SparkSession, tables: str) -> str:
     return unpack_files(read_table(spark, tables, "export_lines"), scratch_folder(spark, "exports"))
 
 
+def merged_exports(spark: SparkSession, tables: str) -> str:
+    """``unpacked_exports`` with the files of one channel and header merged, for jobs that need no file ids."""
+    return unpack_merged(read_table(spark, tables, "export_lines"), scratch_folder(spark, "exports"))
+
+
 def _inspect_channel(spark: SparkSession, folder: str) -> tuple[list[csv_files.CsvColumn], dict]:
     columns, records = csv_files.infer_csv(spark, folder)
     if records is None:
@@ -56,7 +61,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str | None = None)
 
 def load_and_inspect(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Find each column's name and type in every channel of the archived exports, and preview them."""
-    return inspect_exports(spark, unpacked_exports(spark, tables), output)
+    return inspect_exports(spark, merged_exports(spark, tables), output)
 
 
 def csv_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -66,12 +71,12 @@ def csv_ingest(spark: SparkSession, tables: str, output: str | None = None) -> D
 
 def csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Find the column types that fit the archived exports of all channels at once."""
-    return csv_files.csv_schema(spark, unpacked_exports(spark, tables))
+    return csv_files.csv_schema(spark, merged_exports(spark, tables))
 
 
 def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Query the archived exports in place as one typed table, without storing it."""
-    return csv_files.csv_scan(spark, unpacked_exports(spark, tables), PURCHASE_FIELDS)
+    return csv_files.csv_scan(spark, merged_exports(spark, tables), PURCHASE_FIELDS)
 
 
 def csv_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -64,7 +64,9 @@ def typed_fields(schema: StructType) -> list[Column]:
 
 
 def _natural_order(path: str) -> list[str | int]:
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", path))]
+    """Numbers in a path sort by value. A minus counts as a sign only in a folder name such as ``file=-5``."""
+    pieces = re.split("((?<==)-[0-9]+|[0-9]+)", path)
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
 
 
 def _filled_lines(spark: SparkSession, path: str) -> DataFrame:

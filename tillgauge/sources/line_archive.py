@@ -3,8 +3,10 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillgauge.storage import subfolders
+from tillgauge.operators.lookups import Lookup
+from tillgauge.storage import pin, subfolders
 
 # Stands in for a missing or blank header, so that no reader takes the first record for one.
 NAMELESS_HEADER = ","
@@ -12,6 +14,7 @@ NAMELESS_HEADER = ","
 # Parts grow with the archive, from a size that keeps every core busy to about one input split.
 PARTS_PER_CORE = 64
 MIN_PART_LINES = 5_000
+MIN_MERGED_PART_LINES = 50_000
 MAX_PART_LINES = 2_000_000
 
 # Spark's folder name for an empty partition value.
@@ -23,27 +26,30 @@ def _lines_per_part(lines: DataFrame) -> int:
     return min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
 
 
-def unpack_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> str:
-    """Restore the archived files below a new folder, in ``channel=<name>/file=<id>_<part>``.
+def _merged_parts(lines: DataFrame) -> int:
+    n_lines, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    return max(min(n_lines // MIN_MERGED_PART_LINES, cores), n_lines // MAX_PART_LINES, 1)
 
-    A long file is cut into parts that each repeat its header, so that no task has to sort, write or
-    later parse a whole file. Returns the folder.
-    """
-    lines_per_part = lines_per_part or _lines_per_part(lines)
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no = 1 AND trim(line_text) <> ''").selectExpr("channel", "file_id", "line_text AS header")
+
+
+def _write_parts(lines: DataFrame, headers: DataFrame, folder: str) -> str:
+    """Write a file for each ``channel``, ``file_id`` and ``part`` of the lines, led by the header of that id."""
     # The writer sorts again, and may lose the line order, if a text partition column is nullable.
     placed = lines.selectExpr(
         "coalesce(channel, '') AS channel",
-        f"concat_ws('_', file_id, line_no DIV {lines_per_part}) AS file",
+        "concat_ws('_', coalesce(string(file_id), 'headerless'), part) AS file",
         "file_id",
         "line_no",
         "line_text",
     )
-    headers = lines.where("line_no = 1 AND trim(line_text) <> ''").select("file_id", "line_text")
     part_headers = (
         placed.select("channel", "file", "file_id")
         .distinct()
-        .join(headers, "file_id", "left")
-        .selectExpr("channel", "file", "NULL AS line_no", f"coalesce(line_text, '{NAMELESS_HEADER}') AS line_text")
+        .join(headers.drop("channel"), "file_id", "left")
+        .selectExpr("channel", "file", "NULL AS line_no", f"coalesce(header, '{NAMELESS_HEADER}') AS line_text")
     )
     # Opening files is the main cost, so the writers are not left to be merged by the size of their input.
     writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -58,6 +64,31 @@ def unpack_files(lines: DataFrame, folder: str, lines_per_part: int | None = Non
     return folder
 
 
+def unpack_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> str:
+    """Restore each archived file below a new folder, in ``channel=<name>/file=<id>_<part>``.
+
+    A long file is cut into parts that each repeat its header, so that no task has to sort, write or
+    later parse a whole file. Returns the folder.
+    """
+    part = F.expr(f"line_no DIV {lines_per_part or _lines_per_part(lines)}")
+    return _write_parts(lines.withColumn("part", part), _headers(lines), folder)
+
+
+def unpack_merged(lines: DataFrame, folder: str, parts: int | None = None) -> str:
+    """Restore the archive as few large files, for readers that needn't know each record's own file.
+
+    Most exports are small, and listing and opening them would cost more than reading them. The files
+    of a channel that have the same header therefore become one, under the smallest of their ids, and
+    its lines are dealt evenly to at most ``parts`` parts. Returns the folder.
+    """
+    headers = _headers(lines)
+    layouts = headers.groupBy("channel", "header").agg(F.min("file_id").alias("merged_id"))
+    members = pin(headers.join(layouts, ["channel", "header"]).drop("header"))
+    part = F.expr(f"if(line_no = 1, 0, pmod(xxhash64(file_id, line_no DIV 1000), {parts or _merged_parts(lines)}))")
+    dealt = Lookup.measure(members, ["channel", "file_id"]).attach(lines.withColumn("part", part), "left")
+    return _write_parts(dealt.withColumn("file_id", F.col("merged_id")), headers, folder)
+
+
 def channel_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     """Each channel's folder of exports, whether it is named ``web`` or ``channel=web``."""
     channels = {}
