@@ -10,10 +10,9 @@ from tillgauge.plans.rules_sql import WITH_CLEAN
 from tillgauge.reports import latest_report
 
 
-def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables, tmp_path):
-    [summary] = analysis.purchase_analysis_run(spark, sample_tables, str(tmp_path)).collect()
-    database = connect(sample_tables)
-    database.execute(f"CREATE OR REPLACE TABLE purchases AS {loading_sql.TYPED_RECORDS}")
+def assert_summary_agrees_with_sql(summary, tables, records):
+    database = connect(tables)
+    database.execute(f"CREATE OR REPLACE TABLE purchases AS {records}")
     raw = database.table("purchases").to_arrow_table().to_pydict()
     counts = [count for (count,) in database.sql(f"{WITH_CLEAN} SELECT total_purchases FROM clean").fetchall()]
 
@@ -25,6 +24,11 @@ def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables
     assert summary.amount_score_r == pytest.approx(r)
     assert summary.segment_rows == len(database.sql(segments_sql.SEGMENT_PURCHASES))
     assert summary[-2:] == pytest.approx(database.sql(regression_sql.AMOUNT_LINE).fetchall()[0][-2:])
+
+
+def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables, tmp_path):
+    [summary] = analysis.purchase_analysis_run(spark, sample_tables, str(tmp_path)).collect()
+    assert_summary_agrees_with_sql(summary, sample_tables, loading_sql.TYPED_RECORDS)
     assert min(summary.tree_auc, summary.tree_accuracy, summary.logit_auc, summary.logit_accuracy) > 0.7
 
     of_models = ("examples", "features", "predictions", "confusion", "assessment")
@@ -40,6 +44,14 @@ def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables
     }
 
 
+def test_wide_table_is_analysed_with_all_its_columns(spark, sample_tables, tmp_path):
+    [summary] = analysis.pharmacy_analysis_run(spark, sample_tables, str(tmp_path)).collect()
+    assert_summary_agrees_with_sql(summary, sample_tables, "FROM purchases_wide")
+    assert min(summary.tree_auc, summary.logit_auc) > 0.7
+    features = {row["feature"] for row in latest_report(spark, str(tmp_path)).figures("outcome_tree_features")}
+    assert features == set(connect(sample_tables).table("purchases_wide").columns) - {"customer_id", "spending_score"}
+
+
 def test_exports_without_records_give_null_figures(spark, tmp_path):
     (tmp_path / "empty.csv").write_text(made_up_tables.HEADER)
     [summary] = rows(analysis.analyse_exports(spark, str(tmp_path / "empty.csv")))

@@ -63,6 +63,15 @@ def test_approximate_quantiles_stay_within_their_rank_error_and_in_order(awkward
             assert_near_rank(value, values, prob, 0.05)
 
 
+@pytest.mark.parametrize("interpolate", [False, True])
+def test_a_weight_counts_like_that_many_equal_rows(awkward, interpolate):
+    columns, df = awkward
+    counted = df.selectExpr("*", "1 + pmod(hash(crowded), 9) AS n")
+    repeated = counted.selectExpr("*", "explode(sequence(1, n))")
+    found = find_quantiles(counted, list(columns), PROBS, interpolate=interpolate, weight="n")
+    assert found == find_quantiles(repeated, list(columns), PROBS, interpolate=interpolate)
+
+
 def test_ranks_are_not_moved_by_binary_fractions(spark):
     # As doubles, 0.07 * 100 is a little more than 7.
     assert cut_offs(spark.range(1, 101), ["id"], 0.07) == {"id": 7}

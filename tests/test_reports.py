@@ -81,6 +81,15 @@ def test_clean_table_is_stored_with_its_audit(spark, odd_tables, tmp_path):
     assert report.read("clean_purchases").count() == audit["rows_after"] == audit["rows_before"] - audit["rows_removed"]
 
 
+def test_box_plot_is_stored_with_a_point_for_every_outlying_value(spark, sample_tables, tmp_path):
+    distributions.purchase_quartiles(spark, sample_tables, str(tmp_path))
+    report = latest_report(spark, str(tmp_path))
+    points, outliers = report.read("purchases_box_outliers"), distributions_sql.PURCHASE_COUNT_OUTLIERS
+    counted = f"SELECT total_purchases, side, count(*) AS n FROM ({outliers}) GROUP BY ALL"
+    assert_matches_sql(points, counted, sample_tables)
+    assert report.figures("purchases_box")["n_outliers"] == sum(point.n for point in points.collect()) > 0
+
+
 def test_absent_readings_are_reported_and_present_ones_charted(spark, odd_tables, tmp_path):
     [stats] = distributions.blood_pressure_stats(spark, odd_tables, str(tmp_path)).collect()
     report = latest_report(spark, str(tmp_path))

@@ -39,6 +39,11 @@ def finite(name: str) -> str:
     return f"if({is_finite(name)}, double({quoted(name)}), NULL)"
 
 
+def row_weight(name: str | None) -> str:
+    """How many rows a row stands for: the named count, or else one."""
+    return quoted(name) if name else "1L"
+
+
 def sample_variance(value: str) -> str:
     """An aggregate that is null for fewer than two values and exactly 0 when all are equal.
 

@@ -1,4 +1,4 @@
-"""What the two classifiers share: cached training vectors and the rule that turns odds into a call."""
+"""What the two classifiers share: cached training rows and the rule that turns odds into a call."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,15 +15,15 @@ from tillgauge.storage import cached
 
 @contextmanager
 def training_examples(train: DataFrame, label: str, encoder: FeatureEncoder) -> Iterator[tuple[DataFrame, int]]:
-    """The usable rows as ``label, features`` and their count, cached for the passes of one fit."""
+    """The usable rows as ``label, features`` and their count, cached for the passes of one fit.
+
+    The cache holds plain columns, which compress, and not the vectors, which are several times larger.
+    """
+    columns = [label, *encoder.inputs]
     entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in encoder.inputs)})")
-    examples = (
-        encoder.encode(train)
-        .where(all_finite(label, *encoder.inputs))
-        .select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
-    )
-    with cached(examples):
-        yield examples, examples.count()
+    with cached(encoder.encode(train).where(all_finite(*columns)).select(*map(quoted, columns))) as usable:
+        features = array_to_vector(entries).alias("features")
+        yield usable.select(F.expr(f"double({quoted(label)}) AS label"), features), usable.count()
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

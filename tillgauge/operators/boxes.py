@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillgauge.functions.sql import finite, literal, quoted
+from tillgauge.functions.sql import finite, literal, quoted, row_weight
 from tillgauge.operators.group_quantiles import group_quantiles
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import summarise
@@ -26,12 +26,15 @@ def _beyond(df: DataFrame, column: str, lo: str, hi: str) -> DataFrame:
 
 
 class Box:
-    """The box plot of one column. Its quartiles are found once, for both summary and outliers."""
+    """The box plot of one column. Its quartiles are found once, for both summary and outliers.
 
-    def __init__(self, df: DataFrame, column: str, length: float = WHISKER_LENGTH):
-        found = find_quantiles(df, [column], QUARTILES, interpolate=True)
-        self._df, self._column = df, column
-        self._quartiles = [literal(value) for value in found[column].values]
+    In a table of counted values, ``weight`` names the column that says how many rows each stands for.
+    """
+
+    def __init__(self, df: DataFrame, column: str, length: float = WHISKER_LENGTH, weight: str | None = None):
+        found = find_quantiles(df, [column], QUARTILES, interpolate=True, weight=weight)[column]
+        self._df, self._column, self._weight, self._n = df, column, weight, found.n
+        self._quartiles = [literal(value) for value in found.values]
         self._lo, self._hi = _fences(self._quartiles[0], self._quartiles[2], length)
 
     def summary(self) -> DataFrame:
@@ -40,12 +43,13 @@ class Box:
         The whiskers end at the most extreme values on or within the fences.
         """
         value = finite(self._column)
-        inside = f"if({value} >= {self._lo} AND {value} <= {self._hi}, {value}, NULL)"
-        n = f"count({value})"
+        is_inside = f"{value} >= {self._lo} AND {value} <= {self._hi}"
+        whiskers = [f"{end}({value}) FILTER (WHERE {is_inside})" for end in ("min", "max")]
+        n_outliers = f"coalesce(sum({row_weight(self._weight)}) FILTER (WHERE NOT ({is_inside})), 0)"
         return summarise(
             self._df,
             "n bigint, q1 double, q2 double, q3 double, whisker_lo double, whisker_hi double, n_outliers bigint",
-            [(n, *self._quartiles, f"min({inside})", f"max({inside})", f"{n} - count({inside})")],
+            [(literal(self._n), *self._quartiles, *whiskers, n_outliers)],
         )
 
     def outliers(self) -> DataFrame:

@@ -14,13 +14,13 @@ from tillgauge.operators.quantiles import cut_offs
 Fills = Mapping[str, float | None]
 
 
-def median_fills(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> Fills:
+def median_fills(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0, weight: str | None = None) -> Fills:
     """Each column's lower median, or None if it has no values.
 
     The sentinels that will be replaced count towards the median. MLlib's ``Imputer`` leaves them
     out, and so fills with a higher value.
     """
-    return cut_offs(df, columns, 0.5, rank_error)
+    return cut_offs(df, columns, 0.5, rank_error, weight)
 
 
 def fill_missing(df: DataFrame, fills: Fills, sentinel: float = 0) -> DataFrame:

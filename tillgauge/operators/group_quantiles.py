@@ -25,10 +25,24 @@ GROUP_GRID_BITS = (9, 25, 41, DOUBLE_BITS)
 _ANSWER = "CASE WHEN _lo = _hi OR _within = 1 THEN _lo WHEN _within = _size THEN _hi END"
 
 
-def _pick_by_narrowing(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Per group, the array ``_picks`` of the values at the ranks."""
+def _pick_by_sorting(rows: DataFrame, by: Sequence[str], ranks: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+    """Per small group, the figures and the array ``_picks`` of the values at the ranks."""
     keys = [quoted(key) for key in by]
-    first = cells_at_ranks(values, by, GROUP_GRID_BITS[0], f"array({', '.join(ranks)})")
+    picks = ", ".join(f"get(_sorted, int({rank} - 1))" for rank in ranks)
+    # Every value has to travel, so lists made before the shuffle would only make it larger.
+    return (
+        rows.repartition(*keys)
+        .groupBy(*keys)
+        .agg(*figures, F.expr("sort_array(collect_list(_value)) AS _sorted"))
+        .withColumn("_picks", F.expr(f"array({picks})"))
+        .drop("_sorted")
+    )
+
+
+def _pick_by_narrowing(values: DataFrame, large: Lookup, ranks: Sequence[str]) -> DataFrame:
+    """Per large group, the array ``_picks`` of the values at the ranks."""
+    by, keys = large.keys, [quoted(key) for key in large.keys]
+    first = cells_at_ranks(large.attach(values, "semi"), by, GROUP_GRID_BITS[0], f"array({', '.join(ranks)})")
     steps = [pin(first.withColumnRenamed("_slot", "_pick"))]
     for bits in GROUP_GRID_BITS[1:]:
         open_cells = steps[-1].where(f"{_ANSWER} IS NULL").selectExpr(*keys, "_pick", "_lo", "_hi", "_within AS _rank")
@@ -62,30 +76,19 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per group with any further ``aggregates`` and the array ``quantiles`` of a column.
 
-    Quantiles are defined as in ``find_quantiles``. The further aggregates share the same shuffle.
+    Quantiles are defined as in ``find_quantiles``. The further aggregates cost no scan of their own.
     """
     keys = [quoted(key) for key in by]
     ranks = [rank for prob in probs for rank in ranks_sql(prob, interpolate)]
     rows = df.withColumn("_value", finite(column))
-    values = rows.select(*keys, "_value").where("_value IS NOT NULL")
+    figures = [*aggregates, F.expr("count(_value) AS _n")]
 
-    sizes = values.groupBy(*keys).agg(F.expr("count(*) AS _n"))
-    large = Lookup.measure(pin(sizes.where(f"_n > {settings.small_group_rows(df.sparkSession)}").drop("_n")), by)
+    is_large = f"_n > {settings.small_group_rows(df.sparkSession)}"
+    large = Lookup.measure(pin(rows.groupBy(*keys).agg(*figures).where(is_large)), by)
+    groups = _pick_by_sorting(large.attach(rows, "anti") if large.n_rows else rows, by, ranks, figures)
     if large.n_rows:
-        rows = Lookup.measure(pin(_pick_by_narrowing(large.attach(values), by, ranks)), by).attach(rows, "left")
-    else:
-        rows = rows.selectExpr("*", "CAST(NULL AS array<double>) AS _picks")
-
-    groups = rows.groupBy(*keys).agg(
-        *aggregates,
-        F.expr("count(_value) AS _n"),
-        F.expr("first(_picks) AS _picks"),
-        F.expr("sort_array(collect_list(if(_picks IS NULL, _value, NULL))) AS _sorted"),
-    )
-    sorted_picks = ", ".join(f"get(_sorted, int({rank} - 1))" for rank in ranks)
+        values = rows.selectExpr(*keys, "_value", "1L AS _weight").where("_value IS NOT NULL")
+        groups = groups.unionByName(large.attach(_pick_by_narrowing(values, large, ranks)))
+
     results = ", ".join(_quantile_sql(number, prob, interpolate) for number, prob in enumerate(probs))
-    return (
-        groups.withColumn("_picks", F.expr(f"coalesce(_picks, array({sorted_picks}))"))
-        .withColumn("quantiles", F.expr(f"array({results})"))
-        .drop("_n", "_picks", "_sorted")
-    )
+    return groups.withColumn("quantiles", F.expr(f"array({results})")).drop("_n", "_picks")

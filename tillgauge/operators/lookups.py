@@ -51,6 +51,8 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "inner", busy_keys: int = BUSY_KEYS) -> DataFrame:
         """Add the table's other columns to the rows with the same key, by an inner or left join.
 
+        A semi or anti join instead keeps the rows whose key is, or is not, in the table.
+
         A small table is broadcast. Of a large one only the entries of the busiest keys are; the
         other rows, none of whose keys can crowd a task, go through a shuffle join.
         """

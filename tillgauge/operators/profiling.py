@@ -10,7 +10,7 @@ from tillgauge.functions import sql
 from tillgauge.functions.columns import finite, numeric_columns
 from tillgauge.functions.sql import NULL, literal, quoted
 from tillgauge.operators.quantiles import cut_offs
-from tillgauge.storage import small_table
+from tillgauge.storage import pin, small_table
 
 
 def summarise(df: DataFrame, schema: str, rows: Iterable[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
@@ -116,6 +116,14 @@ def column_stats(df: DataFrame, name: str, rank_error: float = 0.0001) -> DataFr
     return summarise(finite_columns(df, [name]), schema, [row])
 
 
+def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns' values with its count ``n``, nulls included, computed once and kept.
+
+    For columns of few values this is a small stand-in for the table in statistics that take several passes.
+    """
+    return pin(df.groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS n")))
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], drop_null: bool = True) -> DataFrame:
     """``column_name, value, n`` for each value of each column. The columns need a common type."""
     values = df.unpivot([], [quoted(name) for name in columns], "column_name", "value")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge.functions.grids import GRID_BITS, grid_cell
-from tillgauge.functions.sql import finite, literal, quoted
+from tillgauge.functions.sql import finite, literal, quoted, row_weight
 from tillgauge.storage import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -62,13 +62,13 @@ def ranks_sql(prob: float, interpolate: bool) -> tuple[str, ...]:
 def cells_at_ranks(values: DataFrame, keys: Sequence[str], bits: int, ranks: str) -> DataFrame:
     """One narrowing step: for each group of ``_value`` and each wanted rank, the cell that holds it.
 
-    ``ranks`` is SQL for an array of ranks; it may use the keys and the group's size ``_n``. The
-    result has the keys, the rank's place ``_slot`` in that array, ``_n``, the cell's ``_size`` and
-    extremes ``_lo`` and ``_hi``, and the rank ``_within`` the cell.
+    Each value counts ``_weight`` times. ``ranks`` is SQL for an array of ranks; it may use the keys
+    and the group's size ``_n``. The result has the keys, the rank's place ``_slot`` in that array,
+    ``_n``, the cell's ``_size`` and extremes ``_lo`` and ``_hi``, and the rank ``_within`` the cell.
     """
     keys = [quoted(key) for key in keys]
     cells = values.groupBy(*keys, grid_cell("_value", bits)).agg(
-        F.expr("count(*) AS _size"), F.expr("min(_value) AS _lo"), F.expr("max(_value) AS _hi")
+        F.expr("sum(_weight) AS _size"), F.expr("min(_value) AS _lo"), F.expr("max(_value) AS _hi")
     )
     from_start = f"PARTITION BY {', '.join(keys)} ORDER BY _lo ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
@@ -104,8 +104,8 @@ class _Cell:
 
 def _scan(df: DataFrame, series: Sequence[str], bits: int, ranks: str) -> list[tuple[int, int, int, _Cell]]:
     """Narrow several series of values in one scan; gives ``(series, slot, n, cell)`` for each rank of each."""
-    values = df.selectExpr(f"posexplode(array({', '.join(series)})) AS (_series, _value)").where("_value IS NOT NULL")
-    found = cells_at_ranks(values, ["_series"], bits, ranks).collect()
+    values = df.selectExpr(f"posexplode(array({', '.join(series)})) AS (_series, _value)", "_weight")
+    found = cells_at_ranks(values.where("_value IS NOT NULL"), ["_series"], bits, ranks).collect()
     return [(number, slot, n, _Cell(*cell)) for number, slot, n, *cell in found]
 
 
@@ -141,16 +141,23 @@ def _values_at_ranks(
 
 
 def find_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], rank_error: float = 0.0, interpolate: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    rank_error: float = 0.0,
+    interpolate: bool = False,
+    weight: str | None = None,
 ) -> dict[str, Quantiles]:
     """Each column's quantiles at the probabilities. All columns share the same scans.
 
     A quantile is the observed value at rank ceil(p * n). With ``interpolate`` it lies on the line
     between the neighbours of position p * (n - 1), as in a box plot. A ``rank_error`` allows a value
-    up to that share of the rows away from the rank, which usually saves the second scan.
+    up to that share of the rows away from the rank, which usually saves the second scan. In a table
+    of counted values, ``weight`` names the column that says how many rows each stands for.
     """
+    weighted = df.withColumn("_weight", F.expr(row_weight(weight)))
     ranks = list(dict.fromkeys(rank for prob in probs for rank in ranks_sql(prob, interpolate)))
-    counts, found = _values_at_ranks(df, columns, ranks, rank_error) if columns and ranks else ({}, {})
+    counts, found = _values_at_ranks(weighted, columns, ranks, rank_error) if columns and ranks else ({}, {})
 
     def quantile(name: str, prob: float) -> float | None:
         if name not in counts:
@@ -162,16 +169,23 @@ def find_quantiles(
     return {name: Quantiles(counts.get(name, 0), tuple(quantile(name, prob) for prob in probs)) for name in columns}
 
 
-def cut_offs(df: DataFrame, columns: Sequence[str], prob: float, rank_error: float = 0.0) -> dict[str, float | None]:
+def cut_offs(
+    df: DataFrame, columns: Sequence[str], prob: float, rank_error: float = 0.0, weight: str | None = None
+) -> dict[str, float | None]:
     """One quantile of each column, by name. At 0.5 that is the lower median."""
-    return {name: found.values[0] for name, found in find_quantiles(df, columns, [prob], rank_error).items()}
+    found = find_quantiles(df, columns, [prob], rank_error, weight=weight)
+    return {name: values[0] for name, (_, values) in found.items()}
 
 
 def quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES, rank_error: float = 0.0
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    rank_error: float = 0.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """``column_name, prob, n, value`` for every column and probability."""
-    found = find_quantiles(df, columns, probs, rank_error)
+    found = find_quantiles(df, columns, probs, rank_error, weight=weight)
     rows = [(name, prob, n, value) for name, (n, values) in found.items() for prob, value in zip(probs, values)]
     return small_table(df.sparkSession, "column_name string, prob double, n bigint, value double", rows)
 

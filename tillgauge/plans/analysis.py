@@ -1,20 +1,22 @@
-"""The whole analysis, from a folder of CSV exports to one stored report."""
+"""The whole analysis, from CSV exports or a table of raw purchases to one stored report."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgauge.operators.profiling import describe_table, missing_value_counts
-from tillgauge.operators.relational import head_rows
+from tillgauge.operators.profiling import describe_table, frequencies, missing_value_counts
+from tillgauge.operators.relational import head_rows, select_columns
 from tillgauge.parallel import concurrently
 from tillgauge.plans import distributions
 from tillgauge.plans.classifiers import HIGH_SPENDER_LOGISTIC, OUTCOME_TREE, Examples, report_classifier
 from tillgauge.plans.cleaning import store_clean
-from tillgauge.plans.loading import unpacked_exports
+from tillgauge.plans.loading import merged_exports
 from tillgauge.plans.regression import report_ridge
-from tillgauge.plans.rules import ZERO_COUNTED
+from tillgauge.plans.rules import PURCHASE_COUNT, ZERO_COUNTED
 from tillgauge.plans.segments import report_segments
 from tillgauge.reports import Report, new_report
 from tillgauge.sources.exports import read_exports_by_header, read_exports_with_readings
-from tillgauge.sources.tables import PURCHASE_COLUMNS
+from tillgauge.sources.tables import PURCHASE_COLUMNS, discover_table
 from tillgauge.storage import small_table
 
 SUMMARY_FIELDS = (
@@ -44,15 +46,15 @@ def _report_classifiers(rows: DataFrame, report: Report) -> None:
     )
 
 
-def _report_clean(raw: DataFrame, model_columns: list[str], report: Report) -> None:
+def _report_clean(raw: DataFrame, model_columns: Sequence[str] | None, report: Report) -> None:
     rows = store_clean(raw, report)
     concurrently(
         report.spark,
-        lambda: _report_classifiers(rows.select(*model_columns), report),
+        lambda: _report_classifiers(select_columns(rows, model_columns), report),
         lambda: report_ridge(rows, report),
         lambda: distributions.store_charts(rows, distributions.CLEAN_CHARTS, report, "clean"),
         lambda: distributions.report_blood_pressure(rows, report),
-        lambda: distributions.report_quartiles(rows, report),
+        lambda: distributions.report_quartiles(frequencies(rows, [PURCHASE_COUNT]), report),
         lambda: distributions.report_correlation(rows, report),
         lambda: report.write("segment", report_segments({"purchases": rows}, report)["purchases"]),
     )
@@ -79,25 +81,39 @@ def _summary(report: Report) -> DataFrame:
     return small_table(report.spark, SUMMARY_FIELDS, [row])
 
 
+def report_analysis(raw: DataFrame, report: Report, model_columns: Sequence[str] | None = None) -> DataFrame:
+    """Profile, clean, chart and model a stored table of raw purchases, and return the key figures.
+
+    The classifiers take their features from the ``model_columns``, by default from all. Steps that
+    don't depend on each other run side by side.
+    """
+    concurrently(report.spark, lambda: _report_clean(raw, model_columns, report), lambda: _report_raw(raw, report))
+    summary = _summary(report)
+    report.note("summary", summary.first().asDict())
+    return summary
+
+
 def analyse_exports(spark: SparkSession, exports: str, output: str | None = None, by_header: bool = False) -> DataFrame:
     """Load, profile, clean, chart and model a folder or file of CSV exports; return the key figures.
 
     The first eight fields of each record are the purchase columns, and only they feed the models.
     With ``by_header`` columns are found by name instead, and every further numeric column becomes a
-    feature of the classifiers. The text is parsed once; all later steps read the stored raw and
-    clean tables, side by side wherever they don't depend on each other. A rerun on the same output
-    folder replaces the whole report, also after a run that stopped half way.
+    feature of the classifiers. The records are stored as Parquet first, so that no later step parses
+    text. A rerun on the same output folder replaces the whole report, also after a run that stopped
+    half way.
     """
     with new_report(spark, output) as report:
         read = read_exports_by_header if by_header else read_exports_with_readings
         raw = report.write("raw_purchases", read(spark, exports))
-        model_columns = raw.columns if by_header else list(PURCHASE_COLUMNS)
-        concurrently(spark, lambda: _report_clean(raw, model_columns, report), lambda: _report_raw(raw, report))
-        summary = _summary(report)
-        report.note("summary", summary.first().asDict())
-    return summary
+        return report_analysis(raw, report, None if by_header else PURCHASE_COLUMNS)
 
 
 def purchase_analysis_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the whole analysis on the archived CSV exports, and store the report."""
-    return analyse_exports(spark, unpacked_exports(spark, tables), output)
+    return analyse_exports(spark, merged_exports(spark, tables), output)
+
+
+def pharmacy_analysis_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the whole analysis on the wide table, whose optional columns all become classifier features."""
+    with new_report(spark, output) as report:
+        return report_analysis(discover_table(spark, tables, "purchases_wide"), report)

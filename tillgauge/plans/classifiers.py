@@ -45,18 +45,34 @@ LIGHT_PENALTY = logistic.LogisticSettings(strength=0.01, max_iterations=200, tol
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model's label, the columns hidden from it, and how it is fitted and explained."""
+    """A model's label, the columns hidden from it, and how it is fitted and explained.
+
+    If it ``ranks_by_raw_score``, its probability rises with that score, and one ROC area serves for both.
+    """
 
     name: str
     label: str
     hidden: Sequence[str]
     predict: Callable[[DataFrame, DataFrame, str, FeatureEncoder], tuple[Any, DataFrame]]
     explain: Callable[[SparkSession, Any], DataFrame]
+    ranks_by_raw_score: bool
 
 
-OUTCOME_TREE = Classifier("outcome_tree", OUTCOME, [SCORE], tree.tree_predict, tree.tree_importances)
+OUTCOME_TREE = Classifier(
+    name="outcome_tree",
+    label=OUTCOME,
+    hidden=[SCORE],
+    predict=tree.tree_predict,
+    explain=tree.tree_importances,
+    ranks_by_raw_score=False,
+)
 HIGH_SPENDER_LOGISTIC = Classifier(
-    "high_spender_logistic", HIGH_SPENDER, [], logistic.logit_predict, logistic.logit_odds_ratios
+    name="high_spender_logistic",
+    label=HIGH_SPENDER,
+    hidden=[],
+    predict=logistic.logit_predict,
+    explain=logistic.logit_odds_ratios,
+    ranks_by_raw_score=True,
 )
 
 
@@ -129,7 +145,8 @@ def _describe_examples(examples: Examples, classifier: Classifier) -> dict:
 
 def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Report) -> Assessment:
     label = classifier.label
-    rankings = scored.unpivot(label, ["probability", "raw_score"], "ranking", "score")
+    scores = ["raw_score"] if classifier.ranks_by_raw_score else ["probability", "raw_score"]
+    rankings = scored.unpivot(label, scores, "ranking", "score")
     matrix, areas = concurrently(
         report.spark,
         lambda: sorted(confusion_dense(scored, label).collect()),
@@ -149,7 +166,7 @@ def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Re
         tn=tn,
         fn=fn,
         accuracy=(tp + tn) / n_test if n_test else None,
-        auc=areas.get("probability"),
+        auc=areas.get(scores[0]),
         auc_raw=areas.get("raw_score"),
     )
 

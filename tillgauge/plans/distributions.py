@@ -23,12 +23,13 @@ from tillgauge.plans.rules import (
     INCOME,
     PURCHASE_COUNT,
     SCORE,
+    clean_frequencies,
     cleaned_purchases,
     valid,
 )
 from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import discover_table, read_table
-from tillgauge.storage import small_table
+from tillgauge.storage import cached, small_table
 
 AGE_CHART = Chart(AGE, x=AGE)
 SCORE_CHART = Chart(SCORE, x=SCORE)
@@ -46,12 +47,14 @@ CLEAN_CHARTS = (SCORE_CHART, AMOUNT_CHART, Chart("age_amount", x=AGE, y=AMOUNT,
 
 
 def store_charts(rows: DataFrame, wanted: Sequence[Chart], report: Report, name: str) -> DataFrame:
-    """Store ``<name>_charts`` with a folder per chart, fullest cells first, and return the non-empty cells.
+    """Store ``<name>_charts`` with a folder per chart, and return the non-empty cells.
 
-    The density curves of any histograms go to ``<name>_densities``.
+    Bar charts are stored longest bar first. The density curves of any histograms go to ``<name>_densities``.
     """
     measured = ChartSet(rows, wanted)
-    cells = measured.cells().orderBy("chart", F.desc("n"), "group_name", "x_bin", "y_bin")
+    cells = measured.cells()
+    if not all(chart.axes for chart in wanted):
+        cells = cells.orderBy("chart", F.desc("n"), "group_name", "x_bin", "y_bin")
     steps = [partial(report.write, f"{name}_charts", cells, ["chart"])]
     if any(chart.is_histogram for chart in wanted):
         steps.append(lambda: report.write(f"{name}_densities", measured.densities()))
@@ -72,30 +75,34 @@ def report_raw_charts(raw: DataFrame, report: Report) -> DataFrame:
 def report_blood_pressure(rows: DataFrame, report: Report, name: str = BLOOD_PRESSURE) -> DataFrame:
     """Note the statistics of the optional readings and store their chart, or note their absence."""
 
-    def statistics() -> DataFrame:
-        stats = column_stats(rows, BLOOD_PRESSURE)
+    def statistics(readings: DataFrame) -> DataFrame:
+        stats = column_stats(readings, BLOOD_PRESSURE)
         found = stats.collect()
         report.note(name, {"has_column": bool(found), **(found[0].asDict() if found else {})})
         return small_table(report.spark, stats.schema, found)
 
     if BLOOD_PRESSURE not in rows.columns:
-        return statistics()
-    return concurrently(report.spark, statistics, lambda: store_charts(rows, [BLOOD_PRESSURE_CHART], report, name))[0]
+        return statistics(rows)
+    # Five passes need this one small column, so the table itself is read only once.
+    with cached(rows.select(BLOOD_PRESSURE).dropna()) as readings:
+        chart = partial(store_charts, readings, [BLOOD_PRESSURE_CHART], report, name)
+        return concurrently(report.spark, partial(statistics, readings), chart)[0]
 
 
-def report_quartiles(rows: DataFrame, report: Report) -> DataFrame:
-    """Store the box plot of clean purchase counts, and return their quartiles within 1% of rank."""
+def report_quartiles(counted: DataFrame, report: Report) -> DataFrame:
+    """Store the box plot of purchase counts that each stand for ``n`` rows, and return their quartiles."""
 
     def box_plot() -> None:
-        box = boxes.Box(rows, PURCHASE_COUNT)
-        points = box.outliers().groupBy(PURCHASE_COUNT, "side").agg(F.count("*").alias("n"))
+        box = boxes.Box(counted, PURCHASE_COUNT, weight="n")
+        points = box.outliers().groupBy(PURCHASE_COUNT, "side").agg(F.sum("n").alias("n"))
         concurrently(
             report.spark,
             lambda: report.note("purchases_box", box.summary().first().asDict()),
             lambda: report.write("purchases_box_outliers", points),
         )
 
-    found, _ = concurrently(report.spark, lambda: quantiles(rows, [PURCHASE_COUNT], rank_error=0.01), box_plot)
+    observed = partial(quantiles, counted, [PURCHASE_COUNT], rank_error=0.01, weight="n")
+    found, _ = concurrently(report.spark, observed, box_plot)
     quartiles = found.selectExpr("int(prob * 4) AS quartile", "n", "value AS quartile_value")
     report.note("purchases_quartiles", quartiles)
     return quartiles
@@ -151,15 +158,19 @@ def density_curves(spark: SparkSession, tables: str) -> DataFrame:
     return reduce(DataFrame.union, curves).withColumnRenamed("chart", "column_name")
 
 
+def _counted_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    return clean_frequencies(read_table(spark, tables, "purchases"), PURCHASE_COUNT)
+
+
 def purchase_quartiles(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Give the approximate quartiles of the clean purchase count, and store its box plot."""
     with new_report(spark, output) as report:
-        return report_quartiles(cleaned_purchases(spark, tables, [PURCHASE_COUNT]), report)
+        return report_quartiles(_counted_purchases(spark, tables), report)
 
 
 def box_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Give the clean purchase count's interpolated quartiles, whiskers and number of outliers."""
-    return boxes.Box(cleaned_purchases(spark, tables, [PURCHASE_COUNT]), PURCHASE_COUNT).summary()
+    return boxes.Box(_counted_purchases(spark, tables), PURCHASE_COUNT, weight="n").summary()
 
 
 def box_outliers(spark: SparkSession, tables: str) -> DataFrame:

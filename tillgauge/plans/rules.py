@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillgauge.functions.columns import all_finite, all_set, numeric_columns
-from tillgauge.operators.cleaning import drop_invalid, impute_median
+from tillgauge.functions.columns import all_finite, all_present, all_set, numeric_columns
+from tillgauge.operators.cleaning import drop_invalid, fill_missing, impute_median, median_fills
 from tillgauge.operators.labels import exceeds, reaches_all
+from tillgauge.operators.profiling import frequencies
 from tillgauge.operators.quantiles import find_quantiles
 from tillgauge.operators.splits import trains_by_key
 from tillgauge.sources.tables import read_table
@@ -58,6 +59,15 @@ def clean(raw: DataFrame, filled: Sequence[str] = FILLED) -> DataFrame:
     return valid(impute_median(raw, filled))
 
 
+def clean_frequencies(raw: DataFrame, filled: str) -> DataFrame:
+    """The values of one filled column of ``clean``, each standing for ``n`` rows.
+
+    The raw table is scanned once. The fill, and any statistic after it, comes from the counts.
+    """
+    counted = frequencies(raw.withColumn("is_valid", all_present(*CRITICAL)), [filled, "is_valid"])
+    return fill_missing(counted.where("is_valid"), median_fills(counted, [filled], weight="n")).select(filled, "n")
+
+
 def valid_purchases(spark: SparkSession, tables: str) -> DataFrame:
     """The valid rows of the purchases table, for jobs that read no filled column."""
     return valid(read_table(spark, tables, "purchases"))
