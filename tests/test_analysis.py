@@ -44,12 +44,19 @@ def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables
     }
 
 
-def test_wide_table_is_analysed_with_all_its_columns(spark, sample_tables, tmp_path):
-    [summary] = analysis.pharmacy_analysis_run(spark, sample_tables, str(tmp_path)).collect()
-    assert_summary_agrees_with_sql(summary, sample_tables, "FROM purchases_wide")
+def test_irregular_exports_are_analysed_whole(spark, odd_tables):
+    [summary] = analysis.purchase_analysis_run(spark, odd_tables).collect()
+    assert_summary_agrees_with_sql(summary, odd_tables, loading_sql.TYPED_RECORDS)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
+def test_wide_table_is_analysed_with_all_its_columns(spark, request, tmp_path, tables):
+    tables = request.getfixturevalue(tables)
+    [summary] = analysis.pharmacy_analysis_run(spark, tables, str(tmp_path)).collect()
+    assert_summary_agrees_with_sql(summary, tables, "FROM purchases_wide")
     assert min(summary.tree_auc, summary.logit_auc) > 0.7
     features = {row["feature"] for row in latest_report(spark, str(tmp_path)).figures("outcome_tree_features")}
-    assert features == set(connect(sample_tables).table("purchases_wide").columns) - {"customer_id", "spending_score"}
+    assert features == set(connect(tables).table("purchases_wide").columns) - {"customer_id", "spending_score"}
 
 
 def test_exports_without_records_give_null_figures(spark, tmp_path):

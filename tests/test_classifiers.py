@@ -134,6 +134,65 @@ def test_explanations_name_the_features_that_drive_the_labels(spark, sample_tabl
     assert odds == sorted(odds, key=lambda row: (-row.odds_ratio, row.feature))
 
 
+def coded_rows(tables, side):
+    statement = f"{WITH_LABELLED} FROM {with_codes('labelled', 'purchases')} WHERE {USABLE} AND {side}"
+    return connect(tables).sql(statement).df()
+
+
+@pytest.fixture(scope="module")
+def odd_tree(spark, odd_tables):
+    examples = classifiers.Examples.from_raw(read_table(spark, odd_tables, "purchases"), ["outcome"])
+    tree, _ = examples.predict(classifiers.OUTCOME_TREE)
+    return tree.root
+
+
+def divide(node, examples):
+    values = examples[node.feature]
+    goes_left = values.isin(node.levels) if node.levels else values <= node.threshold
+    return examples[goes_left], examples[~goes_left]
+
+
+def leaf_shares(node, train, test):
+    """Each test row's amount, with the share of positives among the training rows that end in its leaf."""
+    if not node.left:
+        return [(amount, train.outcome.mean()) for amount in test.purchase_amount]
+    sides = zip([node.left, node.right], divide(node, train), divide(node, test))
+    return [share for side in sides for share in leaf_shares(*side)]
+
+
+def gini_decreases(node, train):
+    """Each split's feature and its row-weighted fall in impurity."""
+    if not node.left:
+        return []
+    left, right = divide(node, train)
+    before, *after = (2 * len(part) * part.outcome.var(ddof=0) for part in (train, left, right))
+    own = (node.feature.removesuffix("_indexed"), before - sum(after))
+    return [own, *gini_decreases(node.left, left), *gini_decreases(node.right, right)]
+
+
+def test_held_out_odd_rows_get_the_training_share_of_their_leaf(spark, odd_tables, odd_tree):
+    expected = leaf_shares(odd_tree, coded_rows(odd_tables, TRAINS), coded_rows(odd_tables, f"NOT {TRAINS}"))
+    scored = classifiers.outcome_tree(spark, odd_tables).select("purchase_amount", "probability")
+    np.testing.assert_allclose(rows(scored), sorted(expected))
+
+
+def test_importances_are_shares_of_the_fall_in_impurity(spark, odd_tables, odd_tree):
+    splits = gini_decreases(odd_tree, coded_rows(odd_tables, TRAINS))
+    total = sum(fall for _, fall in splits)
+    for feature, importance, _ in classifiers.tree_importances(spark, odd_tables).collect():
+        assert importance == pytest.approx(sum(fall for name, fall in splits if name == feature) / total)
+
+
+def test_reported_coefficients_reproduce_the_held_out_log_odds(spark, odd_tables):
+    weights = {row.feature: row.coefficient for row in classifiers.logit_odds_ratios(spark, odd_tables).collect()}
+    test = coded_rows(odd_tables, f"NOT {TRAINS}")
+    sums = sum(weight * test[f"{name}_indexed" if name in CATEGORICAL else name] for name, weight in weights.items())
+    probability = classifiers.high_spender_logistic(spark, odd_tables).toPandas().probability
+    intercepts = np.sort(np.log(probability / (1 - probability))) - np.sort(sums)
+    assert any(weights.values())
+    np.testing.assert_allclose(intercepts, intercepts[0])
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
 def test_fit_without_leak_reaches_the_minimum_of_its_loss(spark, request, tmp_path, tables):
     tables = request.getfixturevalue(tables)
@@ -184,8 +243,9 @@ def test_saved_tree_scores_each_record_once_and_ignores_its_score(spark, odd_tab
 @pytest.mark.parametrize(
     ("job", "label"), [(pharmacy.tree_predict, "outcome"), (pharmacy.logit_predict, "high_spender")]
 )
-def test_optional_columns_become_features_and_their_gaps_skip_rows(spark, sample_tables, job, label):
-    scored = job(spark, sample_tables).drop("customer_id").toPandas()
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
+def test_optional_columns_become_features_and_their_gaps_skip_rows(spark, request, tables, job, label):
+    scored = job(spark, request.getfixturevalue(tables)).drop("customer_id").toPandas()
     assert scored.notna().all(axis=None)
     assert pairwise_area(scored[label], scored.probability) > 0.7
 

@@ -24,6 +24,15 @@ def test_lookup_gives_the_same_rows_whether_or_not_it_is_broadcast(table, config
     assert Counter(rows(joined)) == Counter((key, ENTRIES.get(key)) for key in KEYS if how == "left" or key in ENTRIES)
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_semi_and_anti_joins_divide_the_rows_between_them(table, configure, limit):
+    configure("spark.tillgauge.broadcastBytes", limit)
+    lookup = Lookup.measure(table("key string", [(None,), ("cold 3",)]), ["key"])
+    known, other = (rows(lookup.attach(table("key string", zip(KEYS)), how, busy_keys=2)) for how in ("semi", "anti"))
+    assert known == [(None,)] * 5 + [("cold 3",)]
+    assert Counter(known + other) == Counter(zip(KEYS))
+
+
 def test_lookup_size_counts_long_text(table, configure):
     configure("spark.tillgauge.broadcastBytes", 1000)
     assert Lookup.measure(table("key string", [("short",)]), ["key"]).is_small

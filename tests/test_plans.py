@@ -5,7 +5,17 @@ import re
 import pytest
 
 from tests.support import plan_of
-from tillgauge.plans import categories, cleaning, model_logs, preparation, profiles, regression, segments
+from tillgauge.plans import (
+    categories,
+    classifiers,
+    cleaning,
+    distributions,
+    model_logs,
+    preparation,
+    profiles,
+    regression,
+    segments,
+)
 
 
 def count_steps(plan: str, step: str) -> int:
@@ -44,3 +54,23 @@ def test_filters_and_column_choice_reach_the_files(spark, sample_tables):
 def test_small_code_tables_are_joined_without_a_shuffle(spark, sample_tables):
     plan = plan_of(preparation.string_index(spark, sample_tables))
     assert (count_steps(plan, "BroadcastHashJoin"), count_steps(plan, "Exchange")) == (2, 0)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        classifiers.tree_importances,
+        distributions.blood_pressure_stats,
+        distributions.box_summary,
+        model_logs.sort_scored_rows,
+        regression.amount_ridge,
+    ],
+)
+def test_a_result_depends_on_nothing_that_executors_hold(spark, sample_tables, job):
+    def held() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = held()
+    result = job(spark, sample_tables)
+    assert held() <= before
+    assert result.count() > 0

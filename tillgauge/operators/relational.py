@@ -1,5 +1,6 @@
 """Choosing columns and rows: projections, SQL over a named view, segments, previews and top lists."""
 
+import threading
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from tillgauge.functions.columns import numeric_columns
 from tillgauge.functions.sql import quoted
 
+# Jobs that run side by side in a session may use the same view name.
+_BINDING_VIEW = threading.Lock()
+
 
 def select_columns(df: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """The named columns, or all of them in table order, less the excluded ones."""
@@ -28,8 +32,9 @@ def stacked(results: Mapping[str, DataFrame], heading: str = "table_name") -> Da
 
 def sql_view(df: DataFrame, query: str, name: str = "customers") -> DataFrame:
     """Offer the rows to the session's SQL under a name, and run a query."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)
+    with _BINDING_VIEW:
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.sql(query)
 
 
 def segment_filter(df: DataFrame, predicate: Column | str, columns: Sequence[str]) -> DataFrame:
