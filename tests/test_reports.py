@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NAN, assert_matches_sql, rows
+from tillgauge import settings
 from tillgauge.plans import cleaning, distributions, distributions_sql, model_logs, profiles_sql, segments
-from tillgauge.reports import latest_report, new_report
+from tillgauge.reports import Report, latest_report, new_report, sealed_reports
 from tillgauge.storage import scratch_folder, shared_folder
 
 
@@ -29,6 +30,24 @@ def test_only_a_finished_run_replaces_the_outputs(spark, tmp_path):
     assert (tmp_path / "mine.txt").exists()
 
 
+def test_reports_can_be_found_by_number(spark, tmp_path):
+    for number in (0, 1, 10, 999_999, 1_000_000):
+        Report.create(spark, str(tmp_path), number).seal()
+    assert list(sealed_reports(spark, str(tmp_path))) == [0, 1, 10, 999_999, 1_000_000]
+    assert list(sealed_reports(spark, str(tmp_path), [1, 2, 100_000, 1_000_000])) == [1, 1_000_000]
+
+
+def test_settings_are_restored_and_never_override_the_sessions_own(spark, configure):
+    with pytest.raises(InterruptedError), settings.batched_listing(spark):
+        assert spark.conf.get(settings.LISTING_TASKS, None)
+        raise InterruptedError
+    assert spark.conf.get(settings.LISTING_TASKS, None) is None
+    configure(settings.LISTING_TASKS, 3)
+    with settings.batched_listing(spark):
+        assert spark.conf.get(settings.LISTING_TASKS) == "3"
+    assert spark.conf.get(settings.LISTING_TASKS) == "3"
+
+
 def test_figures_are_valid_json_and_must_be_small(spark, tmp_path):
     with new_report(spark, str(tmp_path)) as report:
         report.note("figures", {"amount": NAN, "name": "Caf\u00e9"})

@@ -76,9 +76,13 @@ class Report:
         write_text(self.spark, self.path(SEAL), "")
 
 
-def sealed_reports(spark: SparkSession, output: str) -> dict[int, Report]:
-    """The finished reports below an output folder, one per number, in rising order."""
-    folders = [path.removesuffix(f"/{SEAL}") for path in find_paths(spark, f"{output}/run-*/{SEAL}")]
+def sealed_reports(spark: SparkSession, output: str, numbers: Sequence[int] = ()) -> dict[int, Report]:
+    """The finished reports below an output folder, one per number, in rising order.
+
+    Naming the wanted ``numbers`` spares a look into every folder of a long history.
+    """
+    wanted = "{" + ",".join(f"{number:06d}" for number in numbers) + "}-*" if numbers else "*"
+    folders = [path.removesuffix(f"/{SEAL}") for path in find_paths(spark, f"{output}/run-{wanted}/{SEAL}")]
     numbered = [(int(found[1]), folder) for folder in folders if (found := re.search(r"/run-(\d+)-\w+$", folder))]
     return {number: Report(spark, folder) for number, folder in sorted(numbered)}
 

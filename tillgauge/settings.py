@@ -1,7 +1,13 @@
-"""Size limits, read from the session. They choose between plans and never change a result."""
+"""Size limits and other settings of the session. They choose between plans and never change a result."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 2
+
 
 def _limit(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.tillgauge.{name}", str(default)))
@@ -20,3 +26,24 @@ def small_group_rows(spark: SparkSession) -> int:
 def stream_batch_bytes(spark: SparkSession) -> int:
     """How much input one micro-batch of a stream takes on."""
     return _limit(spark, "streamBatchBytes", 8 << 30)
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give these values to the settings that the session leaves unset."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, values[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list files with a few tasks per core.
+
+    By default Spark starts a task for every path, which for small files costs more than reading them.
+    """
+    return defaults(spark, {LISTING_TASKS: str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)})

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillgauge import settings
 from tillgauge.functions.csv_fields import DIALECT, INFERRED_TYPES, field_number, narrowest_type, parse_field
 from tillgauge.functions.sql import quoted
+from tillgauge.sources.tables import file_stream
 from tillgauge.storage import small_table
 
 CSV_COLUMN_FIELDS = "column_no int, column_name string, data_type string, is_nullable boolean, n_values bigint"
@@ -42,15 +43,16 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def read_fields(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, header: Sequence[str], streaming: bool = False) -> DataFrame:
     """Every record's fields as text, named ``field_1`` onwards, and its ``source_file``.
 
     There is a field for each name of the expected header; Spark logs the files whose own differs.
     Headers and blank lines are skipped. Empty and missing fields are null; surplus ones are ignored.
     """
     names = [quoted(name) for name in _distinct_names(header)]
-    reader = reader.schema(", ".join(f"{name} string" for name in names))
-    files = reader.csv(path, header=True, recursiveFileLookup=True, **DIALECT)
+    reader = (file_stream(spark) if streaming else spark.read).schema(", ".join(f"{name} string" for name in names))
+    with settings.batched_listing(spark):
+        files = reader.csv(path, header=True, recursiveFileLookup=True, **DIALECT)
     fields = [f"{name} AS field_{number}" for number, name in enumerate(names, 1)]
     return files.selectExpr(*fields, "_metadata.file_path AS source_file")
 
@@ -70,7 +72,8 @@ def _natural_order(path: str) -> list[str | int]:
 
 
 def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).where("trim(value) <> ''")
+    with settings.batched_listing(spark):
+        return spark.read.text(path, recursiveFileLookup=True).where("trim(value) <> ''")
 
 
 def _from_headers(lines: DataFrame, figure: Column) -> DataFrame:
@@ -123,7 +126,7 @@ def infer_csv(spark: SparkSession, path: str) -> tuple[list[CsvColumn], DataFram
     names = read_header(spark, path)
     if not names:
         return [], None
-    fields = read_fields(spark.read, path, names).drop("source_file")
+    fields = read_fields(spark, path, names).drop("source_file")
     values = fields.selectExpr("posexplode(array(*)) AS (place, text)").where("text IS NOT NULL")
     widest = values.groupBy("place").agg(F.max(narrowest_type("text")), F.count("*"))
     found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()}
@@ -141,7 +144,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     """The records of CSV files as a typed table. Declaring the schema saves the inference scan."""
     if schema is not None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_fields(spark.read, path, schema.names).select(*typed_fields(schema))
+        return read_fields(spark, path, schema.names).select(*typed_fields(schema))
     _, records = infer_csv(spark, path)
     if records is None:
         raise ValueError(f"No CSV header found in {path}")

@@ -2,15 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tillgauge.functions.csv_fields import parse_field
 from tillgauge.operators.lookups import Lookup
 from tillgauge.sources.csv_files import csv_scan, files_with_column, read_fields, typed_fields
-from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, file_stream
+from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
 from tillgauge.storage import pin
 
 # How every export's header begins, and the optional column that pharmacy counters add.
@@ -35,19 +34,13 @@ _FILE_ID = """
     ) AS file_id"""
 
 
-def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    schema = StructType.fromDDL(PURCHASE_FIELDS)
-    return read_fields(reader, path, EXPORT_HEADER).select(F.expr(_FILE_ID), *typed_fields(schema))
-
-
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's ``file_id`` and its first eight fields under the declared purchase schema."""
-    return _records(spark.read, path)
+def read_exports(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Each record's ``file_id`` and its first eight fields under the declared purchase schema.
 
-
-def stream_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The records of ``read_exports`` as a stream of the files that land in a folder."""
-    return _records(file_stream(spark), path)
+    With ``streaming`` the result is a stream of the files that land in the folder.
+    """
+    fields = read_fields(spark, path, EXPORT_HEADER, streaming)
+    return fields.select(F.expr(_FILE_ID), *typed_fields(StructType.fromDDL(PURCHASE_FIELDS)))
 
 
 def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +54,7 @@ def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
     last_place = places.agg(F.max("field_no")).first()[0]
     if last_place is None:
         return read_exports(spark, path).drop("file_id")
-    fields = read_fields(spark.read, path, EXPORT_HEADER + (BLOOD_PRESSURE_HEADER,) * (last_place - len(schema)))
+    fields = read_fields(spark, path, EXPORT_HEADER + (BLOOD_PRESSURE_HEADER,) * (last_place - len(schema)))
     reading = F.element_at(F.array(*fields.drop("source_file").columns), F.col("field_no"))
     placed = Lookup.measure(places, ["source_file"]).attach(fields, "left").withColumn("reading", reading)
     return placed.select(*typed_fields(schema), parse_field("reading", DoubleType()).alias("blood_pressure"))

@@ -8,7 +8,7 @@ from tillgauge.parallel import concurrently
 from tillgauge.plans.loading import unpacked_exports
 from tillgauge.plans.rules import CRITICAL, valid
 from tillgauge.reports import Report, sealed_reports
-from tillgauge.sources.exports import stream_exports
+from tillgauge.sources.exports import read_exports
 from tillgauge.sources.tables import PURCHASE_FIELDS
 from tillgauge.storage import cached
 from tillgauge.streaming.sinks import StreamRun, read_batches
@@ -51,7 +51,7 @@ def watch_exports(
             concurrently(spark, lambda: stored.write("records", valid(records)), lambda: stored.write("counts", counts))
         stored.seal()
 
-    run.execute(stream_exports(spark, exports).writeStream.foreachBatch(store))
+    run.execute(read_exports(spark, exports, streaming=True).writeStream.foreachBatch(store))
     return file_audit(spark, run.folder)
 
 

@@ -1,9 +1,7 @@
 """Running a stream into a table, so that a stop at any moment loses and repeats nothing."""
 
-import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillgauge import settings
 from tillgauge.functions.sql import quoted
 from tillgauge.reports import Report, new_report, sealed_reports
 from tillgauge.storage import scratch_folder, small_table
@@ -30,20 +29,6 @@ BATCH = "_batch"
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give these values to the settings that the session leaves unset."""
-    with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its checkpoint and tables, and whether it stays up.
@@ -69,12 +54,13 @@ class StreamRun:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _session_defaults(self.spark, STATE_ON_DISK if state_on_disk else {}):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with settings.batched_listing(self.spark):
+            with _STARTING, settings.defaults(self.spark, STATE_ON_DISK if state_on_disk else {}):
+                query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def remember(self, name: str, learn: Callable[[], Any]) -> Any:
         """Figures learned on the first run and kept, so that a restart applies the very same ones."""
@@ -131,8 +117,8 @@ class KeyedTable:
         newest = F.max_by(F.struct("*"), F.struct(*map(quoted, self.newest_by)))
         return rows.groupBy(*map(quoted, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
-    def _since_snapshot(self, before: float = math.inf) -> list[Report]:
-        batches = {n: batch for n, batch in sealed_reports(self.spark, self.folder).items() if n < before}
+    def _since_snapshot(self) -> list[Report]:
+        batches = sealed_reports(self.spark, self.folder)
         snapshot = max(batches, default=0) // self.snapshot_every * self.snapshot_every
         return [batch for number, batch in batches.items() if number >= snapshot]
 
@@ -143,7 +129,8 @@ class KeyedTable:
         """Store a micro-batch. Repeating it after a failure gives the same table."""
         rows = batch.withColumn(BATCH, F.lit(number).cast("long"))
         if number and number % self.snapshot_every == 0:
-            rows = rows.unionByName(self._rows(self._since_snapshot(before=number)))
+            earlier = sealed_reports(self.spark, self.folder, range(number - self.snapshot_every, number))
+            rows = rows.unionByName(self._rows(list(earlier.values())))
         stored = Report.create(self.spark, self.folder, number)
         stored.write("rows", self._newest(rows))
         stored.seal()
