@@ -1,5 +1,6 @@
 """Stored reports, the shared folder, and what the jobs put in them."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,3 +125,12 @@ def test_segment_job_counts_matches_and_leaves_the_clean_rows_to_sql(spark, odd_
     assert (figures["purchases"]["n_matches"], figures["purchases_wide"]["n_matches"]) == (n_matches, 0)
     assert figures["purchases_wide"]["max_score"] == 100
     assert spark.sql("SELECT * FROM customers WHERE age < 50 AND spending_score > 100").count() == n_matches
+
+
+def test_a_borrowed_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (settings.defaults(spark, {"spark.tillgauge.borrowed": "1"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.tillgauge.borrowed") == "1"
+    assert spark.conf.get("spark.tillgauge.borrowed", None) is None

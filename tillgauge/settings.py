@@ -1,5 +1,7 @@
 """Size limits and other settings of the session. They choose between plans and never change a result."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -8,6 +10,10 @@ from pyspark.sql import SparkSession
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING_TASKS_PER_CORE = 2
 
+# For each session and setting, how many running blocks rely on its temporary value.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = threading.Lock()
+
 
 def _limit(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.tillgauge.{name}", str(default)))
@@ -30,15 +36,24 @@ def stream_batch_bytes(spark: SparkSession) -> int:
 
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give these values to the settings that the session leaves unset."""
-    unset = [name for name in values if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
+    """Within the block, give these values to the settings that the session leaves unset.
+
+    Blocks may overlap in several threads. A setting keeps its value until the last of them ends.
+    """
+    with _BORROWING:
+        borrowed = [name for name in values if _BORROWERS[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
             spark.conf.set(name, values[name])
+            _BORROWERS[spark, name] += 1
+    try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _BORROWING:
+            for name in borrowed:
+                _BORROWERS[spark, name] -= 1
+                if not _BORROWERS[spark, name]:
+                    del _BORROWERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
