@@ -1,5 +1,6 @@
 """Joins and sorts give whole results and even tasks when one key holds much of the table."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -15,16 +16,16 @@ ENTRIES = {"hot": 1, None: 2, "unused": 3, **{f"cold {number}": number for numbe
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", [0, 1 << 20])
+@pytest.mark.parametrize("limit", [0, 300, 1 << 20])
 def test_lookup_gives_the_same_rows_whether_or_not_it_is_broadcast(table, configure, limit, how):
     configure("spark.tillgauge.broadcastBytes", limit)
     lookup = Lookup.measure(table("key string, entry int", ENTRIES.items()), ["key"])
     joined = lookup.attach(table("key string", zip(KEYS)), how, busy_keys=2)
-    assert ("SortMergeJoin" in plan_of(joined)) == (limit == 0)
+    assert ("SortMergeJoin" in plan_of(joined)) == (limit <= 300)
     assert Counter(rows(joined)) == Counter((key, ENTRIES.get(key)) for key in KEYS if how == "left" or key in ENTRIES)
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 20])
+@pytest.mark.parametrize("limit", [0, 100, 1 << 20])
 def test_semi_and_anti_joins_divide_the_rows_between_them(table, configure, limit):
     configure("spark.tillgauge.broadcastBytes", limit)
     lookup = Lookup.measure(table("key string", [(None,), ("cold 3",)]), ["key"])
@@ -39,6 +40,14 @@ def test_lookup_size_counts_long_text(table, configure):
     assert not Lookup.measure(table("key string", [("long" * 300,)]), ["key"]).is_small
 
 
+def test_only_as_many_busy_keys_are_broadcast_as_fit_the_limit(spark, configure):
+    configure("spark.tillgauge.broadcastBytes", 10_000)
+    entries = spark.range(8).selectExpr("repeat(string(id), 3000) AS key", "id")
+    joined = Lookup.measure(entries, ["key"]).attach(entries.selectExpr("key", "explode(sequence(0, id))"))
+    assert {len(listed.split(",")) for listed in re.findall(r" IN \(([^)]*)\)", plan_of(joined))} == {3}
+    assert joined.count() == 36
+
+
 def test_positions_run_without_gaps_across_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(1000, numPartitions=7).selectExpr("if(id % 3 = 0, 5, id * 7919 % 50) AS value")

@@ -36,6 +36,7 @@ def count_steps(plan: str, step: str) -> int:
         (segments.customer_spend_stats, 1),
         (model_logs.regression_metrics, 1),
         (model_logs.threshold_sweep, 2),
+        (model_logs.roc_auc, 3),
         (categories.top_customers_by_category, 2),
     ],
 )

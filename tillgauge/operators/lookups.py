@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge import settings
 from tillgauge.functions.sql import quoted
-from tillgauge.storage import pin
 
 # Any key outside the busiest 10,000 holds less than a 10,000th of the rows.
 BUSY_KEYS = 10_000
@@ -53,14 +53,25 @@ class Lookup:
 
         A semi or anti join instead keeps the rows whose key is, or is not, in the table.
 
-        A small table is broadcast. Of a large one only the entries of the busiest keys are; the
-        other rows, none of whose keys can crowd a task, go through a shuffle join.
+        A small table is broadcast. Of a large one only the entries of the busiest keys are, as many as fit
+        the same limit; the other rows, none of whose keys can crowd a task, go through a shuffle join.
         """
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how)
-        counts = rows.groupBy(*map(quoted, self.keys)).agg(F.count("*").alias("_rows"))
-        busy = F.broadcast(pin(counts.orderBy(F.desc("_rows")).limit(busy_keys).drop("_rows")))
-        busy_entries = F.broadcast(_join(self.table, busy, self.keys, "semi"))
-        busy_rows = _join(_join(rows, busy, self.keys, "semi"), busy_entries, self.keys, how)
-        other_rows = _join(_join(rows, busy, self.keys, "anti"), self.table.hint("merge"), self.keys, how)
-        return busy_rows.unionByName(other_rows)
+        is_busy = self._is_busy(rows, busy_keys)
+        busy_rows = _join(rows.where(is_busy), F.broadcast(self.table.where(is_busy)), self.keys, how)
+        return busy_rows.unionByName(_join(rows.where(~is_busy), self.table.hint("merge"), self.keys, how))
+
+    def _is_busy(self, rows: DataFrame, busy_keys: int) -> Column:
+        """A test for the busiest keys whose entries fit one broadcast. Keys go by a hash, which has a fixed size."""
+        types = dict(self.table.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in self.keys)})"
+
+        def among(hashes: Sequence[int]) -> Column:
+            return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})" if hashes else "false")
+
+        counts = rows.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count"))
+        busiest = [key for key, _ in counts.take(busy_keys)]
+        sizes = dict(self.table.where(among(busiest)).groupBy(F.expr(key_hash)).agg(size_aggregates()[1]).collect())
+        totals, limit = accumulate(sizes.get(key, 0) for key in busiest), settings.broadcast_bytes(rows.sparkSession)
+        return among([key for key, total in zip(busiest, totals) if total <= limit])

@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgauge import settings
 from tillgauge.functions.columns import all_finite, finite
 from tillgauge.functions.grids import GRID_BITS, grid_cell
 from tillgauge.functions.sql import quoted
+from tillgauge.operators.lookups import Lookup
+from tillgauge.storage import pin
 
 # A class is sketched in this many shares, so that no task merges the sketches of all input partitions.
 SKETCH_SHARDS = 256
@@ -76,14 +79,19 @@ def _tied_runs(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
 def roc_auc(df: DataFrame, label: str, score: str = "probability", by: Sequence[str] = ()) -> DataFrame:
     """``by, n_positive, n_negative, auc``: the exact area.
 
-    Equal scores are counted first. Neighbouring scores are then merged on ever coarser grids, so
-    that no task ever sees all the distinct scores of a model, however closely they crowd.
+    Equal scores are counted first, and neighbouring ones are then merged on a grid. A cell that holds too many
+    rows for one task is first merged on a finer grid, so no task sees too many scores however closely they crowd.
     """
-    keys = [quoted(key) for key in by]
-    runs = _tied_runs(_cases(df, label, score, keys), keys)
-    for bits in reversed(GRID_BITS[:-1]):
-        runs = _merge_runs(runs, keys, bits)
-    return _area(runs, keys)
+    keys, (coarse, fine, _) = [quoted(key) for key in by], GRID_BITS
+    cases, cell = _cases(df, label, score, keys), grid_cell("_score", coarse)
+    sizes = cases.groupBy(*keys, cell.alias("_cell")).agg(F.expr("count(*) AS _size"))
+    limit = settings.small_group_rows(df.sparkSession)
+    runs = _tied_runs(cases, keys)
+    if not (crowded := pin(sizes.where(f"_size > {limit}").drop("_size"))).isEmpty():
+        placed, lookup = runs.withColumn("_cell", cell), Lookup.measure(crowded, [*by, "_cell"])
+        thinned = _merge_runs(lookup.attach(placed, "semi"), keys, fine)
+        runs = thinned.unionByName(lookup.attach(placed, "anti").drop("_cell"))
+    return _area(_merge_runs(runs, keys, coarse), keys)
 
 
 def roc_auc_approx(
