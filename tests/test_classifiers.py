@@ -9,11 +9,20 @@ from tests import made_up_tables
 from tests.support import assert_matches_sql, connect, pairwise_area, rows
 from tillgauge.models.depth_search import search_depth
 from tillgauge.models.logistic import LogisticSettings, fit_logistic
-from tillgauge.models.tree import MAX_LEVELS, fit_tree
+from tillgauge.models.tree import fit_tree
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder, assemble_features
 from tillgauge.plans import classifiers, pharmacy, scoring
-from tillgauge.plans.rules_sql import CATEGORICAL, TRAINS, VALID, WITH_LABELLED, with_codes
+from tillgauge.plans.rules_sql import (
+    CATEGORICAL,
+    OPTIONAL_MEASURES,
+    TRAINS,
+    VALID,
+    WITH_CLEAN,
+    WITH_CLEAN_WIDE,
+    WITH_LABELLED,
+    with_codes,
+)
 from tillgauge.reports import latest_report
 from tillgauge.sources.tables import read_table
 from tillgauge.storage import small_table
@@ -43,10 +52,9 @@ def test_tree_expression_finds_the_same_leaves_as_mllib(planted, depth):
         assert (row.own, leaves[row.own].probability) == (row.leaf, row.probability[1])
 
 
-@pytest.mark.parametrize("max_levels", [MAX_LEVELS, 8])
-def test_probability_is_the_share_of_positive_training_rows_in_the_leaf(planted, max_levels):
+def test_probability_is_the_share_of_positive_training_rows_in_the_leaf(planted):
     df, encoder = planted
-    tree = fit_tree(df, "label", encoder, max_levels=max_levels)
+    tree = fit_tree(df, "label", encoder)
     scored = tree.score(df).toPandas()
     shares = scored.groupby("probability").label.mean()
     assert scored.probability.count() == 1500
@@ -56,6 +64,27 @@ def test_probability_is_the_share_of_positive_training_rows_in_the_leaf(planted,
     assert tree.importances["category"] > 0.1
 
 
+def test_thousands_of_categories_that_decide_the_label_are_all_told_apart(spark, tmp_path):
+    categories = np.random.default_rng(3).integers(0, 4000, 60_000).tolist()
+    purchases = [(n, 30, "Male", 20_000, 90 if c % 5 < 2 else 10, f"c{c}", 3, 1.0) for n, c in enumerate(categories)]
+    tables = made_up_tables.write(tmp_path, purchases=purchases)
+    classifiers.outcome_tree(spark, tables, str(tmp_path / "output"))
+    assert latest_report(spark, str(tmp_path / "output")).figures("outcome_tree_assessment")["auc"] > 0.99
+
+
+def test_with_more_categories_than_training_rows_none_is_pooled_and_every_row_has_a_leaf(table):
+    df = table("id int, category string, label double", [(n, f"c{n}", float(n % 2)) for n in range(200)])
+    tree = fit_tree(df.where("id >= 190"), "label", FeatureEncoder.fit(df, ["category"], exclude=["id", "label"]))
+    scored = tree.score(df).collect()
+    assert all(row.probability == row.label if row.id >= 190 else row.probability in (0, 1) for row in scored)
+
+
+def test_the_tree_does_not_depend_on_the_layout_of_its_rows(spark):
+    df = spark.range(40_000).selectExpr("xxhash64(id) / 1e19 AS x", "int(x + xxhash64(id, 1) / 1e19 > 0) AS label")
+    encoder = FeatureEncoder.fit(df, [], exclude=["label"])
+    assert fit_tree(df.coalesce(1), "label", encoder).root == fit_tree(df.repartition(7), "label", encoder).root
+
+
 def test_depth_search_equals_fitting_every_depth(planted):
     df, encoder = planted
     train, test = df.where("id < 1000"), df.where("id >= 1000")
@@ -140,44 +169,47 @@ def coded_rows(tables, side):
 
 
 @pytest.fixture(scope="module")
-def odd_tree(spark, odd_tables):
-    examples = classifiers.Examples.from_raw(read_table(spark, odd_tables, "purchases"), ["outcome"])
-    tree, _ = examples.predict(classifiers.OUTCOME_TREE)
-    return tree.root
-
-
-def divide(node, examples):
-    values = examples[node.feature]
-    goes_left = values.isin(node.levels) if node.levels else values <= node.threshold
-    return examples[goes_left], examples[~goes_left]
-
-
-def leaf_shares(node, train, test):
-    """Each test row's amount, with the share of positives among the training rows that end in its leaf."""
-    if not node.left:
-        return [(amount, train.outcome.mean()) for amount in test.purchase_amount]
-    sides = zip([node.left, node.right], divide(node, train), divide(node, test))
-    return [share for side in sides for share in leaf_shares(*side)]
-
-
-def gini_decreases(node, train):
+def odd_rules(spark, odd_tables):
+    """By node, its exported rule and the training and test rows that following the rules by hand leads to it."""
+    rules = {rule.node_id: rule for rule in classifiers.tree_rules(spark, odd_tables).collect()}
+    reached = {1: [coded_rows(odd_tables, side) for side in (TRAINS, f"NOT {TRAINS}")]}
+    for number, rule in sorted(rules.items()):
+        for side in reached[number] if rule.feature else ():
+            values = side[rule.feature]
+            goes_left = values.isin(rule.left_values) if rule.feature in CATEGORICAL else values <= rule.threshold
+            reached.setdefault(2 * number, []).append(side[goes_left])
+            reached.setdefault(2 * number + 1, []).append(side[~goes_left])
+    return {number: (rules[number], *sides) for number, sides in reached.items()}
+
+
+def gini_decreases(nodes):
     """Each split's feature and its row-weighted fall in impurity."""
-    if not node.left:
-        return []
-    left, right = divide(node, train)
-    before, *after = (2 * len(part) * part.outcome.var(ddof=0) for part in (train, left, right))
-    own = (node.feature.removesuffix("_indexed"), before - sum(after))
-    return [own, *gini_decreases(node.left, left), *gini_decreases(node.right, right)]
-
-
-def test_held_out_odd_rows_get_the_training_share_of_their_leaf(spark, odd_tables, odd_tree):
-    expected = leaf_shares(odd_tree, coded_rows(odd_tables, TRAINS), coded_rows(odd_tables, f"NOT {TRAINS}"))
+    impurity = {number: 2 * len(train) * train.outcome.var(ddof=0) for number, (_, train, _) in nodes.items()}
+    return [
+        (rule.feature, impurity[number] - impurity[2 * number] - impurity[2 * number + 1])
+        for number, (rule, _, _) in nodes.items()
+        if rule.feature
+    ]
+
+
+def test_rules_count_the_rows_that_they_lead_to_each_node(odd_rules):
+    for rule, train, test in odd_rules.values():
+        expected = (len(train), train.outcome.sum(), len(test), test.outcome.sum(), train.outcome.mean())
+        assert rule[4:] == pytest.approx(expected)
+    shapes = {tuple(part is None for part in rule[1:4]) for rule, _, _ in odd_rules.values()}
+    assert shapes == {(True, True, True), (False, False, True), (False, True, False)}
+    assert all(fall > 0 for _, fall in gini_decreases(odd_rules))
+
+
+def test_held_out_odd_rows_get_the_training_share_of_their_leaf(spark, odd_tables, odd_rules):
+    leaves = [(train, test) for rule, train, test in odd_rules.values() if not rule.feature]
+    expected = [(amount, train.outcome.mean()) for train, test in leaves for amount in test.purchase_amount]
     scored = classifiers.outcome_tree(spark, odd_tables).select("purchase_amount", "probability")
     np.testing.assert_allclose(rows(scored), sorted(expected))
 
 
-def test_importances_are_shares_of_the_fall_in_impurity(spark, odd_tables, odd_tree):
-    splits = gini_decreases(odd_tree, coded_rows(odd_tables, TRAINS))
+def test_importances_are_shares_of_the_fall_in_impurity(spark, odd_tables, odd_rules):
+    splits = gini_decreases(odd_rules)
     total = sum(fall for _, fall in splits)
     for feature, importance, _ in classifiers.tree_importances(spark, odd_tables).collect():
         assert importance == pytest.approx(sum(fall for name, fall in splits if name == feature) / total)
@@ -245,7 +277,13 @@ def test_saved_tree_scores_each_record_once_and_ignores_its_score(spark, odd_tab
 )
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
 def test_optional_columns_become_features_and_their_gaps_skip_rows(spark, request, tables, job, label):
-    scored = job(spark, request.getfixturevalue(tables)).drop("customer_id").toPandas()
+    tables = request.getfixturevalue(tables)
+    result, has_optional = job(spark, tables), " AND ".join(f"isfinite({name})" for name in OPTIONAL_MEASURES)
+    inputs = result.drop("raw_score", "probability", "prediction")
+    held_out = f"""{WITH_LABELLED.replace(WITH_CLEAN, WITH_CLEAN_WIDE)}
+        SELECT {", ".join(inputs.columns)} FROM labelled WHERE {USABLE} AND {has_optional} AND NOT {TRAINS}"""
+    assert_matches_sql(inputs, held_out, tables)
+    scored = result.drop("customer_id").toPandas()
     assert scored.notna().all(axis=None)
     assert pairwise_area(scored[label], scored.probability) > 0.7
 
@@ -263,5 +301,6 @@ def test_without_training_rows_test_rows_are_kept_and_left_unscored(spark, tmp_p
 def test_models_on_empty_tables(spark, empty_tables):
     for job in (classifiers.outcome_tree, classifiers.high_spender_logistic, scoring.score_new_purchases):
         assert rows(job(spark, empty_tables)) == []
+    assert rows(classifiers.tree_rules(spark, empty_tables)) == []
     assert {row.importance for row in classifiers.tree_importances(spark, empty_tables).collect()} == {0}
     assert {row.odds_ratio for row in classifiers.logit_odds_ratios(spark, empty_tables).collect()} == {None}

@@ -31,12 +31,11 @@ def test_invalid_values_are_skipped_or_refused(table):
         assemble_features(df, ["x", "y"]).collect()
 
 
-def test_encoder_puts_numbers_first_and_pools_only_the_rarest_levels(table):
+def test_encoder_puts_numbers_first_and_gives_every_value_its_own_code(table):
     df = table("id int, g string, x int, note string", [(n, g, n * 10, "") for n, g in enumerate("aaabbcd")])
     encoder = FeatureEncoder.fit(df, ["g"], exclude=["id"])
     assert encoder.names == ["x", "g"]
-    pooled = FeatureEncoder(encoder.numeric, encoder.codes, max_levels=3)
-    assert [code for _, code in rows(unpack_features(pooled.transform(df), [], 2))] == [0, 0, 0, 1, 1, 2, 2]
+    assert [code for _, code in rows(unpack_features(encoder.transform(df), [], 2))] == [0, 0, 0, 1, 1, 2, 3]
 
 
 def test_saved_preparation_gives_the_same_features_and_counts_refusals(spark, odd_tables, tmp_path):

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillgauge.functions.columns import all_set, column
-from tillgauge.models.tree import TreeClassifier, fit_tree
+from tillgauge.functions.columns import all_set
+from tillgauge.models.tree import fit_tree
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.storage import small_table
@@ -34,12 +34,6 @@ class _Trial(NamedTuple):
     test_auc: float | None
 
 
-def _count_leaves(tree: TreeClassifier, test: DataFrame, label: str) -> LeafCounts:
-    paths = list(tree.root.leaves())
-    counts = tree.with_leaf(test).groupBy("leaf", column(label)).count().collect()
-    return {(paths[leaf], int(actual)): n for leaf, actual, n in counts if leaf is not None}
-
-
 def _area(by_probability: Mapping[float, Counter]) -> float | None:
     wins, lower = 0.0, Counter()
     for probability in sorted(by_probability):
@@ -73,7 +67,7 @@ def search_depth(train: DataFrame, test: DataFrame, label: str, encoder: Feature
     tree, depths = fit_tree(train, label, encoder, max_depth), range(1, max_depth + 1)
     test = test.where(encoder.is_usable() & all_set(label))
     if tree.root:
-        tested = _count_leaves(tree, test, label)
+        tested = tree.count_by_leaf(test, label)
         trials = [_assess(tree.root, depth, tested) for depth in depths]
     else:
         n_test = test.count()

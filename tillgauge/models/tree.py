@@ -3,7 +3,7 @@
 MLlib grows the tree. It is applied as a nested SQL expression, which needs no feature vectors.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -11,23 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgauge.functions import sql
-from tillgauge.functions.columns import all_finite
+from tillgauge.functions.columns import all_finite, column
 from tillgauge.functions.sql import literal, quoted
 from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.models.tree_nodes import Node
+from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.features import FeatureEncoder
+from tillgauge.operators.quantiles import find_quantiles
 from tillgauge.operators.splits import SEED
+from tillgauge.parallel import concurrently
 from tillgauge.reports import Report
-from tillgauge.storage import small_table
+from tillgauge.storage import cached, small_table
 
 MAX_DEPTH = 5
 
-# Candidate thresholds per numeric feature, unless a category needs more bins than this.
-MIN_BINS = 32
+# A numeric feature may be split at this many quantiles of its training values, each within half a step.
+N_THRESHOLDS = 32
 
-# MLlib gathers the square of this many values in one task to choose thresholds. A category with more
-# values has its rarest share the last level, as neighbouring numbers share a bin. No row is left out.
-MAX_LEVELS = 1024
+# MLlib looks for thresholds in the square of this many rows, which is enough to meet even a thin bin.
+MIN_MLLIB_BINS = 1000
+
+# Rounding can leave a gain of this order where there is none.
+MIN_GAIN = 1e-14
 
 
 @dataclass(frozen=True)
@@ -38,13 +43,22 @@ class TreeClassifier:
     root: Node | None
     importances: Mapping[str, float]
 
-    def with_leaf(self, df: DataFrame) -> DataFrame:
-        """Add the number of each row's ``leaf``; it is null for an unusable row or an unseen category."""
+    def with_leaf(self, df: DataFrame, known_only: bool = False) -> DataFrame:
+        """Add the number of each row's ``leaf``; it is null for an unusable row.
+
+        A category that no training row had goes right at every split on it or, with ``known_only``, gets no leaf.
+        """
         number = F.expr(self.root.leaf_number_sql() if self.root else "int(NULL)")
-        leaf = F.when(all_finite(*self.encoder.inputs), number).alias("leaf")
-        return self.encoder.encode(df).select(*map(quoted, df.columns), leaf)
+        has_leaf = all_finite(*self.encoder.inputs) if known_only else self.encoder.is_usable()
+        return self.encoder.encode(df).select(*map(quoted, df.columns), F.when(has_leaf, number).alias("leaf"))
 
-    def score(self, df: DataFrame) -> DataFrame:
+    def count_by_leaf(self, df: DataFrame, label: str) -> dict[tuple[str, int], int]:
+        """The usable rows by the path of their leaf and by their class."""
+        paths = list(self.root.leaves())
+        counts = self.with_leaf(df).groupBy("leaf", column(label)).count().collect()
+        return {(paths[leaf], int(actual)): n for leaf, actual, n in counts if leaf is not None}
+
+    def score(self, df: DataFrame, known_only: bool = False) -> DataFrame:
         """Add ``raw_score, probability, prediction``.
 
         The probability is the share of class 1 among the training rows in the row's leaf, and the
@@ -53,7 +67,7 @@ class TreeClassifier:
         leaves = self.root.leaves().values() if self.root else ()
         rows = [(literal(leaf.positives), literal(leaf.probability)) for leaf in leaves]
         scores = sql.records("raw_score double, probability double", rows)
-        found = self.with_leaf(df).selectExpr("*", f"get({scores}, leaf) AS _scores")
+        found = self.with_leaf(df, known_only).selectExpr("*", f"get({scores}, leaf) AS _scores")
         return with_prediction(found.selectExpr(*map(quoted, df.columns), "_scores.*"))
 
     def save(self, report: Report) -> None:
@@ -71,32 +85,49 @@ class TreeClassifier:
 def _declare_levels(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """Tell MLlib that the label has two classes, and which entries of the vector are categories."""
     numeric = [{"idx": place} for place in range(len(encoder.numeric))]
-    nominal = [{"idx": place, "num_vals": n} for place, n in enumerate(encoder.levels, len(numeric))]
-    features = {"ml_attr": {"attrs": {"numeric": numeric, "nominal": nominal}, "num_attrs": len(encoder.names)}}
+    nominal = [{"idx": place, "num_vals": n} for place, n in enumerate(encoder.codes.sizes.values(), len(numeric))]
+    kinds = {kind: entries for kind, entries in (("numeric", numeric), ("nominal", nominal)) if entries}
+    features = {"ml_attr": {"attrs": kinds, "num_attrs": len(encoder.names)}}
     label = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return examples.withMetadata("features", features).withMetadata("label", label)
 
 
+def _bin_sql(name: str, edges: Sequence[float], first: int = 0) -> str:
+    """SQL that bisects for the number of sorted edges below a column's value."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    lower, upper = _bin_sql(name, edges[:middle], first), _bin_sql(name, edges[middle + 1 :], first + middle + 1)
+    return f"if({quoted(name)} <= {literal(edges[middle])}, {lower}, {upper})"
+
+
 def fit_tree(
-    train: DataFrame,
-    label: str,
-    encoder: FeatureEncoder,
-    max_depth: int = MAX_DEPTH,
-    seed: int = SEED,
-    max_levels: int = MAX_LEVELS,
+    train: DataFrame, label: str, encoder: FeatureEncoder, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> TreeClassifier:
-    """Fit on the usable rows."""
-    encoder = replace(encoder, max_levels=max_levels)
-    with training_examples(train, label, encoder) as (examples, n):
-        if not n:
-            return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
-        if n >= max(encoder.levels, default=0):
-            learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max([MIN_BINS, *encoder.levels]), seed=seed)
+    """Fit on the usable rows. The encoder names the features; the tree learns codes of its own from those rows.
+
+    Every category keeps its own level, however many there are. Numbers are binned at their quantiles before
+    MLlib sees them, so the thresholds depend neither on the number of categories nor on the layout of the files.
+    """
+    usable = train.where(encoder.is_usable() & all_finite(label))
+    with cached(usable.select(*map(quoted, [label, *encoder.names]))) as rows:
+        shares = [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
+        quantiles, codes = concurrently(
+            train.sparkSession,
+            lambda: find_quantiles(rows, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS),
+            lambda: CategoryCodes.fit(rows, encoder.categorical),
+        )
+        encoder = replace(encoder, codes=codes)
+        edges = {name: sorted(set(found.values) - {None}) for name, found in quantiles.items()}
+        binned = rows.withColumns({name: F.expr(_bin_sql(name, own)) for name, own in edges.items()})
+        with training_examples(binned, label, encoder) as (examples, n):
+            if not n:
+                return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
+            bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
+            learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
             model = learner.fit(_declare_levels(examples, encoder))
-            importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))
-            return TreeClassifier(encoder, Node.from_mllib(model, encoder.inputs), importances)
-    # MLlib refuses a category with more levels than there are training rows.
-    return fit_tree(train, label, encoder, max_depth, seed, max_levels=n)
+    importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))
+    return TreeClassifier(encoder, Node.from_mllib(model, encoder.inputs).in_units(edges), importances)
 
 
 def tree_predict(
@@ -116,3 +147,34 @@ def tree_importances(spark: SparkSession, tree: TreeClassifier) -> DataFrame:
     ranked = sorted(tree.importances.items(), key=lambda row: (-row[1], row[0]))
     rows = [(*row, rank) for rank, row in enumerate(ranked, 1)]
     return small_table(spark, "feature string, importance double, importance_rank int", rows)
+
+
+def tree_rules(tree: TreeClassifier, test: DataFrame, label: str) -> DataFrame:
+    """The tree as a row per node, with the training and test rows that reach it; no rows without a root.
+
+    The root has ``node_id`` 1, and node k has the children 2k and 2k + 1. A row goes to 2k if its ``feature`` is
+    at most the ``threshold`` or among the ``left_values``. There follow ``n_train, train_positive, n_test,
+    test_positive`` and ``probability``, the positive share of the training rows.
+    """
+    nodes, tested = (tree.root.nodes(), tree.count_by_leaf(test, label)) if tree.root else ({}, {})
+    names = dict(zip(tree.encoder.inputs, tree.encoder.names))
+
+    def rule(path: str, node: Node) -> tuple:
+        number = int("1" + path.replace("L", "0").replace("R", "1"), 2)
+        reached = [(actual, n) for (leaf, actual), n in tested.items() if leaf.startswith(path)]
+        training = node.negatives + node.positives, node.positives
+        testing = sum(n for _, n in reached), sum(actual * n for actual, n in reached)
+        return number, names.get(node.feature), node.threshold, node.levels, *training, *testing, node.probability
+
+    rules = small_table(
+        test.sparkSession,
+        "node_id int, feature string, threshold double, left_values array<double>, "
+        "n_train bigint, train_positive bigint, n_test bigint, test_positive bigint, probability double",
+        [rule(path, node) for path, node in nodes.items()],
+    )
+    if not tree.encoder.categorical:
+        return rules.withColumn("left_values", F.col("left_values").cast("array<string>"))
+    levels = rules.selectExpr("node_id", "feature AS column_name", "explode(left_values) AS code")
+    texts = levels.join(tree.encoder.codes.to_table(), ["column_name", "code"]).groupBy("node_id")
+    spelled = rules.join(texts.agg(F.expr("sort_array(collect_list(string(value))) AS texts")), "node_id", "left")
+    return spelled.withColumn("left_values", F.col("texts")).drop("texts")

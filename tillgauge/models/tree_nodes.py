@@ -1,7 +1,7 @@
 """A fitted decision tree as plain data, which can be stored as JSON and applied as one SQL expression."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -70,6 +70,26 @@ class Node:
         """The leaves from left to right, by the turns that lead to them, such as ``LRL``."""
         return self.left.leaves(path + "L") | self.right.leaves(path + "R") if self.left else {path: self}
 
+    def nodes(self, path: str = "") -> dict[str, "Node"]:
+        """All nodes, each before its children, by the turns that lead to them."""
+        return {path: self} | (self.left.nodes(path + "L") | self.right.nodes(path + "R") if self.left else {})
+
+    def in_units(self, edges: Mapping[str, Sequence[float]]) -> "Node":
+        """A tree that was grown on bin numbers, with each threshold as the upper edge of the last bin to go left."""
+        if not self.left:
+            return self
+        threshold = None if self.levels else edges[self.feature][int(self.threshold)]
+        return replace(self, threshold=threshold, left=self.left.in_units(edges), right=self.right.in_units(edges))
+
+    def _goes_left_sql(self) -> str:
+        if not self.levels:
+            return f"{quoted(self.feature)} <= {literal(self.threshold)}"
+        # One constant with a byte per code is as quick to plan for a million levels as for ten.
+        flags = bytearray(int(max(self.levels)) + 1)
+        for level in self.levels:
+            flags[int(level)] = 1
+        return f"substring(X'{flags.hex()}', int({quoted(self.feature)}) + 1, 1) = X'01'"
+
     def cut(self, depth: int) -> "Node":
         """The tree as if grown to a smaller depth. As in MLlib, a split that changes no prediction is undone."""
         if self.left and depth:
@@ -85,8 +105,7 @@ class Node:
         def descend(node: Node) -> str:
             if not node.left:
                 return str(next(numbers))
-            test = f"IN ({', '.join(map(literal, node.levels))})" if node.levels else f"<= {literal(node.threshold)}"
-            return f"if({quoted(node.feature)} {test}, {descend(node.left)}, {descend(node.right)})"
+            return f"if({node._goes_left_sql()}, {descend(node.left)}, {descend(node.right)})"
 
         if len(self.leaves()) <= MAX_COMPILED_LEAVES:
             return descend(self)

@@ -51,8 +51,12 @@ class CategoryCodes:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
         """Count the values of all the columns in one scan, and rank them."""
-        counts = _per_column(pin(value_counts(df, columns)), columns) if columns else {}
-        return cls({name: replace(own, table=_ranked(own)) for name, own in counts.items()})
+        return cls.from_counts(pin(value_counts(df, columns)), columns) if columns else cls({})
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        """Rank the values of a stored or pinned table of ``column_name, value, n``."""
+        return cls({name: replace(own, table=_ranked(own)) for name, own in _per_column(counts, columns).items()})
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryCodes":

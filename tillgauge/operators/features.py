@@ -32,14 +32,10 @@ def unpack_features(df: DataFrame, keep: Sequence[str], size: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A model's inputs: numeric columns as they are, followed by the codes of categories.
-
-    With ``max_levels``, the rarest values of a category that has more share its last code.
-    """
+    """A model's inputs: numeric columns as they are, followed by the codes of categories."""
 
     numeric: Sequence[str]
     codes: CategoryCodes
-    max_levels: int | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, categorical: Sequence[str], exclude: Sequence[str] = ()) -> "FeatureEncoder":
@@ -61,23 +57,13 @@ class FeatureEncoder:
         """The numeric column behind each entry of the vector, once the codes are applied."""
         return [*self.numeric, *map(code_column, self.categorical)]
 
-    @property
-    def levels(self) -> list[int]:
-        """How many codes each category can take."""
-        return [min(size, self.max_levels or size) for size in self.codes.sizes.values()]
-
     def is_usable(self) -> Column:
         """True for the rows whose numbers are all finite and whose categories are all set."""
         return all_finite(*self.numeric) & all_set(*self.categorical)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the codes, so that the rows have all the ``inputs``."""
-        coded = self.codes.apply(df)
-        for (name, size), levels in zip(self.codes.sizes.items(), self.levels):
-            if levels < size:
-                code = column(code_column(name))
-                coded = coded.withColumn(code_column(name), F.when(code >= levels, levels - 1.0).otherwise(code))
-        return coded
+        return self.codes.apply(df)
 
     def transform(self, df: DataFrame, on_invalid: str = "error") -> DataFrame:
         """Add the codes and the vector. An unseen category is as invalid as a null or NaN."""
@@ -90,8 +76,7 @@ class FeatureEncoder:
 
     def save(self, report: Report) -> None:
         """Store the layout and the codes."""
-        layout = {"numeric": list(self.numeric), "categorical": self.categorical, "max_levels": self.max_levels}
-        report.note("feature_layout", layout)
+        report.note("feature_layout", {"numeric": list(self.numeric), "categorical": self.categorical})
         if self.categorical:
             report.write("category_codes", self.codes.to_table())
 
@@ -101,7 +86,7 @@ class FeatureEncoder:
         layout = report.figures("feature_layout")
         coded = layout["categorical"]
         codes = CategoryCodes.from_table(report.read("category_codes"), coded) if coded else CategoryCodes({})
-        return cls(layout["numeric"], codes, layout["max_levels"])
+        return cls(layout["numeric"], codes)
 
 
 def feature_faults(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge.functions import sql
-from tillgauge.functions.columns import finite, numeric_columns
+from tillgauge.functions.columns import column, finite, numeric_columns
 from tillgauge.functions.sql import NULL, literal, quoted
 from tillgauge.operators.quantiles import cut_offs
 from tillgauge.storage import pin, small_table
 
+DESCRIPTION_FIELDS = (
+    "n bigint, mean_value double, stddev_value double, min_num double, max_num double, min_str string, max_str string"
+)
+
 
 def summarise(df: DataFrame, schema: str, rows: Iterable[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
     """A table whose rows are made of SQL aggregates and constants, all computed in the same scan.
@@ -79,22 +83,18 @@ def _description(name: str, is_number: bool) -> list[str]:
     return [literal(name), f"count({value})", *(of_numbers if is_number else [NULL] * 4 + extremes)]
 
 
-def describe_table(df: DataFrame, columnar: bool = True) -> DataFrame:
+def describe_table(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of every numeric or text column.
 
     Unlike ``DataFrame.describe`` the figures keep their types, and one NaN does not spoil a mean:
     only finite numbers count. Text has extremes in code point order and no numeric figures.
 
-    Aggregating text takes a whole scan out of generated code, so the text of a ``columnar`` source
-    is read apart from its numbers. For a source such as CSV, parsing only once matters more.
+    Aggregating text takes a whole scan out of generated code, so the text is read apart from the numbers.
     """
-    schema = (
-        "column_name string, n bigint, mean_value double, stddev_value double, "
-        "min_num double, max_num double, min_str string, max_str string"
-    )
+    schema = f"column_name string, {DESCRIPTION_FIELDS}"
     numbers, texts = numeric_columns(df), [name for name, data_type in df.dtypes if data_type == "string"]
     values = df.withColumns({name: finite(name) for name in numbers})
-    scans = [numbers, texts] if columnar and numbers and texts else [numbers + texts]
+    scans = [numbers, texts] if numbers and texts else [numbers + texts]
     parts = [summarise(values, schema, [_description(name, name in numbers) for name in scan]) for scan in scans]
     return reduce(DataFrame.union, parts)
 
@@ -124,6 +124,17 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pin(df.groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS n")))
 
 
+def marginals(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``frequencies`` of each column on its own, within the groups of ``by``, from one scan.
+
+    A row counts a value of the column that its ``column_name`` names, and is null in the others.
+    """
+    keys, values = ([column(name) for name in names] for names in (by, columns))
+    named = F.coalesce(*[F.when(F.grouping(value) == 0, name) for name, value in zip(columns, values)])
+    sets = df.groupingSets([[*keys, value] for value in values], *keys, *values)
+    return pin(sets.agg(named.alias("column_name"), F.expr("count(*) AS n")))
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], drop_null: bool = True) -> DataFrame:
     """``column_name, value, n`` for each value of each column. The columns need a common type."""
     values = df.unpivot([], [quoted(name) for name in columns], "column_name", "value")

@@ -10,28 +10,32 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite
+from tillgauge.functions.columns import all_finite, all_present
 from tillgauge.models import logistic, tree
 from tillgauge.models.depth_search import search_depth
+from tillgauge.operators.cleaning import fill_missing, median_fills
 from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.evaluation import confusion_dense
 from tillgauge.operators.features import FeatureEncoder
+from tillgauge.operators.profiling import marginals
 from tillgauge.operators.roc import roc_auc
 from tillgauge.operators.splits import train_test_split
 from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import (
     AMOUNT,
     CATEGORICAL,
+    CRITICAL,
     CUSTOMER,
+    FILLED,
     HIGH_SPENDER,
     HIGH_SPENDER_COLUMNS,
     OUTCOME,
     SCORE,
     Labelled,
-    clean,
+    label_columns,
     numeric_features,
     valid,
     with_labels,
@@ -85,17 +89,33 @@ class Examples:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)) -> "Examples":
-        """Clean and label raw purchases. The codes need neither, so they are learned meanwhile."""
-        return cls._prepare(valid(raw), lambda: with_labels(clean(raw), labels))
+        """Clean and label raw purchases. Fills, thresholds and codes all come from one scan's counts."""
+        columns = list(dict.fromkeys([*FILLED, *label_columns(labels), *CATEGORICAL]))
+        counted = marginals(raw.withColumn("is_valid", all_present(*CRITICAL)), columns, by=["is_valid"])
+        fills = median_fills(counted, FILLED, weight="n")
+        own_score = F.when(F.col("column_name") == SCORE, F.col(SCORE))
+        clean_counts = fill_missing(counted.where("is_valid"), {SCORE: fills[SCORE]}).withColumn(SCORE, own_score)
+        return cls.from_clean(valid(fill_missing(raw, fills)), clean_counts, labels)
 
     @classmethod
-    def from_clean(cls, rows: DataFrame) -> "Examples":
-        """Label purchases that are already clean."""
-        return cls._prepare(rows, lambda: with_labels(rows))
-
-    @classmethod
-    def _prepare(cls, kept: DataFrame, label: Callable[[], Labelled]) -> "Examples":
-        return cls(*concurrently(kept.sparkSession, label, lambda: CategoryCodes.fit(kept, CATEGORICAL)))
+    def from_clean(
+        cls, rows: DataFrame, counted: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)
+    ) -> "Examples":
+        """Label clean purchases, given the ``marginals`` of their categories and of the labels' columns."""
+        categories = counted.select("column_name", F.coalesce(*CATEGORICAL).alias("value"), "n").dropna()
+        return cls(
+            *concurrently(
+                rows.sparkSession,
+                lambda: with_labels(rows, labels, counted),
+                lambda: CategoryCodes.from_counts(categories, CATEGORICAL),
+            )
+        )
+
+    def balance(self, classifier: Classifier) -> Column:
+        """An aggregate for a model's ``class_0, class_1, usable, skipped`` among the labelled rows."""
+        usable = self.encoder(classifier.hidden).is_usable()
+        classes = [F.expr(f"count_if({classifier.label} = {value}) AS class_{value}") for value in (0, 1)]
+        return F.struct(*classes, F.count_if(usable).alias("usable"), F.count_if(~usable).alias("skipped"))
 
     def encoder(self, hidden: Sequence[str]) -> FeatureEncoder:
         """The encoder of a model that may see all but the hidden columns."""
@@ -132,17 +152,6 @@ ASSESSMENT_FIELDS = (
 )
 
 
-def _describe_examples(examples: Examples, classifier: Classifier) -> dict:
-    usable = examples.encoder(classifier.hidden).is_usable()
-    counts = examples.labelled.rows.agg(
-        F.expr(f"count_if({classifier.label} = 0) AS class_0"),
-        F.expr(f"count_if({classifier.label} = 1) AS class_1"),
-        F.count_if(usable).alias("usable"),
-        F.count_if(~usable).alias("skipped"),
-    )
-    return {"thresholds": examples.labelled.thresholds[classifier.label], **counts.first().asDict()}
-
-
 def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Report) -> Assessment:
     label = classifier.label
     scores = ["raw_score"] if classifier.ranks_by_raw_score else ["probability", "raw_score"]
@@ -171,11 +180,14 @@ def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Re
     )
 
 
-def report_classifier(examples: Examples, classifier: Classifier, report: Report) -> tuple[DataFrame, Assessment]:
+def report_classifier(
+    examples: Examples, classifier: Classifier, report: Report, balance: Row | None = None
+) -> tuple[DataFrame, Assessment]:
     """Fit and test a classifier, and return its stored test predictions and its assessment.
 
     The report gets the thresholds, class balance and skipped rows, the weight of each feature, the
-    predictions, the confusion matrix and the assessment, all under the classifier's name.
+    predictions, the confusion matrix and the assessment, all under the classifier's name. A caller that
+    has already aggregated ``Examples.balance`` can pass the result and save a scan.
     """
     name = classifier.name
 
@@ -184,10 +196,11 @@ def report_classifier(examples: Examples, classifier: Classifier, report: Report
         report.note(f"{name}_features", classifier.explain(report.spark, model))
         return report.write(f"{name}_predictions", scored)
 
-    scored, described = concurrently(
-        report.spark, predict, lambda: report.note(f"{name}_examples", _describe_examples(examples, classifier))
+    scored, counts = concurrently(
+        report.spark, predict, lambda: balance or examples.labelled.rows.agg(examples.balance(classifier)).first()[0]
     )
-    assessment = _assess(scored, classifier, described["usable"], report)
+    report.note(f"{name}_examples", {"thresholds": examples.labelled.thresholds[classifier.label], **counts.asDict()})
+    assessment = _assess(scored, classifier, counts.usable, report)
     report.note(f"{name}_assessment", assessment._asdict())
     return scored, assessment
 
@@ -225,6 +238,13 @@ def tree_importances(spark: SparkSession, tables: str) -> DataFrame:
     return tree.tree_importances(spark, model)
 
 
+def tree_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the score tree as readable rules, with the training and held-out rows behind each node."""
+    examples = _examples(spark, tables, OUTCOME)
+    train, test = examples.split()
+    return tree.tree_rules(tree.fit_tree(train, OUTCOME, examples.encoder(OUTCOME_TREE.hidden)), test, OUTCOME)
+
+
 def tree_depth_search(spark: SparkSession, tables: str) -> DataFrame:
     """Assess the score tree at depths 1 to 8, and mark the depth that does best on held-out rows."""
     examples = _examples(spark, tables, OUTCOME)

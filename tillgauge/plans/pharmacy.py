@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillgauge.functions.columns import all_finite, numeric_columns
 from tillgauge.models import ridge
 from tillgauge.operators import charts, correlation, profiling, relational, sorting, splits
+from tillgauge.operators.features import unpack_features
 from tillgauge.operators.quantiles import quantiles as column_quantiles
 from tillgauge.plans.classifiers import HIGH_SPENDER_LOGISTIC, OUTCOME_TREE, Classifier, Examples
 from tillgauge.plans.preparation import Preparation
@@ -128,7 +129,8 @@ def sort_rows(spark: SparkSession, tables: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Fill, code and assemble the pharmacy records into the logistic model's features."""
     raw = _raw(spark, tables)
-    return Preparation.fit(raw).entries(raw, CUSTOMER)
+    preparation = Preparation.fit(raw)
+    return unpack_features(preparation.transform(raw), [CUSTOMER], len(preparation.encoder.names))
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:

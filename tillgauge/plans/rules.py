@@ -88,6 +88,11 @@ def numeric_features(rows: DataFrame, hidden: Sequence[str] = ()) -> list[str]:
     return numeric_columns(rows, exclude=[CUSTOMER, OUTCOME, HIGH_SPENDER, *hidden])
 
 
+def label_columns(labels: Sequence[str]) -> tuple[str, ...]:
+    """The columns that define these labels."""
+    return HIGH_SPENDER_COLUMNS if HIGH_SPENDER in labels else (SCORE,)
+
+
 @dataclass(frozen=True)
 class Labelled:
     """Clean rows with labels, and for each label the threshold of each column that defines it."""
@@ -96,10 +101,12 @@ class Labelled:
     thresholds: dict[str, dict[str, float | None]]
 
 
-def with_labels(rows: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)) -> Labelled:
-    """Label clean rows. The thresholds of both labels share their scans."""
-    columns = HIGH_SPENDER_COLUMNS if HIGH_SPENDER in labels else (SCORE,)
-    found = find_quantiles(rows, columns, [0.5, HIGH_SPENDER_QUANTILE])
+def with_labels(
+    rows: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER), counted: DataFrame | None = None
+) -> Labelled:
+    """Label clean rows. Both labels' thresholds share their scans, or come from the rows' ``counted`` marginals."""
+    columns, (source, weight) = label_columns(labels), (rows, None) if counted is None else (counted, "n")
+    found = find_quantiles(source, columns, [0.5, HIGH_SPENDER_QUANTILE], weight=weight)
     median, tops = found[SCORE].values[0], {name: found[name].values[1] for name in columns}
     thresholds = {OUTCOME: {SCORE: median}, HIGH_SPENDER: tops}
     rules = {OUTCOME: exceeds(SCORE, median), HIGH_SPENDER: reaches_all(tops)}

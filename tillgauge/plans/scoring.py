@@ -8,7 +8,6 @@ from tillgauge.models.tree import TreeClassifier, fit_tree
 from tillgauge.operators.cleaning import fill_missing, median_fills
 from tillgauge.operators.features import FeatureEncoder
 from tillgauge.operators.labels import label_above_median
-from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import CATEGORICAL, CRITICAL, CUSTOMER, FILLED, OUTCOME, SCORE
 from tillgauge.reports import Report, new_report
 from tillgauge.sources.tables import read_table
@@ -21,14 +20,10 @@ def _is_complete() -> Column:
 def save_score_model(raw: DataFrame, report: Report) -> None:
     """Train the tree on every complete past purchase, and store it with its fills and category codes."""
     complete = raw.where(_is_complete())
-
-    def label() -> DataFrame:
-        fills = report.note("fills", median_fills(raw, FILLED))
-        return label_above_median(fill_missing(complete, fills), SCORE, OUTCOME)
-
-    labelled, encoder = concurrently(
-        report.spark, label, lambda: FeatureEncoder.fit(complete, CATEGORICAL, exclude=[CUSTOMER, SCORE])
-    )
+    fills = report.note("fills", median_fills(raw, FILLED))
+    labelled = label_above_median(fill_missing(complete, fills), SCORE, OUTCOME)
+    # The tree learns its own codes, so the encoder need only see the columns.
+    encoder = FeatureEncoder.fit(complete.limit(0), CATEGORICAL, exclude=[CUSTOMER, SCORE])
     fit_tree(labelled, OUTCOME, encoder).save(report)
 
 
@@ -43,7 +38,7 @@ def score_records(records: DataFrame, saved: Report) -> DataFrame:
     filled = fill_missing(records.select("record_id", *tree.encoder.names).distinct(), fills)
     status = F.when(~_is_complete(), "invalid").when(F.isnull("probability"), "unseen").otherwise("scored")
     return (
-        tree.score(filled)
+        tree.score(filled, known_only=True)
         .withColumn("status", status)
         .selectExpr(
             "record_id",
