@@ -1,13 +1,20 @@
 """The whole analysis and the command line."""
 
+import csv
+import os
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up_tables
 from tests.support import assert_near_rank, connect, rows, value_at_rank
 from tillgauge import cli
 from tillgauge.plans import analysis, distributions_sql, loading_sql, regression_sql, segments_sql
-from tillgauge.plans.rules_sql import WITH_CLEAN
+from tillgauge.plans.rules_sql import TRAINS, WITH_CLEAN
 from tillgauge.reports import latest_report
+from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
 
 
 def assert_summary_agrees_with_sql(summary, tables, records):
@@ -38,7 +45,7 @@ def test_summary_agrees_with_sql_and_the_report_is_complete(spark, sample_tables
         *("fills", "rows_removed", "clean_purchases", "clean_charts", "clean_densities"),
         *("blood_pressure", "blood_pressure_charts", "blood_pressure_densities"),
         *("purchases_quartiles", "purchases_box", "purchases_box_outliers"),
-        *("amount_score_correlation", "amount_score_charts", "segments", "segment"),
+        *("amount_score_correlation", "segments", "segment"),
         *(f"{model}_{part}" for model in ("outcome_tree", "high_spender_logistic") for part in of_models),
         *("ridge", "ridge_charts", "summary"),
     }
@@ -59,10 +66,51 @@ def test_wide_table_is_analysed_with_all_its_columns(spark, request, tmp_path, t
     assert features == set(connect(tables).table("purchases_wide").columns) - {"customer_id", "spending_score"}
 
 
+def partner_records(tables):
+    """The partners' records as texts under lower-case header names, parsed by Python's own CSV reader."""
+    headers, records = {}, []
+    for line in pq.read_table(f"{tables}/partner_lines.parquet").sort_by("line_no").to_pylist():
+        fields = next(csv.reader([line["line_text"]]), [])
+        if line["line_no"] == 1:
+            headers[line["file_id"]] = [name.lower() for name in fields]
+        elif line["line_text"].strip(" "):
+            records.append({name: field or None for name, field in zip(headers[line["file_id"]], fields)})
+    names = sorted({name for header in headers.values() for name in header})
+    return pa.Table.from_pylist(records, pa.schema([(name, pa.string()) for name in names]))
+
+
+def test_partner_exports_are_analysed_by_their_own_headers(spark, tmp_path):
+    # The smallest sample holds too few test rows to judge a model by.
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+    def number(name, data_type):
+        pattern = " *[+-]?[0-9]+ *" if "int" in data_type else ".*"
+        return f"if(regexp_full_match({name}, '{pattern}'), TRY_CAST({name} AS {data_type}), NULL)"
+
+    pq.write_table(partner_records(tables), tmp_path / "records.parquet")
+    extras = ["basketsize", "discountrate", "rewardpoints"]
+    fields = re.findall(r"(\w+) (\w+)", PURCHASE_FIELDS) + [(name, "double") for name in [*extras, "bloodpressure"]]
+    columns = ", ".join(f"{number(name.replace('_', ''), data_type)} AS {name}" for name, data_type in fields)
+    records = f"SELECT {columns} FROM '{tmp_path}/records.parquet'"
+    [summary] = analysis.analyse_exports_by_header(spark, tables).collect()
+    assert_summary_agrees_with_sql(summary, tables, records)
+
+    usable = f"gender || purchase_category IS NOT NULL AND isfinite(purchase_amount + {' + '.join(extras)})"
+    database = connect(tables)
+    database.execute(f"CREATE OR REPLACE TABLE purchases AS {records}")
+    counts = ", ".join(f"count(*) FILTER ({usable} AND {side})" for side in (TRAINS, f"NOT {TRAINS}"))
+    [expected] = database.sql(f"{WITH_CLEAN} SELECT avg(bloodpressure), {counts} FROM clean").fetchall()
+    assert (summary.pressure_mean, summary.n_train, summary.n_test) == pytest.approx(expected)
+    assert summary.extra_features == ",".join(extras)
+    assert min(summary.tree_auc, summary.logit_auc) > 0.9
+
+
 def test_exports_without_records_give_null_figures(spark, tmp_path):
     (tmp_path / "empty.csv").write_text(made_up_tables.HEADER)
     [summary] = rows(analysis.analyse_exports(spark, str(tmp_path / "empty.csv")))
     assert summary == (0, None, None, 0, None, None, None, None, 0, *[None] * 6)
+    [summary] = rows(analysis.analyse_exports(spark, str(tmp_path / "empty.csv"), by_header=True))
+    assert summary == (0, None, None, 0, *[None] * 5, 0, "", 0, 0, *[None] * 6)
 
 
 def run(spark, *arguments):
@@ -71,12 +119,12 @@ def run(spark, *arguments):
 
 def test_command_line_analyses_one_file_by_its_header(spark, sample_tables, tmp_path):
     export, output = tmp_path / "purchases.csv", tmp_path / "output"
-    columns = """basket_size AS BasketSize, purchase_amount AS PurchaseAmount, 'C' || customer_id AS CustomerID,
-                 * EXCLUDE (basket_size, purchase_amount, customer_id, blood_pressure)"""
+    named = [f"{column} AS {name}" for column, name in zip(PURCHASE_COLUMNS, made_up_tables.HEADER.split(","))]
+    columns = ", ".join(["basket_size AS BasketSize", *reversed(named)])
     connect(sample_tables).sql(f"SELECT {columns} FROM purchases_wide").write_csv(str(export))
     assert run(spark, "analyse_exports", export, output, "--by-header").first().segment_rows == 0
     report = latest_report(spark, str(output))
-    assert "basket_size" in {row["feature"] for row in report.figures("outcome_tree_features")}
+    assert "extra_basket_size" in {row["feature"] for row in report.figures("outcome_tree_features")}
     assert report.figures("blood_pressure") == {"has_column": False}
     assert [row[1:] for row in rows(report.read("segment"))] == [(100, True)] * 5
 
@@ -89,4 +137,4 @@ def test_command_line_stores_the_result_of_a_job_without_a_report(spark, sample_
 def test_help_lists_jobs_and_no_helpers():
     text = cli.build_parser().format_help()
     assert all(name in text for name in ("analyse_exports", "outcome_tree", "watch_exports", "stream_segment_upsert"))
-    assert not any(name in text for name in ("unpacked_exports", "purchase_tables", "valid_purchases"))
+    assert not any(name in text for name in ("restored_exports", "purchase_tables", "valid_purchases"))

@@ -7,15 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from tests import made_up_tables
 from tests.made_up_tables import HEADER
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillgauge.operators.validation import faulty_lines
+from tillgauge.plans import analysis, loading
 from tillgauge.plans.loading import ingest_exports, inspect_exports
 from tillgauge.reports import latest_report
-from tillgauge.sources.csv_files import csv_scan, csv_schema, files_with_column
-from tillgauge.sources.exports import read_exports, read_exports_by_header, read_exports_with_readings
-from tillgauge.sources.line_archive import channel_folders, unpack_files, unpack_merged
-from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, SCHEMAS
+from tillgauge.sources.csv_files import csv_scan, csv_schema
+from tillgauge.sources.exports import read_bundles, read_exports, read_exports_by_header, read_exports_with_readings
+from tillgauge.sources.line_archive import bundled_lines, merged_lines, write_files
+from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS, SCHEMAS, read_table
+from tillgauge.storage import find_paths
+from tillgauge.streaming.exports import stream_csv_audit
 
 RECORD = "1,30,Male,20000,40,Food,3,10.5"
 
@@ -71,7 +75,6 @@ def test_a_file_read_by_many_tasks_keeps_its_records_and_its_header(spark, tmp_p
     configure("spark.sql.files.maxPartitionBytes", 1000)
     write_lines(tmp_path / "pharmacy.csv", f"{HEADER},BloodPressure", *[f"{RECORD},120"] * 200)
     write_lines(tmp_path / "phone.csv", f"{HEADER},Code,Note", *[f"{RECORD},7,BloodPressure"] * 100)
-    assert [row.field_no for row in files_with_column(spark, str(tmp_path), "BloodPressure").collect()] == [9]
     readings = read_exports_with_readings(spark, str(tmp_path)).groupBy("blood_pressure").count()
     assert rows(readings) == [(None, 100), (120, 200)]
 
@@ -91,28 +94,74 @@ def test_readings_come_only_from_files_whose_header_names_them(spark, tmp_path):
     assert rows(readings) == [(None,), (None,), (None,), (120,), (130,)]
 
 
-def test_columns_can_be_found_by_name(spark, tmp_path):
-    header, record = (",".join(reversed(line.split(","))) for line in (f"{HEADER},Basket Size", f"{RECORD},4"))
-    path = write_lines(tmp_path / "reversed.csv", header, record, record.replace(",30,", ",n/a,"))
-    found = read_exports_by_header(spark, path).select("customer_id", "age", "basket_size")
-    assert rows(found) == [(1, None, 4), (1, 30, 4)]
-    with pytest.raises(ValueError, match="lack the columns gender"):
-        read_exports_by_header(spark, write_lines(tmp_path / "short.csv", HEADER.replace("Gender", "Sex"), RECORD))
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    record = f"{RECORD},4,7,1,9"
+    lines = [f"{HEADER},Basket Size,Till,Outcome,Months", record, record.replace(",30,", ",n/a,")]
+    write_lines(tmp_path / "reversed.csv", *[",".join(reversed(line.split(","))) for line in lines])
+    header = 'customerid,ANNUALINCOME,"Age",age,basket size,Till,Outcome,BloodPressure'
+    write_lines(tmp_path / "swapped.csv", header, "2,50000,41,99,5,7B,0,120", "3,50000,41,99,,7,0,n/a")
+    found = read_exports_by_header(spark, str(tmp_path))
+    shown = found.records.select("customer_id", "age", "annual_income", "gender", "extra_basket_size", "blood_pressure")
+    assert rows(shown) == [
+        (1, None, 20_000, "Male", 4, None),
+        (1, 30, 20_000, "Male", 4, None),
+        (2, 41, 50_000, None, 5, 120),
+        (3, 41, 50_000, None, None, None),
+    ]
+    assert found.features == {"basket size": "extra_basket_size", "outcome": "extra_outcome"}
+    assert rows(found.further_columns) == [
+        ("basket size", 2, "int", None),
+        ("bloodpressure", 1, "string", "not in every header"),
+        ("months", 1, None, "not in every header"),
+        ("outcome", 2, "int", None),
+        ("till", 2, "string", "not numeric"),
+    ]
+
+
+def test_every_job_takes_one_line_as_one_record(spark, tmp_path):
+    lines = [HEADER, '2,31,Male,20000,40,"Fo\rod",3,10.5', "\t", RECORD + "," * 25_000, "3,32,Male\r", "  "]
+    tables = made_up_tables.write(tmp_path, export_lines=[(1, "web", *line) for line in enumerate(lines, 1)])
+    records = [
+        (None,) * 8,
+        (1, 30, "Male", 20_000, 40, "Food", 3, 10.5),
+        (2, 31, "Male", 20_000, 40, "Fo\rod", 3, 10.5),
+        (3, 32, "Male\r", *[None] * 5),
+    ]
+    assert rows(loading.csv_scan(spark, tables)) == records
+    assert rows(loading.csv_ingest(spark, tables)) == [(1, *record) for record in records]
+    types = ["string", "int", "string", "int", "int", "string", "int", "double"]
+    columns = list(zip(range(1, 9), HEADER.split(","), types, [True] * 8, [4, 3, 3, 2, 2, 2, 2, 2]))
+    assert rows(loading.csv_schema(spark, tables)) == columns
+    assert rows(loading.load_and_inspect(spark, tables)) == [("web", *column) for column in columns]
+    assert rows(stream_csv_audit(spark, tables)) == [(1, 4, 2, 2)]
+    assert rows(analysis.purchase_analysis_run(spark, tables).select("rows_read", "rows_clean")) == [(4, 2)]
+
+
+def test_lines_may_end_in_carriage_return_and_line_feed(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(b'n,"text"\r\n1,plain\r\n\r\n2,"in\rside"\r\n3,\r\n4,\x00nul\r\n')
+    found = csv_scan(spark, str(tmp_path))
+    assert found.dtypes == [("n", "int"), ("text", "string")]
+    assert rows(found) == [(1, "plain"), (2, "in\rside"), (3, None), (4, "\x00nul")]
+
+
+@pytest.mark.parametrize("restored", [merged_lines, bundled_lines])
+def test_restoring_reads_the_lines_once_more_and_shuffles_none(spark, sample_tables, restored):
+    plan = plan_of(restored(read_table(spark, sample_tables, "export_lines")))
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 0)
 
 
-def test_long_files_are_unpacked_in_ordered_parts_that_repeat_the_header(spark, table, tmp_path):
-    lines = [(-5, "", number, f"line {number}") for number in range(1, 26)] + [(6, "a/b=c", 2, "no header")]
+def test_the_restored_copy_is_gone_once_it_has_been_used(spark, sample_tables):
+    with loading.restored_exports(spark, sample_tables) as folder:
+        assert find_paths(spark, folder)
+    assert not find_paths(spark, folder)
+
+
+def test_bundles_keep_each_records_file_without_a_folder_for_each(spark, table, tmp_path):
+    lines = [(file_id, "", number, f"line {number}") for file_id in range(-5, 95) for number in range(1, 5)]
     random.Random(9).shuffle(lines)
-    folder = unpack_files(table(SCHEMAS["export_lines"], lines), str(tmp_path / "files"), lines_per_part=10)
-    parts = {path.parent.name: path.read_text().splitlines() for path in Path(folder).rglob("part-*")}
-    assert parts == {
-        "file=-5_0": [f"line {number}" for number in range(1, 10)],
-        "file=-5_1": [f"line {number}" for number in (1, *range(10, 20))],
-        "file=-5_2": [f"line {number}" for number in (1, *range(20, 26))],
-        "file=6_0": [",", "no header"],
-    }
-    assert list(channel_folders(spark, folder)) == ["", "a/b=c"]
-    assert rows(read_exports(spark, folder).groupBy("file_id").count()) == [(-5, 24), (6, 1)]
+    folder = write_files(bundled_lines(table(SCHEMAS["export_lines"], lines).repartition(3)), str(tmp_path / "files"))
+    assert [path.read_text().splitlines()[0] for path in Path(folder).rglob("part-*")] == [f"FileID,{HEADER}"] * 3
+    assert rows(read_bundles(spark, folder).groupBy("file_id").count()) == [(file_id, 3) for file_id in range(-5, 95)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
@@ -127,13 +176,13 @@ def test_merging_keeps_every_line_under_its_own_header(spark, table, tmp_path, c
         lines += [(file_id, channel, *line) for line in enumerate([header, *records], 1)]
         expected += [(f"channel={channel}", header.strip() or ",", record) for record in records]
 
-    folder = unpack_merged(table(SCHEMAS["export_lines"], lines), str(tmp_path / "files"), parts=3)
+    folder = write_files(merged_lines(table(SCHEMAS["export_lines"], lines).repartition(3)), str(tmp_path / "files"))
     parts = {path: path.read_text().splitlines() for path in Path(folder).rglob("part-*")}
     found = [(path.parts[-3], header, record) for path, (header, *records) in parts.items() for record in records]
     assert sorted(found) == sorted(expected)
-    assert len(parts) <= 10
-    assert max(map(len, parts.values())) < 20_000
-    assert csv_scan(spark, channel_folders(spark, folder)["web"]).columns == ["e", "f"]
+    assert len({path.parent for path in parts}) == 5
+    assert not broadcast_bytes or max(map(len, parts.values())) < 20_000
+    assert csv_scan(spark, f"{folder}/channel=web").columns == ["e", "f"]
 
 
 def test_each_line_gets_the_first_fault_that_applies(table):
@@ -172,6 +221,23 @@ def test_inspection_previews_and_summarises_each_channel(spark, tmp_path):
     write_lines(tmp_path / "exports/web/9 [new].csv", "n", *map(str, range(1, 5)))
     output = str(tmp_path / "output")
     assert rows(inspect_exports(spark, str(tmp_path / "exports"), output)) == [("web", 1, "n", "int", True, 7)]
-    shown = latest_report(spark, output).figures("channels")["web"]
-    assert len(shown["preview"]) == 5
-    assert [(row["n"], row["mean_value"], row["max_num"]) for row in shown["summary"]] == [(7, 4, 7)]
+    report = latest_report(spark, output)
+    assert rows(report.read("preview")) == [("web", number, [str(number)]) for number in range(1, 6)]
+    assert rows(report.read("columns").select("n", "mean_value", "max_num")) == [(7, 4, 7)]
+
+
+def test_two_hundred_channels_take_no_more_jobs_than_forty(spark, tmp_path):
+    def jobs_for(n_channels):
+        exports, group = tmp_path / str(n_channels), f"{n_channels} channels"
+        for number in range(n_channels):
+            write_lines(exports / f"shop+{number} %/1.csv", f"n,name {number}", f"{number},x")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            found = inspect_exports(spark, str(exports))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        expected = [(f"shop+{number} %", 2, f"name {number}", "string", True, 1) for number in range(n_channels)]
+        assert rows(found.where("column_no = 2")) == sorted(expected)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_for(200) <= jobs_for(40) < 25

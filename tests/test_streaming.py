@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tests import made_up_tables
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, assert_same_rows, rows
 from tillgauge.functions.columns import SECONDS_PER_DAY
 from tillgauge.reports import Report
 from tillgauge.streaming import exports, feed, feed_sql, score_log, score_log_sql
@@ -59,6 +59,27 @@ def test_restart_with_late_and_repeated_deliveries(spark, odd_tables, tmp_path,
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
 
 
+def test_the_audit_takes_on_new_files_and_lines_also_after_a_stop_while_restoring(spark, tmp_path, monkeypatch):
+    lines = made_up_tables.odd_rows()["export_lines"]
+    resumed, fresh = str(tmp_path / "resumed"), str(tmp_path / "fresh")
+    tables = made_up_tables.write(tmp_path, export_lines=lines[:100])
+    exports.stream_csv_audit(spark, tables, resumed)
+
+    def stop(report):
+        raise InterruptedError
+
+    made_up_tables.write(tmp_path, export_lines=lines[:165])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Report, "seal", stop)
+        exports.stream_csv_audit(spark, tables, resumed)
+
+    made_up_tables.write(tmp_path, export_lines=lines)
+    expected = rows(exports.stream_csv_audit(spark, tables, fresh))
+    for _ in range(2):
+        assert rows(exports.stream_csv_audit(spark, tables, resumed)) == expected
+    assert_same_rows(exports.kept_records(spark, resumed), exports.kept_records(spark, fresh).toArrow())
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_no_record_is_lost(spark):
     deliveries = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS record_id")
     copies = Counter(record for (record,) in thin_copies(deliveries, "record_id").collect())

@@ -70,8 +70,13 @@ def field_count(line: str) -> Column:
     return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ',')) + 1")
 
 
-def field_number(line: str, text: str) -> Column:
-    """The place from 1 of the field that holds exactly this text, quoted or not; 0 if there is none."""
-    fields = f"regexp_extract_all({quoted(line)} || ',', {literal(f'({FIELD}),')}, 1)"
-    places = ", ".join(f"array_position({fields}, {literal(form)})" for form in (text, f'"{text}"'))
-    return F.expr(f"if(contains({quoted(line)}, {literal(text)}), int(greatest({places})), 0)")
+def split_fields(line: str) -> str:
+    """SQL for the array of a line's fields as written. A field with broken quoting ends at the next comma."""
+    field = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
+    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', {field}), split({line}, ','))"""
+
+
+def field_text(field: str) -> str:
+    """SQL for the text of a field as written: without its quotes, and null if empty."""
+    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
+    return f"""nullif(if({is_quoted}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field}), '')"""

@@ -1,19 +1,33 @@
 """The whole analysis, from CSV exports or a table of raw purchases to one stored report."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillgauge.operators.profiling import describe_table, frequencies, missing_value_counts
-from tillgauge.operators.relational import head_rows, select_columns
+from tillgauge.functions.columns import finite
+from tillgauge.functions.moments import pair_moments, pearson
+from tillgauge.operators.profiling import describe_table, marginals, missing_value_counts
+from tillgauge.operators.relational import head_rows, segment_or_top, select_columns
 from tillgauge.parallel import concurrently
 from tillgauge.plans import distributions
 from tillgauge.plans.classifiers import HIGH_SPENDER_LOGISTIC, OUTCOME_TREE, Examples, report_classifier
 from tillgauge.plans.cleaning import store_clean
-from tillgauge.plans.loading import merged_exports
+from tillgauge.plans.loading import restored_exports
 from tillgauge.plans.regression import report_ridge
-from tillgauge.plans.rules import PURCHASE_COUNT, ZERO_COUNTED
-from tillgauge.plans.segments import report_segments
+from tillgauge.plans.rules import (
+    AGE,
+    AMOUNT,
+    BLOOD_PRESSURE,
+    CATEGORICAL,
+    PURCHASE_COUNT,
+    SCORE,
+    SEGMENT,
+    TIE_BREAK,
+    ZERO_COUNTED,
+)
+from tillgauge.plans.segments import SEGMENT_OUTLOOK
 from tillgauge.reports import Report, new_report
 from tillgauge.sources.exports import read_exports_by_header, read_exports_with_readings
 from tillgauge.sources.tables import PURCHASE_COLUMNS, discover_table
@@ -25,6 +39,8 @@ SUMMARY_FIELDS = (
     "tree_auc double, tree_accuracy double, logit_auc double, logit_accuracy double, ridge_rmse double, ridge_r2 double"
 )
 
+CLASSIFIERS = (OUTCOME_TREE, HIGH_SPENDER_LOGISTIC)
+
 
 def _report_raw(raw: DataFrame, report: Report) -> None:
     report.note("schema", dict(raw.dtypes))
@@ -37,32 +53,47 @@ def _report_raw(raw: DataFrame, report: Report) -> None:
     )
 
 
-def _report_classifiers(rows: DataFrame, report: Report) -> None:
-    examples = Examples.from_clean(rows)
+def _report_labelled(examples: Examples, report: Report) -> None:
+    """One aggregate gives the ranges, the segment's size, the correlation and the class balances."""
+    rows = examples.labelled.rows
+    totals = rows.withColumns({"_amount": finite(AMOUNT), "_score": finite(SCORE)}).agg(
+        F.expr(f"struct({SEGMENT_OUTLOOK}) AS outlook"),
+        pair_moments("_amount", "_score").alias("moments"),
+        F.array(*map(examples.balance, CLASSIFIERS)).alias("balances"),
+    )
+    outlook, n_pairs, r, balances = totals.select("outlook", "moments.n", pearson("moments"), "balances").first()
+    report.note("segments", {"purchases": outlook.asDict()})
+    report.note("amount_score_correlation", {"n": n_pairs, "r": r})
+    segment = segment_or_top(rows, SEGMENT, [AGE, SCORE], by=SCORE, tie_break=TIE_BREAK, n_matches=outlook.n_matches)
+    models = [partial(report_classifier, examples, model, report, own) for model, own in zip(CLASSIFIERS, balances)]
+    concurrently(report.spark, *models, lambda: report.write("segment", segment))
+
+
+def _report_counted(rows: DataFrame, report: Report) -> None:
+    """One scan's counts give the quartiles, the labels' thresholds and the category codes."""
+    counted = marginals(rows, [PURCHASE_COUNT, SCORE, AMOUNT, *CATEGORICAL])
+    purchase_counts = counted.where(F.col("column_name") == PURCHASE_COUNT).select(PURCHASE_COUNT, "n")
     concurrently(
         report.spark,
-        lambda: report_classifier(examples, OUTCOME_TREE, report),
-        lambda: report_classifier(examples, HIGH_SPENDER_LOGISTIC, report),
+        lambda: _report_labelled(Examples.from_clean(rows, counted), report),
+        lambda: distributions.report_quartiles(purchase_counts, report),
     )
 
 
 def _report_clean(raw: DataFrame, model_columns: Sequence[str] | None, report: Report) -> None:
-    rows = store_clean(raw, report)
+    rows, charts = store_clean(raw, report), [*distributions.CLEAN_CHARTS, distributions.AMOUNT_SCORE_CHART]
     concurrently(
         report.spark,
-        lambda: _report_classifiers(select_columns(rows, model_columns), report),
+        lambda: _report_counted(select_columns(rows, model_columns), report),
         lambda: report_ridge(rows, report),
-        lambda: distributions.store_charts(rows, distributions.CLEAN_CHARTS, report, "clean"),
+        lambda: distributions.store_charts(rows, charts, report, "clean"),
         lambda: distributions.report_blood_pressure(rows, report),
-        lambda: distributions.report_quartiles(frequencies(rows, [PURCHASE_COUNT]), report),
-        lambda: distributions.report_correlation(rows, report),
-        lambda: report.write("segment", report_segments({"purchases": rows}, report)["purchases"]),
     )
 
 
 def _summary(report: Report) -> DataFrame:
     removal, fills, line = report.figures("rows_removed"), report.figures("fills"), report.figures("ridge")
-    tree, logit = (report.figures(f"{model.name}_assessment") for model in (OUTCOME_TREE, HIGH_SPENDER_LOGISTIC))
+    tree, logit = (report.figures(f"{model.name}_assessment") for model in CLASSIFIERS)
     row = (
         removal["rows_before"],
         fills["spending_score"],
@@ -93,24 +124,54 @@ def report_analysis(raw: DataFrame, report: Report, model_columns: Sequence[str]
     return summary
 
 
+def _analyse_by_header(exports: str, report: Report) -> DataFrame:
+    found = read_exports_by_header(report.spark, exports)
+    raw, _ = concurrently(
+        report.spark,
+        lambda: report.write("raw_purchases", found.records),
+        lambda: report.write("further_columns", found.further_columns),
+    )
+    summary = report_analysis(raw, report, [*PURCHASE_COLUMNS, *found.features.values()])
+    tree = report.figures(f"{OUTCOME_TREE.name}_assessment")
+    following = {
+        "rows_clean": [F.lit(report.figures(BLOOD_PRESSURE).get("mean_value")).cast("double").alias("pressure_mean")],
+        "segment_rows": [
+            F.lit(",".join(sorted(found.features))).alias("extra_features"),
+            *[F.lit(tree[name]).cast("bigint").alias(name) for name in ("n_train", "n_test")],
+        ],
+    }
+    return summary.select(*[figure for name in summary.columns for figure in (name, *following.get(name, ()))])
+
+
 def analyse_exports(spark: SparkSession, exports: str, output: str | None = None, by_header: bool = False) -> DataFrame:
     """Load, profile, clean, chart and model a folder or file of CSV exports; return the key figures.
 
     The first eight fields of each record are the purchase columns, and only they feed the models.
-    With ``by_header`` columns are found by name instead, and every further numeric column becomes a
-    feature of the classifiers. The records are stored as Parquet first, so that no later step parses
-    text. A rerun on the same output folder replaces the whole report, also after a run that stopped
-    half way.
+    With ``by_header`` each file's own header names its columns instead, and a further numeric column that
+    all files have becomes a feature of the classifiers. The figures then also give those features, the
+    classifiers' row counts and the mean blood pressure, and the table ``further_columns`` tells why any
+    column was left out.
+
+    The records are stored as Parquet first, so that no later step parses text. A rerun on the same output
+    folder replaces the whole report, also after a run that stopped half way.
     """
     with new_report(spark, output) as report:
-        read = read_exports_by_header if by_header else read_exports_with_readings
-        raw = report.write("raw_purchases", read(spark, exports))
-        return report_analysis(raw, report, None if by_header else PURCHASE_COLUMNS)
+        if by_header:
+            return _analyse_by_header(exports, report)
+        raw = report.write("raw_purchases", read_exports_with_readings(spark, exports))
+        return report_analysis(raw, report, PURCHASE_COLUMNS)
 
 
 def purchase_analysis_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the whole analysis on the archived CSV exports, and store the report."""
-    return analyse_exports(spark, merged_exports(spark, tables), output)
+    with restored_exports(spark, tables) as exports:
+        return analyse_exports(spark, exports, output)
+
+
+def analyse_exports_by_header(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the whole analysis on the partners' archived exports, whose layouts differ from file to file."""
+    with restored_exports(spark, tables, "partner_lines") as exports:
+        return analyse_exports(spark, exports, output, by_header=True)
 
 
 def pharmacy_analysis_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,53 +1,102 @@
 """Getting the tills' CSV exports into tables: inspection, ingestion and quarantine."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from tillgauge.operators.profiling import describe_table
-from tillgauge.operators.relational import head_rows
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from tillgauge.functions import sql
+from tillgauge.functions.columns import finite
+from tillgauge.functions.csv_fields import INFERRED_TYPES, narrowest_type, parse_field
+from tillgauge.operators.lookups import Lookup
+from tillgauge.operators.profiling import DESCRIPTION_FIELDS
 from tillgauge.operators.validation import faulty_lines
 from tillgauge.parallel import concurrently
 from tillgauge.reports import new_report
 from tillgauge.sources import csv_files
-from tillgauge.sources.exports import read_exports
-from tillgauge.sources.line_archive import channel_folders, unpack_files, unpack_merged
+from tillgauge.sources.csv_files import FILE_ORDER
+from tillgauge.sources.exports import read_bundles, read_exports
+from tillgauge.sources.line_archive import bundled_lines, merged_lines, write_files
 from tillgauge.sources.tables import PURCHASE_FIELDS, read_table
-from tillgauge.storage import scratch_folder, small_table
+from tillgauge.storage import folder_depth, pin, scratch_folder, scratch_space
+
+PREVIEW_RECORDS = 5
+
+# Spark's folder name for an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _restore(spark: SparkSession, tables: str, archive: str, folder: str) -> str:
+    return write_files(merged_lines(read_table(spark, tables, archive)), folder)
+
+
+@contextmanager
+def restored_exports(spark: SparkSession, tables: str, archive: str = "export_lines") -> Iterator[str]:
+    """A folder in which an archive lies as CSV files, merged by channel and header, until the block ends."""
+    with scratch_space(spark, "exports") as folder:
+        yield _restore(spark, tables, archive, folder)
 
 
-def unpacked_exports(spark: SparkSession, tables: str) -> str:
-    """Restore the archived exports as CSV files in the shared folder, and say where they are."""
-    return unpack_files(read_table(spark, tables, "export_lines"), scratch_folder(spark, "exports"))
+def _channel() -> Column:
+    """The channel of a URL-encoded ``folder``, whether that is named ``web`` or ``channel=web``."""
 
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-def merged_exports(spark: SparkSession, tables: str) -> str:
-    """``unpacked_exports`` with the files of one channel and header merged, for jobs that need no file ids."""
-    return unpack_merged(read_table(spark, tables, "export_lines"), scratch_folder(spark, "exports"))
+    name = decoded(F.col("folder"))
+    value = decoded(F.regexp_replace(name, f"^channel=({_EMPTY_PARTITION})?", ""))
+    return F.when(name.startswith("channel="), value).otherwise(name).alias("channel")
 
 
-def _inspect_channel(spark: SparkSession, folder: str) -> tuple[list[csv_files.CsvColumn], dict]:
-    columns, records = csv_files.infer_csv(spark, folder)
-    if records is None:
-        return [], {}
-    preview, summary = concurrently(spark, head_rows(records).collect, describe_table(records, columnar=False).collect)
-    return columns, {"preview": [row.asDict() for row in preview], "summary": [row.asDict() for row in summary]}
+def _describe_columns(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The type and the summary of each column of each ``folder``, from one aggregate over all their fields."""
+    widths = Lookup.measure(headers.selectExpr("folder", "size(names) AS width"), ["folder"])
+    values = csv_files.field_values(widths.attach(records), "slice(fields, 1, width)", ["folder"])
+    numbers = values.withColumn("number", parse_field("text", DoubleType())).withColumn("number", finite("number"))
+    # With a set among the aggregates, Spark hashes the groups. For text extremes alone it would sort all fields.
+    widest = F.array_max(F.collect_set(narrowest_type("text")))
+    of_numbers = f"count(number), avg(number), {sql.sample_stddev('number')}, min(number), max(number), NULL, NULL"
+    of_text = "count(*), NULL, NULL, NULL, NULL, min(text), max(text)"
+    summaries = F.expr(sql.records(DESCRIPTION_FIELDS, [[of_numbers], [of_text]]))
+    figures = numbers.groupBy("folder", "place").agg(
+        F.lit(list(INFERRED_TYPES))[widest].alias("data_type"), F.count("*").alias("n_values"), summaries.alias("both")
+    )
+    return (
+        headers.selectExpr("folder", "posexplode(names) AS (place, column_name)")
+        .join(figures, ["folder", "place"], "left")
+        .selectExpr("*", "place + 1 AS column_no", "true AS is_nullable", "both[int(data_type = 'string')] AS summary")
+        .select(_channel(), *csv_files.CsvColumn._fields, "summary.*")
+        .fillna({"data_type": "string", "n_values": 0, "n": 0})
+    )
 
 
 def inspect_exports(spark: SparkSession, exports: str, output: str | None = None) -> DataFrame:
     """Find the column names and types of each channel's folder of exports, without a declared schema.
 
-    The report shows five records of each channel and a summary of each of its columns.
+    A channel's first header names its columns. The report has the table ``columns``, with a summary of
+    each, and a ``preview`` of five records per channel. All channels share the same two scans.
     """
-    channels = channel_folders(spark, exports)
-    findings = concurrently(spark, *[partial(_inspect_channel, spark, folder) for folder in channels.values()])
-    rows = [(channel, *column) for channel, (columns, _) in zip(channels, findings) for column in columns]
-    layout = small_table(spark, f"channel string, {csv_files.CSV_COLUMN_FIELDS}", rows)
+    above = f"^[^:]*:(?://[^/]*)?+(?:/[^/]*+){{{folder_depth(spark, exports)}}}"
+
+    def in_folders(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("folder", F.regexp_extract("source_file", f"{above}/([^/]*+)/", 1))
+
+    starts = pin(in_folders(csv_files.first_lines(spark, exports, 1 + PREVIEW_RECORDS)).where("folder <> ''"))
+    headers = csv_files.headers_among(starts).groupBy("folder").agg(F.expr(f"min_by(names, {FILE_ORDER}) AS names"))
+    preview = (
+        starts.where("line_no > 1")
+        .withColumn("record_no", F.expr(f"row_number() OVER (PARTITION BY folder ORDER BY {FILE_ORDER}, line_no)"))
+        .where(f"record_no <= {PREVIEW_RECORDS}")
+        .select(_channel(), "record_no", F.col("texts").alias("fields"))
+    )
+    described = _describe_columns(in_folders(csv_files.read_records(spark, exports)), headers)
     with new_report(spark, output) as report:
-        report.note("columns", layout)
-        report.note("channels", {channel: shown for channel, (_, shown) in zip(channels, findings)})
-    return layout
+        columns, _ = concurrently(
+            spark, lambda: report.write("columns", described), lambda: report.write("preview", preview)
+        )
+    return columns.select("channel", *csv_files.CsvColumn._fields)
 
 
 def ingest_exports(spark: SparkSession, exports: str, output: str | None = None) -> DataFrame:
@@ -61,22 +110,27 @@ def ingest_exports(spark: SparkSession, exports: str, output: str | None = None)
 
 def load_and_inspect(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Find each column's name and type in every channel of the archived exports, and preview them."""
-    return inspect_exports(spark, merged_exports(spark, tables), output)
+    with restored_exports(spark, tables) as exports:
+        return inspect_exports(spark, exports, output)
 
 
 def csv_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the archived exports of all channels into one stored table under the declared schema."""
-    return ingest_exports(spark, unpacked_exports(spark, tables), output)
+    with scratch_space(spark, "bundles") as bundles, new_report(spark, output) as report:
+        write_files(bundled_lines(read_table(spark, tables, "export_lines")), bundles)
+        return report.write("purchases", read_bundles(spark, bundles))
 
 
 def csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Find the column types that fit the archived exports of all channels at once."""
-    return csv_files.csv_schema(spark, merged_exports(spark, tables))
+    with restored_exports(spark, tables) as exports:
+        return csv_files.csv_schema(spark, exports)
 
 
 def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Query the archived exports in place as one typed table, without storing it."""
-    return csv_files.csv_scan(spark, merged_exports(spark, tables), PURCHASE_FIELDS)
+    exports = _restore(spark, tables, "export_lines", scratch_folder(spark, "exports"))
+    return csv_files.csv_scan(spark, exports, PURCHASE_FIELDS)
 
 
 def csv_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -25,11 +25,10 @@ from tillgauge.plans.rules import (
 )
 from tillgauge.reports import Report, new_report
 
+# Aggregates that show whether the segment's bounds can match anything.
 SEGMENT_OUTLOOK = f"""
-    SELECT min(age) AS min_age, max(age) AS max_age,
-           min(spending_score) AS min_score, max(spending_score) AS max_score,
-           count_if({SEGMENT}) AS n_matches
-    FROM customers"""
+    min(age) AS min_age, max(age) AS max_age, min(spending_score) AS min_score, max(spending_score) AS max_score,
+    count_if({SEGMENT}) AS n_matches"""
 
 
 def report_segments(clean_tables: Mapping[str, DataFrame], report: Report) -> dict[str, DataFrame]:
@@ -38,7 +37,8 @@ def report_segments(clean_tables: Mapping[str, DataFrame], report: Report) -> di
     Each table in turn is offered to SQL as ``customers``, and the last one stays there. The figures
     ``segments`` hold each table's ranges of age and score and its number of matches.
     """
-    outlooks = [relational.sql_view(rows, SEGMENT_OUTLOOK, "customers") for rows in clean_tables.values()]
+    statement = f"SELECT {SEGMENT_OUTLOOK} FROM customers"
+    outlooks = [relational.sql_view(rows, statement, "customers") for rows in clean_tables.values()]
     found = concurrently(report.spark, *[outlook.first for outlook in outlooks])
     figures = report.note("segments", {name: row.asDict() for name, row in zip(clean_tables, found)})
     return {

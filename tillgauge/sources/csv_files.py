@@ -1,27 +1,43 @@
 """CSV files with headers, read under a declared schema or an inferred one.
 
-Fields are read as text and typed afterwards, so an unreadable value costs one field and never the
-record. A path may be a file, a folder (searched at any depth) or a glob.
+One line is one record, however many fields it has and whatever they hold. A line ends at a line feed,
+with or without a carriage return before it. Fields are read as text and typed afterwards, so an
+unreadable value costs one field and never the record. A path may be a file, a folder (searched at any
+depth) or a glob.
 """
 
-import csv
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillgauge import settings
-from tillgauge.functions.csv_fields import DIALECT, INFERRED_TYPES, field_number, narrowest_type, parse_field
+from tillgauge.functions.csv_fields import INFERRED_TYPES, field_text, narrowest_type, parse_field, split_fields
 from tillgauge.functions.sql import quoted
 from tillgauge.sources.tables import file_stream
 from tillgauge.storage import small_table
 
 CSV_COLUMN_FIELDS = "column_no int, column_name string, data_type string, is_nullable boolean, n_values bigint"
 
+# Spark's reader finds the lines and skips each file's header. Its own splitting fails beyond a fixed number
+# of fields, so it is given a separator and quotes that no line can hold, and returns every line whole.
+_WHOLE_LINES = dict.fromkeys(("lineSep", "sep", "quote", "escape"), "\n")
+_LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+
+# A file in a folder named file=<id> has that id.
+FOLDER_ID = "try_cast(substring_index(substring_index(source_file, '/file=', -1), '/', 1) AS bigint)"
+
+
+def _naturally(path: str) -> str:
+    return f"regexp_replace(regexp_replace({path}, '[0-9]+', '{'0' * 20}$0'), '0*([0-9]{{20}})', '$1')"
+
+
+# Files are ordered by folder id and by path, in which numbers count by value: 9.csv precedes 10.csv.
+FILE_ORDER = f"""struct(
+    {_naturally("substring_index(source_file, '/file=', 1)")}, {FOLDER_ID}, {_naturally("source_file")})"""
+
 
 class CsvColumn(NamedTuple):
     """A column found in CSV files: its place from 1, its name as written and its count of values."""
@@ -33,7 +49,7 @@ class CsvColumn(NamedTuple):
     n_values: int
 
 
-def _distinct_names(header: Sequence[str]) -> list[str]:
+def distinct_names(header: Sequence[str]) -> list[str]:
     """Blank and repeated names get their column number appended."""
     names = []
     for number, name in enumerate(header, 1):
@@ -43,109 +59,87 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def read_fields(spark: SparkSession, path: str, header: Sequence[str], streaming: bool = False) -> DataFrame:
-    """Every record's fields as text, named ``field_1`` onwards, and its ``source_file``.
+def read_records(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Every record's ``source_file`` and its ``fields`` as written, quotes and all.
 
-    There is a field for each name of the expected header; Spark logs the files whose own differs.
-    Headers and blank lines are skipped. Empty and missing fields are null; surplus ones are ignored.
+    Headers are skipped, and so are lines that hold nothing but spaces and control characters.
     """
-    names = [quoted(name) for name in _distinct_names(header)]
-    reader = (file_stream(spark) if streaming else spark.read).schema(", ".join(f"{name} string" for name in names))
+    reader = (file_stream(spark) if streaming else spark.read).schema("value string")
     with settings.batched_listing(spark):
-        files = reader.csv(path, header=True, recursiveFileLookup=True, **DIALECT)
-    fields = [f"{name} AS field_{number}" for number, name in enumerate(names, 1)]
-    return files.selectExpr(*fields, "_metadata.file_path AS source_file")
-
-
-def typed_fields(schema: StructType) -> list[Column]:
-    """The columns of ``read_fields`` under the schema's names and types, matched by position."""
-    return [
-        parse_field(f"field_{number}", field.dataType).alias(field.name)
-        for number, field in enumerate(schema, 1)
-    ]
+        files = reader.csv(path, header=True, recursiveFileLookup=True, **_WHOLE_LINES)
+    lines = files.selectExpr("_metadata.file_path AS source_file", _LINE)
+    return lines.selectExpr("source_file", f"{split_fields('line')} AS fields")
 
 
-def _natural_order(path: str) -> list[str | int]:
-    """Numbers in a path sort by value. A minus counts as a sign only in a folder name such as ``file=-5``."""
-    pieces = re.split("((?<==)-[0-9]+|[0-9]+)", path)
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
-
-
-def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+def first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """``source_file, line_no, texts`` for the first filled lines of every file. Line 1 is the header."""
     with settings.batched_listing(spark):
-        return spark.read.text(path, recursiveFileLookup=True).where("trim(value) <> ''")
-
-
-def _from_headers(lines: DataFrame, figure: Column) -> DataFrame:
-    """Per ``source_file``, a ``figure`` computed from the ``value`` of its first line."""
-    numbered = lines.where("_metadata.file_block_start = 0").select(
-        F.expr("_metadata.file_path AS source_file"),
-        figure.alias("figure"),
-        F.expr("monotonically_increasing_id() AS reading_order"),
+        files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return (
+        files.where(r"_metadata.file_block_start = 0 AND value RLIKE '[^\\x00-\\x20]'")
+        .selectExpr("_metadata.file_path AS source_file", _LINE, "monotonically_increasing_id() AS reading_order")
+        .selectExpr("*", "row_number() OVER (PARTITION BY source_file ORDER BY reading_order) AS line_no")
+        .where(f"line_no <= {count}")
+        .selectExpr("source_file", "line_no", f"transform({split_fields('line')}, f -> {field_text('f')}) AS texts")
     )
-    return numbered.groupBy("source_file").agg(F.expr("min_by(figure, reading_order) AS figure"))
 
 
-def _names(header: Row | None) -> list[str]:
-    return next(csv.reader(header)) if header else []
+def headers_among(lines: DataFrame) -> DataFrame:
+    """Those of the ``first_lines`` that are a header and name any column, with their ``names``."""
+    headers = lines.where("line_no = 1 AND size(array_compact(texts)) > 0")
+    return headers.withColumn("names", F.expr("transform(texts, name -> coalesce(name, ''))")).drop("line_no", "texts")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as written in the first file; ``9.csv`` precedes ``10.csv``.
+    """The column names as written in the first file that names any."""
+    return headers_among(first_lines(spark, path, 1)).selectExpr(f"min_by(names, {FILE_ORDER})").first()[0] or []
 
-    Only if that file names no column are all the others searched, shorter paths first.
-    """
-    lines = _filled_lines(spark, path)
-    first_file = min(lines.inputFiles(), key=_natural_order, default=None)
-    if first_file is None:
-        return []
-    without_globs = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(first_file))
-    if any(names := _names(_filled_lines(spark, without_globs).first())):
-        return names
-    named = _from_headers(lines, F.col("value")).where(F.col("figure").rlike('[^,"]'))
-    return _names(named.orderBy(F.length("source_file"), "source_file").select("figure").first())
 
+def typed_records(
+    records: DataFrame, schema: StructType, keep: Sequence[Column] = (), places: Sequence[int | str] = ()
+) -> DataFrame:
+    """The kept columns, and the ``fields`` under the schema's names and types.
 
-def files_with_column(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """``source_file, field_no`` for each file whose own header has the named column."""
-    places = _from_headers(_filled_lines(spark, path), field_number("value", name))
-    return places.where("figure > 0").withColumnRenamed("figure", "field_no")
+    Fields are matched by position, unless ``places`` has SQL for the place from 0 of each column's field.
+    """
+    fields = [f"get(fields, {place})" for place in places or range(len(schema))]
+    texts = [f"{field_text(field)} AS _text_{number}" for number, field in enumerate(fields)]
+    values = [parse_field(f"_text_{number}", field.dataType).alias(field.name) for number, field in enumerate(schema)]
+    return records.selectExpr("*", *texts).select(*keep, *values)
 
 
-def _schema_of(columns: Sequence[CsvColumn]) -> StructType:
-    names = _distinct_names([found.column_name for found in columns])
-    return StructType.fromDDL(", ".join(f"{quoted(name)} {found.data_type}" for name, found in zip(names, columns)))
+def field_values(records: DataFrame, fields: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The kept columns, ``place`` from 0 and ``text`` for every non-empty entry of an SQL array of fields."""
+    entries = records.selectExpr(*keep, f"posexplode({fields}) AS (place, field)")
+    return entries.selectExpr(*keep, "place", f"{field_text('field')} AS text").where("text IS NOT NULL")
 
 
-def infer_csv(spark: SparkSession, path: str) -> tuple[list[CsvColumn], DataFrame | None]:
-    """The columns of CSV files, found in one scan, and their typed records; None without a header.
+def infer_columns(records: DataFrame, fields: str, names: Sequence[str]) -> list[CsvColumn]:
+    """For each entry of an SQL array of fields, the first of int, bigint, double and string that fits every value.
 
-    A column gets the first of int, bigint, double and string that fits every one of its values.
     A column without values is a string.
     """
+    widest = field_values(records, fields).groupBy("place").agg(F.max(narrowest_type("text")), F.count("*"))
+    found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()} if names else {}
+    return [CsvColumn(place + 1, name, *found.get(place, ("string", True, 0))) for place, name in enumerate(names)]
+
+
+def _inferred(spark: SparkSession, path: str) -> list[CsvColumn]:
     names = read_header(spark, path)
-    if not names:
-        return [], None
-    fields = read_fields(spark, path, names).drop("source_file")
-    values = fields.selectExpr("posexplode(array(*)) AS (place, text)").where("text IS NOT NULL")
-    widest = values.groupBy("place").agg(F.max(narrowest_type("text")), F.count("*"))
-    found = {place: (INFERRED_TYPES[rank], True, n) for place, rank, n in widest.collect()}
-    columns = [CsvColumn(place + 1, name, *found.get(place, ("string", True, 0))) for place, name in enumerate(names)]
-    return columns, fields.select(*typed_fields(_schema_of(columns)))
+    return infer_columns(read_records(spark, path), f"slice(fields, 1, {len(names)})", names)
 
 
 def csv_schema(spark: SparkSession, path: str) -> DataFrame:
-    """The columns that ``infer_csv`` finds, as a table."""
-    columns, _ = infer_csv(spark, path)
-    return small_table(spark, CSV_COLUMN_FIELDS, columns)
+    """The columns of CSV files, as the first header names them and as all records type them."""
+    return small_table(spark, CSV_COLUMN_FIELDS, _inferred(spark, path))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The records of CSV files as a typed table. Declaring the schema saves the inference scan."""
-    if schema is not None:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_fields(spark, path, schema.names).select(*typed_fields(schema))
-    _, records = infer_csv(spark, path)
-    if records is None:
-        raise ValueError(f"No CSV header found in {path}")
-    return records
+    if schema is None:
+        columns = _inferred(spark, path)
+        if not columns:
+            raise ValueError(f"No CSV header found in {path}")
+        names = distinct_names([found.column_name for found in columns])
+        schema = ", ".join(f"{quoted(name)} {found.data_type}" for name, found in zip(names, columns))
+    return typed_records(read_records(spark, path), StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -1,15 +1,26 @@
-"""The tills' CSV exports as typed purchase records."""
+"""The tills' and partners' CSV exports as typed purchase records."""
 
 import re
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tillgauge.functions.csv_fields import parse_field
+from tillgauge.functions.sql import literal, quoted
 from tillgauge.operators.lookups import Lookup
-from tillgauge.sources.csv_files import csv_scan, files_with_column, read_fields, typed_fields
-from tillgauge.sources.tables import PURCHASE_COLUMNS, PURCHASE_FIELDS
+from tillgauge.sources.csv_files import (
+    FOLDER_ID,
+    distinct_names,
+    first_lines,
+    headers_among,
+    infer_columns,
+    read_records,
+    typed_records,
+)
+from tillgauge.sources.tables import PURCHASE_FIELDS
 from tillgauge.storage import pin
 
 # How every export's header begins, and the optional column that pharmacy counters add.
@@ -25,22 +36,26 @@ EXPORT_HEADER = (
 )
 BLOOD_PRESSURE_HEADER = "BloodPressure"
 
-# An export in a folder named file=<id>_<part> has that id. Any other is known by a hash of its path.
-_FILE_ID = """
-    coalesce(
-        CASE WHEN contains(source_file, '/file=')
-             THEN try_cast(substring_index(substring_index(source_file, '/file=', -1), '_', 1) AS bigint) END,
-        xxhash64(source_file)
-    ) AS file_id"""
+# A bundle holds the records of many exports, each led by the id of its own.
+BUNDLE_HEADER = ("FileID", *EXPORT_HEADER)
+
+_READING = "blood_pressure"
+_FOLDED_NAME = f"translate(name, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_exports(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Each record's ``file_id`` and its first eight fields under the declared purchase schema.
 
-    With ``streaming`` the result is a stream of the files that land in the folder.
+    An export outside a folder named ``file=<id>`` is known by a hash of its path. With ``streaming`` the
+    result is a stream of the files that land in the folder.
     """
-    fields = read_fields(spark, path, EXPORT_HEADER, streaming)
-    return fields.select(F.expr(_FILE_ID), *typed_fields(StructType.fromDDL(PURCHASE_FIELDS)))
+    file_id = F.expr(f"coalesce({FOLDER_ID}, xxhash64(source_file)) AS file_id")
+    return typed_records(read_records(spark, path, streaming), StructType.fromDDL(PURCHASE_FIELDS), [file_id])
+
+
+def read_bundles(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """``read_exports`` for files under the ``BUNDLE_HEADER``."""
+    return typed_records(read_records(spark, path, streaming), StructType.fromDDL(f"file_id bigint, {PURCHASE_FIELDS}"))
 
 
 def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -49,15 +64,14 @@ def read_exports_with_readings(spark: SparkSession, path: str) -> DataFrame:
     Channels use the fields after the eighth for different things, so each file is read by its own
     header. Records of files without the column have no reading.
     """
-    schema = StructType.fromDDL(PURCHASE_FIELDS)
-    places = pin(files_with_column(spark, path, BLOOD_PRESSURE_HEADER))
-    last_place = places.agg(F.max("field_no")).first()[0]
-    if last_place is None:
-        return read_exports(spark, path).drop("file_id")
-    fields = read_fields(spark, path, EXPORT_HEADER + (BLOOD_PRESSURE_HEADER,) * (last_place - len(schema)))
-    reading = F.element_at(F.array(*fields.drop("source_file").columns), F.col("field_no"))
-    placed = Lookup.measure(places, ["source_file"]).attach(fields, "left").withColumn("reading", reading)
-    return placed.select(*typed_fields(schema), parse_field("reading", DoubleType()).alias("blood_pressure"))
+    records, schema = read_records(spark, path), StructType.fromDDL(PURCHASE_FIELDS)
+    place = f"int(array_position(names, {literal(BLOOD_PRESSURE_HEADER)})) - 1 AS reading_place"
+    places = headers_among(first_lines(spark, path, 1)).selectExpr("source_file", place).where("reading_place >= 0")
+    files = Lookup.measure(pin(places), ["source_file"])
+    if not files.n_rows:
+        return typed_records(records, schema)
+    own_then_reading = [*range(len(schema)), "reading_place"]
+    return typed_records(files.attach(records, "left"), schema.add(_READING, "double"), places=own_then_reading)
 
 
 def snake_case(name: str) -> str:
@@ -65,21 +79,69 @@ def snake_case(name: str) -> str:
     return re.sub(r"\W+", "_", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name)).strip("_").lower()
 
 
-def read_exports_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Exports of one layout, with the purchase columns in any order and any further columns.
+class NamedExports(NamedTuple):
+    """Exports read by their headers.
+
+    ``features`` gives the column of ``records`` for each further header name, in lower case, that can feed a
+    model. ``further_columns`` is a table of all further names: ``column_name, n_files, data_type, left_out``,
+    where the last says why the column is no feature.
+    """
+
+    records: DataFrame
+    features: dict[str, str]
+    further_columns: DataFrame
+
+
+def _header_names(headers: DataFrame) -> DataFrame:
+    """``column_name, n_files, written``: each name in lower case, the headers that have it, and one spelling."""
+    names = headers.selectExpr("source_file", "explode(array_remove(names, '')) AS name")
+    return names.groupBy(F.expr(f"{_FOLDED_NAME} AS column_name")).agg(
+        F.countDistinct("source_file").alias("n_files"), F.min("name").alias("written")
+    )
+
+
+def _with_places(records: DataFrame, headers: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Add ``places``: where each wanted name stands in the record's own header, from 0; -1 if it does not."""
+    places = f"transform(array({', '.join(map(literal, wanted))}), name -> int(array_position(names, name)) - 1)"
+    folded = headers.withColumn("names", F.expr(f"transform(names, name -> {_FOLDED_NAME})"))
+    files = folded.selectExpr("source_file", f"{places} AS places")
+    return Lookup.measure(files, ["source_file"]).attach(records, "left")
+
+
+def _explained(further: DataFrame, types: Mapping[str, str], n_headers: int) -> DataFrame:
+    entries = ", ".join(literal(part) for pair in types.items() for part in pair)
+    return further.selectExpr(
+        "column_name",
+        "n_files",
+        f"CAST(map({entries}) AS map<string, string>)[column_name] AS data_type",
+        f"""CASE WHEN n_files < {n_headers} THEN 'not in every header'
+                 WHEN data_type = 'string' THEN 'not numeric' END AS left_out""",
+    )
+
+
+def read_exports_by_header(spark: SparkSession, path: str) -> NamedExports:
+    """Exports of any layouts. Each file's own header names its fields, whatever the case of A-Z.
 
-    Names come from the header, in snake case, and types from the values.
+    Of a repeated name the first field counts, and a column that a file lacks is null in its records. The
+    purchase columns have their declared types, and ``blood_pressure`` is a number or null. Any further column
+    is a feature if every header names it and all its values are numbers; one that only some files have would
+    cost the models all other files' rows. Its name gets the prefix ``extra_``, so that it can clash with none.
     """
-    records = csv_scan(spark, path)
-    records = records.toDF(*map(snake_case, records.columns))
-    absent = [name for name in PURCHASE_COLUMNS if name not in records.columns]
-    if absent:
-        raise ValueError(f"The exports in {path} lack the columns {', '.join(absent)}")
-    # One stray word makes a whole measure text, and a category may happen to look like numbers.
-    inferred, corrected = dict(records.dtypes), {}
-    for field in StructType.fromDDL(PURCHASE_FIELDS):
-        if isinstance(field.dataType, StringType):
-            corrected[field.name] = F.col(field.name).cast("string")
-        elif inferred[field.name] == "string" and field.name != "customer_id":
-            corrected[field.name] = parse_field(field.name, DoubleType())
-    return records.withColumns(corrected)
+    headers = pin(headers_among(first_lines(spark, path, 1)))
+    known, reading = [name.lower() for name in EXPORT_HEADER], BLOOD_PRESSURE_HEADER.lower()
+    further, n_headers = pin(_header_names(headers).where(~F.col("column_name").isin(known))), headers.count()
+    found = sorted(further.where(f"n_files = {n_headers} OR column_name = '{reading}'").collect())
+    names = [row.column_name for row in found]
+
+    records = _with_places(read_records(spark, path), headers, known + names)
+    further_fields = f"transform(slice(places, {len(known) + 1}, {len(names)}), place -> get(fields, place))"
+    types = {column.column_name: column.data_type for column in infer_columns(records, further_fields, names)}
+    columns = distinct_names([_READING if name == reading else f"extra_{snake_case(text)}" for name, _, text in found])
+    features = {
+        name: column for (name, n, _), column in zip(found, columns) if n == n_headers and types[name] != "string"
+    }
+
+    schema = StructType.fromDDL(", ".join([PURCHASE_FIELDS, *(f"{quoted(column)} double" for column in columns)]))
+    typed = typed_records(records, schema, places=[f"places[{number}]" for number in range(len(schema))])
+    unused = set(columns) - {_READING, *features.values()}
+    return NamedExports(typed.drop(*unused), features, _explained(further, types, n_headers))

@@ -1,99 +1,115 @@
-"""CSV files archived as a table with one row per line: ``file_id, channel, line_no, line_text``."""
+"""CSV files archived as a table with one row per line: ``file_id, channel, line_no, line_text``.
 
-from urllib.parse import unquote
+Restoring them shuffles no record. Each task writes the lines that it has read into files of its own, each
+led by a header. Most exports are small, and listing and opening them would cost more than reading them, so
+exports are merged as far as their reader allows.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgauge.operators.lookups import Lookup
-from tillgauge.storage import pin, subfolders
+from tillgauge.parallel import concurrently
+from tillgauge.sources.exports import BUNDLE_HEADER
+from tillgauge.storage import pin
 
 # Stands in for a missing or blank header, so that no reader takes the first record for one.
 NAMELESS_HEADER = ","
 
-# Parts grow with the archive, from a size that keeps every core busy to about one input split.
-PARTS_PER_CORE = 64
-MIN_PART_LINES = 5_000
-MIN_MERGED_PART_LINES = 50_000
-MAX_PART_LINES = 2_000_000
+# A manifest lists lines as a bit each, in blocks of 64 line numbers.
+MANIFEST_FIELDS = "file_id bigint, block int, lines bigint"
+_BLOCK = "shiftright(line_no, 6)"
+_BIT = "shiftleft(1L, line_no & 63)"
 
-# Spark's folder name for an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_IS_FILLED = "trim(line_text) <> ''"
 
 
-def _lines_per_part(lines: DataFrame) -> int:
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
+def _as_written(text: str) -> str:
+    """SQL for a line in the form that a reader gives back unchanged.
 
+    A reader would skip a line of tabs or other control characters, so that is quoted. And it drops one
+    carriage return before the line feed, so a line that ends in one gets another.
+    """
+    return rf"""CASE WHEN NOT {text} RLIKE '[^\\x00-\\x20]' THEN '"' || {text} || '"'
+                     WHEN endswith({text}, '\r') THEN {text} || '\r'
+                     ELSE {text} END"""
+
+
+def _led_by_headers(lines: DataFrame) -> DataFrame:
+    """``channel, file, line`` in writing order, from lines that also carry their ``header`` and ``is_record``."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            records = batch.filter(batch["is_record"]).drop_columns("header")
+            files = pa.table(batch).group_by(["channel", "file", "header"], use_threads=False).aggregate([])
+            new = [file for file in files.to_pylist() if (file["channel"], file["file"]) not in begun]
+            begun.update((file["channel"], file["file"]) for file in new)
+            headers = [file | {"line": file["header"], "is_record": False} for file in new]
+            yield from (pa.RecordBatch.from_pylist(headers, records.schema), records)
+
+    led = lines.select("channel", "file", "is_record", "line", "header").mapInArrow(
+        lead, "channel string, file bigint, is_record boolean, line string"
+    )
+    # The writer sorts again, and may lose the header's place, if a text partition column is nullable.
+    named = led.withColumn("channel", F.expr("coalesce(channel, '')"))
+    return named.sortWithinPartitions("channel", "file", "is_record").drop("is_record")
 
-def _merged_parts(lines: DataFrame) -> int:
-    n_lines, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
-    return max(min(n_lines // MIN_MERGED_PART_LINES, cores), n_lines // MAX_PART_LINES, 1)
 
+def merged_lines(lines: DataFrame) -> DataFrame:
+    """The archive with the files of one channel and header as one, under the smallest of their ids.
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1 AND trim(line_text) <> ''").selectExpr("channel", "file_id", "line_text AS header")
+    One scan finds each file's header. Only the files that depart from their channel's usual header are then
+    looked up one by one, so the lookup stays small however many files there are.
+    """
+    header = F.expr(f"max(if(line_no = 1 AND {_IS_FILLED}, {_as_written('line_text')}, NULL)) AS header")
+    files = pin(lines.groupBy("channel", "file_id").agg(header).fillna({"header": NAMELESS_HEADER}))
+    layouts = files.groupBy("channel", "header").agg(F.min("file_id").alias("file"), F.count("*").alias("n"))
+    layouts = layouts.selectExpr("*", "row_number() OVER (PARTITION BY channel ORDER BY n DESC, file) = 1 AS is_usual")
+    usual = layouts.where("is_usual").selectExpr("channel", "struct(file, header) AS usual")
+    unusual = files.join(layouts.where("NOT is_usual"), ["channel", "header"])
+    unusual = unusual.selectExpr("channel", "file_id", "struct(file, header) AS own")
+    for lookup in concurrently(
+        lines.sparkSession,
+        lambda: Lookup.measure(pin(usual), ["channel"]),
+        lambda: Lookup.measure(pin(unusual), ["channel", "file_id"]),
+    ):
+        lines = lookup.attach(lines, "left")
+    return _led_by_headers(
+        lines.selectExpr(
+            "channel",
+            "coalesce(own, usual).file AS file",
+            "coalesce(own, usual).header AS header",
+            f"line_no <> 1 AND {_IS_FILLED} AS is_record",
+            f"{_as_written('line_text')} AS line",
+        )
+    )
 
 
-def _write_parts(lines: DataFrame, headers: DataFrame, folder: str) -> str:
-    """Write a file for each ``channel``, ``file_id`` and ``part`` of the lines, led by the header of that id."""
-    # The writer sorts again, and may lose the line order, if a text partition column is nullable.
-    placed = lines.selectExpr(
-        "coalesce(channel, '') AS channel",
-        "concat_ws('_', coalesce(string(file_id), 'headerless'), part) AS file",
-        "file_id",
-        "line_no",
-        "line_text",
-    )
-    part_headers = (
-        placed.select("channel", "file", "file_id")
-        .distinct()
-        .join(headers.drop("channel"), "file_id", "left")
-        .selectExpr("channel", "file", "NULL AS line_no", f"coalesce(header, '{NAMELESS_HEADER}') AS line_text")
-    )
-    # Opening files is the main cost, so the writers are not left to be merged by the size of their input.
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        part_headers.unionByName(placed.where("line_no <> 1").drop("file_id"))
-        .repartition(writers, "channel", "file")
-        .sortWithinPartitions("channel", "file", "line_no")
-        .drop("line_no")
-        .write.partitionBy("channel", "file")
-        .text(folder)
-    )
-    return folder
+def bundled_lines(lines: DataFrame) -> DataFrame:
+    """The archive's records as one bundle per channel, each led by its file's id, for readers that go by position."""
+    records = lines.where(f"line_no <> 1 AND {_IS_FILLED}").withColumn("tagged", F.expr("file_id || ',' || line_text"))
+    bundle = {"file": F.expr("0L"), "header": F.lit(",".join(BUNDLE_HEADER)), "is_record": F.lit(True)}
+    return _led_by_headers(records.withColumns({**bundle, "line": F.expr(_as_written("tagged"))}))
 
 
-def unpack_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> str:
-    """Restore each archived file below a new folder, in ``channel=<name>/file=<id>_<part>``.
+def write_files(lines: DataFrame, folder: str) -> str:
+    """Write merged or bundled lines below a new folder, in ``channel=<name>/file=<id>``. Returns the folder."""
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("channel", "file").text(folder)
+    return folder
 
-    A long file is cut into parts that each repeat its header, so that no task has to sort, write or
-    later parse a whole file. Returns the folder.
-    """
-    part = F.expr(f"line_no DIV {lines_per_part or _lines_per_part(lines)}")
-    return _write_parts(lines.withColumn("part", part), _headers(lines), folder)
 
+def manifest_of(lines: DataFrame) -> DataFrame:
+    """A compact list of exactly these lines."""
+    return lines.groupBy("file_id", F.expr(f"{_BLOCK} AS block")).agg(F.expr(f"bit_or({_BIT}) AS lines"))
 
-def unpack_merged(lines: DataFrame, folder: str, parts: int | None = None) -> str:
-    """Restore the archive as few large files, for readers that needn't know each record's own file.
 
-    Most exports are small, and listing and opening them would cost more than reading them. The files
-    of a channel that have the same header therefore become one, under the smallest of their ids, and
-    its lines are dealt evenly to at most ``parts`` parts. Returns the folder.
-    """
-    headers = _headers(lines)
-    layouts = headers.groupBy("channel", "header").agg(F.min("file_id").alias("merged_id"))
-    members = pin(headers.join(layouts, ["channel", "header"]).drop("header"))
-    part = F.expr(f"if(line_no = 1, 0, pmod(xxhash64(file_id, line_no DIV 1000), {parts or _merged_parts(lines)}))")
-    dealt = Lookup.measure(members, ["channel", "file_id"]).attach(lines.withColumn("part", part), "left")
-    return _write_parts(dealt.withColumn("file_id", F.col("merged_id")), headers, folder)
-
-
-def channel_folders(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Each channel's folder of exports, whether it is named ``web`` or ``channel=web``."""
-    channels = {}
-    for name, path in subfolders(spark, folder).items():
-        if name.startswith("channel="):
-            name = unquote(name.removeprefix("channel=").removeprefix(_EMPTY_PARTITION))
-        channels[name] = path
-    return channels
+def lines_not_in(lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The lines that none of the manifests lists."""
+    keys = ["file_id", "block"]
+    listed = Lookup.measure(pin(manifests.groupBy(*keys).agg(F.bit_or("lines").alias("lines"))), keys)
+    marked = listed.attach(lines.withColumn("block", F.expr(_BLOCK)), "left")
+    return marked.where(f"coalesce(lines, 0) & {_BIT} = 0").select(lines.columns)

@@ -11,10 +11,13 @@ PURCHASE_FIELDS = (
 )
 PURCHASE_COLUMNS = tuple(field.split()[0] for field in PURCHASE_FIELDS.split(", "))
 
+LINE_FIELDS = "file_id bigint, channel string, line_no int, line_text string"
+
 SCHEMAS = {
     "purchases": PURCHASE_FIELDS,
     "purchase_feed": f"record_id bigint, purchased_at timestamp, sent_at timestamp, {PURCHASE_FIELDS}",
-    "export_lines": "file_id bigint, channel string, line_no int, line_text string",
+    "export_lines": LINE_FIELDS,
+    "partner_lines": LINE_FIELDS,
     "class_scores": (
         "score_id bigint, model_name string, scored_at timestamp, customer_id bigint, "
         "score double, predicted int, actual int"

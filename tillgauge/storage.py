@@ -40,6 +40,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillgauge/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_folder`` for files that only the block needs. It is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(df.sparkSession)
@@ -74,12 +85,10 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def subfolders(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The folders directly inside a folder, by name, leaving out those hidden from Spark's readers."""
+def folder_depth(spark: SparkSession, folder: str) -> int:
+    """How many names lead from the root of its file system to a folder."""
     file_system, location = _resolve(spark, folder)
-    paths = [status.getPath() for status in file_system.listStatus(location) if status.isDirectory()]
-    named = sorted((path.getName(), path.toString()) for path in paths)
-    return {name: path for name, path in named if not name.startswith(("_", "."))}
+    return file_system.makeQualified(location).depth()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

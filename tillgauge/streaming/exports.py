@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillgauge.functions.columns import all_present
 from tillgauge.parallel import concurrently
-from tillgauge.plans.loading import unpacked_exports
 from tillgauge.plans.rules import CRITICAL, valid
-from tillgauge.reports import Report, sealed_reports
-from tillgauge.sources.exports import read_exports
-from tillgauge.sources.tables import PURCHASE_FIELDS
+from tillgauge.reports import Report, new_report, sealed_reports
+from tillgauge.sources.exports import read_bundles, read_exports
+from tillgauge.sources.line_archive import MANIFEST_FIELDS, bundled_lines, lines_not_in, manifest_of, write_files
+from tillgauge.sources.tables import PURCHASE_FIELDS, read_table
 from tillgauge.storage import cached
 from tillgauge.streaming.sinks import StreamRun, read_batches
 
@@ -33,32 +33,56 @@ def file_audit(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def watch_exports(
-    spark: SparkSession, exports: str, output: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Store the valid records of new exports in a folder, and count per file what cleaning removed.
-
-    A micro-batch is parsed once, and its records and counts become visible together.
-    """
-    run = StreamRun.at(spark, output, interval)
+def _audit(records: DataFrame, run: StreamRun) -> DataFrame:
+    """Run the stream. A micro-batch is parsed once, and its records and counts become visible together."""
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = Report.create(spark, f"{run.folder}/batches", number)
-        with cached(batch) as records:
-            counts = records.groupBy("file_id").agg(
+        stored = Report.create(run.spark, f"{run.folder}/batches", number)
+        with cached(batch) as rows:
+            counts = rows.groupBy("file_id").agg(
                 F.count("*").alias("n_read"), F.count_if(all_present(*CRITICAL)).alias("n_kept")
             )
-            concurrently(spark, lambda: stored.write("records", valid(records)), lambda: stored.write("counts", counts))
+            kept = valid(rows)
+            concurrently(run.spark, lambda: stored.write("records", kept), lambda: stored.write("counts", counts))
         stored.seal()
 
-    run.execute(read_exports(spark, exports, streaming=True).writeStream.foreachBatch(store))
-    return file_audit(spark, run.folder)
+    run.execute(records.writeStream.foreachBatch(store))
+    return file_audit(run.spark, run.folder)
+
+
+def watch_exports(
+    spark: SparkSession, exports: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Store the valid records of new exports in a folder, and count per file what cleaning removed."""
+    return _audit(read_exports(spark, exports, streaming=True), StreamRun.at(spark, output, interval))
+
+
+def _deliver(lines: DataFrame, inbox: str) -> str:
+    """Restore the archived lines that the inbox lacks, and return a glob for all its complete deliveries.
+
+    A delivery counts once it is sealed, so one that stopped half way is never read and is made again.
+    """
+    spark = lines.sparkSession
+    deliveries = list(sealed_reports(spark, inbox).values())
+    if deliveries:
+        lines = lines_not_in(lines, read_batches(spark, deliveries, "manifest", MANIFEST_FIELDS))
+    if not deliveries or not lines.isEmpty():
+        with new_report(spark, inbox) as delivery:
+            concurrently(
+                spark,
+                lambda: write_files(bundled_lines(lines), delivery.path("exports")),
+                lambda: delivery.write("manifest", manifest_of(lines)),
+            )
+        deliveries.append(delivery)
+    names = ",".join(delivery.folder.rpartition("/")[2] for delivery in deliveries)
+    return f"{inbox}/{{{names}}}/exports"
 
 
 def stream_csv_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Stream the archived exports into a table of valid records, and count per file what was removed.
 
-    The archive is restored as files once; a later run on the same output resumes from those files.
+    A later run on the same output takes on the files and lines that the archive has gained since.
     """
     run = StreamRun.at(spark, output)
-    return watch_exports(spark, run.remember("inbox", lambda: unpacked_exports(spark, tables)), run.folder)
+    inbox = _deliver(read_table(spark, tables, "export_lines"), f"{run.folder}/inbox")
+    return _audit(read_bundles(spark, inbox, streaming=True), run)
