@@ -37,6 +37,7 @@ STATEMENTS = {
     loading.csv_schema: loading_sql.COLUMNS_OF_ALL_CHANNELS,
     profiles.describe_table: profiles_sql.COLUMN_SUMMARY,
     profiles.missing_value_counts: profiles_sql.MISSING_VALUE_COUNTS,
+    profiles.feed_drift: profiles_sql.FEED_DRIFT,
     profiles.column_ranges: profiles_sql.CLEAN_RANGES,
     profiles.corr_matrix: profiles_sql.CORRELATION_MATRICES,
     cleaning.clean_purchases: cleaning_sql.CLEAN_PURCHASES,
@@ -111,6 +112,8 @@ STATEMENTS = {
 # The jobs that choose their plan by the measured size of a lookup table or of a group.
 SIZE_DEPENDENT = (
     loading.csv_validation,
+    loading.load_and_inspect,
+    model_logs.roc_auc,
     segments.customer_spend_stats,
     categories.category_profile,
     categories.category_amount_outliers,
@@ -148,3 +151,18 @@ def test_job_matches_its_statement(runs, job):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=_name)
 def test_plans_for_very_large_tables(spark, odd_tables, at_scale, job):
     assert_matches_sql(job(spark, odd_tables), STATEMENTS[job], odd_tables)
+
+
+def test_drift_adds_up_across_many_ranges(spark, odd_tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 23)
+    assert_matches_sql(profiles.feed_drift(spark, odd_tables), profiles_sql.FEED_DRIFT, odd_tables)
+
+
+def test_listings_come_in_their_stated_order(spark, sample_tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    purchases = pharmacy.sort_rows(spark, sample_tables).collect()
+    order = [(row.customer_id is None, row.customer_id, -row.purchase_amount) for row in purchases]
+    assert len(order) > 100 and order == sorted(order)
+    order = [(row.column_name, -row.n, row.value) for row in pharmacy.value_counts(spark, sample_tables).collect()]
+    assert len(order) > 20 and order == sorted(order)

@@ -1,14 +1,14 @@
-"""First looks at the purchase tables: previews, summaries, gaps, quantiles and correlations."""
+"""First looks at the purchase tables: previews, summaries, gaps, quantiles, correlations and drift."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgauge.functions.columns import numeric_columns
-from tillgauge.operators import correlation, profiling, quantiles, relational
+from tillgauge.operators import correlation, drift, profiling, quantiles, relational
 from tillgauge.parallel import concurrently
 from tillgauge.plans.rules import AGE, CUSTOMER, SCORE, ZERO_COUNTED, cleaned_purchases
-from tillgauge.sources.tables import discover_table, read_table
+from tillgauge.sources.tables import PURCHASE_COLUMNS, discover_table, read_table
 
 PREVIEW_ROWS = 1000
 
@@ -54,3 +54,10 @@ def quantile_profile(spark: SparkSession, tables: str) -> DataFrame:
     probs = [percent / 100 for percent in PROFILE_PERCENTILES]
     found = quantiles.quantiles(wide, numeric_columns(wide, exclude=[CUSTOMER]), probs, rank_error=0.0001)
     return found.selectExpr("column_name", "int(rint(prob * 100)) AS pct", "n", "value AS quantile_value")
+
+
+def feed_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure how far each column of the feed has moved from the past purchases that fills and models came from."""
+    columns = [name for name in PURCHASE_COLUMNS if name != CUSTOMER]
+    records = read_table(spark, tables, "purchase_feed").select("record_id", *columns).distinct()
+    return drift.column_drift(read_table(spark, tables, "purchases"), records, columns)

@@ -46,3 +46,32 @@ def _correlations(table: str, columns: tuple[str, ...]) -> str:
 CORRELATION_MATRICES = union_all(
     [_correlations("purchases", _NUMERIC), _correlations("purchases_wide", _NUMERIC + OPTIONAL_MEASURES)]
 )
+
+
+def _drift(column: str) -> str:
+    if column in CATEGORICAL:
+        value, distance, outside = column, "sum(abs(past / all_past - new / all_new)) / 2", "past = 0"
+    else:
+        value = f"if(isfinite({column}) AND {column} <> 0, {column}, NULL)"
+        distance, outside = "max(abs(past_so_far / all_past - new_so_far / all_new))", "value NOT BETWEEN lo AND hi"
+    return f"""
+        WITH both_sides AS (
+            SELECT {value} AS value, true AS is_past FROM purchases
+            UNION ALL SELECT {value}, false FROM (SELECT DISTINCT * FROM purchase_feed)),
+        counts AS (
+            SELECT value, count(*) FILTER (is_past) AS past, count(*) FILTER (NOT is_past) AS new
+            FROM both_sides WHERE value IS NOT NULL GROUP BY value),
+        shares AS (
+            SELECT *, sum(past) OVER () AS all_past, sum(past) OVER (ORDER BY value) AS past_so_far,
+                   sum(new) OVER () AS all_new, sum(new) OVER (ORDER BY value) AS new_so_far,
+                   min(value) FILTER (past > 0) OVER () AS lo, max(value) FILTER (past > 0) OVER () AS hi
+            FROM counts QUALIFY all_past > 0 AND all_new > 0)
+        SELECT '{column}' AS column_name,
+               count(value) FILTER (is_past) AS n_past, count(value) FILTER (NOT is_past) AS n_new,
+               count(*) FILTER (is_past) - n_past AS missing_past, count(*) FILTER (NOT is_past) - n_new AS missing_new,
+               (SELECT {distance} FROM shares) AS distance,
+               (SELECT CAST(sum(if({outside}, new, 0)) AS BIGINT) FROM shares) AS n_outside
+        FROM both_sides"""
+
+
+FEED_DRIFT = union_all(map(_drift, MEASURES + CATEGORICAL))
