@@ -29,7 +29,8 @@ def test_wider_beams_find_more_true_neighbours():
     vectors, queries = np.split(unit(np.random.default_rng(1).normal(size=(3200, 32))).astype(np.float32), [3000])
     graph, nearest = Graph.build(vectors, 12, 48), np.argsort(-queries @ vectors.T, axis=1)[:, :5]
     assert [len(layer) for layer in graph.layers] == [1, 20, 250, 3000]
-    narrow, wide = (np.mean([np.isin(*rows) for rows in zip(nearest, graph.search(queries, beam)[0])]) for beam in (5, 128))
+    found = [graph.search(queries, beam)[0] for beam in (5, 128)]
+    narrow, wide = (np.mean([np.isin(*rows) for rows in zip(nearest, nodes)]) for nodes in found)
     assert narrow < 0.8 and wide > 0.98
 
 

@@ -58,12 +58,14 @@ def test_classes_and_links_match_brute_force(table, configure, part_texts):
     texts = [edited(prose(0, 150), draw.randrange(4), draw) for _ in range(90)]
     texts += [" ".join(story[start : start + 100]) for start in range(0, 300, 9)]
     texts += [edited(prose(seed, 80), n_edits, draw) for seed in range(10, 40) for n_edits in (0, seed % 4)]
-    texts += [prose(2, 104), prose(2, 84), prose(3, 104), prose(3, 83), "Two  Words", "two words", "a b " * 9, "a b " * 90]
+    texts += [prose(2, 104), prose(2, 84), prose(3, 104), prose(3, 83)]
+    texts += ["Two  Words", "two words", "a b " * 9, "a b " * 90]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(4, 30_000), prose(4, 29_000), prose(4, 20_000) + " " + prose(5, 10_000)]
     draw.shuffle(texts)
     found = by_id(similarity_classes(table(DOCS, enumerate(texts)), part_texts=part_texts))
     sets = list(map(shingles, texts))
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b] and jaccard(sets[a], sets[b]) >= 0.8]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] & sets[b] and jaccard(sets[a], sets[b]) >= 0.8]
     degrees = Counter(node for link in links for node in link)
     assert {key: row.n_links for key, row in found.items()} == {key: degrees[key] for key in found}
     assert {key: row.class_id for key, row in found.items()} == components(found, links)

@@ -1,6 +1,7 @@
 """The jobs on the sample tables against plain Python, and the pipeline on planted and odd documents."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -96,7 +97,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, table, tmp_path):
             keys.remove(key)
         stored = report.read(name)
         assert stored.dtypes == spark.read.parquet(f"{tmp_path}/documents.parquet").dtypes
-        assert sorted((row.doc_id for row in stored.collect() if set(row[5:]) == {"mine"}), key=str) == sorted(keys, key=str)
+        assert Counter(row.doc_id for row in stored.collect() if set(row[5:]) == {"mine"}) == Counter(keys)
     assert {key: row.text for key, row in encoded.items()} == {key: dict(documents)[key] for key in keys} | {
         102: "write to [PII] now"
     }

@@ -29,7 +29,8 @@ def plain_log_likelihood(network, tokens):
         state = (1 - update) * state + update * np.tanh(driven[2] + reset * recalled[2])
         hidden, group = np.append(state, 1), network.class_of[token]
         low, high = network.class_offsets[group : group + 2]
-        total += log_softmax(network.to_class @ hidden)[group] + log_softmax(network.to_token[low:high] @ hidden)[token - low]
+        total += log_softmax(network.to_class @ hidden)[group]
+        total += log_softmax(network.to_token[low:high] @ hidden)[token - low]
     return total
 
 
@@ -47,7 +48,8 @@ def unigram_figures(training_texts, texts):
 
 def test_gradient_matches_finite_differences(network):
     random = np.random.default_rng(1)
-    inputs, targets, state = random.integers(0, 9, (6, 4)), random.integers(PADDING, 9, (6, 4)), random.normal(size=(3, 4))
+    inputs, targets = random.integers(0, 9, (6, 4)), random.integers(PADDING, 9, (6, 4))
+    state = random.normal(size=(3, 4))
     gradient = network.with_weights(np.zeros_like(network.flat))
     network.read(inputs, targets, state, gradient)
 

@@ -53,7 +53,7 @@ def test_formats_match_plain_regular_expressions(table):
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(1_500)] + ODD_TEXTS[:-1]
     texts += ["a@b.co+c@d.org", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "99999999999.1.1.1"]
     result = find_pii(table(DOCS, enumerate(texts)), rounds=1)
-    found = {key: [span[:3] for span in row.pii_spans if span.kind != "identifier"] for key, row in by_id(result).items()}
+    found = {key: [span[:3] for span in spans if span.kind != "identifier"] for key, _, spans in result.collect()}
     assert found == dict(enumerate(map(format_spans, texts)))
     assert {span[0] for spans in found.values() for span in spans} == set(PLAIN_FORMATS)
     assert_built_in(result)

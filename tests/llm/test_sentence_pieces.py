@@ -38,7 +38,8 @@ def best_scores(lattice, text, n):
     st.text("abé", min_size=1, max_size=9),
 )
 def test_both_searches_agree_with_exhaustive_scores_on_tied_vocabularies(scores, text):
-    lattice = Lattice({piece: (256 + number, float(score)) for number, (piece, score) in enumerate(scores.items())}, range(256))
+    pieces = {piece: (number, float(score)) for number, (piece, score) in enumerate(scores.items(), 256)}
+    lattice = Lattice(pieces, range(256))
     expected, paths = best_scores(lattice, text, 6), list(lattice.n_best([text], 6))
     assert [expected[0] - loss for loss, _ in paths] == expected
     assert len({tuple(path[0]) for _, path in paths}) == len(paths)

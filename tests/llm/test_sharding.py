@@ -30,7 +30,8 @@ def test_traced_swaps_equal_real_ones(table):
     cases = [list(draws) for size in range(1, 6) for draws in product(*[range(step + 1) for step in range(size)])]
     cases += [[draw.randint(0, step) for step in range(3_000)], [max(step - 1, 0) for step in range(1_025)], [0] * 99]
     draws = F.col("draws")
-    found = table("draws array<bigint>", zip(cases)).select(draws, fisher_yates(F.size(draws), lambda step: draws[step]))
+    traced = fisher_yates(F.size(draws), lambda step: draws[step])
+    found = table("draws array<bigint>", zip(cases)).select(draws, traced)
     assert all(places == swapped(case) for case, places in found.collect())
 
 
@@ -59,7 +60,8 @@ def test_odd_rows_and_clashing_columns_survive_writing(table, tmp_path):
     docs = table(DOCS, rows).selectExpr("*", "1 AS bucket", "map('a', 2) AS row", "'old' AS shard")
     stored = write_shards(shuffle_into_shards(docs, 24), str(tmp_path / "shards")).collect()
     assert_even_and_gapless(stored, 24)
-    assert Counter((row.doc_id, row.text, row.bucket, row.row["a"]) for row in stored) == Counter((*row, 1, 2) for row in rows)
+    found = Counter((row.doc_id, row.text, row.bucket, row.row["a"]) for row in stored)
+    assert found == Counter((*row, 1, 2) for row in rows)
     assert len(list(tmp_path.glob("shards/shard=*"))) == len(rows)
 
 

@@ -43,7 +43,8 @@ def test_entries_become_maximal_intervals(table):
 def test_random_histories_judge_as_a_replay_does(table, at_scale):
     draw, step = random.Random(3), WEEK_SECONDS // 9
     patterns = ["test", "a.test", "x.a.test", "a.test/en", "a.test/en/1", "b.test"]
-    choices = (["ads", "spam"], ["block", "allow"], patterns, ["add", "remove", "remove"], range(-9 * step, 40 * step, step))
+    times = range(-9 * step, 40 * step, step)
+    choices = (["ads", "spam"], ["block", "allow"], patterns, ["add", "remove", "remove"], times)
     entries = [tuple(map(draw.choice, choices)) for _ in range(500)]
     choices = (["a.test", "x.a.test", "xa.test", "b.test", "c.example"], ["", "/en", "/en/1/2", "/english"])
     fetches = [(*map(draw.choice, choices), draw.randrange(-12, 50) * step - draw.randrange(2)) for _ in range(400)]
@@ -55,7 +56,8 @@ def test_random_histories_judge_as_a_replay_does(table, at_scale):
 
 
 def test_odd_captures_and_clashing_columns(table):
-    blocked = ["bad.test", " HTTP://u:p@WWW.Bad.Test.:80/x?y#z", "//bad.test/" + "a/" * 20_000, "a." * 9_000 + "bad.test"]
+    blocked = ["bad.test", " HTTP://u:p@WWW.Bad.Test.:80/x?y#z"]
+    blocked += ["//bad.test/" + "a/" * 20_000, "a." * 9_000 + "bad.test"]
     passed = [None, "", "not a url", "https://bad.test@good.test/", "https://good.test/?u=bad.test", "http://[::1]/"]
     rows = [(url, 5) for url in blocked * 2 + passed] + [("bad.test", None)]
     captures = captures_of(table, rows).selectExpr("*", "1 AS work", "2 AS week", "3 AS blocked")

@@ -137,7 +137,8 @@ def _hit_clumps(asking: _Shard, asked: _Shard, beam: int, threshold: float) -> n
     for start in range(0, len(asking.unit), BATCH):
         nodes, similarities = asked.nearest(asking.graph.vectors[start : start + BATCH], beam)
         rows, places = np.nonzero(similarities >= threshold - ROUNDING_SLACK)
-        pairs.append(np.unique(np.column_stack((asking.clumps[start + rows], asked.clumps[nodes[rows, places]])), axis=0))
+        hits = np.column_stack((asking.clumps[start + rows], asked.clumps[nodes[rows, places]]))
+        pairs.append(np.unique(hits, axis=0))
     return np.concatenate(pairs)
 
 
