@@ -60,7 +60,7 @@ def test_formats_match_plain_regular_expressions(table):
 
 
 def test_long_runs_neither_overflow_nor_hang(table):
-    texts = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "a." * 100_000 + "1", "a@b" + ".c" * 100_000]
+    texts = ["1" * 200_000, "1 " * 100_000 + "1a", "a" * 200_000 + "@", "a." * 100_000 + "1", "a@b" + ".c" * 100_000]
     texts.append("x 10.0.0.1 " * 10_000)
     found = by_id(find_pii(table(DOCS, enumerate(texts)), rounds=1))
     assert [len(found[key].pii_spans) for key in range(len(texts))] == [0, 0, 0, 0, 1, 10_000]

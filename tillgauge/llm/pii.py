@@ -23,10 +23,10 @@ FORMATS = {
 DISCOVERED = "identifier"
 KINDS = (*FORMATS, DISCOVERED)
 
-# What could be an identifier: a number in groups, or a token of six or more characters with a digit or an @.
+# What could be an identifier: 6 to 32 digits in groups, or a token of six or more characters with a digit or an @.
 _CANDIDATE = (
     r"(?<![\p{L}\w@.%+/-])(?:"
-    r"[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){5,}+(?![\p{L}\w@]|[./-]\w)"
+    r"[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){5,31}+(?![\p{L}\w@]|[./-]\w)"
     r"|(?=[A-Za-z_.%+/-]*+[0-9@])[\w@][\w@.%+/-]{4,}\w)"
 )
 
