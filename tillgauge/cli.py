@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,8 @@ from tillgauge.streaming import exports, feed, score_log
 
 Job = Callable[..., DataFrame]
 
+PURPOSE = "Profile, clean, chart and model purchase records."
+
 JOB_MODULES = (
     analysis,
     loading,
@@ -55,11 +58,11 @@ def _parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that turn a session and an input folder into a table."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -69,11 +72,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, description: str = PURPOSE) -> argparse.ArgumentParser:
     """A subcommand per job, with the options that the job takes."""
-    parser = argparse.ArgumentParser("tillgauge", description="Profile, clean, chart and model purchase records.")
+    parser = argparse.ArgumentParser("tillgauge", description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         purpose, parameters = inspect.getdoc(job), _parameters(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -99,9 +102,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, logging its figures and printing the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillgauge").setLevel(logging.INFO)
     run_job(create_session(arguments.master), arguments).show(arguments.show, truncate=40)
