@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,9 @@ from tests.llm.test_lm_scoring import tokens_of, unigram_figures
 from tests.llm.test_pii import PLAIN_FORMATS, format_spans
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_substring_dedup import kept_words
-from tillgauge.llm import jobs
+from tests.support import assert_same_rows
+from tillgauge.llm import jobs, jobs_sql
+from tillgauge.llm.sentence_pieces import decode
 from tillgauge.reports import latest_report
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -34,6 +37,21 @@ def texts(sample_tables):
     return dict(pairs(sample_tables, "documents"))
 
 
+STATEMENTS = {
+    jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP,
+    jobs.near_duplicate_classes: jobs_sql.NEAR_DUPLICATE_CLASSES,
+    jobs.repeated_passages: jobs_sql.REPEATED_PASSAGES,
+}
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(spark, sample_tables, job):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.from_arrow(pq.read_table(f"{sample_tables}/{name}.parquet")).create(name)
+    assert_same_rows(job(spark, sample_tables), database.sql(STATEMENTS[job]).to_arrow_table())
+
+
 def test_benchmark_overlap(spark, sample_tables, texts):
     found = by_id(jobs.benchmark_overlap(spark, sample_tables))
     for key, (n_words, places, items) in zip(texts, overlaps(texts.values(), pairs(sample_tables, "benchmark"))):
@@ -47,6 +65,26 @@ def test_shard_manifest(spark, sample_tables, texts):
         assert found[key][1:4] == (len(text.encode()) + 8, zlib.crc32(text.encode()), "rows")
 
 
+def test_toxicity_scores_agree_with_the_labels(spark, sample_tables, texts):
+    found = by_id(jobs.toxicity_scores(spark, sample_tables))
+    labels = pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()
+    assert found.keys() == texts.keys()
+    assert sum(found[row["doc_id"]].toxic == row["toxic"] for row in labels) > 0.9 * len(labels)
+    assert any(row.toxic for row in found.values())
+
+
+def test_piece_encodings_give_every_document_back(spark, sample_tables, texts):
+    found = by_id(decode(jobs.piece_encodings(spark, sample_tables), jobs.piece_model()))
+    assert {key: row.decoded for key, row in found.items()} == texts
+
+
+def test_embedding_components_keep_the_first_of_each_label(spark, table, tmp_path):
+    rows = [(1, [1.0, 0.0], 0), (2, [0.94, 0.34], 0), (3, [0.92, -0.39], 0), (4, [1.0, 0.0], 1)]
+    table("vec_id bigint, embedding array<float>, label int", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(row[:4] for row in jobs.embedding_components(spark, str(tmp_path)).collect())
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_personal_data(spark, sample_tables, texts):
     found = by_id(jobs.personal_data(spark, sample_tables))
     for key, text in texts.items():
