@@ -16,7 +16,7 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The whole numbers of several ranges, one range after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -34,6 +34,11 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))
 
 
+def ranks_in_runs(keys: np.ndarray) -> np.ndarray:
+    """Each element's place from 0 in its run of equal keys."""
+    return ranges(0, np.diff(run_offsets(keys)))
+
+
 def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most the budget, or hold one heavier row."""
     offsets, start = offsets_of(weights), 0

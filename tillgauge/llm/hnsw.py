@@ -7,13 +7,34 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillgauge.llm.arrays import owners, run_offsets
+from tillgauge.llm.arrays import owners, ranks_in_runs, run_offsets, run_starts
 
 BATCH = 256
 NO_NODE = -1
 
-# Bounds the vectors that are gathered at once to compare candidates with each other.
-GATHERED_FLOATS = 2 << 20
+# Expanding several nodes per step costs a few more comparisons, and saves most of the bookkeeping.
+EXPANDED_AT_ONCE = 6
+
+# So many gathered vector components stay in the processor's cache.
+GATHERED_FLOATS = 1 << 16
+
+
+def _beam_entries(nodes: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+    """One integer for each node, which sorts the nearest first. Its lowest bit marks the node as unexpanded."""
+    # Positive floats order like their bits.
+    distances = (2 - similarities).astype(np.float32).view(np.int32)
+    return distances.astype(np.int64) << 32 | (nodes.astype(np.int64) + 1) << 1 | (nodes != NO_NODE)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
+
+
+def _similarities_of(entries: np.ndarray) -> np.ndarray:
+    return 2 - (entries >> 32).astype(np.int32).view(np.float32)
+
+
+_NO_ENTRY = _beam_entries(np.array([NO_NODE]), np.array([-np.inf]))[0]
 
 
 def _take(order: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
@@ -47,10 +68,11 @@ class Graph:
         """The ``beam`` nearest nodes found for each query and their similarities, padded with minus infinity."""
         return self._search_layer(self.layers[-1], queries, self._descend(self.layers[:-1], queries), beam)
 
-    def _similarities(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        rows, places = np.nonzero(wanted)
-        similarities = np.full(nodes.shape, -np.inf, np.float32)
-        similarities[rows, places] = np.einsum("ij,ij->i", self.vectors[nodes[rows, places]], queries[rows])
+    def _similarities(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        similarities, step = np.empty(len(rows), np.float32), max(GATHERED_FLOATS // queries.shape[1], 1)
+        for start in range(0, len(rows), step):
+            some = slice(start, start + step)
+            np.vecdot(queries.take(rows[some], axis=0), self.vectors.take(nodes[some], axis=0), similarities[some])
         return similarities
 
     def _descend(self, layers: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
@@ -62,26 +84,34 @@ class Graph:
     def _search_layer(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's best unexpanded node until its beam holds none."""
-        active = np.arange(len(queries))
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        similarities = self._similarities(queries, nodes, nodes != NO_NODE)
-        unexpanded = similarities.copy()
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[:, NO_NODE] = seen[active, entries] = True
+        """Expand the best unexpanded nodes of each query's sorted beam until it holds none."""
+        active, stride = np.arange(len(queries)), len(links) + 1
+        beams = np.full((len(queries), beam), _NO_ENTRY)
+        beams[:, 0] = _beam_entries(entries, self._similarities(queries, active, entries))
+        unseen = np.ones((len(queries), stride), bool)
+        unseen[:, NO_NODE] = unseen[active, entries] = False
         while len(active):
-            best = unexpanded[active].argmax(axis=1)
-            unexpanded[active, best] = -np.inf
-            near = links[nodes[active, best]]
-            found = self._similarities(queries[active], near, ~seen[active[:, None], near])
-            seen[active[:, None], near] = True
-            pairs = ((similarities, found), (unexpanded, found), (nodes, near))
-            pooled = [np.hstack((old[active], new)) for old, new in pairs]
-            kept = np.argpartition(pooled[0], -beam, axis=1)[:, -beam:]
-            similarities[active], unexpanded[active], nodes[active] = _take(kept, *pooled)
-            active = active[unexpanded[active].max(axis=1) > -np.inf]
-        return np.where(similarities > -np.inf, nodes, NO_NODE), similarities
+            own = beams[active]
+            rows, places = np.nonzero(own.astype(np.int8) & 1)
+            is_next = ranks_in_runs(rows) < EXPANDED_AT_ONCE
+            rows, places = rows[is_next], places[is_next]
+            own[rows, places] -= 1
+            visits = (active[rows, None] * stride + links[_nodes_of(own[rows, places])]).ravel()
+            visits = np.sort(visits.compress(unseen.take(visits)))
+            visits = visits.compress(run_starts(visits))
+            unseen.put(visits, False)
+
+            asking = visits // stride
+            nodes = visits - asking * stride
+            found = _beam_entries(nodes, self._similarities(queries, asking, nodes))
+            improves = np.flatnonzero(found < beams[:, -1].take(asking))
+            rows = np.searchsorted(active, asking[improves])
+            places = ranks_in_runs(rows)
+            offered = np.full((len(active), places.max(initial=0) + 1), _NO_ENTRY)
+            offered[rows, places] = found[improves]
+            beams[active] = own = np.sort(np.hstack((own, offered)), axis=1)[:, :beam]
+            active = active[np.bitwise_or.reduce(own, axis=1) & 1 > 0]
+        return _nodes_of(beams), _similarities_of(beams)
 
     def _diverse(self, nodes: np.ndarray, similarities: np.ndarray, pool: int, count: int) -> np.ndarray:
         """Of each row's ``pool`` nearest candidates, first those that no chosen one is nearer to, then the rest."""
@@ -90,9 +120,9 @@ class Graph:
         covered = nodes == NO_NODE
         step = max(GATHERED_FLOATS // (pool * self.vectors.shape[1]), 1)
         blocks = (self.vectors[nodes[start : start + step]] for start in range(0, len(nodes), step))
-        nearer = np.concatenate([block @ block.mT for block in blocks]) > similarities[:, None, :]
+        nearer = np.concatenate([block @ block.mT.copy() for block in blocks]) > similarities[:, None, :]
         for place in range(nodes.shape[1] - 1):
-            covered[:, place + 1 :] |= nearer[:, place, place + 1 :] & ~covered[:, place, None]
+            covered[:, place + 1 :] |= nearer[:, place, place + 1 :] > covered[:, place, None]
         return _take(np.argsort(covered, axis=1, kind="stable")[:, :count], nodes)[0]
 
     def _link_back(self, links: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
@@ -103,14 +133,16 @@ class Graph:
         offsets = run_offsets(targets[order])
         rows, targets = owners(np.diff(offsets)), targets[order[offsets[:-1]]]
         offered = np.full((len(targets), width // 2), NO_NODE, np.int32)
-        offered[rows, (np.arange(len(order)) - offsets[rows]) % (width // 2)] = sources[order]
+        offered[rows, ranks_in_runs(rows) % (width // 2)] = sources[order]
         pooled = np.sort(np.hstack((links[targets], offered)), axis=1)[:, ::-1]
         links[targets] = pooled[:, :width]
         overflowing = np.flatnonzero(pooled[:, width] != NO_NODE)
         for start in range(0, len(overflowing), BATCH):
             full = overflowing[start : start + BATCH]
-            similarities = self._similarities(self.vectors[targets[full]], pooled[full], pooled[full] != NO_NODE)
-            links[targets[full]] = self._diverse(pooled[full], similarities, pooled.shape[1], width)
+            nodes = pooled[full]
+            similarities = self._similarities(self.vectors, np.repeat(targets[full], nodes.shape[1]), nodes.ravel())
+            similarities = np.where(nodes == NO_NODE, -np.inf, similarities.reshape(nodes.shape))
+            links[targets[full]] = self._diverse(nodes, similarities, nodes.shape[1], width)
 
     def _new_layer(self, size: int, degree: int, beam: int) -> np.ndarray:
         links = np.full((size, 2 * degree), NO_NODE, np.int32)
