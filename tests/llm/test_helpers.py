@@ -27,6 +27,13 @@ def test_words_match_a_regular_expression(texts):
     assert [word.decode() for word in words.values.to_pylist()] == sum(expected, [])
 
 
+def test_words_hash_alike_exactly_if_they_are_equal():
+    plain = ["a" * length for length in range(1, 50)]
+    words = plain + [word[:at] + odd + word[at + 1 :] for word in plain for at in range(len(word)) for odd in "b\0"]
+    first, again = np.split(Words.of(pa.array([" ".join(words), *words])).hashes(), 2)
+    assert first.tolist() == again.tolist() and len(set(first)) == len(words)
+
+
 def test_window_hashes_are_the_rabin_karp_polynomial():
     hashes = np.random.default_rng(0).integers(0, 1 << 64, 50, np.uint64)
     expected = [sum(int(hashes[start + i]) * HASH_BASE**i for i in range(7)) % (1 << 64) for start in range(44)]

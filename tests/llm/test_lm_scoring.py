@@ -60,7 +60,10 @@ def test_gradient_matches_finite_differences(network):
     assert gradient.flat == pytest.approx(expected, abs=1e-6)
 
 
-def test_next_token_probabilities_sum_to_one(network):
+@pytest.mark.parametrize("scale", [1, 500])
+def test_next_token_probabilities_sum_to_one(network, scale):
+    network.to_class[:] *= scale
+    network.to_token[:] *= scale
     logs, _ = network.read(np.full((1, 9), 4), np.arange(9)[None], np.full((3, 9), 0.3))
     assert np.exp(logs).sum() == pytest.approx(1)
 

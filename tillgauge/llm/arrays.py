@@ -51,9 +51,12 @@ def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of 64-bit values that spreads every bit over all others."""
     values = values.astype(np.uint64)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

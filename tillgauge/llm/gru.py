@@ -16,26 +16,43 @@ END = 0
 PADDING = -1
 
 MAX_GRADIENT_NORM = 1.0
-SCORED_AT_ONCE = 8192
+SCORED_AT_ONCE = 16_384
 
+# The class logits of so many tokens stay in the processor's cache.
+CLASSIFIED_AT_ONCE = 1024
 
-def _softmax(weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None):
-    """The log probability of each target. Given room for the weights' gradient, also that of the hidden rows."""
-    logits, rows = weights @ hidden.T, np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    chosen = logits[targets, rows]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+# Logits within this of zero can be exponentiated and summed in single precision.
+SAFE_LOGIT = 60
+
+
+def _softmax(
+    weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, is_steep: bool, gradient: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of each target. Given room for the weights' gradient, also that of the hidden rows.
+
+    The table of logits is the largest array by far, so it is passed over as seldom as can be: it is shifted
+    only if the weights are steep enough to overflow, and the smaller factors are normalised in its place.
+    """
+    table = weights @ hidden.T
+    if is_steep:
+        table -= table.max(axis=0)
+    cells, at_targets = table.ravel(), targets * len(targets) + np.arange(len(targets))
+    chosen = cells[at_targets]
+    totals = np.ones(len(weights), table.dtype) @ np.exp(table, out=table)
     if gradient is None:
         return chosen - np.log(totals), None
-    logits /= totals
-    logits[targets, rows] -= 1
-    np.matmul(logits, hidden, out=gradient)
-    return chosen - np.log(totals), logits.T @ weights
+    cells[at_targets] -= totals
+    shares = (1 / totals)[:, None]
+    gradient += table @ (hidden * shares)
+    return chosen - np.log(totals), table.T @ weights * shares
 
 
 @dataclass(frozen=True)
 class _Trace:
-    """What a forward pass leaves for the backward pass. Arrays are indexed by step, unit and lane."""
+    """What a forward pass leaves for the backward pass. Arrays are indexed by step, unit and lane.
+
+    ``gates`` holds the reciprocals of the update and reset gates, and then the proposed state.
+    """
 
     embedded: np.ndarray
     carries: np.ndarray
@@ -91,38 +108,76 @@ class Network:
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         width, embedded = self.width, self.embedding.take(inputs, axis=0)
         carries = (inputs != END).astype(state.dtype)
-        gates = self.from_input @ embedded.mT
-        gates += self.bias
+        # A gate is 1 / (1 + exp(-x)). The sign goes into the weights, and the loop divides by the rest.
+        signs = np.repeat(np.array([-1, -1, 1], state.dtype), width)[:, None]
+        gates, from_state = (signs * self.from_input) @ embedded.mT, signs * self.from_state
+        gates += signs * self.bias
         before, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, drive in enumerate(gates):
-            state = np.multiply(state, carries[step], out=before[step])
-            recurrent = self.from_state @ state
-            switches, proposal, recalled[step] = drive[: 2 * width], drive[2 * width :], recurrent[2 * width :]
-            switches[:] = 0.5 + 0.5 * np.tanh(0.5 * (switches + recurrent[: 2 * width]))
-            np.tanh(proposal + switches[width:] * recalled[step], out=proposal)
-            state = np.add(state, switches[:width] * (proposal - state), out=states[step])
+        recurrent, one = np.empty_like(gates[0]), np.ones((), state.dtype)
+        for_switches, for_proposal = recurrent[: 2 * width], recurrent[2 * width :]
+        steps = zip(carries, before, gates[:, : 2 * width], *np.split(gates, 3, axis=1), recalled, states)
+        for carry, old, switches, update, reset, proposal, recall, new in steps:
+            np.dot(from_state, np.multiply(state, carry, old), recurrent)
+            switches += for_switches
+            np.exp(switches, switches)
+            switches += one
+            proposal += np.divide(for_proposal, reset, recall)
+            state = np.subtract(np.tanh(proposal, proposal), old, new)
+            state /= update
+            state += old
         return _Trace(embedded, carries, before, recalled, gates, states)
 
     def _backward(self, inputs: np.ndarray, trace: _Trace, blame: np.ndarray, gradient: "Network") -> None:
         """Backpropagate through the window. ``blame`` is the gradient of each state through its own output."""
-        update, reset, proposal = np.split(trace.gates, 3, axis=1)
-        into_proposal, retained = update * (1 - proposal * proposal), 1 - update
-        into_recalled = into_proposal * reset
-        into_update = (proposal - trace.before) * update * retained
-        slopes = np.stack((into_update, into_recalled * trace.recalled * (1 - reset), into_recalled), axis=1)
-        gates, later = slopes.reshape(trace.gates.shape), 0
+        slopes, later, embedded = np.empty_like(trace.gates[0]), 0, np.empty_like(blame)
+        into_update, into_reset, into_proposal = np.split(slopes, 3)
+        gates = trace.gates.reshape(len(inputs), 3, self.width, -1)
+        every_lane = np.ones((inputs.shape[1], 1), slopes.dtype)
         for step in reversed(range(len(inputs))):
-            blame[step] += later
-            slopes[step] *= blame[step]
-            later = (blame[step] * retained[step] + self.from_state.T @ gates[step]) * trace.carries[step]
-        gradient.from_state[:] = (gates @ trace.before.mT).sum(axis=0)
-        slopes[:, 2] = into_proposal * blame
-        gradient.from_input[:] = (gates @ trace.embedded).sum(axis=0)
-        gradient.bias[:, 0] = gates.sum(axis=0).sum(axis=1)
-        embedded, tokens = self.from_input.T @ gates, inputs.ravel().astype(np.intp)
+            (update, reset), proposal = 1 / gates[step, :2], gates[step, 2]
+            total = blame[step] + later
+            replaced = total * update
+            retained = total - replaced
+            np.multiply(replaced, 1 - proposal * proposal, into_proposal)
+            np.multiply(retained, trace.states[step] - trace.before[step], into_update)
+            into_recalled = into_proposal * reset
+            np.multiply(into_proposal - into_recalled, trace.recalled[step], into_reset)
+            gradient.from_input += slopes @ trace.embedded[step]
+            gradient.bias += slopes @ every_lane
+            np.dot(self.from_input.T, slopes, embedded[step])
+            into_proposal[:] = into_recalled
+            gradient.from_state += slopes @ trace.before[step].T
+            later = (retained + self.from_state.T @ slopes) * trace.carries[step]
+        tokens = inputs.ravel().astype(np.intp)
         for unit in range(self.width):
             gradient.embedding[:, unit] = np.bincount(tokens, embedded[:, unit].ravel(), len(self.embedding))
 
+    def _predict(
+        self, hidden: np.ndarray, tokens: np.ndarray, gradient: "Network | None"
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For tokens in class order, log P(class) + log P(token | class), and the gradient of the hidden rows."""
+        classes = self.class_of[tokens].astype(np.intp)
+        rows = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
+        # No hidden value exceeds 1, so a logit is bounded by the sum of its weights' sizes.
+        ones = np.ones(self.width + 1, hidden.dtype)
+        is_steep = max((np.abs(weights) @ ones).max() for weights in (self.to_class, self.to_token)) > SAFE_LOGIT
+        logs, blame = np.zeros(len(tokens), hidden.dtype), np.zeros_like(hidden)
+
+        def choose(some: slice, weights: np.ndarray, targets: np.ndarray, room: np.ndarray | None) -> None:
+            own_logs, own_blame = _softmax(weights, hidden[some], targets, is_steep, room)
+            logs[some] += own_logs
+            if gradient:
+                blame[some] += own_blame
+
+        for start in range(0, len(tokens), CLASSIFIED_AT_ONCE):
+            some = slice(start, start + CLASSIFIED_AT_ONCE)
+            choose(some, self.to_class, classes[some], gradient and gradient.to_class)
+        for (start, stop), (low, high) in zip(pairwise(rows), pairwise(self.class_offsets.tolist())):
+            if stop > start and high - low > 1:
+                some = slice(start, stop)
+                choose(some, self.to_token[low:high], tokens[some] - low, gradient and gradient.to_token[low:high])
+        return logs, blame
+
     def read(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -133,21 +188,10 @@ class Network:
         trace = self._forward(inputs, state)
         places = np.flatnonzero(targets != PADDING)
         places = places[np.argsort(self.class_of[targets.ravel()[places]], kind="stable")]
-        tokens = targets.ravel()[places]
-        classes = self.class_of[tokens]
         hidden = np.ones((*targets.shape, self.width + 1), state.dtype)
         hidden[:, :, :-1] = trace.states.mT
         hidden = hidden.reshape(targets.size, -1).take(places, axis=0)
-
-        logs, blame = _softmax(self.to_class, hidden, classes, gradient and gradient.to_class)
-        row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
-        for (start, stop), (low, high) in zip(pairwise(row_offsets), pairwise(self.class_offsets.tolist())):
-            if stop > start and high - low > 1:
-                room = gradient and gradient.to_token[low:high]
-                within, more = _softmax(self.to_token[low:high], hidden[start:stop], tokens[start:stop] - low, room)
-                logs[start:stop] += within
-                if gradient:
-                    blame[start:stop] += more
+        logs, blame = self._predict(hidden, targets.ravel()[places].astype(np.intp), gradient)
         if gradient:
             by_place = np.zeros((targets.size, self.width), state.dtype)
             by_place[places] = blame[:, :-1]

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tillgauge.llm.arrays import mix
+
 
 def alphabet(byte_class: bytes) -> bytes:
     """A table that tells for each byte whether the regular expression takes it as part of a word."""
@@ -21,6 +23,10 @@ ALPHANUMERIC = alphabet(rb"[0-9A-Za-z\x80-\xFF]")
 # An odd multiplier, which therefore has an inverse modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+# The few words of more bytes than this are hashed one by one.
+LONGEST_MIXED = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of the texts. Null counts as empty."""
@@ -37,11 +43,12 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Those of text ``i`` are ``values[offsets[i]:offsets[i + 1]]``."""
+    """The words of several texts, as ranges of their joined bytes. Text ``i`` has those from ``offsets[i]`` on."""
 
-    values: pa.Array
-    offsets: np.ndarray
+    content: bytes
     byte_starts: np.ndarray
+    byte_ends: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, letters: bytes = NON_SPACE, lower: bool = False) -> "Words":
@@ -49,24 +56,36 @@ class Words:
         data, bounds = bytes_of(texts)
         content = data.tobytes().lower() if lower else data.tobytes()
         inside = np.frombuffer(content.translate(letters), bool)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = inside[1:] != inside[:-1]
-        is_edge[bounds] = True
-        edges = np.flatnonzero(is_edge)
-        words = np.flatnonzero(inside[edges[:-1]])
-        starts = edges[words]
-        return cls(cut(np.frombuffer(content, np.uint8), edges).take(words), np.searchsorted(starts, bounds), starts)
+        continues = np.zeros(len(data) + 1, bool)
+        continues[1:-1] = inside[1:] & inside[:-1]
+        continues[bounds] = False
+        starts, ends = np.flatnonzero(inside > continues[:-1]), np.flatnonzero(inside > continues[1:]) + 1
+        return cls(content, starts, ends, np.searchsorted(starts, bounds))
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @property
+    def values(self) -> pa.Array:
+        """The words themselves."""
+        edges = np.append(np.column_stack((self.byte_starts, self.byte_ends)), len(self.content))
+        return cut(np.frombuffer(self.content, np.uint8), edges).take(np.arange(0, len(edges) - 1, 2))
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = self.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. All words are mixed in together, eight bytes at a time."""
+        eight_bytes_at = np.ndarray(len(self.content), "<u8", self.content + bytes(7), strides=(1,))
+        starts, lengths = self.byte_starts, self.byte_ends - self.byte_starts
+        hashes = lengths.view(np.uint64) * np.uint64(HASH_BASE)
+        unfinished = slice(None)
+        for done in range(0, LONGEST_MIXED, 8):
+            mask = _FIRST_BYTES.take(lengths[unfinished] - done, mode="clip")
+            hashes[unfinished] = mix(hashes[unfinished] ^ (eight_bytes_at[starts[unfinished] + done] & mask))
+            unfinished = np.flatnonzero(lengths > done + 8)
+        spans = zip(starts[unfinished].tolist(), self.byte_ends[unfinished].tolist())
+        hashes[unfinished] = np.fromiter((xxhash.xxh3_64_intdigest(self.content[a:b]) for a, b in spans), np.uint64)
+        return hashes
 
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int | np.ndarray, base: int = HASH_BASE) -> np.ndarray:
