@@ -80,7 +80,7 @@ def test_state_is_carried_across_windows_but_not_across_documents(network, lanes
 def test_counts_are_exact_and_the_untrained_network_is_the_unigram_model(table, common_words):
     taught = [prose(seed, 30, 10 + seed * 9) for seed in range(40)] + [*ODD_TEXTS, "One ONE </s>", "One ONE </s>"]
     texts = [*taught, "never seen", prose(99, 30_000, 500)]
-    training = Training(common_words=common_words, vocabulary=15, rounds=0)
+    training = Training(common_words=common_words, vocabulary=15, shares=0)
     model = train_language_model(table(DOCS, enumerate(taught)), training)
     docs = table(DOCS, [(None, text) for text in texts]).selectExpr("*", "text AS row", "1 AS work", "2 AS score")
     found = score_documents(docs, model).collect()
@@ -95,7 +95,7 @@ def test_training_learns_a_dependency_that_spans_several_words(table):
         return f"open{seed % 2} {prose(seed, 4, 12)} then close{closing}"
 
     taught = table(DOCS, [(seed, story(seed, seed % 2)) for seed in range(12_000)]).coalesce(2)
-    model = train_language_model(taught, Training(lanes=8, window=12, classes=4, rounds=3))
+    model = train_language_model(taught, Training(lanes=8, window=12, classes=4, shares=3))
     held_out = [(closing == seed % 2, story(seed, closing)) for seed in range(20_000, 20_050) for closing in (0, 1)]
     found = score_documents(table("fits boolean, text string", held_out), model).collect()
     assert min(row.score for row in found if row.fits) > max(row.score for row in found if not row.fits)

@@ -48,11 +48,11 @@ def planted():
 
 def test_formats_match_plain_regular_expressions(table):
     draw = random.Random(4)
-    parts = ["a@b.co", "@", ".", "-", " ", "+", "+1 (555) 010-9999", "10.0.0.255", "256", "007", "😀", "é", "x", "_", "\n"]
-    parts += ["4111 1111 1111 1111", "4111111111111112", "1.2", "(", "%"]
+    parts = ["a@b.co", "@", ".", "-", " ", "+", "+1 (555) 010-9999", "10.0.0.255", "256", "007", "😀", "é"]
+    parts += ["x", "_", "\n", "4111 1111 1111 1111", "4111111111111112", "1.2", "(", "%"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(1_500)] + ODD_TEXTS[:-1]
     texts += ["a@b.co+c@d.org", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "99999999999.1.1.1"]
-    result = find_pii(table(DOCS, enumerate(texts)), rounds=1)
+    result = find_pii(table(DOCS, enumerate(texts)), iterations=1)
     found = {key: [span[:3] for span in spans if span.kind != "identifier"] for key, _, spans in result.collect()}
     assert found == dict(enumerate(map(format_spans, texts)))
     assert {span[0] for spans in found.values() for span in spans} == set(PLAIN_FORMATS)
@@ -62,18 +62,18 @@ def test_formats_match_plain_regular_expressions(table):
 def test_long_runs_neither_overflow_nor_hang(table):
     texts = ["1" * 200_000, "1 " * 100_000 + "1a", "a" * 200_000 + "@", "a." * 100_000 + "1", "a@b" + ".c" * 100_000]
     texts.append("x 10.0.0.1 " * 10_000)
-    found = by_id(find_pii(table(DOCS, enumerate(texts)), rounds=1))
+    found = by_id(find_pii(table(DOCS, enumerate(texts)), iterations=1))
     assert [len(found[key].pii_spans) for key in range(len(texts))] == [0, 0, 0, 0, 1, 10_000]
 
 
-def test_confidence_spreads_one_pattern_per_round(table):
+def test_confidence_spreads_one_pattern_per_iteration(table):
     mentions = pin(find_mentions(table(DOCS, enumerate(planted() * 2))))
-    first, second = (dict(bootstrap(mentions, rounds=rounds).where("confidence < 1").collect()) for rounds in (1, 2))
+    first, second = (dict(bootstrap(mentions, iterations=n).where("confidence < 1").collect()) for n in (1, 2))
     assert first == pytest.approx({f"handle_{number}": 60 / 73 for number in range(12)})
     assert set(second) == {*first, "zed_77x"}
     assert second["zed_77x"] == pytest.approx(12 * 60 / 73 / 14)
     parts = table("value string", [(f"PN-{number:05d}",) for number in range(25)])
-    assert "PN-00029" in dict(bootstrap(mentions, parts, rounds=1).collect())
+    assert "PN-00029" in dict(bootstrap(mentions, parts, iterations=1).collect())
 
 
 def test_redaction_masks_formats_and_discoveries_and_leaves_the_rest(table):

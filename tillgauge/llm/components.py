@@ -17,7 +17,7 @@ EDGES_AT_ONCE = 500_000
 
 
 def _contracted(links: DataFrame, edges_at_once: int) -> DataFrame:
-    """Each task replaces the edges that it holds by stars. This needs no shuffle and saves most rounds."""
+    """Each task replaces the edges that it holds by stars. This needs no shuffle and saves most iterations."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, edges_at_once):
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     """``node, root`` for each node that is connected with a smaller one; the root is the smallest of them.
 
     ``edges`` has two columns of one orderable type, without nulls. Loops and repeated edges do no harm.
-    A node's neighbours are only ever aggregated, never gathered, and every round is checkpointed.
+    A node's neighbours are only ever aggregated, never gathered, and every iteration is checkpointed.
     """
     links = _contracted(edges.toDF("node", "parent"), edges_at_once)
     while not _are_stars(links):

@@ -41,7 +41,7 @@ class Training:
     """The size of the model and how it is trained.
 
     The counts of at most ``common_words`` words go to every task, and the first ``vocabulary`` of them get an
-    output of their own. Training is one pass over all documents in ``rounds`` equal shares: in each, every
+    output of their own. Training is one pass over all documents in equal ``shares``: for each, every
     task trains a copy on its rows, and the copies are averaged. Gradients reach back ``window`` tokens.
     """
 
@@ -51,7 +51,7 @@ class Training:
     width: int = 16
     lanes: int = 256
     window: int = 24
-    rounds: int = 4
+    shares: int = 4
     rate: float = 0.02
     seed: int = 0
 
@@ -148,7 +148,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _weighted(total / max(n_tokens, 1), n_tokens)
 
 
-def _train_round(texts: DataFrame, network: Network, common: _CommonWords, training: Training, rate: float) -> Network:
+def _train_on(texts: DataFrame, network: Network, common: _CommonWords, training: Training, rate: float) -> Network:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = network.with_weights(network.flat.copy())
         keys = (_tokens(*chunk)[0] for batch in batches for chunk in chunks(batch.columns))
@@ -178,9 +178,9 @@ def train_language_model(docs: DataFrame, training: Training = Training(), text:
     common = _CommonWords(docs.sparkSession.sparkContext.broadcast(listed), len(frequencies))
 
     network = Network.from_frequencies(frequencies, training.classes, training.width, training.seed)
-    for number in range(training.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), training.rounds) == number)
-        network = _train_round(share, network, common, training, training.rate * (1 - number / training.rounds))
+    for number in range(training.shares):
+        share = texts.where(F.pmod(F.xxhash64("text"), training.shares) == number)
+        network = _train_on(share, network, common, training, training.rate * (1 - number / training.shares))
     return LanguageModel(network, counts, common, n_tokens, total_mass, int(frequencies[RARE]), training.lanes)
 
 

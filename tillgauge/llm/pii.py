@@ -118,7 +118,7 @@ def find_mentions(docs: DataFrame, text: str = "text") -> DataFrame:
 def bootstrap(
     mentions: DataFrame,
     seeds: DataFrame | None = None,
-    rounds: int = 3,
+    iterations: int = 3,
     min_confidence: float = 0.7,
     min_support: int = 3,
 ) -> DataFrame:
@@ -135,7 +135,7 @@ def bootstrap(
     if seeds is not None:
         seed_values = seed_values.union(seeds.select(text_of(seeds.columns[0])))
     known = pin(seed_values.distinct().withColumn("confidence", F.lit(1.0)))
-    for _ in range(rounds):
+    for _ in range(iterations):
         # Decimals add up alike in any order, so a pattern at the bar falls on the same side in every run.
         total = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
         trusted = (
