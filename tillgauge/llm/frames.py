@@ -65,6 +65,12 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*rows.columns, *[F.col("entry")[name].alias(name) for name in others])
 
 
+def dealt_by_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Deal rows to tasks by their integer ``bucket`` in turn, where hashing would leave the tasks uneven."""
+    n_tasks = min(n_buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, "bucket")
+
+
 def merged_spans(spans: Column) -> Column:
     """An array of structs with ``start`` and ``end`` as the maximal spans that they cover, in order."""
 

@@ -8,17 +8,16 @@ settles its own repeats first, so even the most common passage sends a bucket on
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillgauge import settings
 from tillgauge.llm.arrays import covered_spans, mix, offsets_of, owners, ranges, records, run_offsets, run_starts
-from tillgauge.llm.frames import SPANS, column, look_up, spare_name, with_fields
+from tillgauge.llm.frames import SPANS, column, dealt_by_bucket, look_up, spare_name, with_fields
 from tillgauge.llm.tasks import chunks, gathered, per_text
 from tillgauge.llm.words import Words, bytes_of, cut, window_hashes
 from tillgauge.storage import pin
@@ -35,32 +34,42 @@ BUCKET_BASE = 0xD1342543DE82EF95
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _PLACE = np.dtype([("id_step", "<i8"), ("position", "<i4")])
-_PACKED_FIELDS = "bucket bigint, places binary, hashes binary"
-_PACKED = pa.schema([("bucket", pa.int64()), ("places", pa.binary()), ("hashes", pa.binary())])
+_PACKED_FIELDS = "bucket int, places binary, hashes binary"
+_PACKED = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("hashes", pa.binary())])
+
+
+def _planes(sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each byte of a place, where it lies for every window: a row holds all first bytes, then all second."""
+    spots, strides = ranges(offsets_of(sizes)[:-1] * _PLACE.itemsize, sizes), np.repeat(sizes, sizes)
+    for byte in range(_PLACE.itemsize):
+        yield byte, spots
+        spots += strides
 
 
 def _pack(buckets: np.ndarray, ids: np.ndarray, positions: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
     """A row per bucket. Ids are stored as steps and bytes by significance, so the shuffle compresses them."""
     keyed = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(ids)))
-    buckets, order, rows = keyed >> 32, keyed.astype(np.int32), []
-    for start, stop in pairwise(run_offsets(buckets)):
-        members = order[start:stop]
-        places = np.empty(len(members), _PLACE)
-        places["id_step"], places["position"] = np.diff(ids[members], prepend=0), positions[members]
-        planes = places.view(np.uint8).reshape(-1, _PLACE.itemsize).T.tobytes()
-        packed_hashes = None if hashes is None else hashes[members].tobytes()
-        rows.append({"bucket": buckets[start], "places": planes, "hashes": packed_hashes})
-    return pa.RecordBatch.from_pylist(rows, _PACKED)
+    buckets, order = keyed >> 32, keyed & 0xFFFFFFFF
+    offsets, places = run_offsets(buckets), np.empty(len(ids), _PLACE)
+    places["id_step"], places["position"] = np.diff(ids[order], prepend=0), positions[order]
+    places["id_step"][offsets[:-1]] = ids[order[offsets[:-1]]]
+    by_window, by_plane = places.view(np.uint8).reshape(-1, _PLACE.itemsize), np.empty(places.nbytes, np.uint8)
+    for byte, spots in _planes(np.diff(offsets)):
+        by_plane[spots] = by_window[:, byte]
+    packed_hashes = pa.nulls(len(offsets) - 1) if hashes is None else cut(hashes[order], offsets * hashes.itemsize)
+    return pa.record_batch([buckets[offsets[:-1]], cut(by_plane, offsets * _PLACE.itemsize), packed_hashes], _PACKED)
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids and positions of packed rows."""
-    ids, positions = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-    for planes in rows["places"]:
-        places = np.frombuffer(planes.as_buffer(), np.uint8).reshape(_PLACE.itemsize, -1).T.flatten().view(_PLACE)
-        ids.append(np.cumsum(places["id_step"]))
-        positions.append(places["position"])
-    return np.concatenate(ids), np.concatenate(positions)
+    by_plane, offsets = bytes_of(rows["places"].combine_chunks())
+    sizes = np.diff(offsets) // _PLACE.itemsize
+    by_window = np.empty((sizes.sum(), _PLACE.itemsize), np.uint8)
+    for byte, spots in _planes(sizes):
+        by_window[:, byte] = by_plane[spots]
+    places = by_window.ravel().view(_PLACE)
+    summed_steps = offsets_of(places["id_step"])
+    return summed_steps[1:] - np.repeat(summed_steps[offsets_of(sizes)[:-1]], sizes), places["position"]
 
 
 def _count(hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +108,7 @@ def repeated_spans(
         raise ValueError("A window holds at least one word.")
     texts = docs.select(column(text).cast("string"), column(key).cast("bigint")).toDF("text", "id").dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // bucket_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = max(n_bytes // bucket_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
     def homeward(ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
         return _pack(mix(ids) % n_buckets, ids, positions, None)
@@ -115,7 +124,7 @@ def repeated_spans(
     def count(rows: pa.Table) -> pa.Table:
         settled, contested = rows.filter(rows["hashes"].is_null()), rows.drop_null()
         ids, positions = _unpack(contested)
-        _, later = _count(np.frombuffer(b"".join(contested["hashes"].to_pylist()), np.uint64), ids, positions)
+        _, later = _count(bytes_of(contested["hashes"].combine_chunks())[0].view(np.uint64), ids, positions)
         return pa.Table.from_batches([*settled.cast(_PACKED).to_batches(), homeward(ids[later], positions[later])])
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -123,9 +132,12 @@ def repeated_spans(
         ids, documents = np.unique(ids, return_inverse=True)
         return pa.table({"id": ids, "spans": covered_spans(len(ids), documents, positions, positions + window)})
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return dealt_by_bucket(rows, n_buckets).groupBy("bucket")
+
     with settings.defaults(docs.sparkSession, _RELEASE_SHUFFLES):
-        repeats = texts.mapInArrow(scatter, _PACKED_FIELDS).groupBy("bucket").applyInArrow(count, _PACKED_FIELDS)
-        return pin(repeats.groupBy("bucket").applyInArrow(merge, f"id bigint, spans {SPANS}"))
+        repeats = by_bucket(texts.mapInArrow(scatter, _PACKED_FIELDS)).applyInArrow(count, _PACKED_FIELDS)
+        return pin(by_bucket(repeats).applyInArrow(merge, f"id bigint, spans {SPANS}"))
 
 
 def _excise(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
