@@ -1,6 +1,7 @@
 """The traced Fisher-Yates shuffle against the loop of swaps, and the shards that it fills."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.llm.corpus import DOCS, ODD_TEXTS, assert_built_in
 from tillgauge.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
@@ -41,6 +43,7 @@ def test_order_is_random_and_depends_on_the_seed_alone(spark):
     first = sorted(shuffled.collect())
     assert_even_and_gapless(first, 24)
     assert_built_in(shuffled)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[row#", support.plan_of(shuffle_into_shards(docs, 24)))) == 1
     assert first == sorted(shuffle_into_shards(docs.repartition(7), 24).collect())
     other = sorted(shuffle_into_shards(docs, 24, seed=1, bucket_bytes=3).collect())
     assert_even_and_gapless(other, 24)

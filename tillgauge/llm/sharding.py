@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgauge.llm.frames import column, let, text_of
+from tillgauge.llm.frames import column, dealt_by_bucket, let, text_of
 from tillgauge.operators.lookups import Lookup
 from tillgauge.storage import pin
 
@@ -106,15 +106,13 @@ def shuffle_into_shards(
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(text_of(text)))).first()
     n_buckets = max((n_bytes or 0) // bucket_bytes + 1, n_rows // BUCKET_ROWS + 1, n_shards)
     rows = _with_tickets(docs.select(F.struct("*").alias("row"), column(key).alias("key")), seed)
-    scattered = rows.withColumn("bucket", F.pmod("ticket", F.lit(n_buckets)))
+    scattered = rows.withColumn("bucket", F.pmod("ticket", F.lit(n_buckets)).cast("int"))
 
     buckets = _with_offsets(scattered.groupBy("bucket").agg(F.count("*").alias("size")))
     places = fisher_yates(F.col("size"), lambda step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1))
-    # A row per bucket is few bytes but much work, so the number of tasks is given.
-    n_tasks = min(n_buckets, 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    plans = buckets.repartition(n_tasks, "offset").select("bucket", "offset", places.alias("places"))
+    plans = dealt_by_bucket(buckets, n_buckets).select("bucket", "offset", places.alias("places"))
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("ticket", "key"))
-    shuffled = scattered.withColumn("arrival", arrival).join(plans.hint("merge"), "bucket")
+    shuffled = dealt_by_bucket(scattered, n_buckets).withColumn("arrival", arrival).join(plans.hint("merge"), "bucket")
 
     # The first shards hold one row more than the others.
     small, n_large = divmod(n_rows, n_shards)
