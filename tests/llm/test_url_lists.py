@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import assert_built_in
 from tillgauge.llm.url_lists import WEEK_SECONDS, judge_captures, validity_intervals
 
@@ -40,7 +42,9 @@ def test_entries_become_maximal_intervals(table):
     assert sorted(found.collect()) == [("bad.example", 10, late + 1), ("bad.example", 2 * late, None)]
 
 
-def test_random_histories_judge_as_a_replay_does(table, at_scale):
+@pytest.mark.parametrize("long_history, broadcast_bytes", [(256, 1 << 20), (4, 2_000)])
+def test_random_histories_judge_as_a_replay_does(table, configure, long_history, broadcast_bytes):
+    configure("spark.tillgauge.broadcastBytes", broadcast_bytes)
     draw, step = random.Random(3), WEEK_SECONDS // 9
     patterns = ["test", "a.test", "x.a.test", "a.test/en", "a.test/en/1", "b.test"]
     times = range(-9 * step, 40 * step, step)
@@ -49,7 +53,8 @@ def test_random_histories_judge_as_a_replay_does(table, at_scale):
     choices = (["a.test", "x.a.test", "xa.test", "b.test", "c.example"], ["", "/en", "/en/1/2", "/english"])
     fetches = [(*map(draw.choice, choices), draw.randrange(-12, 50) * step - draw.randrange(2)) for _ in range(400)]
     captures = captures_of(table, [(f"https://{host}{path}", time) for host, path, time in fetches])
-    found = judge_captures(captures, entries_of(table, entries)).select("url", "at", "blocked", "list_name", "pattern")
+    judged = judge_captures(captures, entries_of(table, entries), long_history=long_history)
+    found = judged.select("url", "at", "blocked", "list_name", "pattern")
     expected = [(f"https://{host}{path}", time, *replayed(entries, host, path, time)) for host, path, time in fetches]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
     assert_built_in(found)

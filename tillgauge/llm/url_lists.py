@@ -5,6 +5,9 @@ A list's history is a table of dated entries with the columns ``list_name``, ``v
 which covers its subdomains, with an optional path, which covers everything below it: ``example.com/ads``.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillgauge.storage import pin
 RULE = ["list_name", "verdict", "pattern"]
 DECISION = [*RULE, "valid_from", "valid_to"]
 
-# Histories are cut into weeks. Entries count to the second, so one rule's week has a bounded size.
+# A history of more intervals than this is cut into weeks. Entries count to the second, which bounds a week.
+LONG_HISTORY = 256
 WEEK_SECONDS = 7 * 24 * 3600
 
 # Scheme, user, host (group 1), port and path (group 2).
@@ -73,13 +77,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return _with_adjacent(changes, "at", 1).where("holds").selectExpr(*RULE, "at AS valid_from", "adjacent AS valid_to")
 
 
-def _weekly_histories(intervals: DataFrame, weeks: list[int]) -> DataFrame:
-    """For each rule and each of these weeks, the rule's intervals that reach into it, in order."""
-    first, last = _week("valid_from"), _week("valid_to")
-    crawled = F.from_json(F.lit(str(weeks)), "array<bigint>")
-    reached = F.filter(crawled, lambda week: week.between(first, F.coalesce(last, week)))
-    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to")))
-    return intervals.withColumn("week", F.explode(reached)).groupBy(*RULE, "week").agg(history.alias("history"))
+def _histories(intervals: DataFrame, fetches: DataFrame, long_history: int) -> Iterator[Lookup]:
+    """Each rule's intervals in order: all of them by pattern or, if they are many, by pattern and crawled week."""
+
+    def collected(rows: DataFrame, *by: str) -> Lookup:
+        history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to"))).alias("history")
+        return Lookup.measure(pin(rows.groupBy(*RULE, *by).agg(history)), ["pattern", *by])
+
+    counts = intervals.groupBy(*RULE).count()
+    busy_rules = Lookup.measure(pin(counts.where(F.col("count") > long_history).drop("count")), RULE)
+    yield collected(busy_rules.attach(intervals, "anti"))
+    if busy_rules.n_rows:
+        weeks = [row.week for row in fetches.select("week").distinct().collect()]
+        first, last = _week("valid_from"), _week("valid_to")
+        crawled = F.from_json(F.lit(str(weeks)), "array<bigint>")
+        reached = F.filter(crawled, lambda week: week.between(first, F.coalesce(last, week)))
+        yield collected(busy_rules.attach(intervals, "semi").withColumn("week", F.explode(reached)), "week")
 
 
 def _covering_patterns(fetches: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
@@ -105,7 +118,13 @@ def _as_of(history: Column, instant: Column) -> Column:
     return F.get(history, F.aggregate(bits, F.lit(-1), advance))
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", time: str = "fetched_at") -> DataFrame:
+def judge_captures(
+    captures: DataFrame,
+    entries: DataFrame,
+    url: str = "url",
+    time: str = "fetched_at",
+    long_history: int = LONG_HISTORY,
+) -> DataFrame:
     """Add ``blocked`` and the deciding rule's ``list_name, verdict, pattern, valid_from, valid_to``.
 
     Of the rules in force at fetch time the most specific decides: the longest domain, then the longest
@@ -117,15 +136,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", ti
     """
     key = [column(url).cast("string"), column(time).try_cast("timestamp")]
     fetches = captures.select(key[0].alias("url"), key[1].alias("at")).dropna().withColumn("week", _week("at"))
-    weeks = sorted(row.week for row in fetches.select("week").distinct().collect())
-    histories = pin(_weekly_histories(validity_intervals(entries), weeks))
+    intervals = pin(validity_intervals(entries))
     depths = [F.max(F.size(parts(F.col("pattern")))) for parts in (_labels, _segments)]
-    most_labels, most_segments = histories.agg(*depths).first()
+    most_labels, most_segments = intervals.agg(*depths).first()
 
     probes = _covering_patterns(fetches, most_labels or 1, most_segments or 0)
+    listed = [lookup.attach(probes) for lookup in _histories(intervals, fetches, long_history)]
     in_force = (
-        Lookup.measure(histories, ["pattern", "week"])
-        .attach(probes)
+        reduce(DataFrame.unionByName, listed)
         .select("*", F.inline(F.array(_as_of(F.col("history"), F.col("at")))))
         .where("valid_from IS NOT NULL AND (valid_to IS NULL OR at < valid_to)")
     )
