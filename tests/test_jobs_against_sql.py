@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_scalable_plan, plan_of
 from tillgauge.plans import (
     categories,
     categories_sql,
@@ -113,7 +113,6 @@ STATEMENTS = {
 SIZE_DEPENDENT = (
     loading.csv_validation,
     loading.load_and_inspect,
-    model_logs.roc_auc,
     segments.customer_spend_stats,
     categories.category_profile,
     categories.category_amount_outliers,
@@ -153,6 +152,13 @@ def test_plans_for_very_large_tables(spark, odd_tables, at_scale, job):
     assert_matches_sql(job(spark, odd_tables), STATEMENTS[job], odd_tables)
 
 
+def test_crowded_and_sparse_score_cells_give_one_area(spark, sample_tables, configure):
+    configure("spark.tillgauge.smallGroupRows", 1)
+    areas = model_logs.roc_auc(spark, sample_tables)
+    assert "Union" in plan_of(areas)
+    assert_matches_sql(areas, model_logs_sql.ROC_AREA_PER_MODEL, sample_tables)
+
+
 def test_drift_adds_up_across_many_ranges(spark, odd_tables, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 23)

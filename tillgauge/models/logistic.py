@@ -54,7 +54,8 @@ def fit_logistic(
     train: DataFrame, label: str, encoder: FeatureEncoder, settings: LogisticSettings = LogisticSettings()
 ) -> LogisticClassifier:
     """Fit on the usable rows. Without any, the coefficients and all scores are null."""
-    with training_examples(train, label, encoder) as (examples, n):
+    usable = encoder.encode(train).where(all_finite(label, *encoder.inputs))
+    with training_examples(usable, label, encoder.inputs) as (examples, n):
         if not n:
             return LogisticClassifier(encoder, LinearModel(None, dict.fromkeys(encoder.inputs)), 0, False)
         model = LogisticRegression(

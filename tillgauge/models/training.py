@@ -1,27 +1,21 @@
 """What the two classifiers share: cached training vectors and the rule that turns odds into a call."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.columns import all_finite
 from tillgauge.functions.sql import quoted
-from tillgauge.operators.features import FeatureEncoder
 from tillgauge.storage import cached
 
 
 @contextmanager
-def training_examples(train: DataFrame, label: str, encoder: FeatureEncoder) -> Iterator[tuple[DataFrame, int]]:
-    """The usable rows as ``label, features`` and their count, cached for the passes of one fit."""
-    entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in encoder.inputs)})")
-    examples = (
-        encoder.encode(train)
-        .where(all_finite(label, *encoder.inputs))
-        .select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
-    )
+def training_examples(rows: DataFrame, label: str, inputs: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
+    """Rows without gaps as ``label, features`` and their count, cached for the passes of one fit."""
+    entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in inputs)})")
+    examples = rows.select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
     with cached(examples):
         yield examples, examples.count()
 

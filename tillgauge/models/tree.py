@@ -17,11 +17,12 @@ from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.features import FeatureEncoder
+from tillgauge.operators.profiling import MARGINAL_COUNT, marginals
 from tillgauge.operators.quantiles import find_quantiles
 from tillgauge.operators.splits import SEED
 from tillgauge.parallel import concurrently
 from tillgauge.reports import Report
-from tillgauge.storage import cached, small_table
+from tillgauge.storage import small_table
 
 MAX_DEPTH = 5
 
@@ -110,22 +111,21 @@ def fit_tree(
     MLlib sees them, so the thresholds depend neither on the number of categories nor on the layout of the files.
     """
     usable = train.where(encoder.is_usable() & all_finite(label))
-    with cached(usable.select(*map(quoted, [label, *encoder.names]))) as rows:
-        shares = [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
-        quantiles, codes = concurrently(
-            train.sparkSession,
-            lambda: find_quantiles(rows, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS),
-            lambda: CategoryCodes.fit(rows, encoder.categorical),
-        )
-        encoder = replace(encoder, codes=codes)
-        edges = {name: sorted(set(found.values) - {None}) for name, found in quantiles.items()}
-        binned = rows.withColumns({name: F.expr(_bin_sql(name, own)) for name, own in edges.items()})
-        with training_examples(binned, label, encoder) as (examples, n):
-            if not n:
-                return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
-            bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
-            learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
-            model = learner.fit(_declare_levels(examples, encoder))
+    counted, shares = marginals(usable, encoder.names), [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
+    quantiles, codes = concurrently(
+        train.sparkSession,
+        lambda: find_quantiles(counted, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS, weight=MARGINAL_COUNT),
+        lambda: CategoryCodes.from_marginals(counted, encoder.categorical),
+    )
+    encoder = replace(encoder, codes=codes)
+    edges = {name: sorted(set(found.values) - {None}) for name, found in quantiles.items()}
+    binned = usable.withColumns({name: F.expr(_bin_sql(name, own)) for name, own in edges.items()})
+    with training_examples(encoder.encode(binned), label, encoder.inputs) as (examples, n):
+        if not n:
+            return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
+        bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
+        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
+        model = learner.fit(_declare_levels(examples, encoder))
     importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))
     return TreeClassifier(encoder, Node.from_mllib(model, encoder.inputs).in_units(edges), importances)
 

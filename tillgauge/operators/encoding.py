@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillgauge.functions.columns import all_set, column
 from tillgauge.operators.lookups import Lookup, size_aggregates
-from tillgauge.operators.profiling import value_counts
+from tillgauge.operators.profiling import MARGINAL_COUNT, MARGINAL_NAME, value_counts
 from tillgauge.operators.sorting import with_positions
 from tillgauge.storage import pin
 
@@ -51,11 +51,18 @@ class CategoryCodes:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
         """Count the values of all the columns in one scan, and rank them."""
-        return cls.from_counts(pin(value_counts(df, columns)), columns) if columns else cls({})
+        return cls._from_counts(pin(value_counts(df, columns)), columns) if columns else cls({})
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
-        """Rank the values of a stored or pinned table of ``column_name, value, n``."""
+    def from_marginals(cls, counted: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        """Rank the values by a table of ``marginals`` that covers the columns, without a scan."""
+        if not columns:
+            return cls({})
+        counts = counted.select(MARGINAL_NAME, F.coalesce(*map(column, columns)), MARGINAL_COUNT)
+        return cls._from_counts(counts.toDF("column_name", "value", "n").dropna(), columns)
+
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
         return cls({name: replace(own, table=_ranked(own)) for name, own in _per_column(counts, columns).items()})
 
     @classmethod

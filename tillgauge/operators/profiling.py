@@ -12,6 +12,10 @@ from tillgauge.functions.sql import NULL, literal, quoted
 from tillgauge.operators.quantiles import cut_offs
 from tillgauge.storage import pin, small_table
 
+# The two columns that ``marginals`` adds, named so as not to clash with a feature.
+MARGINAL_NAME = "_counted"
+MARGINAL_COUNT = "_count"
+
 DESCRIPTION_FIELDS = (
     "n bigint, mean_value double, stddev_value double, min_num double, max_num double, min_str string, max_str string"
 )
@@ -127,12 +131,12 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def marginals(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``frequencies`` of each column on its own, within the groups of ``by``, from one scan.
 
-    A row counts a value of the column that its ``column_name`` names, and is null in the others.
+    A row has the ``MARGINAL_COUNT`` of a value of the column that ``MARGINAL_NAME`` names, and is null in the others.
     """
     keys, values = ([column(name) for name in names] for names in (by, columns))
     named = F.coalesce(*[F.when(F.grouping(value) == 0, name) for name, value in zip(columns, values)])
     sets = df.groupingSets([[*keys, value] for value in values], *keys, *values)
-    return pin(sets.agg(named.alias("column_name"), F.expr("count(*) AS n")))
+    return pin(sets.agg(named.alias(MARGINAL_NAME), F.count("*").alias(MARGINAL_COUNT)))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], drop_null: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ positive and a negative row in which the positive scores higher, with ties count
 when either class is absent.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from tillgauge.storage import pin
 # A class is sketched in this many shares, so that no task merges the sketches of all input partitions.
 SKETCH_SHARDS = 256
 
+# A window can spill, so a cell may be this many times the size of a group that is sorted in memory.
+CELL_ROWS_PER_GROUP_ROW = 8
+
 
 def _cases(df: DataFrame, label: str, score: str, keys: Sequence[str]) -> DataFrame:
     """``_score`` and 0-or-1 columns ``_pos`` and ``_neg``. Unusable rows stay, weightless, to keep their group."""
@@ -76,19 +80,22 @@ def _tied_runs(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _tally(cases, [*keys, "_score"]).selectExpr("*", "0.5D * _pos * _neg AS _wins")
 
 
-def roc_auc(df: DataFrame, label: str, score: str = "probability", by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    df: DataFrame, label: str, score: str = "probability", by: Sequence[str] = (), most_rows: float = math.inf
+) -> DataFrame:
     """``by, n_positive, n_negative, auc``: the exact area.
 
     Equal scores are counted first, and neighbouring ones are then merged on a grid. A cell that holds too many
     rows for one task is first merged on a finer grid, so no task sees too many scores however closely they crowd.
+    A caller that knows the ``most_rows`` of any group can save the look for such cells.
     """
     keys, (coarse, fine, _) = [quoted(key) for key in by], GRID_BITS
     cases, cell = _cases(df, label, score, keys), grid_cell("_score", coarse)
     sizes = cases.groupBy(*keys, cell.alias("_cell")).agg(F.expr("count(*) AS _size"))
-    limit = settings.small_group_rows(df.sparkSession)
-    runs = _tied_runs(cases, keys)
-    if not (crowded := pin(sizes.where(f"_size > {limit}").drop("_size"))).isEmpty():
-        placed, lookup = runs.withColumn("_cell", cell), Lookup.measure(crowded, [*by, "_cell"])
+    limit = CELL_ROWS_PER_GROUP_ROW * settings.small_group_rows(df.sparkSession)
+    runs, crowded = _tied_runs(cases, keys), sizes.where(f"_size > {limit}").drop("_size")
+    if most_rows > limit and not crowded.isEmpty():
+        placed, lookup = runs.withColumn("_cell", cell), Lookup.measure(pin(crowded), [*by, "_cell"])
         thinned = _merge_runs(lookup.attach(placed, "semi"), keys, fine)
         runs = thinned.unionByName(lookup.attach(placed, "anti").drop("_cell"))
     return _area(_merge_runs(runs, keys, coarse), keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillgauge.functions.columns import finite
 from tillgauge.functions.moments import pair_moments, pearson
-from tillgauge.operators.profiling import describe_table, marginals, missing_value_counts
+from tillgauge.operators.profiling import MARGINAL_COUNT, describe_table, marginals, missing_value_counts
 from tillgauge.operators.relational import head_rows, segment_or_top, select_columns
 from tillgauge.parallel import concurrently
 from tillgauge.plans import distributions
@@ -72,7 +72,7 @@ def _report_labelled(examples: Examples, report: Report) -> None:
 def _report_counted(rows: DataFrame, report: Report) -> None:
     """One scan's counts give the quartiles, the labels' thresholds and the category codes."""
     counted = marginals(rows, [PURCHASE_COUNT, SCORE, AMOUNT, *CATEGORICAL])
-    purchase_counts = counted.where(F.col("column_name") == PURCHASE_COUNT).select(PURCHASE_COUNT, "n")
+    purchase_counts = counted.select(PURCHASE_COUNT, F.col(MARGINAL_COUNT).alias("n")).dropna()
     concurrently(
         report.spark,
         lambda: _report_labelled(Examples.from_clean(rows, counted), report),

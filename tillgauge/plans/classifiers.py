@@ -20,7 +20,7 @@ from tillgauge.operators.cleaning import fill_missing, median_fills
 from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.evaluation import confusion_dense
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.operators.profiling import marginals
+from tillgauge.operators.profiling import MARGINAL_COUNT, MARGINAL_NAME, marginals
 from tillgauge.operators.roc import roc_auc
 from tillgauge.operators.splits import train_test_split
 from tillgauge.parallel import concurrently
@@ -92,8 +92,8 @@ class Examples:
         """Clean and label raw purchases. Fills, thresholds and codes all come from one scan's counts."""
         columns = list(dict.fromkeys([*FILLED, *label_columns(labels), *CATEGORICAL]))
         counted = marginals(raw.withColumn("is_valid", all_present(*CRITICAL)), columns, by=["is_valid"])
-        fills = median_fills(counted, FILLED, weight="n")
-        own_score = F.when(F.col("column_name") == SCORE, F.col(SCORE))
+        fills = median_fills(counted, FILLED, weight=MARGINAL_COUNT)
+        own_score = F.when(F.col(MARGINAL_NAME) == SCORE, F.col(SCORE))
         clean_counts = fill_missing(counted.where("is_valid"), {SCORE: fills[SCORE]}).withColumn(SCORE, own_score)
         return cls.from_clean(valid(fill_missing(raw, fills)), clean_counts, labels)
 
@@ -102,12 +102,11 @@ class Examples:
         cls, rows: DataFrame, counted: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER)
     ) -> "Examples":
         """Label clean purchases, given the ``marginals`` of their categories and of the labels' columns."""
-        categories = counted.select("column_name", F.coalesce(*CATEGORICAL).alias("value"), "n").dropna()
         return cls(
             *concurrently(
                 rows.sparkSession,
                 lambda: with_labels(rows, labels, counted),
-                lambda: CategoryCodes.from_counts(categories, CATEGORICAL),
+                lambda: CategoryCodes.from_marginals(counted, CATEGORICAL),
             )
         )
 
@@ -156,10 +155,9 @@ def _assess(scored: DataFrame, classifier: Classifier, n_usable: int, report: Re
     label = classifier.label
     scores = ["raw_score"] if classifier.ranks_by_raw_score else ["probability", "raw_score"]
     rankings = scored.unpivot(label, scores, "ranking", "score")
+    ranked = roc_auc(rankings, label, "score", by=["ranking"], most_rows=n_usable).select("ranking", "auc")
     matrix, areas = concurrently(
-        report.spark,
-        lambda: sorted(confusion_dense(scored, label).collect()),
-        lambda: dict(roc_auc(rankings, label, "score", by=["ranking"]).select("ranking", "auc").collect()),
+        report.spark, lambda: sorted(confusion_dense(scored, label).collect()), lambda: dict(ranked.collect())
     )
     report.note(f"{classifier.name}_confusion", [cell.asDict() for cell in matrix])
     cells = {(actual, predicted): n for actual, predicted, n in matrix}

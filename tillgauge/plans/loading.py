@@ -5,11 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from tillgauge.functions import sql
 from tillgauge.functions.columns import finite
-from tillgauge.functions.csv_fields import INFERRED_TYPES, narrowest_type, parse_field
+from tillgauge.functions.csv_fields import INFERRED_TYPES, narrowest_type
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import DESCRIPTION_FIELDS
 from tillgauge.operators.validation import faulty_lines
@@ -54,9 +54,10 @@ def _describe_columns(records: DataFrame, headers: DataFrame) -> DataFrame:
     """The type and the summary of each column of each ``folder``, from one aggregate over all their fields."""
     widths = Lookup.measure(headers.selectExpr("folder", "size(names) AS width"), ["folder"])
     values = csv_files.field_values(widths.attach(records), "slice(fields, 1, width)", ["folder"])
-    numbers = values.withColumn("number", parse_field("text", DoubleType())).withColumn("number", finite("number"))
+    typed = values.withColumn("type_no", narrowest_type("text"))
+    numbers = typed.withColumn("number", F.expr("try_cast(text AS double)")).withColumn("number", finite("number"))
     # With a set among the aggregates, Spark hashes the groups. For text extremes alone it would sort all fields.
-    widest = F.array_max(F.collect_set(narrowest_type("text")))
+    widest = F.array_max(F.collect_set("type_no"))
     of_numbers = f"count(number), avg(number), {sql.sample_stddev('number')}, min(number), max(number), NULL, NULL"
     of_text = "count(*), NULL, NULL, NULL, NULL, min(text), max(text)"
     summaries = F.expr(sql.records(DESCRIPTION_FIELDS, [[of_numbers], [of_text]]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillgauge.functions.columns import all_finite, all_present, all_set, numeric_columns
 from tillgauge.operators.cleaning import drop_invalid, fill_missing, impute_median, median_fills
 from tillgauge.operators.labels import exceeds, reaches_all
-from tillgauge.operators.profiling import frequencies
+from tillgauge.operators.profiling import MARGINAL_COUNT, frequencies
 from tillgauge.operators.quantiles import find_quantiles
 from tillgauge.operators.splits import trains_by_key
 from tillgauge.sources.tables import read_table
@@ -105,7 +105,7 @@ def with_labels(
     rows: DataFrame, labels: Sequence[str] = (OUTCOME, HIGH_SPENDER), counted: DataFrame | None = None
 ) -> Labelled:
     """Label clean rows. Both labels' thresholds share their scans, or come from the rows' ``counted`` marginals."""
-    columns, (source, weight) = label_columns(labels), (rows, None) if counted is None else (counted, "n")
+    columns, (source, weight) = label_columns(labels), (rows, None) if counted is None else (counted, MARGINAL_COUNT)
     found = find_quantiles(source, columns, [0.5, HIGH_SPENDER_QUANTILE], weight=weight)
     median, tops = found[SCORE].values[0], {name: found[name].values[1] for name in columns}
     thresholds = {OUTCOME: {SCORE: median}, HIGH_SPENDER: tops}
