@@ -5,8 +5,10 @@ MLlib grows the tree. It is applied as a nested SQL expression, which needs no f
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from math import inf, nextafter
 
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,11 @@ from tillgauge.models.training import training_examples, with_prediction
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.operators.profiling import MARGINAL_COUNT, marginals
 from tillgauge.operators.quantiles import find_quantiles
 from tillgauge.operators.splits import SEED
 from tillgauge.parallel import concurrently
 from tillgauge.reports import Report
-from tillgauge.storage import small_table
+from tillgauge.storage import cached, small_table
 
 MAX_DEPTH = 5
 
@@ -93,13 +94,16 @@ def _declare_levels(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     return examples.withMetadata("features", features).withMetadata("label", label)
 
 
-def _bin_sql(name: str, edges: Sequence[float], first: int = 0) -> str:
-    """SQL that bisects for the number of sorted edges below a column's value."""
+def _binned(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace each of these columns by the number of its edges that lie below the value."""
     if not edges:
-        return str(first)
-    middle = len(edges) // 2
-    lower, upper = _bin_sql(name, edges[:middle], first), _bin_sql(name, edges[middle + 1 :], first + middle + 1)
-    return f"if({quoted(name)} <= {literal(edges[middle])}, {lower}, {upper})"
+        return rows
+    # A bucket includes its lower end and a bin its upper one, so buckets begin just above the edges.
+    splits = [sorted({-inf, *(nextafter(edge, inf) for edge in own), inf}) for own in edges.values()]
+    values, bins = ([f"_{kind}_{place}" for place in range(len(edges))] for kind in ("value", "bin"))
+    plainly_named = rows.withColumnsRenamed(dict(zip(edges, values)))
+    bucketed = Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins).transform(plainly_named)
+    return bucketed.drop(*values).withColumnsRenamed(dict(zip(bins, edges)))
 
 
 def fit_tree(
@@ -111,21 +115,21 @@ def fit_tree(
     MLlib sees them, so the thresholds depend neither on the number of categories nor on the layout of the files.
     """
     usable = train.where(encoder.is_usable() & all_finite(label))
-    counted, shares = marginals(usable, encoder.names), [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
-    quantiles, codes = concurrently(
-        train.sparkSession,
-        lambda: find_quantiles(counted, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS, weight=MARGINAL_COUNT),
-        lambda: CategoryCodes.from_marginals(counted, encoder.categorical),
-    )
-    encoder = replace(encoder, codes=codes)
-    edges = {name: sorted(set(found.values) - {None}) for name, found in quantiles.items()}
-    binned = usable.withColumns({name: F.expr(_bin_sql(name, own)) for name, own in edges.items()})
-    with training_examples(encoder.encode(binned), label, encoder.inputs) as (examples, n):
-        if not n:
-            return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
-        bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
-        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
-        model = learner.fit(_declare_levels(examples, encoder))
+    shares = [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
+    with cached(usable.select(*map(quoted, [label, *encoder.names]))) as rows:
+        quantiles, codes = concurrently(
+            train.sparkSession,
+            lambda: find_quantiles(rows, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS),
+            lambda: CategoryCodes.fit(rows, encoder.categorical),
+        )
+        encoder = replace(encoder, codes=codes)
+        edges = {name: sorted(set(found.values)) for name, found in quantiles.items() if found.n}
+        with training_examples(encoder.encode(_binned(rows, edges)), label, encoder.inputs) as (examples, n):
+            if not n:
+                return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
+            bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
+            learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
+            model = learner.fit(_declare_levels(examples, encoder))
     importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))
     return TreeClassifier(encoder, Node.from_mllib(model, encoder.inputs).in_units(edges), importances)
 

@@ -56,8 +56,6 @@ class CategoryCodes:
     @classmethod
     def from_marginals(cls, counted: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
         """Rank the values by a table of ``marginals`` that covers the columns, without a scan."""
-        if not columns:
-            return cls({})
         counts = counted.select(MARGINAL_NAME, F.coalesce(*map(column, columns)), MARGINAL_COUNT)
         return cls._from_counts(counts.toDF("column_name", "value", "n").dropna(), columns)
 
