@@ -81,5 +81,10 @@ def test_repeated_rows_null_keys_and_clashing_columns(table):
     assert Counter(map(tuple, kept)) == Counter((*row, 1, 2, 3, 4) for row in [rows[0], *rows[3:]])
 
 
+def test_the_smallest_key_of_each_class_stays(table):
+    rows = [(3, prose(0, 50)), (2, prose(0, 51)), (None, prose(0, 50)), (4, prose(1, 50)), (5, None), (6, None)]
+    assert sorted(row.doc_id for row in drop_near_duplicates(table(DOCS, rows)).collect()) == [2, 4, 5, 6]
+
+
 def test_empty_table(table):
     assert similarity_classes(table(DOCS)).collect() == []

@@ -220,7 +220,11 @@ def drop_near_duplicates(
     """
     work = spare_name(docs)
     classed, found = _with_class(docs, similarity, key, text, PART_TEXTS, work), F.col(work)
+    leads = found.isNotNull() & found["class_id"].eqNullSafe(column(key))
+    # Settling ties takes two more shuffles of the rows, so a scan of the keys first shows whether there can be any.
+    if not docs.groupBy(column(key).alias("id")).count().where("count > 1").count():
+        return classed.where(found.isNull() | leads).drop(work)
     row = F.struct(*map(column, docs.columns))
-    leaders = classed.where(found.isNotNull() & found["class_id"].eqNullSafe(column(key)))
+    leaders = classed.where(leads)
     firsts = leaders.groupBy(found["root"]).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
     return classed.where(found.isNull()).drop(work).union(firsts)
