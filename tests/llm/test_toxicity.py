@@ -38,6 +38,14 @@ def test_held_out_texts_are_judged_rightly_in_every_category(table, docs):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_the_fit_does_not_depend_on_how_the_sample_arrives(table, docs, configure):
+    labels = table(LABELS, map(marks, range(600)))
+    [whole] = fit_chain(docs, labels, ["toxic"]).models
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    [pieced] = fit_chain(docs.repartition(5), labels, ["toxic"]).models
+    assert np.array_equal(whole.word_weights, pieced.word_weights)
+
+
 def test_out_of_fold_probabilities_know_nothing_of_their_own_labels():
     blocks, inputs = [Bags.of(pa.array([document(key)[1] for key in range(300)]))], np.zeros((300, 0))
     labels, folds = np.array([marks(key)[1] for key in range(300)], float), np.arange(300) % 4

@@ -104,7 +104,9 @@ def fit_chain(
     sample = examples.where(F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False)).orderBy("draw").toArrow()
 
     blocks = []
-    for batch in sample.to_batches(EXAMPLES_PER_BLOCK):
+    # Blocks are cut by count and not as the rows arrived, so that sums round alike in every run.
+    for start in range(0, len(sample), EXAMPLES_PER_BLOCK):
+        [batch] = sample.slice(start, EXAMPLES_PER_BLOCK).combine_chunks().to_batches()
         parts = (batch["features"].value_lengths(), batch["features"].flatten(), batch["values"].flatten())
         blocks.append(Bags(*[part.to_numpy() for part in parts]))
     targets = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
