@@ -2,6 +2,8 @@
 
 import os
 import random
+import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from tillgauge.llm.jobs import PIECE_MODEL, piece_model
 from tillgauge.llm.piece_lattice import Lattice
-from tillgauge.llm.sentence_pieces import decode, encode, nth_best_ids
+from tillgauge.llm.sentence_pieces import PieceModel, decode, encode, nth_best_ids
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +22,27 @@ def model():
     return piece_model()
 
 
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def unigram_file(scores):
+    """A lossless unigram model with these pieces, in SentencePiece's protocol buffer format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *[piece(f"<0x{number:02X}>", 0, byte) for number in range(256)]]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    with_byte_fallback, keeping_all_spaces = b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(pieces) + field(2, with_byte_fallback) + field(3, field(1, b"identity") + keeping_all_spaces)
+
+
 def best_scores(lattice, text, n):
     """The n best scores over the whole text, by keeping the n best at every offset."""
     scores = [[0.0]]
@@ -47,24 +70,56 @@ def test_both_searches_agree_with_exhaustive_scores_on_tied_vocabularies(scores,
     assert (score, score - gap) == (*expected, float("-inf"))[:2]
 
 
-def test_documents_get_their_true_n_best_and_each_decodes_to_the_text(table, model):
+def test_documents_get_their_true_n_best_and_each_decodes_to_the_text(table, model, library):
     draw = random.Random(0)
     texts = ["".join(draw.choices("the  rain\n.,é中😀͸<s>", k=draw.randrange(40))) for _ in range(150)]
     texts += [*ODD_TEXTS, " ", "a▁b ▁", " " * 70, "Internationalisation's hard.", prose(0, 8_000)]
     ranked = [nth_best_ids(rank).alias(f"rank_{rank}") for rank in range(1, 7)]
     found = decode(encode(table(DOCS, enumerate(texts)).coalesce(2), model, 5), model).select("*", *ranked).collect()
-    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    score_of = dict.fromkeys(model.lattice.byte_ids, 0.0) | dict(model.lattice.pieces.values())
     assert len(found) == len(texts)
     for row in found:
         text, paths = row.text or "", [path for rank in range(1, 7) if (path := row[f"rank_{rank}"]) is not None]
         scores = [row.score, *[alternative.score for alternative in row.alternatives]]
         assert scores == best_scores(model.lattice, f" {text}" if text else "", 5)
         assert len(set(map(tuple, paths))) == len(scores)
-        assert len({score - sum(map(library.get_score, path)) for score, path in zip(scores, paths)}) == 1
+        assert len({score - sum(map(score_of.get, path)) for score, path in zip(scores, paths)}) == 1
         assert all(library.decode(path) == text for path in paths)
         assert row.round_trips and row.decoded == text and row.n_pieces == len(row.ids)
 
 
+def test_a_unigram_model_gives_the_n_best_of_sentencepiece_itself(table, tmp_path):
+    # The vocabulary and its scores are made up for the test.
+    draw, path = random.Random(1), tmp_path / "unigram.model"
+    pieces = ["".join(letters) for length in (1, 2, 3) for letters in product("▁abcdeé", repeat=length)]
+    path.write_bytes(unigram_file({piece: -draw.randrange(2 << 12, 9 << 12) / 4096 for piece in pieces}))
+    own = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(draw.choices(" abcdeé", k=draw.randrange(4, 60))) for _ in range(200)]
+    encoded = encode(table(DOCS, enumerate(texts)).coalesce(2), PieceModel.load(str(path)), 5)
+    found = encoded.select("text", *map(nth_best_ids, range(1, 6))).collect()
+
+    def total(ids):
+        return sum(map(own.get_score, ids))
+
+    assert len(found) == len(texts)
+    for text, *paths in found:
+        # Paths of equal score may come in either order, so the longer list shows all that tie for the last place.
+        expected = own.nbest_encode_as_ids(text, 20)
+        assert list(map(total, paths)) == list(map(total, expected[:5]))
+        assert all(ids in expected for ids in paths)
+
+
+def test_a_bpe_model_gives_about_as_few_pieces_as_its_merges(table, model, library):
+    text = (
+        "The committee published its recommendations in 2019, although several members remained unconvinced.\n"
+        "    International shipping accounts for roughly 3% of emissions, and regulation is difficult to enforce."
+    )
+    found, merged = encode(table(DOCS, [(1, text)]), model).first(), library.encode(text)
+    assert found.n_pieces <= 1.05 * len(merged)
+    assert len(set(found.ids) & set(merged)) >= 0.85 * len(set(merged))
+    assert -15 * found.n_pieces < found.score < 0
+
+
 def test_repeated_rows_and_clashing_columns(table, model):
     docs = table(DOCS, [(None, "aaaaaaa tie")] * 2 + [(1, "")]).selectExpr("*", "1 AS work", "2 AS ids")
     first, second, empty = encode(docs, model, 1).collect()

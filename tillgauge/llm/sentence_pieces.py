@@ -1,10 +1,11 @@
 """Encoding whole documents as their N best SentencePiece segmentations, and decoding ids back to text.
 
-A path's score is the sum of the model's scores for its pieces. For a unigram model the best path is
-SentencePiece's own encoding. A BPE model's scores are merge ranks, so its best path is a valid spelling of
-the text in that vocabulary but not always the one that replaying the merges gives.
+A path's score is the sum of the log probabilities of its pieces. A unigram model stores those, and its best
+paths are SentencePiece's own. A BPE model stores merge ranks, from which the probabilities are estimated. Its
+best path is about as short as the encoding that replaying the merges gives, but not always the same.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -27,6 +28,9 @@ SPACE_MARK = "▁"
 # Each distinct segment of a chunk is solved once, so larger chunks save work.
 CHUNK_BYTES = 4 << 20
 
+# Estimated scores are multiples of this, so that their sums are exact in any order.
+SCORE_STEP = 2.0**-16
+
 _EDIT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _ENCODED_FIELDS = (
@@ -36,6 +40,17 @@ _ENCODED_FIELDS = (
 )
 
 
+def _scored_by_rank(pieces: Mapping[str, tuple[int, float]]) -> dict[str, tuple[int, float]]:
+    """The pieces with log probabilities by Zipf's law in place of their merge ranks.
+
+    Ranks cannot be added up as they are: two early merges would beat the later one that joins them.
+    """
+    ranked = sorted(pieces, key=lambda piece: (-pieces[piece][1], pieces[piece][0]))
+    weights = 1 / np.arange(1, len(ranked) + 1)
+    scores = np.round(np.log(weights / weights.sum()) / SCORE_STEP) * SCORE_STEP
+    return {piece: (pieces[piece][0], score) for piece, score in zip(ranked, scores.tolist())}
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary's lattice, the bytes that each id decodes to, and whether a text gets a leading space."""
@@ -47,7 +62,10 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a model file on the submitting machine. It must be lossless: byte fallback, and no normalising."""
+        """Read a model file on the submitting machine. It must be lossless: byte fallback, and no normalising.
+
+        Scores that are all whole numbers are taken for merge ranks.
+        """
         source = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces, byte_ids, surfaces = {}, {}, []
         for number in range(source.get_piece_size()):
@@ -65,6 +83,8 @@ class PieceModel:
         normalised = source.normalize(probe).replace(SPACE_MARK, " ")
         if len(byte_ids) != 256 or normalised.removeprefix(" ") != probe:
             raise ValueError(f"{path} cannot give every text back: it normalises, or has no byte fallback.")
+        if all(score.is_integer() for _, score in pieces.values()):
+            pieces = _scored_by_rank(pieces)
         lattice = Lattice(pieces, [byte_ids[byte] for byte in range(256)])
         return cls(lattice, pa.array(surfaces, pa.large_binary()), source.unk_id(), normalised != probe)
 
