@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from tillgauge.functions import sql
 from tillgauge.functions.columns import finite
 from tillgauge.functions.csv_fields import INFERRED_TYPES, narrowest_type
-from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.profiling import DESCRIPTION_FIELDS
 from tillgauge.operators.validation import faulty_lines
 from tillgauge.parallel import concurrently
@@ -51,10 +50,11 @@ def _channel() -> Column:
 
 
 def _describe_columns(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The type and the summary of each column of each ``folder``, from one aggregate over all their fields."""
-    widths = Lookup.measure(headers.selectExpr("folder", "size(names) AS width"), ["folder"])
-    values = csv_files.field_values(widths.attach(records), "slice(fields, 1, width)", ["folder"])
-    typed = values.withColumn("type_no", narrowest_type("text"))
+    """The type and the summary of each column of each ``folder``, from one aggregate over all their fields.
+
+    Records never meet the headers. Figures of surplus fields drop out when the columns get their names.
+    """
+    typed = csv_files.field_values(records, "fields", ["folder"]).withColumn("type_no", narrowest_type("text"))
     numbers = typed.withColumn("number", F.expr("try_cast(text AS double)")).withColumn("number", finite("number"))
     # With a set among the aggregates, Spark hashes the groups. For text extremes alone it would sort all fields.
     widest = F.array_max(F.collect_set("type_no"))
