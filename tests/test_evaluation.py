@@ -1,6 +1,7 @@
 """ROC areas, cut-offs and confusion matrices, compared with their definitions."""
 
 import sys
+from functools import partial
 
 import numpy as np
 import pytest
@@ -29,7 +30,9 @@ def models(table):
     return table("model string, label int, probability double", cases), expected
 
 
-@pytest.mark.parametrize(("area", "error"), [(roc_auc, 1e-12), (roc_auc_approx, 0.0014)])
+@pytest.mark.parametrize(
+    ("area", "error"), [(roc_auc, 1e-12), (partial(roc_auc, most_rows=3000), 1e-12), (roc_auc_approx, 0.0014)]
+)
 def test_area_is_the_share_of_pairs_won(models, area, error):
     df, expected = models
     found = {name: tuple(figures) for name, *figures in area(df, "label", by=["model"]).collect()}

@@ -11,6 +11,9 @@ DOUBLE_BITS = 53
 # power of two; a cell of one grid covers about a million cells of the next; the last is exact.
 GRID_BITS = (13, 33, DOUBLE_BITS)
 
+# Four grids that start with a sixteenth of those cells. The second still tells apart all sums of money below 100,000.
+COARSE_GRID_BITS = (9, 25, 41, DOUBLE_BITS)
+
 # Spark's fastest hash table looks at a double's low bits, which rounding leaves all zero. This refills them.
 _MIXER = 0.6180339887498949
 

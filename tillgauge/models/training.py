@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillgauge.functions.sql import quoted
 from tillgauge.storage import cached
 
+# A fit starts its tasks anew for every pass, and a task with fewer rows costs more to start than to run.
+MIN_TASK_ROWS = 60_000
+
 
 @contextmanager
 def training_examples(rows: DataFrame, label: str, inputs: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
@@ -17,7 +20,8 @@ def training_examples(rows: DataFrame, label: str, inputs: Sequence[str]) -> Ite
     entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in inputs)})")
     examples = rows.select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
     with cached(examples):
-        yield examples, examples.count()
+        n = examples.count()
+        yield examples.coalesce(max(n // MIN_TASK_ROWS, 1)), n
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 
 from tillgauge import settings
 from tillgauge.functions.columns import finite
-from tillgauge.functions.grids import DOUBLE_BITS
+from tillgauge.functions.grids import COARSE_GRID_BITS
 from tillgauge.functions.sql import quoted
 from tillgauge.operators.lookups import Lookup
 from tillgauge.operators.quantiles import cells_at_ranks, ranks_sql, share_sql
 from tillgauge.storage import pin
 
-# Every task counts cells for every large group, so the grids start coarser than those of a whole column.
-# The second still tells apart all sums of money below 100,000.
-GROUP_GRID_BITS = (9, 25, 41, DOUBLE_BITS)
-
 _ANSWER = "CASE WHEN _lo = _hi OR _within = 1 THEN _lo WHEN _within = _size THEN _hi END"
 
 
@@ -42,9 +38,10 @@ def _pick_by_sorting(rows: DataFrame, by: Sequence[str], ranks: Sequence[str], f
 def _pick_by_narrowing(values: DataFrame, large: Lookup, ranks: Sequence[str]) -> DataFrame:
     """Per large group, the array ``_picks`` of the values at the ranks."""
     by, keys = large.keys, [quoted(key) for key in large.keys]
-    first = cells_at_ranks(large.attach(values, "semi"), by, GROUP_GRID_BITS[0], f"array({', '.join(ranks)})")
+    # Every task counts cells for every large group, so the grids start coarser than those of a whole column.
+    first = cells_at_ranks(large.attach(values, "semi"), by, COARSE_GRID_BITS[0], f"array({', '.join(ranks)})")
     steps = [pin(first.withColumnRenamed("_slot", "_pick"))]
-    for bits in GROUP_GRID_BITS[1:]:
+    for bits in COARSE_GRID_BITS[1:]:
         open_cells = steps[-1].where(f"{_ANSWER} IS NULL").selectExpr(*keys, "_pick", "_lo", "_hi", "_within AS _rank")
         unsettled = Lookup.measure(open_cells, by)
         if not unsettled.n_rows:

@@ -4,8 +4,8 @@ The method is selection by narrowing. One scan counts the values in each cell of
 running totals over the cells show which cell holds the wanted rank. Often that settles it, because
 the cell holds one distinct value (always so for whole numbers up to 8,192) or the rank lies close
 enough to its edge. Otherwise the next scan looks at that cell alone on a finer grid. The third grid
-is exact, so there are never more than three scans. Only cell counts are shuffled, one row per
-quantile is collected, and the result does not depend on how the table is partitioned.
+is exact, so there are at most three scans, or four for a rough answer, which starts coarser. Only cell counts
+are shuffled, one row per quantile is collected, and the result does not depend on how the table is partitioned.
 
 Nulls, NaN and infinities are ignored.
 """
@@ -19,12 +19,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgauge.functions.grids import GRID_BITS, grid_cell
+from tillgauge.functions.grids import COARSE_GRID_BITS, GRID_BITS, grid_cell
 from tillgauge.functions.sql import finite, literal, quoted, row_weight
 from tillgauge.storage import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# From this rank error on, the coarse grid nearly always settles a quantile in one scan.
+ROUGH_RANK_ERROR = 0.01
+
 # A column's name, and the SQL for one of the ranks wanted from it.
 _Target = tuple[str, str]
 
@@ -128,13 +131,14 @@ def _values_at_ranks(
 ) -> tuple[dict[str, int], dict[_Target, float]]:
     """Each column's count of values, and its value at each of the ranks."""
     counts, cells = {}, {}
-    for number, slot, n, cell in _scan(df, list(map(finite, columns)), GRID_BITS[0], f"array({', '.join(ranks)})"):
+    first, *finer = COARSE_GRID_BITS if rank_error >= ROUGH_RANK_ERROR else GRID_BITS
+    for number, slot, n, cell in _scan(df, list(map(finite, columns)), first, f"array({', '.join(ranks)})"):
         counts[columns[number]], cells[columns[number], ranks[slot]] = n, cell
 
     def answer(target: _Target) -> float | None:
         return cells[target].answer(slack=math.floor(rank_error * counts[target[0]]))
 
-    for bits in GRID_BITS[1:]:
+    for bits in finer:
         if unsettled := {target: cell for target, cell in cells.items() if answer(target) is None}:
             cells.update(_refine(df, unsettled, bits))
     return counts, {target: answer(target) for target in cells}

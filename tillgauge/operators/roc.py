@@ -87,14 +87,16 @@ def roc_auc(
 
     Equal scores are counted first, and neighbouring ones are then merged on a grid. A cell that holds too many
     rows for one task is first merged on a finer grid, so no task sees too many scores however closely they crowd.
-    A caller that knows the ``most_rows`` of any group can save the look for such cells.
+    If a caller knows the ``most_rows`` of any group and they fit one task, no grid is needed.
     """
     keys, (coarse, fine, _) = [quoted(key) for key in by], GRID_BITS
     cases, cell = _cases(df, label, score, keys), grid_cell("_score", coarse)
+    runs, limit = _tied_runs(cases, keys), CELL_ROWS_PER_GROUP_ROW * settings.small_group_rows(df.sparkSession)
+    if most_rows <= limit:
+        return _area(runs, keys)
     sizes = cases.groupBy(*keys, cell.alias("_cell")).agg(F.expr("count(*) AS _size"))
-    limit = CELL_ROWS_PER_GROUP_ROW * settings.small_group_rows(df.sparkSession)
-    runs, crowded = _tied_runs(cases, keys), sizes.where(f"_size > {limit}").drop("_size")
-    if most_rows > limit and not crowded.isEmpty():
+    crowded = sizes.where(f"_size > {limit}").drop("_size")
+    if not crowded.isEmpty():
         placed, lookup = runs.withColumn("_cell", cell), Lookup.measure(pin(crowded), [*by, "_cell"])
         thinned = _merge_runs(lookup.attach(placed, "semi"), keys, fine)
         runs = thinned.unionByName(lookup.attach(placed, "anti").drop("_cell"))
