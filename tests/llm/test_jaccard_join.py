@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, components, lower_ascii, prose, split_words
+from tillgauge.llm import jaccard_join
 from tillgauge.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillgauge.llm.minhash import Similarity
 
@@ -22,6 +23,12 @@ def jaccard(one, other):
     return len(one & other) / max(len(one | other), 1)
 
 
+def exact_links(texts):
+    sets = list(map(shingles, texts))
+    pairs = combinations(range(len(sets)), 2)
+    return [(a, b) for a, b in pairs if sets[a] & sets[b] and jaccard(sets[a], sets[b]) >= 0.8]
+
+
 def edited(text, n_edits, draw):
     words = text.split()
     for place in draw.sample(range(len(words)), n_edits):
@@ -63,14 +70,37 @@ def test_classes_and_links_match_brute_force(table, configure, part_texts):
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(4, 30_000), prose(4, 29_000), prose(4, 20_000) + " " + prose(5, 10_000)]
     draw.shuffle(texts)
     found = by_id(similarity_classes(table(DOCS, enumerate(texts)), part_texts=part_texts))
-    sets = list(map(shingles, texts))
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] & sets[b] and jaccard(sets[a], sets[b]) >= 0.8]
+    links = exact_links(texts)
     degrees = Counter(node for link in links for node in link)
     assert {key: row.n_links for key, row in found.items()} == {key: degrees[key] for key in found}
     assert {key: row.class_id for key, row in found.items()} == components(found, links)
 
 
+def test_crowds_keep_one_text_of_each_exact_class(table):
+    draw, story = random.Random(6), prose(1, 300).split()
+    # A tight core with a fringe, two groups that share buckets but are not alike enough, and a chain.
+    texts = [edited(prose(0, 150), draw.choice([1, 1, 1, 2, 3, 4]), draw) for _ in range(120)]
+    texts += [edited(f"{prose(2, 160)} {prose(seed, 40)}", 1, draw) for seed in (3, 4) for _ in range(40)]
+    texts += [" ".join(story[start : start + 150]) for start in range(0, 150, 2)]
+    texts += [prose(0, 150), prose(5, 50), prose(5, 51), *ODD_TEXTS]
+    draw.shuffle(texts)
+    kept = by_id(drop_near_duplicates(table(DOCS, enumerate(texts)), part_texts=3))
+    assert set(kept) == set(components(range(len(texts)), exact_links(texts)).values())
+
+
+def test_dropping_a_crowd_shuffles_a_fixed_number_of_signatures_per_text(table, monkeypatch):
+    n_shuffled, survivors = [], jaccard_join._survivors
+
+    def counting(tiled, similarity):
+        n_shuffled.append(tiled.count())
+        return survivors(tiled, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_survivors", counting)
+    texts = [f"{prose(0, 100)} visitor{number}" for number in range(1_000)]
+    assert list(by_id(drop_near_duplicates(table(DOCS, enumerate(texts)), part_texts=20))) == [0]
+    assert sum(n_shuffled) <= 3 * Similarity().bands * len(texts)
+
+
 def test_repeated_rows_null_keys_and_clashing_columns(table):
     rows = [(2, prose(0, 50)), (2, prose(0, 50)), (None, prose(0, 51)), (2, prose(1, 9)), (None, "alone"), (5, None)]
     docs = table(DOCS, rows).selectExpr("*", "1 AS node", "2 AS work", "3 AS n_links", "4 AS row")

@@ -8,9 +8,12 @@
 
 Steps 2 and 3 work on *tiles*. A crowd of texts is cut into parts of bounded size, and a tile holds one part
 or two, so that each pair meets in exactly one. Pairs exist only inside a task, which returns a row per text.
+
+Counting links takes every tile. Classes alone do not: a crowd is first connected through a few tiles per part,
+and then only the pairs that could still join two classes are looked at.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +33,9 @@ from tillgauge.storage import pin
 PART_TEXTS = 2048
 SHINGLES_PER_TEXT = 256
 
+# Up to so many parts, all the tiles of a bucket cost no more than connecting it first would.
+FEW_PARTS = 4
+
 PAIRS_AT_ONCE = 1 << 17
 MATRIX_CELLS = 1 << 22
 
@@ -55,7 +61,8 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity, part_texts: int
     """The texts that share any bucket, with those ``buckets`` and the ``cell`` that they are verified in.
 
     A text's anchor is the least text in its buckets. Near copies mostly have the same one, so cells cut
-    from the texts of one anchor keep them together, and a text is fetched for few tiles.
+    from the texts of one anchor keep them together, and a text is fetched for few tiles. An anchor's cells
+    form a ring, and ``neighbours`` holds the text's own and the two beside it.
     """
     width = similarity.band_values * VALUE_BYTES
     tagged = distinct.withColumn("tag", F.xxhash64("node"))
@@ -70,7 +77,38 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity, part_texts: int
     members = pin(tagged.join(memberships, "tag").select("node", "signature", "n_shingles", "anchor", "buckets"))
     n_cells = F.ceil(F.sum(F.col("n_shingles") + SHINGLES_PER_TEXT) / (part_texts * SHINGLES_PER_TEXT))
     placed = skew_join(members, members.groupBy("anchor").agg(n_cells.alias("n_cells")), ["anchor"])
-    return placed.selectExpr("node", "signature", "buckets", "xxhash64(anchor, pmod(xxhash64(node), n_cells)) AS cell")
+    ring = [F.expr(f"xxhash64(anchor, pmod(xxhash64(node) % n_cells + {step}, n_cells))") for step in (0, -1, 1)]
+    cells = {"cell": ring[0], "neighbours": F.array_distinct(F.array(*ring))}
+    return placed.withColumns(cells).select("node", "signature", "buckets", *cells)
+
+
+def _seats(members: DataFrame, root: str = "node") -> DataFrame:
+    """A row for each text in each of its buckets. Texts of one ``clan`` are already known to be connected."""
+    return members.selectExpr("node", "signature", "cell", "neighbours", f"xxhash64({root}) AS clan", "inline(buckets)")
+
+
+def _tiles(
+    seats: DataFrame, part: str = "pmod(xxhash64(node), n_parts)", partners: str = "sequence(0, n_parts - 1)"
+) -> DataFrame:
+    """Each seat in the tile ``low, high`` that its part forms with each partner; by default, with every part."""
+    kept = ["node", "signature", "cell", "clan", "bucket", "band"]
+    paired = seats.selectExpr(*kept, f"{part} AS part", f"explode({partners}) AS partner")
+    return paired.selectExpr(*kept, "part", "least(part, partner) AS low", "greatest(part, partner) AS high")
+
+
+def _open_tiles(crowds: DataFrame, part_texts: int) -> DataFrame:
+    """The tiles in which all pairs of a bucket meet, but for those within its largest clan."""
+    sizes = crowds.groupBy("bucket", "clan").agg(F.count("*").alias("size"))
+    layouts = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(size, clan)).clan AS largest"),
+        F.expr(f"ceil(max(size) / {part_texts}) AS n_settled"),
+        F.expr(f"ceil((sum(size) - max(size)) / {part_texts}) AS n_open"),
+    )
+    return _tiles(
+        skew_join(crowds, layouts.where("n_open > 0"), ["bucket"]),
+        part="if(clan = largest, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))",
+        partners="sequence(0, n_open - 1 + if(clan = largest, 0, n_settled))",
+    )
 
 
 def _candidates(tiles: pa.RecordBatch, signatures: np.ndarray, n_bands: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,16 +129,17 @@ def _candidates(tiles: pa.RecordBatch, signatures: np.ndarray, n_bands: int) ->
         yield left, right
 
 
-def _survivors(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _survivors(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, low, high, part``: each text of cell ``part``, for every two cells where a pair of it survived."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, ["bucket", "band", "low", "high"]):
             signatures = bytes_of(tiles["signature"])[0].view(np.uint16).reshape(len(tiles), -1)
             cells, cell_of = np.unique(tiles["cell"].to_numpy(), return_inverse=True)
-            meetings = np.zeros(0, np.int64)
-            for candidates in _candidates(tiles, signatures, similarity.bands):
-                left, right = similarity.prune(signatures, *candidates)
+            clan, meetings = tiles["clan"].to_numpy(), np.zeros(0, np.int64)
+            for left, right in _candidates(tiles, signatures, similarity.bands):
+                apart = clan[left] != clan[right]
+                left, right = similarity.prune(signatures, left[apart], right[apart])
                 meetings = np.sort(np.concatenate((meetings, left << 32 | cell_of[right], right << 32 | cell_of[left])))
                 meetings = meetings[run_starts(meetings)]
             rows = meetings >> 32
@@ -108,12 +147,7 @@ def _survivors(members: DataFrame, similarity: Similarity) -> DataFrame:
             low, high = np.minimum(own, other), np.maximum(own, other)
             yield pa.record_batch({"node": tiles["node"].take(rows), "low": low, "high": high, "part": own})
 
-    tiles = (
-        members.selectExpr("node", "signature", "cell", "inline(buckets)")
-        .selectExpr("*", "pmod(xxhash64(node), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS partner")
-        .selectExpr("* EXCEPT (n_parts, partner)", "least(part, partner) AS low", "greatest(part, partner) AS high")
-    )
-    ordered = tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "band", "low", "high", "part")
+    ordered = tiled.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "band", "low", "high", "part")
     return ordered.mapInArrow(prune, "node binary, low bigint, high bigint, part bigint").distinct()
 
 
@@ -174,12 +208,34 @@ def _links(survivors: DataFrame, distinct: DataFrame, texts: DataFrame, similari
     return ordered.mapInArrow(verify, "node binary, other binary, n_links bigint")
 
 
-def _with_class(docs: DataFrame, similarity: Similarity, key: str, text: str, part_texts: int, into: str) -> DataFrame:
-    """The documents with a struct of ``root, class_id, n_links`` that is null for those without links."""
+def _spanning_links(members: DataFrame, links_in: Callable[[DataFrame], DataFrame], part_texts: int) -> DataFrame:
+    """Enough links to give the classes that all links give, with work in proportion to a group of near copies."""
+    is_crowded = F.col("n_parts") > FEW_PARTS
+    seats = _seats(members)
+    if seats.where(is_crowded).isEmpty():
+        return links_in(_tiles(seats))
+    first_links = links_in(_tiles(seats.where(is_crowded), part="cell", partners="neighbours"))
+    rooted = pin(members.join(connected_components(first_links.select("node", "other")), "node", "left"))
+    seats = _seats(rooted, root="coalesce(root, node)")
+    remaining = _tiles(seats.where(~is_crowded)).union(_open_tiles(seats.where(is_crowded), part_texts))
+    return first_links.union(links_in(remaining))
+
+
+def _with_class(
+    docs: DataFrame, similarity: Similarity, key: str, text: str, part_texts: int, into: str, every_link: bool
+) -> DataFrame:
+    """The documents with a struct of ``root, class_id, n_links`` that is null for those without links.
+
+    Without ``every_link`` the classes are the same, but ``n_links`` is only a lower bound.
+    """
     texts = docs.select(digest(text_of(text)), column(key), text_of(text)).toDF("node", "id", "text")
     distinct = pin(_distinct_texts(texts, similarity))
-    survivors = _survivors(_bucket_members(distinct, similarity, part_texts), similarity)
-    links = pin(_links(survivors, distinct, texts, similarity))
+    members = _bucket_members(distinct, similarity, part_texts)
+
+    def links_in(tiled: DataFrame) -> DataFrame:
+        return pin(_links(_survivors(tiled, similarity), distinct, texts, similarity))
+
+    links = links_in(_tiles(_seats(members))) if every_link else _spanning_links(members, links_in, part_texts)
     linked = pin(
         distinct.join(links.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
         .join(connected_components(links.select("node", "other")), "node", "left")
@@ -208,18 +264,23 @@ def similarity_classes(
     work = spare_name(docs)
     found = F.col(work)
     added = {"class_id": F.coalesce(found["class_id"], column(key)), "n_links": F.coalesce(found["n_links"], F.lit(0))}
-    return _with_class(docs, similarity, key, text, part_texts, work).withColumns(added).drop(work)
+    return _with_class(docs, similarity, key, text, part_texts, work, every_link=True).withColumns(added).drop(work)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    key: str = "doc_id",
+    text: str = "text",
+    part_texts: int = PART_TEXTS,
 ) -> DataFrame:
     """Keep exactly one row of each class of ``similarity_classes``: that with the smallest key.
 
-    Of several rows with that key, the first by content stays. The columns are unchanged.
+    Of several rows with that key, the first by content stays. The columns are unchanged. Links are not counted,
+    so texts that are already connected are not compared.
     """
     work = spare_name(docs)
-    classed, found = _with_class(docs, similarity, key, text, PART_TEXTS, work), F.col(work)
+    classed, found = _with_class(docs, similarity, key, text, part_texts, work, every_link=False), F.col(work)
     leads = found.isNotNull() & found["class_id"].eqNullSafe(column(key))
     # Settling ties takes two more shuffles of the rows, so a scan of the keys first shows whether there can be any.
     if not docs.groupBy(column(key).alias("id")).count().where("count > 1").count():
