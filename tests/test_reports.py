@@ -10,7 +10,7 @@ import pytest
 from tests.support import NAN, assert_matches_sql, rows
 from tillgauge import settings
 from tillgauge.plans import cleaning, distributions, distributions_sql, model_logs, profiles_sql, segments
-from tillgauge.reports import Report, latest_report, new_report, sealed_reports
+from tillgauge.reports import Report, latest_report, new_report, newest_number, sealed_reports
 from tillgauge.storage import scratch_folder, shared_folder
 
 
@@ -38,6 +38,15 @@ def test_reports_can_be_found_by_number(spark, tmp_path):
     assert list(sealed_reports(spark, str(tmp_path), [1, 2, 100_000, 1_000_000])) == [1, 1_000_000]
 
 
+def test_the_newest_number_passes_over_unfinished_runs(spark, tmp_path):
+    assert newest_number(spark, str(tmp_path / "missing")) == 0
+    for number in (999_999, 1_000_000):
+        Report.create(spark, str(tmp_path), number).seal()
+    for number in (1_000_000, 1_000_001, 1_000_002):
+        Report.create(spark, str(tmp_path), number).note("begun", True)
+    assert newest_number(spark, str(tmp_path)) == 1_000_000
+
+
 def test_settings_are_restored_and_never_override_the_sessions_own(spark, configure):
     with pytest.raises(InterruptedError), settings.batched_listing(spark):
         assert spark.conf.get(settings.LISTING_TASKS, None)

@@ -14,7 +14,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -76,6 +76,10 @@ class Report:
         write_text(self.spark, self.path(SEAL), "")
 
 
+def _numbered(folders: Iterable[str]) -> list[tuple[int, str]]:
+    return sorted((int(found[1]), folder) for folder in folders if (found := re.search(r"/run-(\d+)-\w+$", folder)))
+
+
 def sealed_reports(spark: SparkSession, output: str, numbers: Sequence[int] = ()) -> dict[int, Report]:
     """The finished reports below an output folder, one per number, in rising order.
 
@@ -83,13 +87,18 @@ def sealed_reports(spark: SparkSession, output: str, numbers: Sequence[int] = ()
     """
     wanted = "{" + ",".join(f"{number:06d}" for number in numbers) + "}-*" if numbers else "*"
     folders = [path.removesuffix(f"/{SEAL}") for path in find_paths(spark, f"{output}/run-{wanted}/{SEAL}")]
-    numbered = [(int(found[1]), folder) for folder in folders if (found := re.search(r"/run-(\d+)-\w+$", folder))]
-    return {number: Report(spark, folder) for number, folder in sorted(numbered)}
+    return {number: Report(spark, folder) for number, folder in _numbered(folders)}
+
+
+def newest_number(spark: SparkSession, output: str) -> int:
+    """The number of the newest finished report, or 0 without one. No older folder is looked into."""
+    begun = _numbered(find_paths(spark, f"{output}/run-*"))
+    return next((number for number, _ in reversed(begun) if sealed_reports(spark, output, [number])), 0)
 
 
 def latest_report(spark: SparkSession, output: str) -> Report:
     """The current outputs of the job that writes to this folder."""
-    reports = sealed_reports(spark, output)
+    reports = sealed_reports(spark, output, [newest_number(spark, output)])
     if not reports:
         raise FileNotFoundError(f"No finished run in {output}")
     return reports[max(reports)]
@@ -102,7 +111,7 @@ def new_report(spark: SparkSession, output: str | None) -> Iterator[Report]:
     Without an output folder the report goes to a new place in the cluster's shared folder.
     """
     output = output or scratch_folder(spark, "report")
-    report = Report.create(spark, output, max(sealed_reports(spark, output), default=0) + 1)
+    report = Report.create(spark, output, newest_number(spark, output) + 1)
     yield report
     report.seal()
     log.info("Report stored in %s", report.folder)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillgauge import settings
 from tillgauge.functions.sql import quoted
-from tillgauge.reports import Report, new_report, sealed_reports
+from tillgauge.reports import Report, new_report, newest_number, sealed_reports
 from tillgauge.storage import scratch_folder, small_table
 
 # RocksDB, without the row counter that costs a second lookup for every key written.
@@ -118,9 +118,9 @@ class KeyedTable:
         return rows.groupBy(*map(quoted, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
     def _since_snapshot(self) -> list[Report]:
-        batches = sealed_reports(self.spark, self.folder)
-        snapshot = max(batches, default=0) // self.snapshot_every * self.snapshot_every
-        return [batch for number, batch in batches.items() if number >= snapshot]
+        newest = newest_number(self.spark, self.folder)
+        snapshot = newest - newest % self.snapshot_every
+        return list(sealed_reports(self.spark, self.folder, range(snapshot, newest + 1)).values())
 
     def _rows(self, batches: Sequence[Report]) -> DataFrame:
         return read_batches(self.spark, batches, "rows", StructType(list(self.schema)).add(BATCH, "long"))
