@@ -1,5 +1,6 @@
 """What the two classifiers share: cached training vectors and the rule that turns odds into a call."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -7,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgauge import settings
 from tillgauge.functions.sql import quoted
 from tillgauge.storage import cached
 
@@ -14,14 +16,41 @@ from tillgauge.storage import cached
 MIN_TASK_ROWS = 60_000
 
 
+def _fewest_tasks(rows: DataFrame, n: int) -> int:
+    task_rows = max(settings.fit_task_values(rows.sparkSession) // len(rows.columns), 1)
+    return max(math.ceil(n / task_rows), 1)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions of bounded size. Rows that would fit one task stay where they are.
+
+    A split of a compressed file grows about tenfold when cached as vectors, so the files' layout is no guide.
+    Rows are dealt in turn and by no key, so that equal rows cannot crowd a task.
+    """
+    n = rows.count()
+    fewest = _fewest_tasks(rows, n)
+    if fewest == 1:
+        return rows
+    busy_cores = min(n // MIN_TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(fewest, busy_cores))
+
+
 @contextmanager
-def training_examples(rows: DataFrame, label: str, inputs: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
-    """Rows without gaps as ``label, features`` and their count, cached for the passes of one fit."""
+def training_examples(
+    rows: DataFrame, label: str, inputs: Sequence[str], is_spread: bool = False
+) -> Iterator[tuple[DataFrame, int]]:
+    """Rows without gaps as ``label, features`` and their count, cached for the passes of one fit.
+
+    A caller whose rows still lie as ``spread`` left them can say so and save a shuffle.
+    """
+    rows = rows.select(*map(quoted, dict.fromkeys([label, *inputs])))
+    if not is_spread:
+        rows = spread(rows)
     entries = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in inputs)})")
     examples = rows.select(F.expr(f"double({quoted(label)}) AS label"), array_to_vector(entries).alias("features"))
     with cached(examples):
         n = examples.count()
-        yield examples.coalesce(max(n // MIN_TASK_ROWS, 1)), n
+        yield examples.coalesce(max(n // MIN_TASK_ROWS, _fewest_tasks(rows, n))), n
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

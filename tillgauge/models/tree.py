@@ -5,7 +5,7 @@ MLlib grows the tree. It is applied as a nested SQL expression, which needs no f
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from math import inf, nextafter
+from math import inf, isqrt, nextafter
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import Bucketizer
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillgauge.functions import sql
 from tillgauge.functions.columns import all_finite, column
 from tillgauge.functions.sql import literal, quoted
-from tillgauge.models.training import training_examples, with_prediction
+from tillgauge.models.training import spread, training_examples, with_prediction
 from tillgauge.models.tree_nodes import Node
 from tillgauge.operators.encoding import CategoryCodes
 from tillgauge.operators.features import FeatureEncoder
@@ -30,8 +30,8 @@ MAX_DEPTH = 5
 # A numeric feature may be split at this many quantiles of its training values, each within half a step.
 N_THRESHOLDS = 32
 
-# MLlib looks for thresholds in the square of this many rows, which is enough to meet even a thin bin.
-MIN_MLLIB_BINS = 1000
+# MLlib squares its number of bins in 32 bits.
+MAX_SQUARED_BINS = isqrt(2**31 - 1)
 
 # Rounding can leave a gain of this order where there is none.
 MIN_GAIN = 1e-14
@@ -106,6 +106,14 @@ def _binned(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     return bucketed.drop(*values).withColumnsRenamed(dict(zip(bins, edges)))
 
 
+def _mllib_bins(n: int, codes: CategoryCodes) -> int:
+    """Enough bins for every threshold and category, and for MLlib to look for thresholds in all ``n`` rows.
+
+    It looks at as many rows as the square of its bins. A sample would meet or miss a thin bin by the rows' layout.
+    """
+    return max(N_THRESHOLDS + 1, min(isqrt(n) + 1, MAX_SQUARED_BINS), *codes.sizes.values())
+
+
 def fit_tree(
     train: DataFrame, label: str, encoder: FeatureEncoder, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> TreeClassifier:
@@ -116,7 +124,7 @@ def fit_tree(
     """
     usable = train.where(encoder.is_usable() & all_finite(label))
     shares = [step / N_THRESHOLDS for step in range(N_THRESHOLDS)]
-    with cached(usable.select(*map(quoted, [label, *encoder.names]))) as rows:
+    with cached(spread(usable.select(*map(quoted, [label, *encoder.names])))) as rows:
         quantiles, codes = concurrently(
             train.sparkSession,
             lambda: find_quantiles(rows, encoder.numeric, shares, rank_error=0.5 / N_THRESHOLDS),
@@ -124,10 +132,11 @@ def fit_tree(
         )
         encoder = replace(encoder, codes=codes)
         edges = {name: sorted(set(found.values)) for name, found in quantiles.items() if found.n}
-        with training_examples(encoder.encode(_binned(rows, edges)), label, encoder.inputs) as (examples, n):
+        coded = encoder.encode(_binned(rows, edges))
+        with training_examples(coded, label, encoder.inputs, is_spread=codes.is_small) as (examples, n):
             if not n:
                 return TreeClassifier(encoder, None, dict.fromkeys(encoder.names, 0.0))
-            bins = max([MIN_MLLIB_BINS, *codes.sizes.values()])
+            bins = _mllib_bins(n, codes)
             learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, minInfoGain=MIN_GAIN, seed=seed)
             model = learner.fit(_declare_levels(examples, encoder))
     importances = dict(zip(encoder.names, model.featureImportances.toArray().tolist()))

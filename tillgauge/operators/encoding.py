@@ -77,6 +77,11 @@ class CategoryCodes:
         """The number of codes of each column."""
         return {name: lookup.n_rows for name, lookup in self.lookups.items()}
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all codes are broadcast, so that applying them moves no row."""
+        return all(lookup.is_small for lookup in self.lookups.values())
+
     def apply(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_indexed`` for each column; it is null for a null or unseen value."""
         for name, lookup in self.lookups.items():

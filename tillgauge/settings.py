@@ -29,6 +29,11 @@ def small_group_rows(spark: SparkSession) -> int:
     return _limit(spark, "smallGroupRows", 100_000)
 
 
+def fit_task_values(spark: SparkSession) -> int:
+    """How many values, rows times columns, one task of a classifier's fit takes on."""
+    return _limit(spark, "fitTaskValues", 3_000_000)
+
+
 def stream_batch_bytes(spark: SparkSession) -> int:
     """How much input one micro-batch of a stream takes on."""
     return _limit(spark, "streamBatchBytes", 8 << 30)
