@@ -5,9 +5,10 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tillgauge.models import tree
+from tillgauge.models.logistic import LogisticSettings, fit_logistic
 from tillgauge.models.training import training_examples
 from tillgauge.operators.features import FeatureEncoder
-from tillgauge.plans import scoring
+from tillgauge.plans import classifiers, scoring
 from tillgauge.storage import cached
 
 TASK_VALUES = "spark.tillgauge.fitTaskValues"
@@ -73,10 +74,21 @@ def test_a_bin_of_one_row_among_millions_is_still_split_off(spark):
     assert [(leaf.negatives, leaf.positives) for leaf in root.leaves().values()] == [(0, 1), (1_999_998, 0), (0, 1)]
 
 
+def test_a_logistic_model_is_fitted_in_bounded_tasks_and_stays_the_same(one_partition, configure, fits):
+    (df, encoder), light = one_partition, LogisticSettings(strength=0.01)
+    whole = fit_logistic(df, "label", encoder, light).log_odds
+    configure(TASK_VALUES, 3000)
+    dealt = fit_logistic(df, "label", encoder, light).log_odds
+    assert fits == [[6000], [1000] * 6]
+    assert dealt.intercept == pytest.approx(whole.intercept, rel=1e-9)
+    assert dealt.coefficients == pytest.approx(whole.coefficients, rel=1e-9)
+
+
 @pytest.mark.parametrize(
     ("job", "n_fits"),
     [
         (scoring.score_new_purchases, 1),
+        (classifiers.classifier_report, 2),
     ],
 )
 def test_jobs_fit_a_single_file_in_bounded_tasks(spark, odd_tables, configure, fits, job, n_fits):
