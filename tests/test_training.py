@@ -95,6 +95,7 @@ def test_a_logistic_model_is_fitted_in_bounded_tasks_and_stays_the_same(one_part
         (classifiers.tree_depth_search, 1),
         (classifiers.tree_importances, 1),
         (classifiers.tree_rules, 1),
+        (classifiers.logit_without_leak, 1),
     ],
 )
 def test_jobs_fit_a_single_file_in_bounded_tasks(spark, odd_tables, configure, fits, job, n_fits):
