@@ -31,15 +31,19 @@ def _per_column(table: DataFrame, columns: Sequence[str]) -> dict[str, Lookup]:
     }
 
 
-def _ranked(counts: Lookup) -> DataFrame:
-    """``column_name, value, code``. One task ranks a small vocabulary; a large one is sorted by range."""
-    order = [F.desc("n"), F.asc("value")]
-    if counts.is_small:
-        place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-        placed = counts.table.coalesce(1).withColumn("place", place)
-    else:
-        placed = with_positions(counts.table, order, "place")
-    return placed.selectExpr("column_name", "value", "double(place - 1) AS code")
+def _ranked(counts: DataFrame, parts: Mapping[str, Lookup]) -> dict[str, DataFrame]:
+    """``column_name, value, code`` for each part of the counts. A large vocabulary is sorted by range.
+
+    One task ranks a small vocabulary. A shuffle brings it those rows alone, because the other counts may be as
+    many as the rows counted. The ranks are pinned, so that no later join looks through the counts again.
+    """
+    order, owner = [F.desc("n"), F.asc("value")], F.col("column_name")
+    placed = {name: with_positions(own.table, order, "place") for name, own in parts.items() if not own.is_small}
+    if small := [name for name in parts if name not in placed]:
+        place = F.row_number().over(Window.partitionBy(owner).orderBy(*order))
+        together = pin(counts.where(owner.isin(small)).withColumn("place", place))
+        placed |= {name: together.where(owner == name) for name in small}
+    return {name: own.selectExpr("column_name", "value", "double(place - 1) AS code") for name, own in placed.items()}
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,9 @@ class CategoryCodes:
 
     @classmethod
     def _from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
-        return cls({name: replace(own, table=_ranked(own)) for name, own in _per_column(counts, columns).items()})
+        parts = _per_column(counts, columns)
+        ranked = _ranked(counts, parts)
+        return cls({name: replace(own, table=ranked[name]) for name, own in parts.items()})
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
