@@ -45,6 +45,7 @@ def write_purchases(spark, folder, n_categories):
 @pytest.mark.parametrize(
     "job",
     [
+        classifiers.classifier_report,
         classifiers.logit_odds_ratios,
     ],
 )
