@@ -46,6 +46,7 @@ def write_purchases(spark, folder, n_categories):
     "job",
     [
         classifiers.classifier_report,
+        classifiers.high_spender_logistic,
         classifiers.logit_odds_ratios,
     ],
 )
