@@ -53,3 +53,15 @@ def write_purchases(spark, folder, n_categories):
 def test_no_task_reads_the_counts_of_all_amounts(spark, tmp_path, pinned_reads, job):
     assert job(spark, write_purchases(spark, tmp_path, n_categories=5)).collect()
     assert max(pinned_reads.value.values()) < N_PURCHASES / 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        classifiers.outcome_tree,
+    ],
+)
+def test_no_task_reads_a_large_vocabulary_to_rank_a_small_one(spark, tmp_path, configure, pinned_reads, job):
+    configure("spark.tillgauge.broadcastBytes", 1000)
+    assert job(spark, write_purchases(spark, tmp_path, n_categories=N_PURCHASES)).collect()
+    assert max(pinned_reads.value.values()) < N_PURCHASES / 4
