@@ -59,6 +59,7 @@ def test_no_task_reads_the_counts_of_all_amounts(spark, tmp_path, pinned_reads,
     "job",
     [
         classifiers.outcome_tree,
+        classifiers.tree_depth_search,
     ],
 )
 def test_no_task_reads_a_large_vocabulary_to_rank_a_small_one(spark, tmp_path, configure, pinned_reads, job):
