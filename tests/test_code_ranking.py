@@ -61,6 +61,7 @@ def test_no_task_reads_the_counts_of_all_amounts(spark, tmp_path, pinned_reads,
         classifiers.outcome_tree,
         classifiers.tree_depth_search,
         classifiers.tree_importances,
+        classifiers.tree_rules,
     ],
 )
 def test_no_task_reads_a_large_vocabulary_to_rank_a_small_one(spark, tmp_path, configure, pinned_reads, job):
