@@ -48,6 +48,7 @@ def write_purchases(spark, folder, n_categories):
         classifiers.classifier_report,
         classifiers.high_spender_logistic,
         classifiers.logit_odds_ratios,
+        classifiers.logit_without_leak,
     ],
 )
 def test_no_task_reads_the_counts_of_all_amounts(spark, tmp_path, pinned_reads, job):
